@@ -1,0 +1,44 @@
+"""A table whose next content is computed from its current one.
+
+Plain files cannot be overwritten while they are being read, and a job that dies while overwriting
+would lose the table. So each version goes to the next of three folders and counts only once its
+marker file is there. Readers of the version before have one more commit's time to finish.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from squadlake.sources import filesystem, tables
+
+_SLOTS = 3
+_MARKER = "_version_"
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """The table under ``path``. It supports one writer at a time."""
+
+    path: str
+
+    def version(self, spark: SparkSession) -> int:
+        """The number of commits so far."""
+        markers = filesystem.matching_names(spark, f"{self.path}/slot_*/{_MARKER}*")
+        return max((int(name.removeprefix(_MARKER)) for name in markers), default=0)
+
+    def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame | None:
+        """The rows of the last commit, or None before the first."""
+        version = self.version(spark)
+        return tables.read_table(spark, self._slot(version), schema) if version else None
+
+    def commit(self, rows: DataFrame) -> DataFrame:
+        """Makes ``rows`` the table's content and returns them as stored."""
+        spark = rows.sparkSession
+        version = self.version(spark) + 1
+        stored = tables.replace_table(rows, self._slot(version))
+        filesystem.create_marker(spark, f"{self._slot(version)}/{_MARKER}{version}")
+        return stored.rows
+
+    def _slot(self, version: int) -> str:
+        return f"{self.path}/slot_{version % _SLOTS}"
