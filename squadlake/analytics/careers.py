@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadlake.functions import dates, metrics
-from squadlake.operators.lookup import attach, renamed
-from squadlake.operators.snapshots import observations, player_timeline, season_closings
+from squadlake.operators.lookup import attach
+from squadlake.operators.snapshots import observations, season_closings
 from squadlake.operators.timeline import previous
 from squadlake.workspace import measure, pin
 
@@ -15,7 +15,7 @@ COUNTS = ("goals", "assists", "appearances")
 def versions(snapshots: DataFrame) -> DataFrame:
     """The periods in which each player's team, position group and value stayed the same."""
     tracked = ("team_id", "position_group", "transfer_value_eur")
-    runs = player_timeline(observations(snapshots, *tracked), snapshots).runs(*tracked)
+    runs = observations(snapshots, *tracked).runs(*tracked)
     return runs.select(
         "player_id",
         F.col("run_number").cast("int").alias("version_number"),
@@ -28,8 +28,7 @@ def versions(snapshots: DataFrame) -> DataFrame:
 
 def moves(snapshots: DataFrame) -> DataFrame:
     """Every observation of a player in another team than the time before."""
-    observed = observations(snapshots, "team_id", "transfer_value_eur")
-    compared = player_timeline(observed, snapshots).with_columns(
+    compared = observations(snapshots, "team_id", "transfer_value_eur").with_columns(
         before=previous(F.struct("processed_at", "team_id", "transfer_value_eur"))
     )
     return compared.rows.where(F.col("team_id") != F.col("before.team_id")).select(
@@ -48,7 +47,7 @@ def transfers(snapshots: DataFrame, teams: DataFrame) -> DataFrame:
     names = measure(teams.select("team_id", "team_name"))
     named = pin(moves(snapshots))
     for side in ("from", "to"):
-        team = renamed(names, team_id=f"{side}_team_id", team_name=f"{side}_team_name")
+        team = names.renamed(team_id=f"{side}_team_id", team_name=f"{side}_team_name")
         named = attach(named, team, [f"{side}_team_id"])
     values = ("value_before_eur", "value_after_eur")
     return named.select(*named.drop(*values).columns, *values)
@@ -56,8 +55,8 @@ def transfers(snapshots: DataFrame, teams: DataFrame) -> DataFrame:
 
 def increments(snapshots: DataFrame) -> DataFrame:
     """What each observation adds to the season's counts. A fall marks a correction."""
-    observed = observations(snapshots, *COUNTS).withColumn("season", dates.season("processed_at"))
-    compared = player_timeline(observed, snapshots).with_columns(
+    dated = snapshots.withColumn("season", dates.season("processed_at"))
+    compared = observations(dated, "season", *COUNTS).with_columns(
         before=previous(F.struct("processed_at", "season", *COUNTS))
     )
     same_season = F.col("before.season") == F.col("season")
@@ -89,8 +88,8 @@ def season_totals(snapshots: DataFrame) -> DataFrame:
 def tier_changes(snapshots: DataFrame) -> DataFrame:
     """Every observation in another market tier than the player's last one with a known value."""
     known = observations(snapshots, "transfer_value_eur").where(F.col("transfer_value_eur") > 0)
-    tiered = player_timeline(known.withColumn("new_tier", metrics.market_tier()), snapshots)
-    compared = tiered.with_columns(old_tier=previous("new_tier")).rows
+    tier = metrics.market_tier()
+    compared = known.with_columns(old_tier=previous(tier)).rows.withColumn("new_tier", tier)
     return compared.where(F.col("old_tier") != F.col("new_tier")).select(
         "player_id",
         F.col("processed_at").alias("changed_at"),

@@ -19,8 +19,7 @@ def changes(snapshots: DataFrame) -> DataFrame:
     next. A player who shows up on one side only has joined or left.
     """
     times = measure(snapshots.select(*SNAPSHOT).distinct())
-    adjacent = Timeline.of(times.rows, ["team_id"], ["processed_at"], n_rows=times.n_rows)
-    adjacent = adjacent.with_columns(
+    adjacent = Timeline.of(times, ["team_id"], ["processed_at"]).with_columns(
         before=previous("processed_at"), after=following("processed_at")
     )
     placed = attach(snapshots.select(*SNAPSHOT, "player_id"), adjacent.rows, SNAPSHOT)

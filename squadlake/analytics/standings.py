@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from squadlake.functions import dates, metrics
 from squadlake.operators import quantiles
 from squadlake.operators.latest import latest_per_key
-from squadlake.operators.lookup import attach, renamed
+from squadlake.operators.lookup import attach
 from squadlake.operators.ranking import dense_ranks, with_dense_rank
 from squadlake.operators.skyline import unbeaten
 from squadlake.operators.snapshots import RECENCY, current_players
@@ -51,8 +51,8 @@ def month_end_ranks(snapshots: DataFrame) -> DataFrame:
         F.when(offset == 0, F.col("before")[SCORE]).otherwise(F.col(SCORE)).alias("old_score"),
     )
     ranks = dense_ranks(months, SCORE, "performance_rank", ["month_start"])
-    old_ranks = renamed(
-        ranks, month_start="old_month", performance_score="old_score", performance_rank="old_rank"
+    old_ranks = ranks.renamed(
+        month_start="old_month", performance_score="old_score", performance_rank="old_rank"
     )
     ranked = attach(months, ranks, ["month_start", SCORE])
     ranked = attach(ranked, old_ranks, ["old_month", "old_score"])

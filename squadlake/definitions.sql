@@ -60,7 +60,7 @@ nested_members AS (
         unnest(grp.members) AS member
     FROM nested_groups
 ),
-kept_members AS (
+typed_members AS (
     SELECT
         doc_id,
         group_index,
@@ -76,6 +76,9 @@ kept_members AS (
         TRY_CAST(member.stats.appearances AS INTEGER) AS appearances,
         coalesce(member.stats.transfer_value, 0) AS transfer_value_eur
     FROM nested_members
+),
+kept_members AS (
+    SELECT * FROM typed_members
     WHERE player_id IS NOT NULL AND name IS NOT NULL AND goals >= 0 AND appearances >= 0
 ),
 -- Landed files and successful calls alike, told apart by origin.

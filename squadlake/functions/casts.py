@@ -23,7 +23,7 @@ def lenient_cast(value: Column, source: T.DataType, target: T.DataType) -> Colum
         return _finite(variants.lenient_double(value.cast("variant")))
     if isinstance(source, T.IntegralType):
         return value.try_cast(target)
-    return variants.lenient_integer(value.cast("variant")).try_cast(target)
+    return variants.lenient_integer(value.cast("variant"), target)
 
 
 def _finite(number: Column) -> Column:

@@ -5,9 +5,11 @@ A SQL null stands for an absent value; a JSON null is a variant like any other.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 # Text that counts as a number: optional sign and fraction, with spaces around it.
-_PLAIN_DECIMAL = r"\A *[+-]?\d+(\.\d+)? *\z"
+_PLAIN_DECIMAL = r"\A *(([+-]?\d+)(\.\d+)?) *\z"
+_NUMBER, _WHOLE_PART = 1, 2
 
 
 def value_at(value: Column, path: str) -> Column:
@@ -52,26 +54,18 @@ def strict_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def lenient_integer(value: Column) -> Column:
-    """A number or plain decimal text, truncated toward zero; null otherwise or beyond 64 bits."""
-    whole_part = F.substring_index(_decimal_text(value), ".", 1)
-    return _number(value, whole_part, "bigint")
+def lenient_integer(value: Column, data_type: DataType | str = "bigint") -> Column:
+    """A number or plain decimal text, truncated toward zero; null otherwise or if out of range."""
+    return _number(value, _WHOLE_PART, data_type)
 
 
 def lenient_double(value: Column) -> Column:
     """A number or plain decimal text as a double, infinite if too large; null otherwise."""
-    return _number(value, _decimal_text(value), "double")
-
-
-def is_numeric(value: Column) -> Column:
-    """Whether the value is a number or plain decimal text."""
-    kind = F.schema_of_variant(value)
-    is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-    return F.when(kind == "STRING", _decimal_text(value).isNotNull()).otherwise(is_number)
+    return _number(value, _NUMBER, "double")
 
 
 def has_fraction(value: Column) -> Column:
-    """Whether a value that `is_numeric` is not a whole number."""
+    """Whether a value that `lenient_double` can read is not a whole number."""
     kind = F.schema_of_variant(value)
     return (
         F.when(kind == "BIGINT", False)
@@ -80,12 +74,8 @@ def has_fraction(value: Column) -> Column:
     )
 
 
-def _decimal_text(value: Column) -> Column:
-    text = value.try_cast("string")
-    return F.when(text.rlike(_PLAIN_DECIMAL), text)
-
-
-def _number(value: Column, from_text: Column, data_type: str) -> Column:
-    kind = F.schema_of_variant(value)
-    converted = F.when(kind == "STRING", from_text.try_cast(data_type))
-    return converted.when(kind != "BOOLEAN", value.try_cast(data_type))
+def _number(value: Column, part: int, data_type: DataType | str) -> Column:
+    # A direct cast would take false for 0 and "1e2" for a number, but not "12.7" for an integer.
+    needs_reading = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    digits = F.regexp_extract(value.try_cast("string"), _PLAIN_DECIMAL, part)
+    return F.when(needs_reading, digits.try_cast(data_type)).otherwise(value.try_cast(data_type))

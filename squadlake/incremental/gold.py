@@ -5,25 +5,24 @@ from pyspark.sql import functions as F
 
 from squadlake import schemas
 from squadlake.incremental.merging import merge_by_key
-from squadlake.operators.latest import latest_per_key
-from squadlake.operators.snapshots import RECENCY
+from squadlake.operators.snapshots import newest_per_player
 from squadlake.plans.gold import gold_rows
 from squadlake.sources.versioned import VersionedTable
+from squadlake.workspace import pin
 
 _CARRY = ("team_id", "row_id")
 _TRACKED = ("team_id", "goals", "assists", "appearances", "transfer_value_eur")
 
 
-def newest_per_player(table: VersionedTable, batch: DataFrame) -> DataFrame:
-    """Each player's newest row among the table and the batch, in the batch's columns."""
-    keys = ["player_id"]
-    return merge_by_key(table, batch, keys, lambda rows: latest_per_key(rows, keys, RECENCY))
-
-
 def refresh(table: VersionedTable, batch: DataFrame) -> DataFrame:
     """Merges new Silver rows in and ranks everyone anew, since one new score can shift all."""
-    players = newest_per_player(table, batch.select(*_CARRY, *schemas.SILVER.names))
-    return table.commit(gold_rows(players, _CARRY))
+
+    def settle(rows: DataFrame) -> DataFrame:
+        # Pinned, because ranking reads its input twice.
+        return pin(newest_per_player(rows))
+
+    arrivals = batch.select(*_CARRY, *schemas.SILVER.names)
+    return table.commit(gold_rows(merge_by_key(table, arrivals, ["player_id"], settle), _CARRY))
 
 
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from squadlake.operators.lookup import attach, fits_broadcast
+from squadlake.operators.lookup import attach
 from squadlake.sources.versioned import VersionedTable
 from squadlake.workspace import Measured, measure
 
@@ -24,7 +24,7 @@ def merge_by_key(
     if stored is None:
         return settle(batch)
     touched = measure(batch.select(*keys).distinct())
-    if not fits_broadcast(touched):
+    if not touched.fits_broadcast:
         return settle(stored.unionByName(batch))
     contested = attach(stored, touched, keys, "semi").unionByName(batch)
     return attach(stored, touched, keys, "anti").unionByName(settle(contested))

@@ -15,19 +15,10 @@ CUTOFF = datetime(2025, 1, 1, tzinfo=UTC)
 LATE_AFTER = timedelta(hours=24)
 
 
-def deliveries(snapshots: DataFrame, cutoff: datetime) -> list[DataFrame]:
-    """The punctual rows from before ``cutoff``, those from then on, and all late rows."""
-    delay = F.unix_micros("loaded_at") - F.unix_micros("processed_at")
-    is_late = delay > LATE_AFTER // timedelta(microseconds=1)
-    is_earlier = F.col("processed_at") < cutoff
-    parts = [~is_late & is_earlier, ~is_late & ~is_earlier, is_late]
-    return [snapshots.where(part).drop("loaded_at") for part in parts]
-
-
 def silver_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Merges the deliveries into a table with one current row per player."""
     table = VersionedTable(new_folder(spark, "players"))
-    for batch in deliveries(datasets.player_snapshots(spark, data_dir), cutoff):
+    for batch in _deliveries(datasets.player_snapshots(spark, data_dir), cutoff):
         players = silver.upsert_players(table, batch)
     return players.select(
         *schemas.PLAYER.names, "team_id", "row_id", "processed_at", "first_processed_at"
@@ -37,7 +28,7 @@ def silver_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF)
 def squad_replace_merge(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Merges the deliveries into a table with each team's newest squad."""
     table = VersionedTable(new_folder(spark, "squads"))
-    for batch in deliveries(datasets.player_snapshots(spark, data_dir), cutoff):
+    for batch in _deliveries(datasets.player_snapshots(spark, data_dir), cutoff):
         squads = silver.replace_squads(table, batch)
     return squads
 
@@ -48,12 +39,17 @@ def silver_late_backfill(
     cutoff: datetime = CUTOFF,
     redelivered_from: datetime = datetime(2024, 12, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """Stores the history up to a cutoff, merges an overlapping delivery, and counts per month."""
+    """Stores the history up to a cutoff, merges an overlapping delivery, and counts per month.
+
+    The delivery comes twice, as it would after a retry.
+    """
     snapshots, path = datasets.player_snapshots(spark, data_dir), new_folder(spark, "history")
     first = silver.add_to_history(snapshots.where(F.col("loaded_at") < cutoff), path)
     before = pin(first.rows.groupBy("month_start").agg(F.count("*").alias("n_before")))
-    second = silver.add_to_history(snapshots.where(F.col("loaded_at") >= redelivered_from), path)
-    after = second.rows.groupBy("month_start").agg(
+    delivery = snapshots.where(F.col("loaded_at") >= redelivered_from)
+    silver.add_to_history(delivery, path)
+    history = silver.add_to_history(delivery, path).rows
+    after = history.groupBy("month_start").agg(
         F.count("*").alias("n_rows"), F.count_distinct("player_id").alias("n_players")
     )
     n_before = F.zeroifnull("n_before")
@@ -75,3 +71,15 @@ def gold_incremental_refresh(
     old = gold.refresh(table, snapshots.where(F.col("loaded_at") < cutoff))
     new = gold.refresh(table, snapshots.where(F.col("loaded_at") >= cutoff))
     return gold.changes(old, new)
+
+
+def _deliveries(snapshots: DataFrame, cutoff: datetime) -> list[DataFrame]:
+    """The punctual rows from before ``cutoff``, those from then on, and all late rows.
+
+    The last delivery comes twice, as it would after a retry.
+    """
+    delay = F.unix_micros("loaded_at") - F.unix_micros("processed_at")
+    is_late = delay > LATE_AFTER // timedelta(microseconds=1)
+    is_earlier = F.col("processed_at") < cutoff
+    parts = [~is_late & is_earlier, ~is_late & ~is_earlier, is_late, is_late]
+    return [snapshots.where(part).drop("loaded_at") for part in parts]

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from squadlake.functions import dates
 from squadlake.incremental.merging import merge_by_key
-from squadlake.operators.latest import latest_per_key
-from squadlake.operators.snapshots import RECENCY, newest_snapshots
+from squadlake.operators.snapshots import newest_per_player, newest_snapshots
 from squadlake.sources import filesystem
 from squadlake.sources.tables import Stored, append_to_table, read_table
 from squadlake.sources.versioned import VersionedTable
@@ -16,8 +15,7 @@ def upsert_players(table: VersionedTable, batch: DataFrame) -> DataFrame:
     """Keeps each player's newest row, and in ``first_processed_at`` when they were first seen."""
 
     def settle(rows: DataFrame) -> DataFrame:
-        first_seen = F.min("first_processed_at")
-        return latest_per_key(rows, ["player_id"], RECENCY, first_processed_at=first_seen)
+        return newest_per_player(rows, first_processed_at=F.min("first_processed_at"))
 
     batch = batch.withColumn("first_processed_at", F.col("processed_at"))
     return table.commit(merge_by_key(table, batch, ["player_id"], settle))

@@ -3,31 +3,29 @@
 Each figure is checked twice: against the other players of its position, and against the player's
 own observations before and after. How far a figure normally strays in either check is learned per
 position from percentiles, which the mistakes themselves hardly move.
-"""
 
-from collections.abc import Mapping
-from typing import NamedTuple
+A *signal* is the number by which a check judges a figure. Its unit is the least spread to assume,
+so that a position whose players are all alike does not make every small difference suspicious.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.functions import dates
+from squadlake.models.features import clamp
 from squadlake.operators.lookup import attach
-from squadlake.operators.snapshots import observations, player_timeline
+from squadlake.operators.snapshots import observations
 from squadlake.operators.timeline import following, previous
 from squadlake.workspace import pin
 
 _VALUE = "transfer_value_eur"
 _COUNTS = ("goals", "assists", "appearances")
 FIGURES = ("age", *_COUNTS, _VALUE)
-_PERCENTILES = [0.05, 0.5, 0.95]
-
-
-class _Signal(NamedTuple):
-    """A number to judge a figure by, and the least spread to assume for it."""
+CHECKS = [(figure, basis) for basis in ("position", "history") for figure in FIGURES]
 
-    value: Column
-    least_spread: float
+_IDENTITY = ("row_id", "player_id", "team_id", "processed_at")
+_PERCENTILES = [0.05, 0.5, 0.95]
+_LARGEST_NORMAL_SIGNAL = 100
 
 
 def anomalies(snapshots: DataFrame, threshold: float = 3.0) -> DataFrame:
@@ -36,93 +34,94 @@ def anomalies(snapshots: DataFrame, threshold: float = 3.0) -> DataFrame:
     ``score`` is the distance from the position's median in units of the distance from there to the
     5th or 95th percentile, on the same side.
     """
-    observed = pin(observations(snapshots, "row_id", "team_id", "position", *FIGURES))
-    judged = _with_scores(observed, _position_signals(), "by_position")
-
-    # A figure that is absurd for the position must not cast doubt on the ones beside it.
-    trusted = F.struct(
-        dates.season("processed_at").alias("season"),
-        *(
-            F.when(F.col("by_position")[name] <= threshold, _level(name)).alias(name)
-            for name in FIGURES
-        ),
+    observed = pin(_with_signals(snapshots))
+    compared = attach(observed, _norms(observed), ["position"])
+    checks = compared.select("*", F.posexplode("signals").alias("check", "signal"))
+
+    signal = F.col("signal")
+    low, median, high = (F.get(F.col("norms")[F.col("check")], i) for i in range(3))
+    spread = F.when(signal > median, high - median).otherwise(median - low)
+    score = F.abs(signal - median) / F.greatest(spread, F.lit(1.0))
+    figures, bases = zip(*CHECKS)
+    return checks.where(score > threshold).select(
+        *_IDENTITY,
+        F.get(F.lit(list(figures)), "check").alias("figure"),
+        F.get(F.array(*figures), "check").alias("value"),
+        F.get(F.lit(list(bases)), "check").alias("compared_with"),
+        score.alias("score"),
     )
-    in_context = player_timeline(judged.withColumn("now", trusted), snapshots).with_columns(
-        before=previous("now"), after=following("now")
+
+
+def _with_signals(snapshots: DataFrame) -> DataFrame:
+    """The observations with their ``signals``, one for each of the `CHECKS`."""
+    dated = snapshots.withColumn("season", dates.season("processed_at"))
+    levels = F.struct("season", *(_level(figure).alias(figure) for figure in FIGURES))
+    strays = F.struct(*(_stray(figure).alias(figure) for figure in FIGURES))
+    in_context = (
+        observations(dated, "team_id", "position", "season", *FIGURES)
+        .with_columns(before=previous(levels), after=following(levels))
+        .with_values(strays=strays)
+        .with_columns(strays_before=previous("strays"), strays_after=following("strays"))
     )
-    judged = _with_scores(pin(in_context.rows), _history_signals(), "by_history")
-
-    findings = [
-        F.struct(
-            F.lit(name).alias("figure"),
-            F.col(name).cast("double").alias("value"),
-            F.lit(check).alias("compared_with"),
-            F.col(f"by_{check}")[name].alias("score"),
-        )
-        for check in ("position", "history")
-        for name in FIGURES
-    ]
-    identity = ("row_id", "player_id", "team_id", "processed_at")
-    flagged = judged.where(F.greatest("by_position.*", "by_history.*") > threshold)
-    return flagged.select(*identity, F.inline(F.array(*findings))).where(F.col("score") > threshold)
-
-
-def _level(name: str) -> Column:
+    signals = F.array(*map(_position_signal, FIGURES), *map(_history_signal, FIGURES))
+    return in_context.rows.select(*_IDENTITY, "position", *FIGURES, signals.alias("signals"))
+
+
+def _level(figure: str) -> Column:
     """The figure on a scale on which it is steady: birth date for age, logarithm for value."""
-    if name == "age":
+    if figure == "age":
         return F.unix_date(dates.utc_date("processed_at")) / 365.25 - F.col("age")
-    return F.log(_VALUE) if name == _VALUE else F.col(name).cast("double")
+    return F.log(_VALUE) if figure == _VALUE else F.col(figure).cast("double")
 
 
-def _position_signals() -> dict[str, _Signal]:
-    def per_game(name: str) -> _Signal:
+def _beside(side: str, figure: str) -> Column:
+    """The level in the observation ``before`` or ``after``; for counts, only within a season."""
+    level = F.col(side)[figure]
+    return F.when(F.col(side)["season"] == F.col("season"), level) if figure in _COUNTS else level
+
+
+def _stray(figure: str) -> Column:
+    """How far the figure lies outside the range that its neighbours in time allow."""
+    now, before, after = _level(figure), _beside("before", figure), _beside("after", figure)
+    # With a single neighbour, either of the two may be at fault.
+    share = F.when(before.isNull() | after.isNull(), 0.5).otherwise(1.0)
+    if figure in _COUNTS:
+        # A count starts each season at zero and may grow freely after its last observation.
+        before, after = F.zeroifnull(before), F.coalesce(after, F.lit(float("inf")))
+    return share * F.abs(now - clamp(now, F.least(before, after), F.greatest(before, after)))
+
+
+def _history_signal(figure: str) -> Column:
+    """A mistake makes its neighbours stray too, so only the one that strays most gets a signal."""
+    own = F.col("strays")[figure]
+    rival = F.greatest(F.col("strays_before")[figure], F.col("strays_after")[figure])
+    return F.when(own <= rival, 0.0).otherwise(own) / (0.3 if figure in _COUNTS else 0.5)
+
+
+def _position_signal(figure: str) -> Column:
+    value = F.col(figure)
+    if figure == _VALUE:
+        return F.when(value != 0, F.log1p(F.greatest(value, F.lit(0.0))))
+    if figure in ("goals", "assists"):
         # A few games more than were played keep one early goal from looking like a record.
-        return _Signal(F.col(name) / (F.col("appearances") + 3.0), 0.15)
-
-    value = F.col(_VALUE)
-    return {
-        "age": _Signal(F.col("age"), 2),
-        "goals": per_game("goals"),
-        "assists": per_game("assists"),
-        "appearances": _Signal(F.col("appearances"), 10),
-        _VALUE: _Signal(F.when(value != 0, F.log1p(F.greatest(value, F.lit(0.0)))), 1),
-    }
-
-
-def _history_signals() -> dict[str, _Signal]:
-    """How far each figure lies outside the range that its neighbours in time allow."""
-
-    def neighbour(side: str, name: str) -> Column:
-        is_comparable = (F.col(side)["season"] == F.col("now.season")) | (name not in _COUNTS)
-        return F.when(is_comparable, F.col(side)[name])
-
-    signals = {}
-    for name in FIGURES:
-        now, before, after = F.col("now")[name], neighbour("before", name), neighbour("after", name)
-        if name in _COUNTS:
-            # A count starts each season at zero and may grow freely after its last observation.
-            before = F.zeroifnull(before)
-            after = F.coalesce(after, F.greatest(before, now))
-        nearest_allowed = F.least(F.greatest(now, F.least(before, after)), F.greatest(before, after))
-        signals[name] = _Signal(now - nearest_allowed, 0.3 if name in _COUNTS else 0.5)
-    return signals
-
-
-def _with_scores(rows: DataFrame, signals: Mapping[str, _Signal], name: str) -> DataFrame:
-    """Adds a struct ``name`` with a score for each signal, against the norms of the position."""
-    values = F.struct(*(s.value.cast("double").alias(figure) for figure, s in signals.items()))
-    measured = rows.withColumn("signals", values)
-    percentiles = (
-        F.percentile_approx(F.col("signals")[figure], _PERCENTILES, 1000).alias(figure)
-        for figure in signals
-    )
-    norms = measured.groupBy("position").agg(F.struct(*percentiles).alias("norms"))
+        games = F.greatest("appearances", _beside("before", "appearances")) + 3.0
+        return value / games / 0.15
+    return value / (2 if figure == "age" else 10)
+
 
-    def score(figure: str) -> Column:
-        value = F.col("signals")[figure]
-        low, median, high = (F.get(F.col("norms")[figure], i) for i in range(3))
-        spread = F.when(value > median, high - median).otherwise(median - low)
-        return F.abs(value - median) / F.greatest(spread, F.lit(signals[figure].least_spread))
+def _norms(observed: DataFrame) -> DataFrame:
+    """Per position, a map from each check to its signal's percentiles.
 
-    scores = F.struct(*(score(figure).alias(figure) for figure in signals))
-    return attach(measured, norms, ["position"]).withColumn(name, scores).drop("signals", "norms")
+    They come from a histogram with a fixed set of bins, however many players a position has.
+    """
+    signals = observed.select("position", F.posexplode("signals").alias("check", "signal"))
+    bounded = clamp(F.col("signal"), -_LARGEST_NORMAL_SIGNAL, _LARGEST_NORMAL_SIGNAL)
+    return (
+        signals.dropna(subset="signal")
+        .groupBy("position", "check", (F.rint(bounded * 20) / 20).alias("bin"))
+        .count()
+        .groupBy("position", "check")
+        .agg(F.percentile("bin", _PERCENTILES, F.col("count")).alias("percentiles"))
+        .groupBy("position")
+        .agg(F.map_from_entries(F.collect_list(F.struct("check", "percentiles"))).alias("norms"))
+    )

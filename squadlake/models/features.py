@@ -61,5 +61,5 @@ def value_terms() -> list[Column]:
     return [F.when(value > 0, clamp(F.log(value / 1e6), -10, 10)).otherwise(0.0), value <= 0]
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
+def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

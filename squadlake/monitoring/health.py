@@ -35,7 +35,7 @@ def outages(log: DataFrame) -> DataFrame:
     calls = measure(call_outcomes(log, "requested_at"))
     order = ["requested_at", "request_id"]
     is_ok, time = F.col("outcome") == OK, F.col("requested_at")
-    counted = Timeline.of(calls.rows, ["team_id"], order, n_rows=calls.n_rows).with_columns(
+    counted = Timeline.of(calls, ["team_id"], order).with_columns(
         successes=running_sum(is_ok.cast("int"))
     )
     # A stretch and the call that ends it have the same number of successes before them.

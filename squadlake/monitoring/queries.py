@@ -3,19 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from squadlake.monitoring import health
+from squadlake.operators.parsing import spread_for_parsing
 from squadlake.sources.datasets import api_responses, teams
 
 
 def fetch_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports each day's calls, successes, refusals, timeouts and latency."""
-    return health.daily_health(api_responses(spark, data_dir))
+    return health.daily_health(_call_log(spark, data_dir))
 
 
 def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds each stretch during which a team could not be fetched, and when it recovered."""
-    return health.outages(api_responses(spark, data_dir))
+    return health.outages(_call_log(spark, data_dir))
 
 
 def stale_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists the teams whose data is old or missing, which should be fetched next."""
-    return health.stale_teams(api_responses(spark, data_dir), teams(spark, data_dir))
+    return health.stale_teams(_call_log(spark, data_dir), teams(spark, data_dir))
+
+
+def _call_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_for_parsing(api_responses(spark, data_dir))

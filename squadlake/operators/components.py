@@ -8,7 +8,7 @@ shape, so even a long chain takes a logarithmic number of steps, each cheaper th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squadlake.operators.lookup import attach, renamed
+from squadlake.operators.lookup import attach
 from squadlake.workspace import Measured, measure, pin_as_table
 
 
@@ -24,7 +24,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         steps.append(leaders)
         merged = graph.rows
         for end in ("a", "b"):
-            merged = attach(merged, renamed(leaders, node=end, leader=f"{end}_leader"), [end])
+            merged = attach(merged, leaders.renamed(node=end, leader=f"{end}_leader"), [end])
         graph = _simplified(merged, "a_leader", "b_leader")
 
     alone = {"component": F.col("node"), "size": F.lit(1).cast("long")}
@@ -60,7 +60,7 @@ def _composed(steps: list[Measured]) -> Measured:
     """Each node's final leader. Going from the last step to the first keeps the joins small."""
     labels = steps[-1]
     for leaders in reversed(steps[:-1]):
-        later = renamed(renamed(labels, leader="final"), node="leader")
+        later = labels.renamed(leader="final").renamed(node="leader")
         followed = attach(leaders.rows, later, ["leader"])
         labels = measure(followed.select("node", F.coalesce("final", "leader").alias("leader")))
     return labels

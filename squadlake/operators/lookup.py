@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squadlake import session
-from squadlake.operators import skew
+from squadlake.operators.skew import hot_keys
 from squadlake.workspace import Measured, measure
 
 
@@ -21,25 +20,18 @@ def attach(
     """
     if isinstance(table, DataFrame):
         table = measure(table)
-    if fits_broadcast(table):
+    if table.fits_broadcast:
         return join_on(rows, F.broadcast(table.rows), keys, how)
-    is_hot = skew.hot_keys(rows, keys)
-    if is_hot is None:
-        return join_on(rows, table.rows, keys, how)
+    # The measured size overrules Spark's own estimate, which may call the table small.
+    shuffled = table.rows.hint("merge")
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return join_on(rows, shuffled, keys, how)
     # Hot keys are told by their hash, which is only equal for equal types.
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-    hot_table = table.rows.withColumns(same_types).where(is_hot)
-    hot = join_on(rows.where(is_hot), F.broadcast(hot_table), keys, how)
-    return join_on(rows.where(~is_hot), table.rows, keys, how).unionByName(hot)
-
-
-def fits_broadcast(table: Measured) -> bool:
-    return table.n_bytes <= session.broadcast_bytes(table.rows.sparkSession)
-
-
-def renamed(table: Measured, **new_names: str) -> Measured:
-    """The same table under other column names, to attach it a second time."""
-    return table._replace(rows=table.rows.withColumnsRenamed(new_names))
+    hot_table = table.rows.withColumns(same_types).where(hot.matches)
+    hot_rows = join_on(rows.where(hot.matches), F.broadcast(hot_table), keys, how)
+    return join_on(rows.where(~hot.matches), shuffled, keys, how).unionByName(hot_rows)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

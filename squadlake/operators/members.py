@@ -5,10 +5,12 @@ Documents come either as nested columns or as a variant column named ``document`
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from squadlake import schemas
 from squadlake.functions import documents
 from squadlake.functions.casts import lenient_cast
+from squadlake.operators.columns import with_columns_once
 
 # Where each player column comes from, once groups and members are rows.
 PLAYER_SOURCES = {
@@ -25,7 +27,7 @@ PLAYER_SOURCES = {
 }
 UNKNOWN_VALUE = 0.0
 
-# Numbers stay variants here: a direct cast would read false as 0 and lose "12.7".
+# Numbers stay variants here, for `lenient_cast` to read.
 _UNTYPED_SQUAD = """array<struct<type: string, members: array<struct<
     id: variant, name: string, age: variant, nationality: string, position: string,
     stats: struct<goals: variant, assists: variant, appearances: variant, transfer_value: variant>
@@ -65,13 +67,12 @@ def explode_members(docs: DataFrame, *carry: str, keep_empty: bool = False) -> D
 def typed_members(docs: DataFrame, *carry: str, keep_empty: bool = False) -> DataFrame:
     """`explode_members` plus the player columns, null wherever a value cannot be read."""
     members = explode_members(docs, *carry, keep_empty=keep_empty)
-    found = members.select(*(F.col(path).alias(name) for name, path in PLAYER_SOURCES.items()))
     typed = {
-        name: lenient_cast(F.col(path), found.schema[name].dataType, schemas.PLAYER[name].dataType)
+        name: _read_field(members.schema, path, schemas.PLAYER[name].dataType)
         for name, path in PLAYER_SOURCES.items()
     }
     typed["transfer_value_eur"] = F.coalesce(typed["transfer_value_eur"], F.lit(UNKNOWN_VALUE))
-    return members.withColumns(typed)
+    return with_columns_once(members, typed)
 
 
 def rejection() -> Column:
@@ -97,3 +98,13 @@ def kept_members(docs: DataFrame, *carry: str) -> DataFrame:
     """The members that pass Silver's filter: ``carry``, their places and the player columns."""
     kept = typed_members(docs, *carry).where(rejection().isNull())
     return kept.select(*carry, "group_index", "member_index", *PLAYER_SOURCES)
+
+
+def _read_field(schema: T.StructType, path: str, target: T.DataType) -> Column:
+    """An inferred schema lacks the fields that no document has; those are null throughout."""
+    found = schema
+    for name in path.split("."):
+        if not isinstance(found, T.StructType) or name not in found.names:
+            return F.lit(None).cast(target)
+        found = found[name].dataType
+    return lenient_cast(F.col(path), found, target)

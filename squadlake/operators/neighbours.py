@@ -2,12 +2,12 @@
 
 1. Items with equal coordinates collapse into one point, which keeps only their lowest ids.
 2. Each group is cut along its widest coordinate, again and again, into cells of bounded size.
-3. Each point is compared with its own cell, which gives it a search radius.
-4. It then visits just those other cells whose bounding box lies within that radius.
+3. Each point is compared with its own cell, which gives it a search radius, its *reach*.
+4. It then visits just those other cells whose bounding box lies within that reach.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,10 @@ from pyspark.sql import types as T
 
 from squadlake.operators.lookup import attach
 from squadlake.operators.ranking import top_rows_per_group
-from squadlake.workspace import Measured, measure, pin, pin_as_table
+from squadlake.workspace import Measured, measure, pin
 
 _PARTS_PER_CUT = 8
-_QUERIES_PER_BLOCK = 128
+_QUERIES_PER_BLOCK = 64
 # Distances are rounded, so that those which are mathematically equal tie and go by id.
 _DIGITS = 10
 _SLACK = 10.0**-_DIGITS
@@ -32,7 +32,7 @@ _FOUND = [
 
 
 def nearest_neighbours(
-    items: DataFrame, item_id: str, group: str, axes: Sequence[str], k: int, cell_size: int = 2048
+    items: DataFrame, item_id: str, group: str, axes: Sequence[str], k: int, cell_size: int = 1536
 ) -> DataFrame:
     """Each item's ``k`` nearest others in its ``group``, by Euclidean distance and then by id.
 
@@ -40,123 +40,131 @@ def nearest_neighbours(
     """
     # An item is among the nearest to its own point, so one more than k is searched for.
     wanted, place = k + 1, [group, *axes]
-    points = top_rows_per_group(items, place, [item_id], wanted).groupBy(*place)
-    points = pin(points.agg(F.collect_list(item_id).alias("ids")))
-    points, levels = _cut_into_cells(points, group, axes, max(cell_size, wanted))
+    points = pin(
+        top_rows_per_group(items, place, [item_id], wanted)
+        .groupBy(*place)
+        .agg(F.min(item_id).alias("point"), F.collect_list(item_id).alias("ids"))
+    )
+    found = _candidates(points, group, axes, wanted, max(cell_size, wanted))
+    nearest = (
+        top_rows_per_group(found, ["point"], ["distance", "neighbour_id"], wanted)
+        .groupBy("point")
+        .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))).alias("nearest"))
+    )
+    per_place = points.join(nearest, "point").select(*place, "nearest")
+    others = F.filter("nearest", lambda other: other["neighbour_id"] != F.col(item_id))
+    ranked = attach(items, per_place, place).select(item_id, F.posexplode(F.slice(others, 1, k)))
+    return ranked.select(
+        item_id, (F.col("pos") + 1).alias("neighbour_rank"), "col.neighbour_id", "col.distance"
+    )
+
+
+def _candidates(
+    points: DataFrame, group: str, axes: Sequence[str], wanted: int, cell_size: int
+) -> DataFrame:
+    """Rows of point, distance and neighbour_id that include each point's ``wanted`` nearest."""
+    root = F.to_json(F.array(group))
+    rooted = points.select("point", "ids", *axes, root.alias("root"), root.alias("cell"))
+    placed, cells, depth = _cut_into_cells(rooted, axes, cell_size)
     search = partial(_search, axes=list(axes), wanted=wanted)
 
-    residents = points.select("cell", *place, "reach", "ids")
     at_home = pin(
-        residents.groupBy("cell").applyInArrow(
+        placed.groupBy("cell").applyInArrow(
             lambda cell: search(cell.drop_columns("ids"), cell),
-            T.StructType([*residents.drop("ids").schema, *_FOUND]),
+            T.StructType([*placed.drop("ids").schema, *_FOUND]),
         )
     )
-    visits = _visits(at_home, levels, group, axes)
+    visits = _visits(at_home, cells, depth, axes)
+    residents = placed.select("cell", "ids", *axes)
     away = visits.groupBy("cell").cogroup(residents.groupBy("cell"))
     away = away.applyInArrow(
         lambda visitors, cell: search(visitors, cell), T.StructType([*visits.schema, *_FOUND])
     )
-
     pairs = F.inline(F.arrays_zip("distances", "neighbour_ids")).alias("distance", "neighbour_id")
-    candidates = at_home.unionByName(away).select(*place, pairs)
-    nearest = top_rows_per_group(candidates, place, ["distance", "neighbour_id"], wanted)
-    nearest = nearest.groupBy(*place).agg(
-        F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))).alias("nearest")
-    )
-    others = F.filter("nearest", lambda found: found["neighbour_id"] != F.col(item_id))
-    ranked = attach(items, nearest, place).select(item_id, F.posexplode(F.slice(others, 1, k)))
-    return ranked.select(
-        item_id, (F.col("pos") + 1).alias("neighbour_rank"), "col.neighbour_id", "col.distance"
-    )
-
-
-def _root_cell(group: str) -> Column:
-    return F.to_json(F.array(group))
+    return at_home.select("point", pairs).union(away.select("point", pairs))
 
 
 def _cut_into_cells(
-    points: DataFrame, group: str, axes: Sequence[str], cell_size: int
-) -> tuple[DataFrame, list[Measured]]:
-    """Gives each point its ``cell``, and returns the cells of each level with their boxes.
+    points: DataFrame, axes: Sequence[str], cell_size: int
+) -> tuple[DataFrame, Measured, int]:
+    """The points in their final cells, the cells of all levels, and the number of levels.
 
-    ``reach`` is the diagonal of the cell's parent, within which enough neighbours are sure to lie.
+    A point's first ``reach`` is the diagonal of its cell's parent, which holds enough neighbours.
     """
-    points = points.withColumns(
-        {"cell": _root_cell(group), "parent": F.lit(""), "reach": F.lit(float("inf"))}
-    )
-    shares = [part / _PARTS_PER_CUT for part in range(1, _PARTS_PER_CUT)]
+    points = points.withColumn("reach", F.lit(float("inf")))
     levels = []
     while True:
-        newly_cut = points.where(F.isnotnull("parent")).groupBy("parent", "cell")
-        cells = measure(
-            newly_cut.agg(
-                F.count("*").alias("n"),
-                F.array(*map(F.min, axes)).alias("low"),
-                F.array(*map(F.max, axes)).alias("high"),
-                F.array(*map(F.var_pop, axes)).alias("spread"),
-                F.array(*(F.percentile_approx(a, shares, 100) for a in axes)).alias("quantiles"),
-            )
-        )
-        levels.append(cells)
-        crowded = cells.rows.where(F.col("n") > cell_size)
-        if crowded.isEmpty():
-            return points, levels
-        cut = attach(points, cells._replace(rows=_choose_cuts(crowded, len(axes))), ["cell"])
-        is_cut = F.isnotnull("axis")
-        coordinate = F.get(F.array(*axes), "axis")
-        part = F.array_size(F.filter("cuts", lambda at: at < coordinate))
+        # A cell's name is its root's, followed by the part that it became in each cut.
+        newly_cut = points.where(F.length("cell") == F.length("root") + len(levels))
+        cells = measure(_described_cells(newly_cut, axes, cell_size))
+        levels.append(cells.rows)
+        if cells.rows.where(F.isnotnull("axis")).isEmpty():
+            return points, measure(reduce(DataFrame.union, levels)), len(levels)
         moved = {
-            "parent": F.when(is_cut, F.col("cell")),
-            "cell": F.when(is_cut, F.concat_ws("/", "cell", part)).otherwise(F.col("cell")),
+            "cell": F.concat_ws("", "cell", _part_at(F.get(F.array(*axes), "axis"))),
             "reach": F.coalesce("diagonal", "reach"),
         }
-        points = pin_as_table(cut.withColumns(moved).select(*points.columns))
+        points = pin(attach(points, cells, ["cell"]).withColumns(moved).select(*points.columns))
 
 
-def _choose_cuts(cells: DataFrame, n_axes: int) -> DataFrame:
-    """Cuts below the top of each cell's widest axis, so that at least two parts get points."""
-    sides = [F.col("high")[i] - F.col("low")[i] for i in range(n_axes)]
-    widths = (
-        F.struct(F.col("spread")[i].alias("spread"), side.alias("side"), F.lit(i).alias("axis"))
-        for i, side in enumerate(sides)
+def _described_cells(points: DataFrame, axes: Sequence[str], cell_size: int) -> DataFrame:
+    """Each cell's bounding box and, if it is too full, its diagonal and where to cut it.
+
+    The cuts lie below the top of the widest axis, so that at least two parts get points.
+    """
+    shares = [part / _PARTS_PER_CUT for part in range(1, _PARTS_PER_CUT)]
+    sides = [F.max(axis) - F.min(axis) for axis in axes]
+    extents = (
+        F.struct(
+            F.var_pop(axis).alias("spread"),
+            side.alias("side"),
+            F.lit(index).alias("axis"),
+            F.percentile_approx(axis, shares, 100).alias("quantiles"),
+        )
+        for index, (axis, side) in enumerate(zip(axes, sides))
     )
-    chosen = cells.withColumn("axis", F.array_max(F.array(*widths))["axis"])
-    low, high = F.get("low", "axis"), F.get("high", "axis")
-    cuts = F.filter(F.get("quantiles", "axis"), lambda at: at < high)
-    middle = F.when(low / 2 + high / 2 < high, low / 2 + high / 2).otherwise(low)
-    return chosen.select(
-        "cell",
-        "axis",
-        F.when(F.array_size(cuts) > 0, cuts).otherwise(F.array(middle)).alias("cuts"),
-        F.sqrt(sum(side * side for side in sides)).alias("diagonal"),
+    is_too_full = F.count("*") > cell_size
+    cells = points.groupBy("cell").agg(
+        F.array(*map(F.min, axes)).alias("low"),
+        F.array(*map(F.max, axes)).alias("high"),
+        F.when(is_too_full, _length(sides)).alias("diagonal"),
+        F.when(is_too_full, F.array_max(F.array(*extents))).alias("widest"),
     )
+    low, high = F.get("low", "widest.axis"), F.get("high", "widest.axis")
+    cuts = F.filter("widest.quantiles", lambda at: at < high)
+    middle = F.when(low / 2 + high / 2 < high, low / 2 + high / 2).otherwise(low)
+    cuts = F.when(F.array_size(cuts) == 0, F.array(middle)).otherwise(cuts)
+    return cells.select("cell", "low", "high", "diagonal", "widest.axis", cuts.alias("cuts"))
 
 
-def _visits(
-    at_home: DataFrame, levels: list[Measured], group: str, axes: Sequence[str]
-) -> DataFrame:
+def _visits(at_home: DataFrame, cells: Measured, depth: int, axes: Sequence[str]) -> DataFrame:
     """Walks each point down from its group's root into every other cell within its reach."""
-    walkers = at_home.select(
-        _root_cell(group).alias("cell"),
-        F.col("cell").alias("home"),
-        group,
-        *axes,
-        "reach",
-    )
+    walkers = at_home.selectExpr("root AS cell", "cell AS home", "point", "reach", *axes)
     gaps = [
-        F.greatest(F.col("low")[i] - F.col(axis), F.col(axis) - F.col("high")[i], F.lit(0.0))
+        F.greatest(F.get("low", i) - F.col(axis), F.col(axis) - F.get("high", i), F.lit(0.0))
         for i, axis in enumerate(axes)
     ]
-    is_near = F.sqrt(sum(gap * gap for gap in gaps)) <= F.col("reach") + _SLACK
-    for cells in levels[1:]:
-        parts = cells.rows.selectExpr("parent AS cell", "cell AS part", "low", "high")
-        stepped = attach(walkers, cells._replace(rows=parts), ["cell"])
-        stepped = stepped.where(F.isnull("part") | is_near)
-        walkers = stepped.withColumn("cell", F.coalesce("part", "cell")).select(*walkers.columns)
+    reach, coordinate = F.col("reach") + _SLACK, F.get(F.array(*axes), "axis")
+    parts = F.sequence(_part_at(coordinate - reach), _part_at(coordinate + reach))
+    for _ in range(depth):
+        near = attach(walkers, cells, ["cell"], "inner").where(_length(gaps) <= reach)
+        walkers = (
+            near.withColumn("part", F.explode_outer(parts))
+            .withColumn("cell", F.concat_ws("", "cell", "part"))
+            .select(*walkers.columns)
+        )
     return walkers.where(F.col("cell") != F.col("home")).drop("home")
 
 
+def _part_at(coordinate: Column) -> Column:
+    """The part of a cut cell that holds ``coordinate``; null if the cell is not cut."""
+    return F.array_size(F.filter("cuts", lambda at: at < coordinate))
+
+
+def _length(sides: Sequence[Column]) -> Column:
+    return F.sqrt(sum(F.pow(side, 2) for side in sides))
+
+
 def _search(queries: pa.Table, cell: pa.Table, axes: list[str], wanted: int) -> pa.Table:
     """Adds each query's nearest items of ``cell`` within its reach, and tightens that reach."""
     ids = pc.list_flatten(cell["ids"]).to_numpy().astype(np.int64)

@@ -12,9 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadlake import session
-from squadlake.operators import skew
 from squadlake.operators.lookup import attach
+from squadlake.operators.skew import HotKeys, hot_keys
 from squadlake.workspace import pin, pin_as_table
 
 _PASSES_PER_CYCLE = 8
@@ -27,12 +26,12 @@ def pagerank(
     if not 0 <= damping < 1:
         raise ValueError("Damping must be at least 0 and below 1")
     links = pin_as_table(_links(nodes, edges, damping))
-    is_hub = skew.hot_keys(links, ["node"])
+    hubs = hot_keys(links, ["node"])
     state = nodes.select("node", F.lit(0.0).alias("estimate"), F.lit(1.0).alias("r0"))
     largest_residual = 1.0
     while largest_residual > tolerance:
         for done in range(_PASSES_PER_CYCLE):
-            state = _pass_on(state, links, done, is_hub)
+            state = _pass_on(state, links, done, hubs)
         state, largest_residual = _best_continuation(pin(state))
     total = state.agg(F.sum("estimate")).scalar()
     return state.select("node", (F.col("estimate") / total).alias("rank"))
@@ -47,12 +46,12 @@ def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return shares.union(own).toDF("node", "target", "share", "is_own")
 
 
-def _pass_on(state: DataFrame, links: DataFrame, done: int, is_hub: Column | None) -> DataFrame:
+def _pass_on(state: DataFrame, links: DataFrame, done: int, hubs: HotKeys | None) -> DataFrame:
     """Passes the residual ``r{done}`` along the links; what arrives is the next one."""
     kept = [F.expr(f"max(IF(is_own, {name}, NULL)) AS {name}") for name in state.columns[1:]]
     keys = ["node"]
-    if is_hub is not None:
-        n_lanes = F.when(is_hub, session.shuffle_partitions(state.sparkSession)).otherwise(1)
+    if hubs:
+        n_lanes = F.when(hubs.matches, hubs.n_slices).otherwise(1)
         links = links.withColumn("lane", F.pmod(F.hash("target"), n_lanes))
         state = state.withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
         keys.append("lane")

@@ -3,7 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squadlake import session
 from squadlake.functions import variants
+from squadlake.operators.columns import with_columns_once
+
+_MIN_TEXTS_PER_TASK = 500
 
 
 def with_document(rows: DataFrame, text: Column | str) -> DataFrame:
@@ -16,8 +20,7 @@ def with_document(rows: DataFrame, text: Column | str) -> DataFrame:
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(","), seal, F.lit("]"))
     elements = F.try_parse_json(sealed).try_cast("array<variant>")
-    # A generator's output is never inlined into later filters, so each text is parsed once.
-    parsed = rows.withColumn("_elements", F.explode(F.array(elements)))
+    parsed = with_columns_once(rows, {"_elements": elements})
     is_whole = (F.array_size("_elements") == 2) & (F.get("_elements", 1).try_cast("long") == seal)
     return parsed.withColumn("document", F.when(is_whole, F.get("_elements", 0))).drop("_elements")
 
@@ -25,3 +28,18 @@ def with_document(rows: DataFrame, text: Column | str) -> DataFrame:
 def json_objects(rows: DataFrame, text: Column | str) -> DataFrame:
     """The rows whose ``text`` is exactly one JSON object, with that object as ``document``."""
     return with_document(rows, text).where(variants.is_object(F.col("document")))
+
+
+def spread_for_parsing(table: DataFrame) -> DataFrame:
+    """Deals a table out to all cores if it is stored in too few pieces to keep them busy.
+
+    Spark never splits a Parquet row group, and parsing a text costs far more than moving it. A
+    table of many files is returned as it is.
+    """
+    cores = session.cores(table.sparkSession)
+    if len(table.inputFiles()) >= cores:
+        return table
+    per_task = table.groupBy(F.spark_partition_id()).count()
+    fair_share = F.greatest(F.sum("count") / cores, F.lit(_MIN_TEXTS_PER_TASK))
+    is_uneven = per_task.agg(F.max("count") > 2 * fair_share).first()[0]
+    return table.repartition(cores) if is_uneven else table

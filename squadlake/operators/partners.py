@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squadlake.operators.lookup import attach, renamed
+from squadlake.operators.lookup import attach
 from squadlake.operators.ranking import top_rows
 from squadlake.workspace import Measured, measure, pin
 
@@ -32,7 +32,7 @@ def partner_counts(memberships: DataFrame, narrow_size: int = 16) -> DataFrame:
         .agg(F.sort_array(F.collect_list("place")).alias("signature"))
     )
     listed = attach(_listed_partners(shared.where(F.isnull("place"))), signatures, ["node"])
-    listed = attach(listed, renamed(signatures, node="partner", signature="theirs"), ["partner"])
+    listed = attach(listed, signatures.renamed(node="partner", signature="theirs"), ["partner"])
     only_narrow = listed.where(~F.coalesce(F.arrays_overlap("signature", "theirs"), F.lit(False)))
     counts = only_narrow.select("node", F.lit(1).alias("n")).unionByName(_wide_partners(signatures))
     return counts.groupBy("node").agg(F.sum("n").alias("n_partners"))

@@ -20,7 +20,7 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, **measures: C
             F.count(value).alias("n"), *(column.alias(name) for name, column in measures.items())
         )
     )
-    timeline = Timeline.of(counts.rows, keys, [value], n_rows=counts.n_rows)
+    timeline = Timeline.of(counts, keys, [value])
     return timeline.with_columns(n_up_to=running_sum("n"), n_total=total("n"))
 
 

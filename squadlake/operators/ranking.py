@@ -6,22 +6,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from squadlake.operators import skew
+from squadlake import session
 from squadlake.operators.lookup import attach
-from squadlake.operators.timeline import Timeline, running_sum
-from squadlake.workspace import Measured, measure
+from squadlake.operators.skew import hot_keys
+from squadlake.operators.timeline import Timeline, running_count
+from squadlake.workspace import Measured, measure, pin
+
+# Spark numbers output files with five digits; beyond that, their names stop sorting in order.
+_MAX_RANGES = 100_000
 
 
 def dense_ranks(rows: DataFrame, by: str, name: str, within: Sequence[str] = ()) -> Measured:
     """A lookup table from each distinct value of ``by`` to its rank: highest first, null last."""
-    levels = measure(rows.select(*within, by).distinct())
     is_integer = isinstance(rows.schema[by].dataType, T.IntegralType)
-    ordered = levels.rows.withColumns(
-        {"_is_null": F.isnull(by), "_falling": F.bitwise_not(by) if is_integer else -F.col(by)}
-    )
-    timeline = Timeline.of(ordered, within, ["_is_null", "_falling"], n_rows=levels.n_rows)
-    ranked = timeline.with_columns(_rank=running_sum(F.lit(1))).rows
-    return levels._replace(rows=ranked.select(*within, by, F.col("_rank").cast("int").alias(name)))
+    order = {"_is_null": F.isnull(by), "_falling": F.bitwise_not(by) if is_integer else -F.col(by)}
+    levels = measure(rows.select(*within, by).distinct().withColumns(order))
+    ranked = Timeline.of(levels, within, list(order)).with_columns(_rank=running_count()).rows
+    return levels.bounding(ranked.select(*within, by, F.col("_rank").cast("int").alias(name)))
 
 
 def with_dense_rank(rows: DataFrame, by: str, name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -36,19 +37,29 @@ def with_dense_rank(rows: DataFrame, by: str, name: str, within: Sequence[str] =
 def with_group_rank(rows: DataFrame, by: str, name: str, within: Sequence[str]) -> DataFrame:
     """The same as `with_dense_rank` for many small groups, where one window is cheaper."""
     rank = F.dense_rank().over(Window.partitionBy(*within).orderBy(F.desc_nulls_last(by)))
-    is_hot = skew.hot_keys(rows, within)
-    if is_hot is None:
+    hot = hot_keys(rows, within)
+    if hot is None:
         return rows.withColumn(name, rank)
-    large_groups = with_dense_rank(rows.where(is_hot), by, name, within)
-    return rows.where(~is_hot).withColumn(name, rank).unionByName(large_groups)
+    large_groups = with_dense_rank(rows.where(hot.matches), by, name, within)
+    return rows.where(~hot.matches).withColumn(name, rank).unionByName(large_groups)
 
 
-def with_row_number(
-    rows: DataFrame, order: Sequence[str], name: str, n_rows: int | None = None
-) -> DataFrame:
-    """Numbers all rows from 1 in ascending ``order``. The result's partitions follow the number."""
-    timeline = Timeline.of(rows, [], order, n_rows=n_rows)
-    return timeline.with_columns(**{name: running_sum(F.lit(1))}).rows
+def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Numbers all rows from 1 in ascending ``order``. The result's partitions follow the number.
+
+    Every range of the sort counts its own rows, and then adds the sizes of the ranges before it.
+    """
+    n_ranges = min(session.shuffle_partitions(rows.sparkSession), _MAX_RANGES)
+    ordered = pin(
+        rows.repartitionByRange(n_ranges, *order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    )
+    ranges = ordered.groupBy("_range").agg(F.count("*").alias("n"), F.max("_id").alias("last_id"))
+    last_number = F.sum("n").over(Window.orderBy("_range"))
+    offsets = ranges.select("_range", (last_number - F.col("last_id")).alias("_offset"))
+    numbered = ordered.join(F.broadcast(offsets), "_range")
+    return numbered.select(*rows.columns, (F.col("_id") + F.col("_offset")).alias(name))
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:

@@ -1,96 +1,53 @@
-"""Finds the keys that hold too many rows for one task, and where to cut them.
+"""Finds the keys that hold too many rows for one task.
 
 A *slice* is the number of rows that a task should get from one key. A small sample shows which
 keys exceed it. The sample only steers rows to tasks: results are the same whatever it draws.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from squadlake import session
 
-# Bounds the sample and everything derived from it, however large the input is.
+# Bounds the sample and the number of hot keys, however large the input is.
 MAX_SLICES = 50_000
 _SLICES_PER_PARTITION = 4
 _PREFERRED_MAX_SLICE_ROWS = 2_000_000
 _SAMPLES_PER_SLICE = 20
-_MICROSECOND_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate that holds for the keys with more than a slice of rows; None without any."""
-    sample, per_slice = _sample(rows.select(*keys))
-    if sample is None:
-        return None
-    counts = sample.groupBy(F.expr(_key_hash(keys)).alias("key_hash")).count()
-    hot = counts.where(F.col("count") >= per_slice).collect()
-    return _hashes_to(keys, (row.key_hash for row in hot)) if hot else None
+class HotKeys(NamedTuple):
+    """A predicate that holds for the rows of the hot keys, and how many slices those fill."""
 
+    matches: Column
+    n_slices: int
 
-def slice_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None
-) -> tuple[Column | None, int]:
-    """Cuts each hot key's rows into consecutive slices.
 
-    Returns an expression and the number of values it can take. The expression is null for
-    ordinary keys, and never falls along ``order`` for a hot one. It is None if no key is hot.
-    """
-    position = F.struct(F.expr(_key_hash(keys)).alias("key_hash"), *order)
-    sample, per_slice = _sample(rows.select(position.alias("position")), n_rows)
-    if sample is None:
-        return None, 1
-    along_key = Window.partitionBy("position.key_hash").orderBy("position")
-    cuts = (
-        sample.withColumn("n", F.row_number().over(along_key))
-        .where(F.col("n") % per_slice == 0)
-        .select("position.key_hash", "n", F.to_json("position", _MICROSECOND_TIMES).alias("json"))
-        .collect()
-    )
-    if not cuts:
-        return None, 1
-    sorted_cuts = F.from_json(
-        F.lit(f"[{','.join(cut.json for cut in sorted(cuts))}]"),
-        T.ArrayType(sample.schema["position"].dataType),
-        _MICROSECOND_TIMES,
-    )
-    is_hot = _hashes_to(keys, (cut.key_hash for cut in cuts))
-    return F.when(is_hot, _count_up_to(sorted_cuts, len(cuts), position)), len(cuts) + 1
+def hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> HotKeys | None:
+    """The keys with more than a slice of rows, or None. A known ``n_rows`` saves counting."""
+    n_rows = rows.count() if n_rows is None else n_rows
+    per_slice = slice_rows(rows.sparkSession, n_rows)
+    if n_rows <= per_slice:
+        return None
+    if not keys:
+        return HotKeys(F.lit(True), math.ceil(n_rows / per_slice))
 
+    key_hash = F.xxhash64(*keys)
+    samples_per_slice = min(_SAMPLES_PER_SLICE, per_slice)
+    sample = rows.select(*keys).sample(fraction=samples_per_slice / per_slice, seed=0)
+    slices = sample.groupBy(key_hash).agg((F.count("*") / samples_per_slice).alias("n_slices"))
+    hot = dict(slices.where(F.col("n_slices") >= 1).collect())
+    return HotKeys(key_hash.isin(*hot), math.ceil(sum(hot.values()))) if hot else None
 
-def _sample(rows: DataFrame, n_rows: int | None = None) -> tuple[DataFrame | None, int]:
-    """A sample and how many of its rows stand for one slice; no sample if all fit one slice."""
-    spark = rows.sparkSession
-    n_rows = rows.count() if n_rows is None else n_rows
+
+def slice_rows(spark: SparkSession, n_rows: int) -> int:
+    """The size of a slice in a table of ``n_rows``."""
     wanted = max(
         _SLICES_PER_PARTITION * session.shuffle_partitions(spark),
         n_rows / _PREFERRED_MAX_SLICE_ROWS,
     )
-    slice_rows = max(session.min_slice_rows(spark), math.ceil(n_rows / min(wanted, MAX_SLICES)))
-    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    if n_rows <= slice_rows:
-        return None, per_slice
-    return rows.sample(fraction=per_slice / slice_rows, seed=0), per_slice
-
-
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0L"
-
-
-def _hashes_to(keys: Sequence[str], hashes: Iterable[int]) -> Column:
-    listed = ", ".join(f"{value}L" for value in sorted(set(hashes)))
-    return F.expr(f"{_key_hash(keys)} IN ({listed})")
-
-
-def _count_up_to(sorted_values: Column, length: int, probe: Column) -> Column:
-    """How many of ``sorted_values`` are at most ``probe``, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-
-    def advance(count: Column, step: Column) -> Column:
-        reached = F.get(sorted_values, count + step - 1) <= probe
-        return F.when(reached, count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    return max(session.min_slice_rows(spark), math.ceil(n_rows / min(wanted, MAX_SLICES)))

@@ -29,9 +29,9 @@ def unbeaten(rows: DataFrame, keys: Sequence[str], x: str, y: str, z: str) -> Da
     challenges = F.when(bit < 0, True).otherwise(F.getbit(y, bit) == 0)
     defends = F.when(bit < 0, True).otherwise(F.getbit(y, bit) == 1)
     costs = F.struct(z, y, x)
-    swept = Timeline.of(
-        sweeps, [*keys, "_bit", "_bits_above"], [x, y], n_rows=candidates.n_rows * (n_bits + 1)
-    ).with_columns(_best=running_min(F.when(challenges, costs)))
+    swept = Timeline.of(sweeps, [*keys, "_bit", "_bits_above"], [x, y]).with_columns(
+        _best=running_min(F.when(challenges, costs))
+    )
     defeats = F.count_if(defends & (F.col("_best") < costs)).alias("_defeats")
     survivors = swept.rows.groupBy(*keys, x, y, z).agg(defeats).where(F.col("_defeats") == 0)
-    return attach(rows, candidates._replace(rows=survivors), [*keys, x, y, z], "semi")
+    return attach(rows, candidates.bounding(survivors), [*keys, x, y, z], "semi")

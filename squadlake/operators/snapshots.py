@@ -4,7 +4,7 @@ A *snapshot* is one team's rows from one run. An *observation* is a player's row
 one loaded last if there are several. A player's *current* row is their newest observation.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from squadlake.functions import dates
 from squadlake.operators.latest import all_latest_per_key, latest_per_key
@@ -14,22 +14,21 @@ SNAPSHOT = ("team_id", "processed_at")
 RECENCY = ("processed_at", "row_id")
 
 
+def newest_per_player(rows: DataFrame, **measures: Column) -> DataFrame:
+    """Each player's current row, with any aggregate ``measures`` over all their rows."""
+    return latest_per_key(rows, ["player_id"], RECENCY, **measures)
+
+
 def current_players(snapshots: DataFrame, *columns: str) -> DataFrame:
     """player_id and ``columns`` of each player's current row."""
     needed = snapshots.select(*dict.fromkeys(["player_id", *RECENCY, *columns]))
-    return latest_per_key(needed, ["player_id"], RECENCY).select("player_id", *columns)
-
-
-def observations(snapshots: DataFrame, *columns: str) -> DataFrame:
-    """player_id, processed_at and ``columns`` of every observation."""
-    keys = ["player_id", "processed_at"]
-    needed = snapshots.select(*dict.fromkeys([*keys, "row_id", *columns]))
-    return latest_per_key(needed, keys, ["row_id"]).select(*keys, *columns)
+    return newest_per_player(needed).select("player_id", *columns)
 
 
-def player_timeline(observed: DataFrame, snapshots: DataFrame) -> Timeline:
-    """Puts each player's observations, taken from ``snapshots``, in time order."""
-    return Timeline.of(observed, ["player_id"], ["processed_at"], skewed_like=snapshots)
+def observations(snapshots: DataFrame, *columns: str) -> Timeline:
+    """Each player's observations in time order: player_id, processed_at, row_id and ``columns``."""
+    needed = snapshots.select("player_id", *RECENCY, *columns)
+    return Timeline.of(needed, ["player_id"], ["processed_at"], newest_by=["row_id"])
 
 
 def season_closings(snapshots: DataFrame, *columns: str) -> DataFrame:

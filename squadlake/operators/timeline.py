@@ -1,8 +1,9 @@
 """Ordered windows that stay parallel when one key holds a large share of the rows.
 
-A plain window gives each key to one task. A `Timeline` cuts hot keys into consecutive slices and
-runs the window inside each slice. What a slice needs from the others (the last value before it,
-the sum so far) comes from one summary row per slice. Without hot keys it is a plain window.
+A plain window gives each key to one task. A `Timeline` has Spark range-partition the rows of hot
+keys into consecutive slices, and runs the window inside each slice. What a slice needs from the
+others (the last value before it, the sum so far) comes from one summary row per slice. Without hot
+keys it is a plain window.
 
     Timeline.of(rows, ["player_id"], ["processed_at"]).with_columns(before=previous("goals")).rows
 """
@@ -15,8 +16,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from squadlake.operators import skew
+from squadlake.operators.latest import latest_per_key
 from squadlake.operators.lookup import join_on
+from squadlake.operators.skew import HotKeys, hot_keys
+from squadlake.workspace import Measured, pin
 
 _SLICE = "_slice"
 _START = Window.unboundedPreceding
@@ -53,6 +56,11 @@ def running_sum(value: Column | str) -> Scan:
     )
 
 
+def running_count() -> Scan:
+    """The row's number within its key, from 1."""
+    return running_sum(F.lit(1))
+
+
 def running_min(value: Column | str) -> Scan:
     """The least non-null ``value`` up to and including this row."""
     return Scan(
@@ -95,31 +103,38 @@ class Timeline:
     @classmethod
     def of(
         cls,
-        rows: DataFrame,
+        rows: DataFrame | Measured,
         keys: Sequence[str],
         order: Sequence[str],
-        *,
-        skewed_like: DataFrame | None = None,
-        n_rows: int | None = None,
+        newest_by: Sequence[str] = (),
     ) -> Timeline:
-        """Samples ``rows`` to find and cut its hot keys.
+        """Samples ``rows`` to find and cut its hot keys. Without ``keys`` all are one sequence.
 
-        If ``rows`` is costly to compute, ``skewed_like`` names a cheaper frame to sample, such as
-        the table it comes from. A known ``n_rows`` saves counting. Without ``keys`` all rows form
-        one sequence, and the partitions of the result follow it.
+        With ``newest_by``, rows that agree in keys and order give way to the one among them that
+        is greatest in those columns.
         """
-        sampled = rows if skewed_like is None else skewed_like
-        slice_number, n_slices = skew.slice_number(sampled, keys, order, n_rows)
-        if slice_number is not None:
-            rows = rows.withColumn(_SLICE, slice_number)
-            if not keys:
-                rows = rows.repartitionById(n_slices, _SLICE)
+        rows, n_rows = (rows.rows, rows.n_rows) if isinstance(rows, Measured) else (rows, None)
+        hot = hot_keys(rows, keys, n_rows)
+        if newest_by:
+            # When no key is hot, one shuffle by key serves both this step and the windows.
+            rows = rows if hot else rows.repartition(*keys)
+            rows = latest_per_key(rows, [*keys, *order], newest_by)
+        if hot:
+            rows = _with_slices(rows, hot, [*keys, *order])
         return cls(rows, tuple(keys), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop(_SLICE)
 
+    def where(self, condition: Column) -> Timeline:
+        """Leaves rows out, so that later scans do not see them."""
+        return replace(self, _rows=self._rows.where(condition))
+
+    def with_values(self, **values: Column) -> Timeline:
+        """Adds columns that depend on one row alone."""
+        return replace(self, _rows=self._rows.withColumns(values))
+
     def with_columns(self, **scans: Scan) -> Timeline:
         """Adds one column per scan. Later calls reuse the same shuffle."""
         is_sliced = _SLICE in self._rows.columns
@@ -127,7 +142,7 @@ class Timeline:
         window = Window.partitionBy(*slice_keys).orderBy(*self.order)
         rows = self._rows.withColumns({name: scan.inside(window) for name, scan in scans.items()})
         if is_sliced:
-            # One row per slice, and the sample bounds the number of slices.
+            # About one row per slice, and `skew.MAX_SLICES` bounds their number.
             rows = join_on(rows, F.broadcast(self._carried(scans)), slice_keys, "left")
         combined = {
             name: scan.combine(F.col(name), F.col("_carried")[name] if is_sliced else F.lit(None))
@@ -138,21 +153,21 @@ class Timeline:
     def runs(self, *values: str) -> DataFrame:
         """One row per stretch of consecutive rows that agree in ``values``; null equals null.
 
-        It has the keys, the values, the order columns of the stretch's first row, ``run_number``
+        It has the keys, the order columns of the stretch's first row, the values, ``run_number``
         (from 1), ``run_length``, and in ``next_run`` the order columns of the row after it.
         """
-        state, position = F.struct(*values), F.struct(*self.order)
-        starts_run = ~state.eqNullSafe(F.col("_before"))
-        numbered = self.with_columns(_before=previous(state), _after=following(position))
-        numbered = numbered.with_columns(run_number=running_sum(starts_run.cast("int")))
-        return (
-            numbered.rows.groupBy(*self.keys, "run_number")
-            .agg(
-                F.min(F.struct(*self.order, *values)).alias("first"),
-                F.count("*").alias("run_length"),
-                F.max_by("_after", position).alias("next_run"),
-            )
-            .select(*self.keys, "first.*", "run_number", "run_length", "next_run")
+        state = F.struct(*values)
+        counted = self.with_columns(
+            _before=previous(state), _place=running_count(), _n_rows=total(F.lit(1))
+        )
+        starts = counted.where(~state.eqNullSafe(F.col("_before"))).with_columns(
+            run_number=running_count(),
+            next_run=following(F.struct(*self.order)),
+            _next_place=following("_place"),
+        )
+        length = F.coalesce("_next_place", F.col("_n_rows") + 1) - F.col("_place")
+        return starts.rows.select(
+            *self.keys, *self.order, *values, "run_number", length.alias("run_length"), "next_run"
         )
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
@@ -165,3 +180,11 @@ class Timeline:
         window = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = (scan.across(F.col(name), window).alias(name) for name, scan in scans.items())
         return summaries.select(*self.keys, _SLICE, F.struct(*carried).alias("_carried"))
+
+
+def _with_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
+    """Numbers the slices of hot keys along ``order``; other rows get null."""
+    ranges = rows.where(hot.matches).repartitionByRange(hot.n_slices, *order)
+    # Pinned, because Spark would draw other range bounds each time that the plan is read.
+    sliced = pin(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return rows.where(~hot.matches).unionByName(sliced, allowMissingColumns=True)

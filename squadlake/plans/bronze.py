@@ -43,16 +43,16 @@ def bronze_rows(texts: DataFrame, keep_all_text: bool = False) -> DataFrame:
     )
 
 
-def load_bronze(spark: SparkSession, landing: str, path: str, layout: str = "files") -> Stored:
+def load_bronze(spark: SparkSession, landing: str, path: str, layout: str | None = None) -> Stored:
     """Replaces the Bronze table with the documents of the landing, and logs their schema."""
     raw = read_landing(spark, landing, layout)
-    if layout == "table":
-        stored, schema = replace_table(raw, path), raw.schema.simpleString()
-    else:
+    if "content" in raw.columns:
         seen = Observation()
         rows = bronze_rows(without_blanks(raw))
         rows = rows.observe(seen, F.schema_of_variant_agg("document").alias("schema"))
         stored, schema = replace_table(rows, path), seen.get["schema"]
+    else:
+        stored, schema = replace_table(raw, path), raw.schema.simpleString()
     logger.info("Bronze holds %d documents of the schema %s", stored.n_written, schema)
     return stored
 

@@ -13,7 +13,7 @@ from squadlake.operators.lookup import attach
 from squadlake.operators.parsing import with_document
 from squadlake.operators.timeline import Timeline
 from squadlake.sources import filesystem, inventory, tables
-from squadlake.sources.landing import land, read_envelopes, read_landing
+from squadlake.sources.landing import land, layout_of, read_envelopes, read_landing
 from squadlake.sources.service import Service, fetch
 
 logger = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ def ingest(
     teams: DataFrame | None = None,
     service: Service | None = None,
     call_log: str | None = None,
-    layout: str = "files",
+    layout: str | None = None,
 ) -> DataFrame:
     """Runs ingestion and returns its report. An unexpected shape only warns.
 
@@ -39,12 +39,12 @@ def ingest(
     The report has a row per team: its outcome and, if it was landed, its `shape_report`.
 
     Mode ``test`` calls nothing and changes nothing. It returns the `shape_report` of what lies in
-    the landing, in the given ``layout``.
+    the landing, whose ``layout`` need only be named if it is ``lines``.
     """
     if mode not in MODES:
         raise ValueError(f"Unknown mode {mode!r}; expected one of {', '.join(MODES)}")
     if mode == "test":
-        return _logged(shape_report(_read_everything(spark, landing, layout)))
+        return _logged(shape_report(_parsed(_read_everything(spark, landing, layout))))
     if teams is None or service is None:
         raise ValueError("Mode 'api' needs the teams and a service with an access key")
 
@@ -55,7 +55,7 @@ def ingest(
     else:
         logger.warning("No request succeeded; %s is left as it was", landing)
         landed = made.limit(0).select("request_id", F.col("body").alias("content"))
-    shapes = shape_report(landed.select("request_id", "content"))
+    shapes = shape_report(_parsed(landed.select("request_id", "content")))
     report = made.join(shapes, "request_id", "left")
     return _logged(report.select("team_id", "outcome", *_SHAPE_COLUMNS))
 
@@ -80,15 +80,13 @@ def progress(spark: SparkSession, landing: str, call_log: str) -> DataFrame:
     return requests.join(landed, "team_id", "left")
 
 
-def shape_report(texts: DataFrame) -> DataFrame:
-    """Replaces ``content`` by whether it is a valid document, why not, and how large it is."""
+def shape_report(docs: DataFrame) -> DataFrame:
+    """Replaces ``document`` by whether it is valid, why not, and how large it is."""
     document = F.col("document")
-    checked = with_document(texts, "content").withColumn(
-        "reason", documents.shape_problem(document)
-    )
+    checked = docs.withColumn("reason", documents.shape_problem(document))
     is_valid = F.isnull("reason")
     return checked.select(
-        *(name for name in texts.columns if name != "content"),
+        *(name for name in docs.columns if name != "document"),
         is_valid.alias("is_valid"),
         "reason",
         F.when(is_valid, documents.group_count(document)).alias("n_groups"),
@@ -118,11 +116,10 @@ def land_changes(log: DataFrame, landing: str) -> DataFrame:
     order = ["requested_at", "request_id"]
     digest = F.unhex(F.sha2("body", 256)).alias("digest")
     digests = workspace.measure(calls.ok_rows(log).select("team_id", *order, digest).distinct())
-    runs = Timeline.of(digests.rows, ["team_id"], order, n_rows=digests.n_rows).runs("digest")
+    runs = Timeline.of(digests, ["team_id"], order).runs("digest")
     n_unchanged = (F.col("run_length") - 1).alias("n_unchanged")
     changes = workspace.measure(runs.select("request_id", "team_id", "requested_at", n_unchanged))
-    changed_ids = changes._replace(rows=changes.rows.select("request_id"))
-    land(calls.ok_calls(attach(log, changed_ids, ["request_id"], "semi")), landing)
+    land(calls.ok_calls(attach(log, changes, ["request_id"], "semi")), landing)
     return changes.rows
 
 
@@ -136,13 +133,18 @@ def _call_and_record(teams: DataFrame, service: Service, call_log: str) -> tuple
     return stored.rows, successes.get["n"]
 
 
-def _read_everything(spark: SparkSession, landing: str, layout: str) -> DataFrame:
+def _read_everything(spark: SparkSession, landing: str, layout: str | None) -> DataFrame:
     """Unlike Bronze, the check also has to see the files that are empty."""
-    if layout == "files":
+    layout = layout or layout_of(spark, landing)
+    if layout == "files" and not filesystem.is_file(spark, landing):
         return inventory.read_listed(inventory.list_files(spark, landing), landing)
     return read_landing(spark, landing, layout)
 
 
+def _parsed(texts: DataFrame) -> DataFrame:
+    return with_document(texts, "content").drop("content")
+
+
 def _logged(report: DataFrame) -> DataFrame:
     totals = Observation()
     report = workspace.pin(

@@ -41,7 +41,7 @@ def run(
     layers: Layers,
     database: str,
     *,
-    layout: str = "files",
+    layout: str | None = None,
     carry: Sequence[str] = (),
     run_id: str | None = None,
 ) -> DataFrame:

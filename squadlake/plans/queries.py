@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from squadlake import schemas
 from squadlake.functions import documents
 from squadlake.operators import calls, members
+from squadlake.operators.parsing import spread_for_parsing
 from squadlake.operators.snapshots import SNAPSHOT
 from squadlake.plans import bronze, gold, ingestion, medallion, reports, silver
 from squadlake.sources import catalog, datasets
@@ -21,8 +22,8 @@ from squadlake.workspace import new_folder, pin
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorts every logged call into success or its kind of failure."""
-    api_status = documents.status(F.col("document")).alias("api_status")
-    return calls.call_outcomes(datasets.api_responses(spark, data_dir), api_status)
+    log = spread_for_parsing(datasets.api_responses(spark, data_dir))
+    return calls.call_outcomes(log, documents.status(F.col("document")).alias("api_status"))
 
 
 def stamp_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,12 @@ def land_changed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.land_changes(log, new_folder(spark, "landing"))
 
 
+def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks the shape of every usable payload in the call log, and counts its members."""
+    payloads = calls.ok_rows(spread_for_parsing(datasets.api_responses(spark, data_dir)))
+    return ingestion.shape_report(payloads.select("request_id", "team_id", "document")).distinct()
+
+
 def parse_payload_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turns the logged payloads into typed member rows, before any quality filter."""
     payloads = calls.ok_calls(datasets.api_responses(spark, data_dir))
@@ -51,6 +58,24 @@ def bronze_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "loaded_at", f"{documents.STAMP_KEY}.team_id", "n_copies")
 
 
+def explode_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists the groups of every Bronze document, with their sizes before any cleaning."""
+    groups = members.explode_groups(datasets.squad_documents(spark, data_dir), "doc_id")
+    return groups.withColumn("n_members", F.zeroifnull(F.array_size("members"))).drop("members")
+
+
+def member_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts the members of every Bronze document before any cleaning."""
+    docs = datasets.squad_documents(spark, data_dir)
+    return docs.select("doc_id", documents.total_members(members.squad_of(docs)).alias("n_members"))
+
+
+def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows every Bronze member flat and typed, as Silver's filter gets to see it."""
+    typed = members.typed_members(datasets.squad_documents(spark, data_dir), "doc_id")
+    return typed.select("doc_id", *silver.PLACES, *members.PLAYER_SOURCES)
+
+
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds Silver from the Bronze documents."""
     bronze_path = datasets.path(data_dir, "squad_documents")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from squadlake import schemas
 from squadlake.operators.ranking import top_rows, with_row_number
+from squadlake.operators.timeline import Timeline, running_count
 from squadlake.sources.tables import Stored, replace_table
 from squadlake.workspace import measure
 
@@ -56,8 +57,8 @@ def summarise(players: DataFrame, *keys: str) -> DataFrame:
 def group_summary(players: DataFrame) -> DataFrame:
     """The summary of every position group, numbered in ``place`` by the group's name."""
     groups = measure(summarise(players, "position_group"))
-    numbered = with_row_number(groups.rows, ["position_group"], "place", groups.n_rows)
-    return numbered.select(F.col("place").cast("int"), *groups.rows.columns)
+    numbered = Timeline.of(groups, [], ["position_group"]).with_columns(place=running_count())
+    return numbered.rows.select(F.col("place").cast("int"), *groups.rows.columns)
 
 
 def export_listing(
@@ -67,7 +68,8 @@ def export_listing(
 
     The files, taken in the order of their names, follow that number. It takes one shuffle.
     """
-    numbered = with_row_number(ranked, ["performance_rank", *tie_break], "place")
+    order = ["performance_rank", *tie_break]
+    numbered = with_row_number(ranked.select(*dict.fromkeys([*columns, *order])), order, "place")
     return replace_table(numbered.select("place", *columns), path)
 
 

@@ -50,23 +50,31 @@ def broken_groups(files: DataFrame) -> DataFrame:
 def cast_outcomes(files: DataFrame) -> DataFrame:
     """How often typing each numeric field converts, truncates or loses its value."""
     found = members.explode_members(json_objects(files, "content")).where(F.isnotnull("member"))
-    outcomes = [
-        _cast_outcome(F.col(path), schemas.PLAYER[name].dataType).alias(path.rpartition(".")[2])
+    fields = [
+        F.struct(
+            F.lit(path.rpartition(".")[2]).alias("field"),
+            F.lit(schemas.PLAYER[name].dataType.simpleString()).alias("target"),
+            F.col(path).alias("value"),
+        )
         for name, path in members.PLAYER_SOURCES.items()
         if isinstance(schemas.PLAYER[name].dataType, T.NumericType)
     ]
-    per_field = found.select(*outcomes).unpivot([], None, "field", "outcome")
-    return per_field.groupBy("field", "outcome").agg(F.count("*").alias("n_values"))
+    outcome = _cast_outcome(F.col("value"), F.col("target")).alias("outcome")
+    values = found.select(F.inline(F.array(*fields)))
+    return values.groupBy("field", outcome).agg(F.count("*").alias("n_values"))
 
 
-def _cast_outcome(value: Column, target: T.DataType) -> Column:
-    outcome = (
+def _cast_outcome(value: Column, target: Column) -> Column:
+    is_integer = target != "double"
+    fits = F.when(target == "int", variants.lenient_integer(value, "int").isNotNull()).otherwise(
+        variants.lenient_integer(value).isNotNull()
+    )
+    return (
         F.when(value.isNull(), "absent")
         .when(F.is_variant_null(value), "null")
-        .when(~variants.is_numeric(value), "unreadable")
+        .when(variants.lenient_double(value).isNull(), "unreadable")
+        .when(is_integer & ~fits, "out_of_range")
+        .when(is_integer & variants.has_fraction(value), "truncated")
+        .when(variants.is_text(value), "from_text")
+        .otherwise("clean")
     )
-    if isinstance(target, T.IntegralType):
-        outcome = outcome.when(
-            variants.lenient_integer(value).try_cast(target).isNull(), "out_of_range"
-        ).when(variants.has_fraction(value), "truncated")
-    return outcome.when(variants.is_text(value), "from_text").otherwise("clean")

@@ -40,13 +40,16 @@ def distinct_players(snapshots: DataFrame) -> DataFrame:
     cells = snapshots.groupBy(dates.utc_month("processed_at").alias(month), group).agg(
         F.count("*").alias("n"), F.hll_sketch_agg("player_id", _SKETCH_BITS).alias("sketch")
     )
-    grains = F.lit(["month_group", "month", "group", "all"])
-    cube = cells.cube(month, group).agg(
-        F.get(grains, F.grouping_id().cast("int")).alias("grain"),
-        F.sum("n").alias("n_rows"),
+    measures = [
+        F.zeroifnull(F.sum("n")).alias("n_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_players"),
-    )
-    return cube.select("grain", month, group, "n_rows", "n_players")
+    ]
+    grain = F.get(F.lit(["month_group", "month", "group"]), F.grouping_id().cast("int"))
+    parts = cells.groupingSets([[month, group], [month], [group]], month, group)
+    parts = parts.agg(grain.alias("grain"), *measures)
+    overall = cells.agg(F.lit("all").alias("grain"), *measures)
+    estimates = parts.unionByName(overall, allowMissingColumns=True)
+    return estimates.select("grain", month, group, "n_rows", "n_players")
 
 
 def value_quantiles(snapshots: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from squadlake import schemas
+from squadlake.operators.parsing import spread_for_parsing
 from squadlake.quality import audits, losses, profiles, structure
 from squadlake.sources import datasets
 
 
 def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discovers every path in the landed files, the JSON types seen there, and how often."""
-    return structure.path_types(datasets.landed_files(spark, data_dir))
+    return structure.path_types(spread_for_parsing(datasets.landed_files(spark, data_dir)))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tells which keys the service sends that Silver ignores, and when they came and went."""
-    return structure.unknown_keys(datasets.api_responses(spark, data_dir))
+    return structure.unknown_keys(spread_for_parsing(datasets.api_responses(spark, data_dir)))
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +25,12 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds broken groups anywhere in a landed file, not only in first place."""
-    return losses.broken_groups(datasets.landed_files(spark, data_dir))
+    return losses.broken_groups(spread_for_parsing(datasets.landed_files(spark, data_dir)))
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts the values that typing silently converts, truncates or turns into null."""
-    return losses.cast_outcomes(datasets.landed_files(spark, data_dir))
+    return losses.cast_outcomes(spread_for_parsing(datasets.landed_files(spark, data_dir)))
 
 
 def duplicate_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Builds a Spark session and reads the library's own settings from one."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.squadlake.broadcastBytes"
 MIN_SLICE_ROWS = "spark.squadlake.minSliceRows"
+# Left alone, this makes a file stream start one task per new file merely to look at its size.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Results do not depend on any of these; they save time or storage.
 RECOMMENDED_SETTINGS = {
@@ -13,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams run the same plans again and again; this keeps their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Silver reads nearly all of a document, so splitting variants into columns only costs time.
     "spark.sql.variant.inferShreddingSchema": "false",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,7 +30,26 @@ RECOMMENDED_SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Returns a session with the recommended settings, overridden by ``settings``."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("squadlake").config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName("squadlake").config(map=merged).getOrCreate()
+    if spark.conf.get(LISTING_TASKS, None) is None:
+        spark.conf.set(LISTING_TASKS, cores(spark))
+    return spark
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Changes settings of the session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -40,3 +64,7 @@ def min_slice_rows(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism

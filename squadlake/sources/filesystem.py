@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def require(spark: SparkSession, path: str) -> None:
     if not exists(spark, path):
         raise FileNotFoundError(f"No such file or folder: {path}")

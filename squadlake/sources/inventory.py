@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from squadlake import session
 from squadlake.sources import filesystem
-from squadlake.workspace import pin
+from squadlake.workspace import measure
 
 _ENTRY = "source_file string, is_folder boolean"
+_CONTENT = "source_file string, content binary"
 # Like Spark, ignore whatever has a name that starts with an underscore or a dot.
 _HIDDEN = r"(^|/)[_.]"
 _FILES_PER_BATCH = 256
+_FILES_PER_TASK = 20_000
 
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
@@ -34,15 +36,16 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     top = spark.range(1, numPartitions=1).select(
         F.lit("").alias("source_file"), F.lit(True).alias("is_folder")
     )
-    children = _spread(_open_folders(top, uri, recursive=False))
+    children = _open_folders(top, uri, recursive=False)
+    children = children.repartition(session.cores(spark), "source_file")
     entries = _open_folders(children, uri, recursive=True)
-    # Pinned, so that a task that is run again sees the same files even if more have landed.
-    return pin(entries.where(~F.col("is_folder")).select("source_file"))
+    return entries.where(~F.col("is_folder")).select("source_file")
 
 
 def read_listed(files: DataFrame, folder: str) -> DataFrame:
     """source_file and content, byte for byte, of the given rows of `list_files`."""
-    uri = arrow_uri(files.sparkSession, folder)
+    spark = files.sparkSession
+    uri = arrow_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
@@ -57,7 +60,11 @@ def read_listed(files: DataFrame, folder: str) -> DataFrame:
                 contents = pa.array(map(content_of, names.to_pylist()), pa.binary())
                 yield pa.record_batch({"source_file": names, "content": contents})
 
-    contents = _spread(files).mapInArrow(read, "source_file string, content binary")
+    # Pinned, so that a task that is run again reads the same files even if more have landed.
+    listed = measure(files)
+    # Spark would size the tasks by the names, which say nothing of the work behind them.
+    n_tasks = max(min(session.cores(spark), listed.n_rows), listed.n_rows // _FILES_PER_TASK, 1)
+    contents = listed.rows.repartition(n_tasks, "source_file").mapInArrow(read, _CONTENT)
     return contents.withColumn("content", F.col("content").cast("string"))
 
 
@@ -84,8 +91,3 @@ def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
 def _entries(names, is_folder) -> pa.RecordBatch:
     columns = [pa.array(names, pa.string()), pa.array(is_folder, pa.bool_())]
     return pa.record_batch(columns, names=["source_file", "is_folder"])
-
-
-def _spread(entries: DataFrame) -> DataFrame:
-    # A fixed number: the names are small, but the work behind each is not.
-    return entries.repartition(session.shuffle_partitions(entries.sparkSession), "source_file")

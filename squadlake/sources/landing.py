@@ -1,20 +1,24 @@
-"""The landing folder, where documents wait for Bronze. It comes in four layouts:
+"""The landing folder, where documents wait for Bronze. It comes in five layouts:
 
 ``files``      one document per file, usually indented over many lines
 ``lines``      one document per line
 ``envelopes``  what ingestion writes: per line, a document and the call that brought it
+``inferred``   one document per file, read into nested columns whose types Spark infers
 ``table``      a stored table of documents that are nested columns already
 
-The text layouts are read into a column ``content``, beside columns that tell its origin.
+The first three are read into a text column ``content``, beside columns that tell its origin.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from squadlake import schemas, session
 from squadlake.functions import documents
 from squadlake.sources import filesystem, tables
 
 _ENVELOPE = "request_id long, team_id long, was_stamped boolean, document string"
+_ENVELOPES_MARKER = "_envelopes"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -34,6 +38,7 @@ def land(ok_calls: DataFrame, folder: str, mode: str = "overwrite") -> None:
     )
     line = F.concat(header, documents.stamped_text(F.col("body"), document, stamp), F.lit("}"))
     ok_calls.select(line).write.mode(mode).text(folder)
+    filesystem.create_marker(ok_calls.sparkSession, f"{folder}/{_ENVELOPES_MARKER}", overwrite=True)
 
 
 def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +51,7 @@ def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """source_file and content of every file below ``folder`` that has at least one byte."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return _file_texts(files, folder)
+    return _file_texts(_in_few_tasks(files), folder)
 
 
 def stream_files(spark: SparkSession, folder: str, **options: int | str) -> DataFrame:
@@ -54,7 +59,7 @@ def stream_files(spark: SparkSession, folder: str, **options: int | str) -> Data
     files = spark.readStream.load(
         folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, **options
     )
-    return _file_texts(files, folder)
+    return _file_texts(_in_few_tasks(files), folder)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,32 +69,45 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _file_texts(lines.select(path.alias("path"), F.col("value").alias("content")), folder)
 
 
-def read_inferred(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
+def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """The documents as nested columns, with a schema inferred from all of them.
 
-    This suits exploring clean data. It costs an extra pass, and a single value of the wrong shape
-    turns its whole column into text, which is why Bronze holds variants instead.
+    This suits clean data. It costs an extra pass, and a single value of the wrong shape turns its
+    whole column into text, which is why the other layouts lead to variants instead.
     """
-    filesystem.require(spark, folder)
-    return spark.read.json(folder, multiLine=multiline, recursiveFileLookup=True)
+    reader = spark.read.options(multiLine=True, recursiveFileLookup=True)
+    try:
+        return _in_few_tasks(reader.json(folder))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return reader.json(folder, schemas.DOCUMENT)
+
+
+TEXT_READERS = {"files": read_files, "lines": read_lines, "envelopes": read_envelopes}
+READERS = {**TEXT_READERS, "inferred": read_inferred, "table": tables.read_table}
 
 
-READERS = {
-    "files": read_files,
-    "lines": read_lines,
-    "envelopes": read_envelopes,
-    "table": tables.read_table,
-}
+def layout_of(spark: SparkSession, folder: str) -> str:
+    """``envelopes`` if ingestion has written the folder, else ``files``."""
+    return "envelopes" if filesystem.exists(spark, f"{folder}/{_ENVELOPES_MARKER}") else "files"
 
 
-def read_landing(spark: SparkSession, folder: str, layout: str = "files") -> DataFrame:
+def read_landing(spark: SparkSession, folder: str, layout: str | None = None) -> DataFrame:
     """Reads a landing folder; one that does not exist is an error."""
+    layout = layout or layout_of(spark, folder)
     if layout not in READERS:
         raise ValueError(f"Unknown layout {layout!r}; expected one of {', '.join(READERS)}")
     filesystem.require(spark, folder)
     return READERS[layout](spark, folder)
 
 
+def _in_few_tasks(files: DataFrame) -> DataFrame:
+    """Spark counts 4 MB for opening a file, so it would start a task and write a file per 32."""
+    spark = files.sparkSession
+    return files.coalesce(max(session.cores(spark), session.shuffle_partitions(spark)))
+
+
 def _file_texts(files: DataFrame, folder: str) -> DataFrame:
     prefix = filesystem.qualified(files.sparkSession, folder) + "/"
     return files.select(

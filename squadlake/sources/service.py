@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from squadlake import schemas
+from squadlake import schemas, session
 
 # What the service expects of a request.
 TEAM_PARAMETER = "equipe"
@@ -118,7 +118,7 @@ def fetch(teams: DataFrame, service: Service) -> DataFrame:
             while some := list(itertools.islice(pending, _CALLS_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(list(pool.map(service.call, some)), log_schema)
 
-    tasks = service.tasks or teams.sparkSession.sparkContext.defaultParallelism
+    tasks = service.tasks or session.cores(teams.sparkSession)
     calls = teams.repartition(tasks, "team_id").mapInArrow(call_all, schemas.CALL_LOG)
     return calls.withColumn(
         "request_id", F.coalesce("request_id", F.xxhash64("team_id", "requested_at"))

@@ -41,7 +41,7 @@ def maintain_windows(log: DataFrame, table: VersionedTable, schedule: Schedule)
 
     def store(changed: DataFrame) -> None:
         hours = measure(changed)
-        replace_keys(table, hours._replace(rows=hours.rows.select("window_start")), hours.rows)
+        replace_keys(table, hours.select("window_start"), hours.rows)
 
     return schedule.for_each_batch(hourly_figures(log), store, mode="update")
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from squadlake.incremental import gold
+from squadlake.incremental.merging import merge_by_key
+from squadlake.operators.snapshots import newest_per_player
 from squadlake.plans import bronze, reports, silver
 from squadlake.sources.versioned import VersionedTable
 from squadlake.streaming.runner import Schedule
@@ -43,7 +45,7 @@ def maintain_group_summary(
 
     def publish(batch: DataFrame) -> None:
         needed = batch.select("player_id", "processed_at", "row_id", *_SUMMARY_INPUTS)
-        current = players.commit(gold.newest_per_player(players, needed))
+        current = players.commit(merge_by_key(players, needed, ["player_id"], newest_per_player))
         summary.commit(reports.summarise(current, "position_group"))
 
     return schedule.for_each_batch(snapshots, publish)

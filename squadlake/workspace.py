@@ -1,27 +1,45 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+from __future__ import annotations
+
 import tempfile
 import uuid
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from squadlake import session
 from squadlake.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _ROW_OVERHEAD_BYTES = 48
 
 
-class Measured(NamedTuple):
+@dataclass(frozen=True)
+class Measured:
     """A computed result together with its size."""
 
     rows: DataFrame
     n_rows: int
     n_bytes: int
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.n_bytes <= session.broadcast_bytes(self.rows.sparkSession)
+
+    def bounding(self, derived: DataFrame) -> Measured:
+        """Gives this size to a frame that is made from these rows and is no larger."""
+        return replace(self, rows=derived)
+
+    def select(self, *columns: Column | str) -> Measured:
+        return self.bounding(self.rows.select(*columns))
+
+    def renamed(self, **new_names: str) -> Measured:
+        return self.bounding(self.rows.withColumnsRenamed(new_names))
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
