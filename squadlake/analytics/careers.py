@@ -53,6 +53,26 @@ def transfers(snapshots: DataFrame, teams: DataFrame) -> DataFrame:
     return named.select(*named.drop(*values).columns, *values)
 
 
+def transfer_balance(snapshots: DataFrame) -> DataFrame:
+    """Per team and season, the `moves` in and out and the known market value that they carried.
+
+    Both teams count a move at the value after it, so that the net values of a season cancel out.
+    """
+    sides = moves(snapshots).select(
+        F.expr("stack(2, to_team_id, true, from_team_id, false) AS (team_id, is_arrival)"),
+        dates.season("seen_at").alias("season"),
+        F.greatest("value_after_eur", F.lit(0.0)).alias("value"),
+    )
+    is_arrival, value = F.col("is_arrival"), F.col("value")
+    totals = sides.groupBy("team_id", "season").agg(
+        F.count_if(is_arrival).alias("moves_in"),
+        F.count_if(~is_arrival).alias("moves_out"),
+        F.sum(F.when(is_arrival, value).otherwise(0.0)).alias("value_in_eur"),
+        F.sum(F.when(~is_arrival, value).otherwise(0.0)).alias("value_out_eur"),
+    )
+    return totals.withColumn("net_value_eur", F.col("value_in_eur") - F.col("value_out_eur"))
+
+
 def increments(snapshots: DataFrame) -> DataFrame:
     """What each observation adds to the season's counts. A fall marks a correction."""
     dated = snapshots.withColumn("season", dates.season("processed_at"))

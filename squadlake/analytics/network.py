@@ -36,7 +36,9 @@ def transfer_pull(snapshots: DataFrame) -> DataFrame:
     teams = pin(snapshots.select(F.col("team_id").alias("node")).distinct())
     routes = careers.moves(snapshots).groupBy("from_team_id", "to_team_id").count()
     edges = pin(routes.toDF("source", "target", "weight"))
-    ends = edges.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, n_in, n_out)")
+    ends = edges.selectExpr(
+        "stack(2, target, weight, 0L, source, 0L, weight) AS (node, n_in, n_out)"
+    )
     traffic = ends.groupBy("node").agg(F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out"))
     ranked = pagerank(teams, edges).join(traffic, "node", "left")
     return ranked.select(

@@ -19,6 +19,11 @@ def player_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.transfers(player_snapshots(spark, data_dir), teams(spark, data_dir))
 
 
+def transfer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sums up the players and market value that each team gained and lost per season."""
+    return careers.transfer_balance(player_snapshots(spark, data_dir))
+
+
 def stat_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turns season-to-date counts into gains between snapshots, and flags counts that fell."""
     return careers.increments(player_snapshots(spark, data_dir))

@@ -28,9 +28,9 @@ def month_end_ranks(snapshots: DataFrame) -> DataFrame:
     )
     closings = latest_per_key(scored, ["player_id", "seen_in"], RECENCY)
     # A player has at most one row per month here, so this window cannot be skewed.
-    by_month = Window.partitionBy("player_id").orderBy("seen_in")
+    in_time = Window.partitionBy("player_id").orderBy("seen_in")
     until = F.coalesce(
-        F.add_months(F.lead("seen_in").over(by_month), -1), snapshots.agg(F.max(month)).scalar()
+        F.add_months(F.lead("seen_in").over(in_time), -1), snapshots.agg(F.max(month)).scalar()
     )
     spans = pin(
         closings.select(
@@ -38,19 +38,19 @@ def month_end_ranks(snapshots: DataFrame) -> DataFrame:
             "seen_in",
             SCORE,
             F.months_between(until, "seen_in").cast("int").alias("further_months"),
-            F.lag(F.struct(SCORE)).over(by_month).alias("before"),
+            F.lag(F.struct(SCORE)).over(in_time).alias("before"),
         )
     )
-    offset = F.col("offset")
-    is_first = (offset == 0) & F.isnull("before")
-    months = spans.withColumn("offset", F.explode(F.sequence(F.lit(0), "further_months"))).select(
-        F.add_months("seen_in", offset).alias("month_start"),
-        "player_id",
-        SCORE,
-        F.when(~is_first, F.add_months("seen_in", offset - 1)).alias("old_month"),
-        F.when(offset == 0, F.col("before")[SCORE]).otherwise(F.col(SCORE)).alias("old_score"),
+    distinct_spans = spans.select("seen_in", "further_months", SCORE).distinct()
+    ranks = dense_ranks(_by_month(distinct_spans), SCORE, "performance_rank", ["month_start"])
+    is_new_row = F.col("month_start") == F.col("seen_in")
+    has_past = ~is_new_row | F.isnotnull("before")
+    months = _by_month(spans).withColumns(
+        {
+            "old_month": F.when(has_past, F.add_months("month_start", -1)),
+            "old_score": F.when(is_new_row, F.col("before")[SCORE]).otherwise(F.col(SCORE)),
+        }
     )
-    ranks = dense_ranks(months, SCORE, "performance_rank", ["month_start"])
     old_ranks = ranks.renamed(
         month_start="old_month", performance_score="old_score", performance_rank="old_rank"
     )
@@ -143,6 +143,12 @@ def summary_cube(snapshots: DataFrame) -> DataFrame:
     return cube.select("rolled_up", *cube.drop("rolled_up").columns)
 
 
+def _by_month(spans: DataFrame) -> DataFrame:
+    """One row for each month of each span."""
+    months = spans.withColumn("offset", F.explode(F.sequence(F.lit(0), "further_months")))
+    return months.withColumn("month_start", F.add_months("seen_in", F.col("offset")))
+
+
 def _scored_players(snapshots: DataFrame, *columns: str) -> DataFrame:
     scored = snapshots.withColumn(SCORE, metrics.performance_score())
     return current_players(scored, *columns, SCORE)

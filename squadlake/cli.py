@@ -65,24 +65,31 @@ def _ingest(options: argparse.Namespace) -> None:
         report = ingestion.resume(teams, service, options.landing, options.call_log)
     else:
         report = ingestion.ingest(
-            spark, "api", options.landing, teams=teams, service=service, call_log=options.call_log
+            spark,
+            "api",
+            options.landing,
+            teams=teams,
+            service=service,
+            call_log=options.call_log,
+            strict=options.strict,
         )
     print(reports.render(report.groupBy("outcome").count()))
 
 
 def _run(options: argparse.Namespace) -> None:
     """Build the three layers from a landing folder, register them, and show the leaderboard."""
-    spark = build_session()
+    spark, names = build_session(), medallion.TableNames(*options.names)
     medallion.run(
         spark,
         options.landing,
         medallion.Layers.under(options.root),
         options.database,
+        names=names,
         layout=options.layout,
         carry=options.carry,
         run_id=options.run_id,
     )
-    gold_table = catalog.table_name(options.database, medallion.GOLD_TABLE)
+    gold_table = catalog.table_name(options.database, names.gold)
     print(reports.render(reports.sql_leaderboard(spark, gold_table)))
 
 
@@ -118,12 +125,15 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--team-id", type=int, nargs="+", help="the teams to fetch")
     ingest.add_argument("--tasks", type=int, help="how many tasks call the service at once")
     ingest.add_argument("--call-log", help="the table in which to record every call")
-    ingest.add_argument("--resume", action="store_true", help="fetch only teams not yet landed")
+    manner = ingest.add_mutually_exclusive_group()
+    manner.add_argument("--resume", action="store_true", help="fetch only teams not yet landed")
+    manner.add_argument("--strict", action="store_true", help="land nothing if any request fails")
 
     run = add_command("run", _run)
     run.add_argument("landing", help="the landing folder, or a single file")
     run.add_argument("root", help="the folder for the tables bronze, silver and gold")
     run.add_argument("--database", default="football_db", help="where to register the tables")
+    run.add_argument("--names", nargs=3, default=medallion.TABLE_NAMES, help="their three names")
     run.add_argument("--layout", choices=landing.READERS, help="how the documents lie")
     run.add_argument("--carry", nargs="+", default=(), help="Bronze columns to keep up to Gold")
     run.add_argument("--run-id", help="repeat it after a failure to skip the finished layers")

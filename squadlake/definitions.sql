@@ -18,7 +18,8 @@ WITH snapshots AS (
 ranked_snapshots AS (
     SELECT
         *,
-        (dense_rank() OVER (ORDER BY performance_score DESC NULLS LAST))::INTEGER AS performance_rank
+        (dense_rank() OVER (ORDER BY performance_score DESC NULLS LAST))::INTEGER
+            AS performance_rank
     FROM snapshots
 ),
 observations AS (

@@ -1,5 +1,7 @@
 """Casts that turn what they cannot read into null, whatever type the input was stored as."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,4 +29,4 @@ def lenient_cast(value: Column, source: T.DataType, target: T.DataType) -> Colum
 
 
 def _finite(number: Column) -> Column:
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))

@@ -1,6 +1,6 @@
 """Bronze as a history that only grows."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake.plans.bronze import bronze_rows
@@ -18,3 +18,13 @@ def append_new_files(spark: SparkSession, landing: str, path: str, run_number: i
         files = files.join(read_table(spark, path, files.schema), "source_file", "anti")
     rows = bronze_rows(inventory.read_listed(files, landing), keep_all_text=True)
     return append_to_table(rows.withColumn("run_number", F.lit(run_number)), path)
+
+
+def fingerprints(history: DataFrame) -> DataFrame:
+    """The size and SHA-256 of every stored text, to compare with the files that it came from."""
+    return history.select(
+        "source_file",
+        "run_number",
+        F.octet_length("raw_text").cast("long").alias("n_bytes"),
+        F.sha2("raw_text", 256).alias("content_sha256"),
+    )

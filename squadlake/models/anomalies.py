@@ -4,7 +4,7 @@ Each figure is checked twice: against the other players of its position, and aga
 own observations before and after. How far a figure normally strays in either check is learned per
 position from percentiles, which the mistakes themselves hardly move.
 
-A *signal* is the number by which a check judges a figure. Its unit is the least spread to assume,
+A *signal* is the number by which a check rates a figure. Its unit is the least spread to assume,
 so that a position whose players are all alike does not make every small difference suspicious.
 """
 

@@ -1 +1 @@
-"""The health of ingestion, read from the call log."""
+"""The health of ingestion, read from the call log and from the load times of Silver rows."""

@@ -27,7 +27,8 @@ def daily_health(log: DataFrame) -> DataFrame:
         .rows.groupBy("call_date")
         .agg(quantiles.percentile("elapsed_ms", 95).alias("p95_elapsed_ms"))
     )
-    return counts.withColumn("ok_share", F.col("n_ok") / F.col("n_calls")).join(latency, "call_date")
+    ok_share = F.col("n_ok") / F.col("n_calls")
+    return counts.withColumn("ok_share", ok_share).join(latency, "call_date")
 
 
 def outages(log: DataFrame) -> DataFrame:

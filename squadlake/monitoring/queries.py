@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squadlake.monitoring import health
+from squadlake.monitoring import arrivals, health
 from squadlake.operators.parsing import spread_for_parsing
-from squadlake.sources.datasets import api_responses, teams
+from squadlake.sources.datasets import api_responses, player_snapshots, teams
 
 
 def fetch_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,5 +22,15 @@ def stale_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.stale_teams(_call_log(spark, data_dir), teams(spark, data_dir))
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports how late each month's Silver rows were loaded, to size the window for backfills."""
+    return arrivals.delays_by_month(player_snapshots(spark, data_dir))
+
+
+def snapshot_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists the snapshots that were loaded twice or in pieces."""
+    return arrivals.repeated_loads(player_snapshots(spark, data_dir))
+
+
 def _call_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_for_parsing(api_responses(spark, data_dir))

@@ -31,7 +31,7 @@ def with_outcome(calls: DataFrame) -> DataFrame:
 def call_outcomes(log: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per call: request_id, team_id, outcome and ``columns``.
 
-    Copies are removed after the bodies have been judged, so that no body is shuffled.
+    Copies are removed after the bodies have been parsed, so that no body is shuffled.
     """
     return with_outcome(log).select("request_id", "team_id", "outcome", *columns).distinct()
 

@@ -1,16 +1,18 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-In each step every node joins whichever of itself and its neighbours has the least hash, and the
-graph of these groups replaces the old one. The graph shrinks by a constant factor whatever its
-shape, so even a long chain takes a logarithmic number of steps, each cheaper than the last.
+In each step every node joins the node with the least hash within two hops, and the graph of these
+groups replaces the old one. The graph shrinks by a constant factor whatever its shape, so even a
+long chain takes a logarithmic number of steps, each cheaper than the last. A star takes one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.operators.lookup import attach
 from squadlake.workspace import Measured, measure, pin_as_table
 
+_HOPS = 2
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For ``nodes`` (node) and undirected ``edges`` (a, b): node, component and size.
@@ -20,12 +22,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     steps = []
     graph = _simplified(edges, "a", "b")
     while graph.n_rows:
-        leaders = measure(_leaders(graph.rows, seed=len(steps)))
+        led = graph.rows.withColumns({"a_leader": F.col("a"), "b_leader": F.col("b")})
+        for _ in range(_HOPS):
+            leaders = measure(_best_leaders(led, seed=len(steps)))
+            led = _with_leaders(graph.rows, leaders)
         steps.append(leaders)
-        merged = graph.rows
-        for end in ("a", "b"):
-            merged = attach(merged, leaders.renamed(node=end, leader=f"{end}_leader"), [end])
-        graph = _simplified(merged, "a_leader", "b_leader")
+        graph = _simplified(led, "a_leader", "b_leader")
 
     alone = {"component": F.col("node"), "size": F.lit(1).cast("long")}
     if not steps:
@@ -47,13 +49,21 @@ def _simplified(edges: DataFrame, a: str, b: str) -> Measured:
     return measure(ends.distinct(), keep=pin_as_table)
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    tickets = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*tickets).alias("best"))
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
+def _best_leaders(led: DataFrame, seed: int) -> DataFrame:
+    """Each node takes the leader with the least hash among its own and its neighbours'."""
+
+    def lot(leader: str) -> Column:
+        return F.xxhash64(F.lit(seed), leader)
+
+    better = F.when(lot("a_leader") < lot("b_leader"), led.a_leader).otherwise(led.b_leader)
+    offers = led.select(F.explode(F.array("a", "b")).alias("node"), better.alias("leader"))
+    return offers.groupBy("node").agg(F.min_by("leader", lot("leader")).alias("leader"))
+
+
+def _with_leaders(edges: DataFrame, leaders: Measured) -> DataFrame:
+    for end in ("a", "b"):
+        edges = attach(edges, leaders.renamed(node=end, leader=f"{end}_leader"), [end])
+    return edges
 
 
 def _composed(steps: list[Measured]) -> Measured:

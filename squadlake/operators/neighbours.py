@@ -12,7 +12,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,7 @@ from squadlake.operators.ranking import top_rows_per_group
 from squadlake.workspace import Measured, measure, pin
 
 _PARTS_PER_CUT = 8
+_POINTS_PER_TASK = 200_000
 _QUERIES_PER_BLOCK = 64
 # Distances are rounded, so that those which are mathematically equal tie and go by id.
 _DIGITS = 10
@@ -40,7 +41,7 @@ def nearest_neighbours(
     """
     # An item is among the nearest to its own point, so one more than k is searched for.
     wanted, place = k + 1, [group, *axes]
-    points = pin(
+    points = measure(
         top_rows_per_group(items, place, [item_id], wanted)
         .groupBy(*place)
         .agg(F.min(item_id).alias("point"), F.collect_list(item_id).alias("ids"))
@@ -51,7 +52,7 @@ def nearest_neighbours(
         .groupBy("point")
         .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))).alias("nearest"))
     )
-    per_place = points.join(nearest, "point").select(*place, "nearest")
+    per_place = points.rows.join(nearest, "point").select(*place, "nearest")
     others = F.filter("nearest", lambda other: other["neighbour_id"] != F.col(item_id))
     ranked = attach(items, per_place, place).select(item_id, F.posexplode(F.slice(others, 1, k)))
     return ranked.select(
@@ -60,24 +61,27 @@ def nearest_neighbours(
 
 
 def _candidates(
-    points: DataFrame, group: str, axes: Sequence[str], wanted: int, cell_size: int
+    points: Measured, group: str, axes: Sequence[str], wanted: int, cell_size: int
 ) -> DataFrame:
     """Rows of point, distance and neighbour_id that include each point's ``wanted`` nearest."""
+    n_tasks = points.n_tasks(_POINTS_PER_TASK)
     root = F.to_json(F.array(group))
-    rooted = points.select("point", "ids", *axes, root.alias("root"), root.alias("cell"))
-    placed, cells, depth = _cut_into_cells(rooted, axes, cell_size)
+    rooted = points.rows.select("point", "ids", *axes, root.alias("root"), root.alias("cell"))
+    placed, cells, depth = _cut_into_cells(rooted.repartition(n_tasks, "point"), axes, cell_size)
     search = partial(_search, axes=list(axes), wanted=wanted)
 
+    def by_cell(rows: DataFrame) -> GroupedData:
+        return rows.repartition(n_tasks, "cell").groupBy("cell")
+
     at_home = pin(
-        placed.groupBy("cell").applyInArrow(
+        by_cell(placed).applyInArrow(
             lambda cell: search(cell.drop_columns("ids"), cell),
             T.StructType([*placed.drop("ids").schema, *_FOUND]),
         )
     )
     visits = _visits(at_home, cells, depth, axes)
-    residents = placed.select("cell", "ids", *axes)
-    away = visits.groupBy("cell").cogroup(residents.groupBy("cell"))
-    away = away.applyInArrow(
+    meetings = by_cell(visits).cogroup(by_cell(placed.select("cell", "ids", *axes)))
+    away = meetings.applyInArrow(
         lambda visitors, cell: search(visitors, cell), T.StructType([*visits.schema, *_FOUND])
     )
     pairs = F.inline(F.arrays_zip("distances", "neighbour_ids")).alias("distance", "neighbour_id")

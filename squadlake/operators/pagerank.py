@@ -7,16 +7,20 @@ passed on. No node's relative error exceeds the largest residual, which gives a
 """
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from squadlake.operators.lookup import attach
 from squadlake.operators.skew import HotKeys, hot_keys
-from squadlake.workspace import pin, pin_as_table
+from squadlake.workspace import measure, pin, pin_as_table
 
 _PASSES_PER_CYCLE = 8
+# The residual at the start of a cycle and after each of its passes, and what each pass took off it.
+_RESIDUALS = [f"r{done}" for done in range(_PASSES_PER_CYCLE + 1)]
+_DROPS = [f"(r{done} - r{done + 1})" for done in range(_PASSES_PER_CYCLE)]
 
 
 def pagerank(
@@ -25,14 +29,18 @@ def pagerank(
     """For ``nodes`` (node) and ``edges`` (source, target, weight): node and rank, summing to 1."""
     if not 0 <= damping < 1:
         raise ValueError("Damping must be at least 0 and below 1")
-    links = pin_as_table(_links(nodes, edges, damping))
-    hubs = hot_keys(links, ["node"])
-    state = nodes.select("node", F.lit(0.0).alias("estimate"), F.lit(1.0).alias("r0"))
+    stored = measure(_links(nodes, edges, damping), keep=pin_as_table)
+    if stored.fits_broadcast:
+        links, hubs = F.broadcast(stored.rows), None
+    else:
+        links, hubs = stored.rows.hint("merge"), hot_keys(stored.rows, ["node"], stored.n_rows)
+
+    state = nodes.selectExpr("node", "0D AS estimate", "1D AS r0")
     largest_residual = 1.0
     while largest_residual > tolerance:
         for done in range(_PASSES_PER_CYCLE):
             state = _pass_on(state, links, done, hubs)
-        state, largest_residual = _best_continuation(pin(state))
+        state, largest_residual = _finish_cycle(state)
     total = state.agg(F.sum("estimate")).scalar()
     return state.select("node", (F.col("estimate") / total).alias("rank"))
 
@@ -48,55 +56,49 @@ def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
 
 def _pass_on(state: DataFrame, links: DataFrame, done: int, hubs: HotKeys | None) -> DataFrame:
     """Passes the residual ``r{done}`` along the links; what arrives is the next one."""
-    kept = [F.expr(f"max(IF(is_own, {name}, NULL)) AS {name}") for name in state.columns[1:]]
+    carried = ["estimate", *_RESIDUALS[: done + 1]]
+    kept = [F.expr(f"max(IF(is_own, {name}, NULL)) AS {name}") for name in carried]
     keys = ["node"]
     if hubs:
+        # A hub's links are dealt into lanes, each with a copy of the hub's state.
         n_lanes = F.when(hubs.matches, hubs.n_slices).otherwise(1)
         links = links.withColumn("lane", F.pmod(F.hash("target"), n_lanes))
         state = state.withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
         keys.append("lane")
-    arrivals = links.join(state, keys).groupBy(F.col("target").alias("node"))
+    arrivals = state.join(links, keys).groupBy(F.expr("target AS node"))
     return arrivals.agg(*kept, F.expr(f"sum(share * r{done}) AS r{done + 1}"))
 
 
-def _best_continuation(cycle: DataFrame) -> tuple[DataFrame, float]:
-    """The state after a cycle, and its largest residual.
+def _finish_cycle(cycle: DataFrame) -> tuple[DataFrame, float]:
+    """Computes a cycle, and returns the state after it with its largest residual.
 
     Plain iteration adds each residual of the cycle to the estimate once. Weighing them so as to
     minimise what is left (reduced rank extrapolation) saves more than half of all passes. It is
     taken only if it really leaves less, so the plain method's guarantee of convergence holds.
     """
-    plain = np.ones(_PASSES_PER_CYCLE)
-    options = [plain, plain + _least_squares_correction(cycle)]
-    remainders = [F.abs(_residual(weights)) for weights in options]
-    norms = cycle.agg(*(F.struct(F.sum(left), F.max(left)) for left in remainders)).first()
+    products = Observation()
+    pairs = combinations_with_replacement([*_DROPS, _RESIDUALS[-1]], 2)
+    sums = ", ".join(f"coalesce(sum({left} * {right}), 0)" for left, right in pairs)
+    cycle = pin(cycle.observe(products, F.expr(f"array({sums}) AS sums")))
+
+    options = [np.ones(_PASSES_PER_CYCLE), 1 + _least_squares(products.get["sums"])]
+    left = [f"{_RESIDUALS[-1]} - {_weighted_sum(weights - 1, _DROPS)}" for weights in options]
+    norms = cycle.selectExpr(*(f"(sum(abs({rest})), max(abs({rest})))" for rest in left)).first()
     best = min(range(len(options)), key=lambda option: norms[option][0] or 0.0)
-    added = _weighted_sum(options[best], [f"r{i}" for i in range(_PASSES_PER_CYCLE)])
-    state = cycle.select(
-        "node", (F.col("estimate") + added).alias("estimate"), _residual(options[best]).alias("r0")
-    )
+    added = _weighted_sum(options[best], _RESIDUALS[:-1])
+    state = cycle.selectExpr("node", f"estimate + {added} AS estimate", f"{left[best]} AS r0")
     return state, norms[best][1] or 0.0
 
 
-_DIFFERENCES = [f"(r{i} - r{i + 1})" for i in range(_PASSES_PER_CYCLE)]
-_LAST = f"r{_PASSES_PER_CYCLE}"
-
-
-def _residual(weights: np.ndarray) -> Column:
-    return F.col(_LAST) - _weighted_sum(weights - 1, _DIFFERENCES)
-
-
-def _least_squares_correction(cycle: DataFrame) -> np.ndarray:
-    products = [
-        f"coalesce(sum({left} * {right}), 0)"
-        for left in _DIFFERENCES
-        for right in [*_DIFFERENCES, _LAST]
-    ]
-    sums = np.reshape(cycle.selectExpr(*products).first(), (len(_DIFFERENCES), -1))
-    gram, target = sums[:, :-1], sums[:, -1]
+def _least_squares(sums: Sequence[float]) -> np.ndarray:
+    """The mix of the drops that comes closest to the last residual, from their sums of products."""
+    products = np.zeros((len(_RESIDUALS), len(_RESIDUALS)))
+    upper = np.triu_indices_from(products)
+    products[upper] = products.T[upper] = sums
+    gram, target = products[:-1, :-1], products[:-1, -1]
     scale = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1.0))
     return np.linalg.lstsq(gram / np.outer(scale, scale), target / scale, rcond=1e-12)[0] / scale
 
 
-def _weighted_sum(weights: np.ndarray, terms: Sequence[str]) -> Column:
-    return sum(float(weight) * F.expr(term) for weight, term in zip(weights, terms))
+def _weighted_sum(weights: np.ndarray, terms: Sequence[str]) -> str:
+    return f"({' + '.join(f'{weight:.17e} * {term}' for weight, term in zip(weights, terms))})"

@@ -49,12 +49,12 @@ def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFra
 
     Every range of the sort counts its own rows, and then adds the sizes of the ranges before it.
     """
-    n_ranges = min(session.shuffle_partitions(rows.sparkSession), _MAX_RANGES)
-    ordered = pin(
-        rows.repartitionByRange(n_ranges, *order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    if session.shuffle_partitions(rows.sparkSession) <= _MAX_RANGES:
+        in_order = rows.orderBy(*order)
+    else:
+        in_order = rows.repartitionByRange(_MAX_RANGES, *order).sortWithinPartitions(*order)
+    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ordered = pin(in_order.withColumns(places))
     ranges = ordered.groupBy("_range").agg(F.count("*").alias("n"), F.max("_id").alias("last_id"))
     last_number = F.sum("n").over(Window.orderBy("_range"))
     offsets = ranges.select("_range", (last_number - F.col("last_id")).alias("_offset"))

@@ -22,6 +22,10 @@ MODES = ("api", "test")
 _SHAPE_COLUMNS = ("is_valid", "reason", "n_groups", "n_first_members", "n_members")
 
 
+class FetchError(RuntimeError):
+    """A strict ingestion could not fetch every team."""
+
+
 def ingest(
     spark: SparkSession,
     mode: str,
@@ -30,13 +34,15 @@ def ingest(
     teams: DataFrame | None = None,
     service: Service | None = None,
     call_log: str | None = None,
+    strict: bool = False,
     layout: str | None = None,
 ) -> DataFrame:
     """Runs ingestion and returns its report. An unexpected shape only warns.
 
     Mode ``api`` asks ``service`` for every row of ``teams``, records the calls under ``call_log``
     and replaces the landing with the usable payloads; if there are none, the last landing stays.
-    The report has a row per team: its outcome and, if it was landed, its `shape_report`.
+    The report has a row per team: its outcome and, if it was landed, its `shape_report`. With
+    ``strict``, a single failed request raises `FetchError` and nothing is landed.
 
     Mode ``test`` calls nothing and changes nothing. It returns the `shape_report` of what lies in
     the landing, whose ``layout`` need only be named if it is ``lines``.
@@ -49,7 +55,9 @@ def ingest(
         raise ValueError("Mode 'api' needs the teams and a service with an access key")
 
     made, n_ok = _call_and_record(teams, service, call_log or workspace.new_folder(spark, "calls"))
-    if n_ok:
+    if strict:
+        _require_success(made)
+    if n_ok or not filesystem.exists(spark, landing):
         land(calls.ok_rows(made), landing)
         landed = read_envelopes(spark, landing)
     else:
@@ -133,6 +141,12 @@ def _call_and_record(teams: DataFrame, service: Service, call_log: str) -> tuple
     return stored.rows, successes.get["n"]
 
 
+def _require_success(made: DataFrame) -> None:
+    failures = dict(made.where(F.col("outcome") != calls.OK).groupBy("outcome").count().collect())
+    if failures:
+        raise FetchError(f"Requests failed: {failures}")
+
+
 def _read_everything(spark: SparkSession, landing: str, layout: str | None) -> DataFrame:
     """Unlike Bronze, the check also has to see the files that are empty."""
     layout = layout or layout_of(spark, landing)

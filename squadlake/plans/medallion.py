@@ -4,26 +4,22 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from squadlake import schemas
-from squadlake.plans import bronze, gold, silver
+from squadlake.plans import bronze, gold, ingestion, reports, silver
 from squadlake.sources import catalog, filesystem
+from squadlake.sources.service import Service
 from squadlake.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
-BRONZE_TABLE = "bronze_squads"
-SILVER_TABLE = "silver_players"
-GOLD_TABLE = "gold_performance"
 
-
-@dataclass(frozen=True)
-class Layers:
+class Layers(NamedTuple):
     """The paths of the three tables."""
 
     bronze: str
@@ -35,12 +31,24 @@ class Layers:
         return cls(f"{root}/bronze", f"{root}/silver", f"{root}/gold")
 
 
+class TableNames(NamedTuple):
+    """The names under which SQL finds the three tables in their database."""
+
+    bronze: str
+    silver: str
+    gold: str
+
+
+TABLE_NAMES = TableNames("bronze_squads", "silver_players", "gold_performance")
+
+
 def run(
     spark: SparkSession,
     landing: str,
     layers: Layers,
     database: str,
     *,
+    names: TableNames = TABLE_NAMES,
     layout: str | None = None,
     carry: Sequence[str] = (),
     run_id: str | None = None,
@@ -57,7 +65,7 @@ def run(
         layers.silver: lambda: silver.build_silver(spark, layers.bronze, layers.silver, carry),
         layers.gold: lambda: gold.build_gold(spark, layers.silver, layers.gold, carry),
     }
-    _require_apart(spark, landing, layers.bronze, layers.silver, layers.gold)
+    _require_apart(spark, landing, *layers)
     marker = run_id and f"_finished_{quote(run_id, safe='')}"
     may_skip = bool(marker)
     for path, build in steps.items():
@@ -68,9 +76,21 @@ def run(
         build()
         if marker:
             filesystem.create_marker(spark, f"{path}/{marker}", overwrite=True)
-    register(spark, layers, database, read_table(spark, layers.bronze).schema, carry)
-    published = spark.table(catalog.table_name(database, GOLD_TABLE))
-    return published.select(*carry, *schemas.GOLD.names)
+    bronze_schema = read_table(spark, layers.bronze).schema
+    registered = register(spark, layers, database, bronze_schema, names=names, carry=carry)
+    return spark.table(registered.gold).select(*carry, *schemas.GOLD.names)
+
+
+def fetch_and_rank(
+    teams: DataFrame, service: Service, landing: str, layers: Layers, database: str
+) -> DataFrame:
+    """Fetches every team, runs all layers on what has landed, and returns the leaderboard."""
+    spark = teams.sparkSession
+    ingestion.ingest(spark, "api", landing, teams=teams, service=service)
+    run(spark, landing, layers, database, layout="envelopes", carry=["team_id"])
+    table = catalog.table_name(database, TABLE_NAMES.gold)
+    board = reports.sql_leaderboard(spark, table, identity=["player_id", "team_id"])
+    return board.select("place", "team_id", "player_id", *reports.LEADERBOARD)
 
 
 def register(
@@ -78,27 +98,36 @@ def register(
     layers: Layers,
     database: str,
     bronze_schema: T.StructType,
+    *,
+    names: TableNames = TABLE_NAMES,
     carry: Sequence[str] = (),
-) -> None:
-    """Publishes the three folders as tables. Names that exist already are left as they are."""
+) -> TableNames:
+    """Publishes the three folders and returns their full names. Existing names stay as they are."""
     carried = [bronze_schema[name] for name in carry]
     silver_schema = T.StructType([*carried, *schemas.SILVER])
-    catalog.register_table(spark, database, BRONZE_TABLE, layers.bronze, bronze_schema)
-    catalog.register_table(spark, database, SILVER_TABLE, layers.silver, silver_schema)
-    register_gold(spark, layers.gold, database, carried)
+    return TableNames(
+        catalog.register_table(spark, database, names.bronze, layers.bronze, bronze_schema),
+        catalog.register_table(spark, database, names.silver, layers.silver, silver_schema),
+        register_gold(spark, layers.gold, database, names.gold, carried),
+    )
 
 
 def register_gold(
-    spark: SparkSession, path: str, database: str, carried: Sequence[T.StructField] = ()
+    spark: SparkSession,
+    path: str,
+    database: str,
+    name: str = TABLE_NAMES.gold,
+    carried: Sequence[T.StructField] = (),
 ) -> str:
-    """Publishes Gold, or shows a rebuilt Gold under its existing name. Returns that name."""
+    """Publishes Gold, or shows a rebuilt Gold under its existing name. Returns the full name."""
     schema = T.StructType([*carried, *schemas.GOLD])
-    return catalog.register_table(spark, database, GOLD_TABLE, path, schema, gold.PARTITION_BY)
+    return catalog.register_table(spark, database, name, path, schema, gold.PARTITION_BY)
 
 
-def registered_counts(spark: SparkSession, database: str) -> DataFrame:
+def registered_counts(
+    spark: SparkSession, database: str, names: TableNames = TABLE_NAMES
+) -> DataFrame:
     """The rows of each layer as SQL sees them, Gold's per position group."""
-    tables = {"bronze": BRONZE_TABLE, "silver": SILVER_TABLE, "gold": GOLD_TABLE}
     return spark.sql(
         """
         SELECT 'gold' AS layer, position_group, count(*) AS n_rows
@@ -106,7 +135,7 @@ def registered_counts(spark: SparkSession, database: str) -> DataFrame:
         UNION ALL SELECT 'silver', NULL, count(*) FROM IDENTIFIER(:silver)
         UNION ALL SELECT 'bronze', NULL, count(*) FROM IDENTIFIER(:bronze)
         """,
-        {layer: catalog.table_name(database, table) for layer, table in tables.items()},
+        {layer: catalog.table_name(database, name) for layer, name in names._asdict().items()},
     )
 
 

@@ -192,7 +192,8 @@ def catalog_register(spark: SparkSession, data_dir: str, database: str | None =
     """
     database = database or catalog.scratch_database(spark, "layers")
     layers = medallion.Layers.under(new_folder(spark, "layers"))
-    medallion.run(spark, datasets.path(data_dir, "squad_documents"), layers, database, layout="table")
+    raw = datasets.path(data_dir, "squad_documents")
+    medallion.run(spark, raw, layers, database, layout="table")
     elsewhere = medallion.Layers.under(new_folder(spark, "layers"))
     medallion.register(spark, elsewhere, database, schemas.SQUAD_DOCUMENTS)
     return medallion.registered_counts(spark, database)

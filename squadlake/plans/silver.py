@@ -31,9 +31,10 @@ def silver_rows(bronze: DataFrame, carry: Sequence[str] = (), places: bool = Fal
 
 def quarantined_rows(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The members that Silver drops, with the reason and, in ``member``, their original values."""
-    judged = members.typed_members(bronze, *carry).withColumn("reason", members.rejection())
-    dropped = judged.where(F.isnotnull("reason"))
-    return dropped.select(*carry, *PLACES, "player_id", "name", "reason", "position_group", "member")
+    checked = members.typed_members(bronze, *carry).withColumn("reason", members.rejection())
+    return checked.where(F.isnotnull("reason")).select(
+        *carry, *PLACES, "player_id", "name", "reason", "position_group", "member"
+    )
 
 
 def build_silver(

@@ -13,7 +13,8 @@ SELECT
     END AS source,
     CASE
         WHEN NOT was_stamped THEN team_id
-        WHEN json_type(stamp, '$.team_id') LIKE '%BIGINT' THEN TRY_CAST(stamp ->> 'team_id' AS BIGINT)
+        WHEN json_type(stamp, '$.team_id') LIKE '%BIGINT'
+            THEN TRY_CAST(stamp ->> 'team_id' AS BIGINT)
     END AS team_id
 FROM (SELECT *, json_extract(doc, '$._ingestion_metadata') AS stamp FROM calls)
 WHERE outcome = 'ok'

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from squadlake import schemas
 from squadlake.functions import metrics
-from squadlake.operators.lookup import attach
+from squadlake.operators.lookup import attach, join_on
 from squadlake.operators.ranking import top_rows_per_group
 from squadlake.operators.snapshots import current_players
 from squadlake.workspace import pin
@@ -49,8 +49,9 @@ def group_mismatches(snapshots: DataFrame) -> DataFrame:
     """The current players filed under another group than most players of their position."""
     players = pin(current_players(snapshots, "position", "position_group").dropna())
     counts = players.groupBy("position", "position_group").count()
+    commonest_first = F.struct(-F.col("count"), "position_group")
     usual = counts.groupBy("position").agg(
-        F.min_by("position_group", F.struct(-F.col("count"), "position_group")).alias("usual_group"),
+        F.min_by("position_group", commonest_first).alias("usual_group"),
         (F.max("count") / F.sum("count")).alias("usual_share"),
     )
     compared = attach(players, usual, ["position"])
@@ -64,8 +65,9 @@ def stratified_sample(snapshots: DataFrame, size: int = 20, seed: int = 42) -> D
     """
     stratum = ["position_group", "market_tier"]
     tiered = snapshots.withColumn("market_tier", metrics.market_tier())
-    rows = pin(tiered.select("row_id", *stratum, "player_id", "name").distinct())
+    rows = tiered.select("row_id", *stratum, "player_id", "name").distinct()
     lots = rows.withColumn("lot", F.sha2(F.concat(F.lit(f"{seed}:"), "row_id"), 256))
     drawn = top_rows_per_group(lots, stratum, ["lot"], size).drop("lot")
     weight = F.count("*") / F.least(F.count("*"), F.lit(size))
-    return attach(drawn, rows.groupBy(*stratum).agg(weight.alias("weight")), stratum)
+    # Both sides are down to a few rows per stratum, and they share the shuffle that removes copies.
+    return join_on(drawn, rows.groupBy(*stratum).agg(weight.alias("weight")), stratum, "left")

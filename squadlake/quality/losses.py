@@ -43,8 +43,8 @@ def broken_groups(files: DataFrame) -> DataFrame:
         .when(F.array_size(elements) == 0, "members_empty")
         .when(F.exists(elements, F.isnull), "member_not_object")
     )
-    judged = groups.select("file_id", "group_index", problem.alias("problem"), "file_passes")
-    return judged.where(F.isnotnull("problem"))
+    checked = groups.select("file_id", "group_index", problem.alias("problem"), "file_passes")
+    return checked.where(F.isnotnull("problem"))
 
 
 def cast_outcomes(files: DataFrame) -> DataFrame:

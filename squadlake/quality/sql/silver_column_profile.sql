@@ -17,7 +17,8 @@ WITH cells (column_name, value, size) AS (
     UNION ALL
     SELECT 'appearances', appearances::VARCHAR, appearances::DOUBLE FROM snapshots
     UNION ALL
-    SELECT 'transfer_value_eur', transfer_value_eur::VARCHAR, transfer_value_eur::DOUBLE FROM snapshots
+    SELECT 'transfer_value_eur', transfer_value_eur::VARCHAR, transfer_value_eur::DOUBLE
+    FROM snapshots
 )
 SELECT
     column_name,

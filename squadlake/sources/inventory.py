@@ -18,7 +18,6 @@ from squadlake.sources import filesystem
 from squadlake.workspace import measure
 
 _ENTRY = "source_file string, is_folder boolean"
-_CONTENT = "source_file string, content binary"
 # Like Spark, ignore whatever has a name that starts with an underscore or a dot.
 _HIDDEN = r"(^|/)[_.]"
 _FILES_PER_BATCH = 256
@@ -44,8 +43,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_listed(files: DataFrame, folder: str) -> DataFrame:
     """source_file and content, byte for byte, of the given rows of `list_files`."""
-    spark = files.sparkSession
-    uri = arrow_uri(spark, folder)
+    uri = arrow_uri(files.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
@@ -62,9 +60,8 @@ def read_listed(files: DataFrame, folder: str) -> DataFrame:
 
     # Pinned, so that a task that is run again reads the same files even if more have landed.
     listed = measure(files)
-    # Spark would size the tasks by the names, which say nothing of the work behind them.
-    n_tasks = max(min(session.cores(spark), listed.n_rows), listed.n_rows // _FILES_PER_TASK, 1)
-    contents = listed.rows.repartition(n_tasks, "source_file").mapInArrow(read, _CONTENT)
+    dealt = listed.rows.repartition(listed.n_tasks(_FILES_PER_TASK), "source_file")
+    contents = dealt.mapInArrow(read, "source_file string, content binary")
     return contents.withColumn("content", F.col("content").cast("string"))
 
 

@@ -9,11 +9,10 @@
 The first three are read into a text column ``content``, beside columns that tell its origin.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlake import schemas, session
+from squadlake import schemas, session, workspace
 from squadlake.functions import documents
 from squadlake.sources import filesystem, tables
 
@@ -75,13 +74,11 @@ def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
     This suits clean data. It costs an extra pass, and a single value of the wrong shape turns its
     whole column into text, which is why the other layouts lead to variants instead.
     """
-    reader = spark.read.options(multiLine=True, recursiveFileLookup=True)
-    try:
-        return _in_few_tasks(reader.json(folder))
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return reader.json(folder, schemas.DOCUMENT)
+    # Packed into lines first, so that the many small files are listed and opened only once.
+    lines = workspace.new_folder(spark, "lines")
+    read_files(spark, folder).select(F.regexp_replace("content", r"[\r\n]", "\t")).write.text(lines)
+    docs = spark.read.json(lines)
+    return docs if docs.columns else spark.read.json(lines, schemas.DOCUMENT)
 
 
 TEXT_READERS = {"files": read_files, "lines": read_lines, "envelopes": read_envelopes}

@@ -9,7 +9,7 @@ from squadlake.operators.lookup import attach
 from squadlake.sources.tables import append_to_table
 from squadlake.sources.versioned import VersionedTable
 from squadlake.streaming.runner import Schedule
-from squadlake.workspace import measure
+from squadlake.workspace import measure, pin
 
 
 def apply_batch(batch: DataFrame, valuations_path: str, changes: VersionedTable) -> DataFrame:
@@ -22,7 +22,7 @@ def apply_batch(batch: DataFrame, valuations_path: str, changes: VersionedTable)
     valued = batch.select("player_id", "processed_at", "row_id", "transfer_value_eur")
     valuations = append_to_table(valued, valuations_path).rows
     players = measure(batch.select("player_id").distinct())
-    affected = attach(valuations, players, ["player_id"], "semi")
+    affected = pin(attach(valuations, players, ["player_id"], "semi"))
     return replace_keys(changes, players, careers.tier_changes(affected))
 
 

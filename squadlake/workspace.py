@@ -30,6 +30,11 @@ class Measured:
     def fits_broadcast(self) -> bool:
         return self.n_bytes <= session.broadcast_bytes(self.rows.sparkSession)
 
+    def n_tasks(self, rows_per_task: int) -> int:
+        """How many tasks to give rows that are costly to work on, which Spark cannot tell."""
+        cores = session.cores(self.rows.sparkSession)
+        return max(min(cores, self.n_rows), self.n_rows // rows_per_task, 1)
+
     def bounding(self, derived: DataFrame) -> Measured:
         """Gives this size to a frame that is made from these rows and is no larger."""
         return replace(self, rows=derived)

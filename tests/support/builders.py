@@ -26,10 +26,10 @@ def frame(spark: SparkSession, rows: Iterable, schema: T.StructType | str) -> Da
 
 
 def member(id: Any = 1, **changes: Any) -> dict:
-    person = {"id": id, "name": f"Player {id}", "age": 25, "nationality": "Norland", "position": "CM"}
+    person = {"name": f"Player {id}", "age": 25, "nationality": "Norland", "position": "CM"}
     stats = {"goals": 4, "assists": 2, "appearances": 8, "transfer_value": 2e7}
     stats.update({name: changes.pop(name) for name in list(changes) if name in stats})
-    return {**person, "stats": stats, **changes}
+    return {"id": id, **person, "stats": stats, **changes}
 
 
 def group(*members: Any, type: Any = "Midfield") -> dict:

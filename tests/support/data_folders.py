@@ -25,7 +25,7 @@ INT_MAX = 2**31 - 1
 
 _TEAMS = [7] * 10 + [-3, 0, 2**40, *range(10, 30)]
 _PLAYERS = [5] * 60 + [-8, 0, 2**62, 2**62 + 1, *range(100, 220)]
-_NAMES = ["Zoë Ärt", "zoë  art ", "ZOE ART", "", "  ", 'Li "Ace", Jr', "Юрий", "😀", "￮"]
+_NAMES = ["Zoë Ärt", "zoe\u0308  art ", "ZOE ART", "", "  ", 'Li "Ace", Jr', "Юрий", "😀", "\uffee"]
 _GROUPS = ["Attack"] * 6 + ["Defence", "Keepers", "attack", "Loan/Out", "01", " ", "", None]
 _NATIONS = ["Norland"] * 4 + [" NORLAND ", "Éstia", "éstia", "", " ", None]
 _VALUES = [0.0, -1.0, 5e5, 9_999_999.0, 1e7, 49_999_999.5, 5e7, 1e8, 2.5e8]
@@ -59,7 +59,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     dice = Random(seed)
     labels = {"team_name": ["Rovers", "", None], "league": ["North", "North", "north", "", None]}
     return {
-        "teams": [{"team_id": team_id, **_draw(dice, labels)} for team_id in [7, 0, *range(12, 34)]],
+        "teams": [{"team_id": team, **_draw(dice, labels)} for team in [7, 0, *range(12, 34)]],
         "api_responses": _with_copies(dice, [_call(dice, number) for number in range(-5, 150)]),
         "landed_files": [
             {"file_id": number, "landed_at": dice.choice(_EDGES), "content": content}

@@ -22,8 +22,8 @@ def command(spark, monkeypatch, capsys):
 
 
 def test_from_the_service_to_the_leaderboard(command, monkeypatch, tmp_path):
-    body = json.dumps(document(group(member(1, name="Zoë"))))
-    monkeypatch.setattr(cli, "Service", partial(Service, transport=lambda request: Reply(200, body)))
+    reply = Reply(200, json.dumps(document(group(member(1, name="Zoë")))))
+    monkeypatch.setattr(cli, "Service", partial(Service, transport=lambda request: reply))
     monkeypatch.setenv(cli.ACCESS_KEY_VARIABLE, "made-up-key")
     fetch = f"ingest {tmp_path}/landing --mode api --url https://squads.example"
 

@@ -21,8 +21,9 @@ def parsed(spark, *payloads):
 
 def test_only_exactly_one_strict_json_value_parses(spark):
     accepted = ["{}", ' \r\n{"a": [1]}\t', "[1]", "null", '"x"', "1.5"]
-    refused = ["", " ", "{} x", "{}{}", "{},{}", "{}]", "{}, 1]", '{"a": 1', '{"a": 1,}', "{'a': 1}"]
-    refused += ['{"a": NaN}', '{"a": 01}', "{/**/}", '{"a": "\t"}', '{"a": "\\x"}', "﻿{}"]
+    refused = ["", " ", "{} x", "{}{}", "{},{}", "{}]", "{}, 1]", '{"a": 1']
+    refused += ['{"a": 1,}', "{'a': 1}", "{a: 1}"]
+    refused += ['{"a": NaN}', '{"a": 01}', "{/**/}", '{"a": "\t"}', '{"a": "\\x"}', "\ufeff{}"]
     valid = parsed(spark, *accepted, *refused).where(F.isnotnull("document"))
     assert {text for (text,) in tuples(valid, "content")} == set(accepted)
 
@@ -58,7 +59,8 @@ def test_stamping_keeps_the_payload_and_an_existing_stamp(spark):
     text = documents.stamped_text(F.col("content"), F.col("document"), stamp)
     ours = {"ingested_at": "2024-08-01T00:00:00Z", "source": "here", "team_id": 9}
     for row in records(parsed(spark, *texts).select("content", text.alias("text"))):
-        assert json.loads(row["text"]) == {"_ingestion_metadata": ours, **json.loads(row["content"])}
+        payload = json.loads(row["content"])
+        assert json.loads(row["text"]) == {"_ingestion_metadata": ours, **payload}
         assert "\n" not in row["text"] and "\\u" not in row["text"]
 
 
@@ -98,7 +100,8 @@ def test_paths_are_found_at_any_depth(spark):
     for _ in range(12):
         nested = {"k": [nested, None]}
     texts = [json.dumps(nested), json.dumps(nested), '{"k": []}', "[1]"]
-    found = tuples(structure.path_types(frame(spark, enumerate(texts), "file_id long, content string")))
+    files = frame(spark, enumerate(texts), "file_id long, content string")
+    found = tuples(structure.path_types(files))
     assert ("k", "array", 3, 3) in found
     assert (".".join(["k[]"] * 12), "string", 2, 2) in found
     assert sum(n_values for _, _, n_values, _ in found) == 2 * 12 * 3 + 1

@@ -115,5 +115,5 @@ def test_stamp_times_there_and_back(spark):
 
 
 def test_folded_names_ignore_accents_case_and_spacing(spark):
-    cases = {" Zoë  ÄRT ": "zoe art", "Zoë art": "zoe art", "ЙОН Ø": "ион ø", "  ": ""}
+    cases = {" Zoë  ÄRT ": "zoe art", "Zoe\u0308 art": "zoe art", "ЙОН Ø": "ион ø", "  ": ""}
     assert_maps(spark, fold_name(VALUE), "string", {**cases, None: None})

@@ -63,8 +63,9 @@ def test_pagerank_with_a_hub_a_closed_pair_and_dead_ends(spark, as_if_huge):
     moves = Counter({(0, leaf): leaf for leaf in range(1, 25)})
     moves.update([(1, 30), (30, 31), (31, 30), (2, 0), (3, 3)])
     nodes = [*range(25), 30, 31, 99]
-    edges = [(*ends, weight) for ends, weight in moves.items()]
-    ranks = pagerank(node_frame(spark, nodes), frame(spark, edges, "source long, target long, weight long"))
+    weighted = [(*ends, weight) for ends, weight in moves.items()]
+    edges = frame(spark, weighted, "source long, target long, weight long")
+    ranks = pagerank(node_frame(spark, nodes), edges)
     assert_same_rows(ranks, solved_ranks(nodes, moves).items())
 
 

@@ -38,11 +38,9 @@ def teams_of(spark, team_ids):
     return frame(spark, [(team_id,) for team_id in team_ids], "team_id long")
 
 
-def ingest(spark, folder: Path, answers: dict, tally: Path | None = None):
-    teams, service = teams_of(spark, answers), service_answering(answers, tally)
-    return ingestion.ingest(
-        spark, "api", f"{folder}/landing", teams=teams, service=service, call_log=f"{folder}/log"
-    )
+def ingest(spark, folder: Path, answers: dict, tally: Path | None = None, **options):
+    options.update(teams=teams_of(spark, answers), service=service_answering(answers, tally))
+    return ingestion.ingest(spark, "api", f"{folder}/landing", call_log=f"{folder}/log", **options)
 
 
 def landed_teams(spark, folder: Path) -> list[int]:
@@ -119,6 +117,13 @@ def test_a_run_replaces_the_landing_unless_every_request_fails(spark, tmp_path):
     assert tuples(report, "team_id", "is_valid") == [(2, None), (3, None)]
 
 
+def test_a_strict_run_lands_all_teams_or_none(spark, tmp_path):
+    ingest(spark, tmp_path, {1: (200, SQUAD)}, strict=True)
+    with pytest.raises(ingestion.FetchError, match="'forbidden': 1"):
+        ingest(spark, tmp_path, {2: (200, SQUAD), 3: (403, "")}, strict=True)
+    assert landed_teams(spark, tmp_path) == [1]
+
+
 def test_the_key_shows_in_no_output_plan_or_log(spark, tmp_path, caplog, capsys):
     answers = {1: (200, SQUAD), 2: OSError(f"refused {KEY}")}
     with caplog.at_level(logging.DEBUG, "squadlake"):

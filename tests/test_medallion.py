@@ -51,7 +51,7 @@ class Site:
     def __init__(self, spark, root: Path):
         self.spark, self.landing = spark, root / "landing"
         self.layers, self.database = Layers.under(str(root)), workspace.unique_name("site")
-        self.gold_table = catalog.table_name(self.database, medallion.GOLD_TABLE)
+        self.gold_table = catalog.table_name(self.database, medallion.TABLE_NAMES.gold)
         self.landing.mkdir(parents=True)
 
     def land(self, payload: dict, indent: int | None = 2) -> None:
@@ -70,7 +70,7 @@ def test_the_worked_example_with_its_reports(spark, site, caplog):
     site.land(squad_document())
     with caplog.at_level(logging.INFO, "squadlake"):
         published = site.run()
-    assert published.dtypes == [(field.name, field.dataType.simpleString()) for field in schemas.GOLD]
+    assert published.schema == schemas.GOLD
     assert tuples(published, "player_id", *schemas.METRICS.names) == EXPECTED_GOLD
     assert tuples(reports.group_summary(published)) == [
         (1, "Defenders", 4, 5, 9, 40_000_000.0),
@@ -80,13 +80,14 @@ def test_the_worked_example_with_its_reports(spark, site, caplog):
     ]
     order = [403, 401, 402, 404, 302, 303, 301, 201, 304, 203, 204, 202, 101, 102]
     names = [f"Player {player_id}" for player_id in order]
-    assert [row["name"] for row in records(reports.sql_leaderboard(spark, site.gold_table))] == names
+    leaderboard = reports.sql_leaderboard(spark, site.gold_table)
+    assert [row["name"] for row in records(leaderboard)] == names
     assert [row["name"] for row in records(reports.top_performers(published))] == names[:10]
 
     (written_at,) = set(tuples(read_table(spark, site.layers.silver), "processed_at"))
     assert set(tuples(published, "processed_at")) == {written_at}
-    for logged in ("Bronze holds 1 ", "transfer_value", "Silver holds 14", "Player 403", "nb_joueurs"):
-        assert logged in caplog.text
+    logged = ["Bronze holds 1 ", "transfer_value", "Silver holds 14", "Player 403", "nb_joueurs"]
+    assert [text for text in logged if text not in caplog.text] == []
 
 
 @pytest.mark.parametrize("layout", ["lines", "inferred"])
@@ -95,6 +96,18 @@ def test_other_layouts_give_the_same_gold(site, layout):
     assert tuples(site.run(layout=layout), "player_id", *schemas.METRICS.names) == EXPECTED_GOLD
 
 
+def test_sql_reaches_every_layer_under_the_chosen_names(spark, site):
+    site.land(squad_document())
+    site.run(names=medallion.TableNames("raw", "clean", "ranked"))
+    answer = spark.sql(f"""
+        SELECT
+            (SELECT document:response.list.squad[0].type::string FROM {site.database}.raw) AS a,
+            (SELECT count(*) FROM {site.database}.clean) AS b,
+            (SELECT name FROM {site.database}.ranked ORDER BY performance_rank LIMIT 1) AS c
+    """)
+    assert tuples(answer) == [("Goalkeepers", 14, "Player 403")]
+
+
 def test_an_inferred_schema_may_lack_fields(site):
     site.land(document(group({"id": 1, "name": "A", "stats": {"goals": "2", "appearances": 4.0}})))
     published = site.run(layout="inferred")

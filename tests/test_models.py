@@ -63,7 +63,8 @@ def held_out_errors(rows: pd.DataFrame, truth: pd.Series, guess: pd.Series) -> d
 def test_values_are_estimated_better_than_by_a_constant(history):
     fit = predictors.estimate_values(history)
     rows = fit.predictions.where("split != 'unknown'").toPandas()
-    errors = held_out_errors(rows, np.log(rows.transfer_value_eur), np.log(rows.predicted_value_eur))
+    truth, guess = np.log(rows.transfer_value_eur), np.log(rows.predicted_value_eur)
+    errors = held_out_errors(rows, truth, guess)
     assert errors["n_test"] >= 200 and errors["test_error"] <= 0.9 * errors["constant_error"]
     assert fit.metrics == pytest.approx(errors)
 

@@ -76,7 +76,10 @@ def test_runs_continue_across_slices(events, at_any_size):
 
 def test_a_hot_key_is_shared_among_tasks(spark):
     rows = spark.range(30_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"), "id")
-    settings = {session.MIN_SLICE_ROWS: 100, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    settings = {
+        session.MIN_SLICE_ROWS: 100,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with session.overridden(spark, settings):
         assert rows.where(hot_keys(rows, ["key"]).matches).count() == 10_000
         assert hot_keys(rows, ["id"]) is None
@@ -123,9 +126,11 @@ def test_row_numbers_have_no_gaps_and_follow_the_partitions(events):
 
 
 def test_latest_rows_keep_their_nulls(spark):
-    rows = frame(spark, [(1, 1, "a"), (1, 2, None), (1, 2, None), (2, 1, "b")], "k int, t int, v string")
-    assert tuples(latest_per_key(rows, ["k"], ["t"], n=F.count("*"))) == [(1, 2, None, 3), (2, 1, "b", 1)]
-    assert tuples(all_latest_per_key(rows, ["k"], "t")) == [(1, 2, None), (1, 2, None), (2, 1, "b")]
+    given = [(1, 1, "a"), (1, 2, None), (1, 2, None), (2, 1, "b")]
+    rows = frame(spark, given, "key int, time int, value string")
+    latest = latest_per_key(rows, ["key"], ["time"], n=F.count("*"))
+    assert tuples(latest) == [(1, 2, None, 3), (2, 1, "b", 1)]
+    assert tuples(all_latest_per_key(rows, ["key"], "time")) == given[1:]
 
 
 def test_quantiles_are_exact(events, at_any_size):
@@ -135,7 +140,8 @@ def test_quantiles_are_exact(events, at_any_size):
         high = known[math.ceil(len(known) * 95 / 100) - 1] if known else None
         expected.append((key, high, float(statistics.median(known)) if known else None))
     values = quantiles.distribution(events, ["key"], "value").rows.groupBy("key")
-    assert_same_rows(values.agg(quantiles.percentile("value", 95), quantiles.median("value")), expected)
+    found = values.agg(quantiles.percentile("value", 95), quantiles.median("value"))
+    assert_same_rows(found, expected)
 
 
 def test_unbeaten_rows_equal_a_comparison_of_all_pairs(spark, at_any_size):
@@ -144,7 +150,8 @@ def test_unbeaten_rows_equal_a_comparison_of_all_pairs(spark, at_any_size):
     rows = [(dice.choice(["a", None]), x, y, dice.randrange(4) - x - y // 2) for x, y in costs]
 
     def beats(one, other) -> bool:
-        return one[0] == other[0] and one != other and all(a <= b for a, b in zip(one[1:], other[1:]))
+        is_as_good = all(mine <= theirs for mine, theirs in zip(one[1:], other[1:]))
+        return one[0] == other[0] and one != other and is_as_good
 
     expected = [row for row in rows if not any(beats(rival, row) for rival in rows)]
     found = unbeaten(frame(spark, rows, "g string, x int, y int, z long"), ["g"], "x", "y", "z")

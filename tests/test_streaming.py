@@ -57,8 +57,8 @@ def test_landed_files_flow_through_bronze_into_silver_once(spark, tmp_path):
         files = stream_files(spark, str(landing), maxFilesPerTrigger=2)
         layers.append_bronze(files, str(bronze), Schedule(f"{bronze}_progress")).awaitTermination()
         docs = stream_table(spark, str(bronze), read_table(spark, str(bronze)).schema)
-        job = layers.append_silver(docs, str(silver), Schedule(f"{silver}_progress"), ["source_file"])
-        job.awaitTermination()
+        schedule = Schedule(f"{silver}_progress")
+        layers.append_silver(docs, str(silver), schedule, ["source_file"]).awaitTermination()
     stored = tuples(read_table(spark, str(bronze)), "source_file", "is_corrupt")
     assert stored == [("a", False), ("b", False), ("c", False), ("d", True)]
     players = read_table(spark, str(silver))
@@ -124,4 +124,7 @@ def test_late_and_redelivered_calls_count_once_in_their_own_hour(spark, table, t
         (day(400), 1, 1, 0, 0),
     ]
     feed.forget_last_commit()
-    assert hours_after((1, 0, 200), (3, 0.01, 403)) == [(day(0), 2, 0, 1, 1), (day(400), 1, 1, 0, 0)]
+    assert hours_after((1, 0, 200), (3, 0.01, 403)) == [
+        (day(0), 2, 0, 1, 1),
+        (day(400), 1, 1, 0, 0),
+    ]
