@@ -13,7 +13,7 @@ from squadlake.operators.timeline import Timeline, running_count
 from squadlake.workspace import Measured, measure, pin
 
 # Spark numbers output files with five digits; beyond that, their names stop sorting in order.
-_MAX_RANGES = 100_000
+MAX_RANGES = 100_000
 
 
 def dense_ranks(rows: DataFrame, by: str, name: str, within: Sequence[str] = ()) -> Measured:
@@ -49,10 +49,10 @@ def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFra
 
     Every range of the sort counts its own rows, and then adds the sizes of the ranges before it.
     """
-    if session.shuffle_partitions(rows.sparkSession) <= _MAX_RANGES:
+    if session.shuffle_partitions(rows.sparkSession) <= MAX_RANGES:
         in_order = rows.orderBy(*order)
     else:
-        in_order = rows.repartitionByRange(_MAX_RANGES, *order).sortWithinPartitions(*order)
+        in_order = rows.repartitionByRange(MAX_RANGES, *order).sortWithinPartitions(*order)
     places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     ordered = pin(in_order.withColumns(places))
     ranges = ordered.groupBy("_range").agg(F.count("*").alias("n"), F.max("_id").alias("last_id"))

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from squadlake.incremental import gold
 from squadlake.incremental.merging import merge_by_key
-from squadlake.operators.snapshots import newest_per_player
+from squadlake.operators.snapshots import RECENCY, newest_per_player
 from squadlake.plans import bronze, reports, silver
 from squadlake.sources.versioned import VersionedTable
 from squadlake.streaming.runner import Schedule
 
-_SUMMARY_INPUTS = ("position_group", "goals", "assists", "transfer_value_eur")
+SUMMARY_INPUTS = ("player_id", *RECENCY, "position_group", "goals", "assists", "transfer_value_eur")
 
 
 def append_bronze(files: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
@@ -44,7 +44,7 @@ def maintain_group_summary(
     """
 
     def publish(batch: DataFrame) -> None:
-        needed = batch.select("player_id", "processed_at", "row_id", *_SUMMARY_INPUTS)
+        needed = batch.select(*SUMMARY_INPUTS)
         current = players.commit(merge_by_key(players, needed, ["player_id"], newest_per_player))
         summary.commit(reports.summarise(current, "position_group"))
 

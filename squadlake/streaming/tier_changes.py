@@ -11,6 +11,8 @@ from squadlake.sources.versioned import VersionedTable
 from squadlake.streaming.runner import Schedule
 from squadlake.workspace import measure, pin
 
+INPUTS = ("player_id", "processed_at", "row_id", "transfer_value_eur")
+
 
 def apply_batch(batch: DataFrame, valuations_path: str, changes: VersionedTable) -> DataFrame:
     """Records the batch's values and works out the changes of its players again.
@@ -19,8 +21,7 @@ def apply_batch(batch: DataFrame, valuations_path: str, changes: VersionedTable)
     rather than into stream state, where one player's history would have to fit one task. Adding a
     batch twice does no harm, because copies of a row are one observation.
     """
-    valued = batch.select("player_id", "processed_at", "row_id", "transfer_value_eur")
-    valuations = append_to_table(valued, valuations_path).rows
+    valuations = append_to_table(batch.select(*INPUTS), valuations_path).rows
     players = measure(batch.select("player_id").distinct())
     affected = pin(attach(valuations, players, ["player_id"], "semi"))
     return replace_keys(changes, players, careers.tier_changes(affected))

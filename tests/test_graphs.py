@@ -69,14 +69,14 @@ def test_pagerank_with_a_hub_a_closed_pair_and_dead_ends(spark, as_if_huge):
     assert_same_rows(ranks, solved_ranks(nodes, moves).items())
 
 
-def test_transfer_pull_solves_the_rank_equations(spark, sample_dir):
+def test_transfer_pull_solves_the_rank_equations(spark, data_dir):
     steps = "SELECT lag(team_id) OVER (PARTITION BY player_id ORDER BY processed_at), team_id"
-    _, seen = ask_duckdb(with_definitions(f"{steps} FROM observations"), sample_dir)
+    _, seen = ask_duckdb(with_definitions(f"{steps} FROM observations"), data_dir)
     moves = [(old, new) for old, new in seen if old not in (None, new)]
     left, joined = (Counter(ends) for ends in zip(*moves))
     pulls = solved_ranks(list({team for _, team in seen}), Counter(moves))
     expected = [(team, joined[team], left[team], pull) for team, pull in pulls.items()]
-    assert_same_rows(analytics.team_transfer_rank(spark, sample_dir), expected)
+    assert_same_rows(analytics.team_transfer_rank(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("cell_size", [8, 1000])

@@ -183,7 +183,7 @@ def test_a_missing_landing_and_nested_folders_are_refused(spark, site, tmp_path)
         site.run(layout="scrolls")
 
 
-def test_the_files_of_a_listing_follow_its_line_numbers(spark, tmp_path):
+def test_the_files_of_a_listing_follow_its_line_numbers(spark, as_if_huge, tmp_path):
     silver = snapshots(spark, [snapshot_row(n, n % 50, goals=n % 7) for n in range(500)])
     ranked = gold.with_rank(gold.with_metrics(silver))
     reports.export_listing(ranked, str(tmp_path), ["performance_rank"], ["player_id", "row_id"])

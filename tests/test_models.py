@@ -46,11 +46,6 @@ def history(spark, sample_dir):
     return datasets.player_snapshots(spark, sample_dir)
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def held_out_errors(rows: pd.DataFrame, truth: pd.Series, guess: pd.Series) -> dict:
     is_test, constant = rows.split == "test", truth[rows.split == "train"].mean()
     return {
@@ -116,10 +111,10 @@ def test_models_cope_with_players_who_are_all_alike(spark, model):
     assert model(snapshots(spark, [snapshot_row(n, n) for n in range(7)]))[0].count() == 7
 
 
-def test_archetypes_are_tight_clusters(history, sample_dir):
-    found = likeness.archetypes(history)
+def test_archetypes_are_tight_clusters(spark, data_dir):
+    found = likeness.archetypes(datasets.player_snapshots(spark, data_dir))
     assigned = found.players.toPandas().set_index("player_id").sort_index()
-    points = standardised(plausible_players(sample_dir))
+    points = standardised(plausible_players(data_dir))
     assert assigned.index.equals(points.index)
     means = points.groupby(assigned.archetype).mean()
     distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
@@ -198,6 +193,14 @@ def test_planted_mistakes_are_flagged_and_sound_rows_are_not(spark):
     assert set(flagged) == {(rows[key]["row_id"], figure) for key, (figure, _) in mistakes.items()}
 
 
+def test_anomalies_depend_neither_on_copies_nor_on_how_keys_are_split(spark, odd_dir, request):
+    rows = datasets.player_snapshots(spark, odd_dir)
+    expected = tuples(anomalies(rows.distinct()))
+    request.getfixturevalue("as_if_huge")
+    assert expected
+    assert_same_rows(anomalies(rows), expected)
+
+
 def test_distinct_players_are_estimated_within_five_percent(spark, data_dir):
     statement = """
         SELECT ['month_group', 'month', 'group', 'all'][grouping(month, position_group) + 1],

@@ -119,7 +119,9 @@ def test_ranks_within_groups(events, at_any_size, rank):
     assert_same_rows(rank(events, "value", "rank", ["key"]), expected)
 
 
-def test_row_numbers_have_no_gaps_and_follow_the_partitions(events):
+@pytest.mark.parametrize("max_ranges", [2, 100])
+def test_row_numbers_follow_the_partitions(events, as_if_huge, monkeypatch, max_ranges):
+    monkeypatch.setattr(ranking, "MAX_RANGES", max_ranges)
     numbered = ranking.with_row_number(events, ["value", "time"], "place").collect()
     in_order = sorted(EVENTS, key=lambda row: (row[2] is not None, row[2], row[1]))
     assert [tuple(row) for row in numbered] == [(*row, n) for n, row in enumerate(in_order, 1)]

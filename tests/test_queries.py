@@ -1,13 +1,17 @@
 """Every query against the SQL that lies beside it."""
 
+import json
 import sys
+from collections import Counter
 from importlib.resources import files
 
 import pytest
 
+from squadlake import schemas
 from squadlake.cli import named_queries
 from squadlake.expected import expected_sql
-from tests.support.comparing import assert_matches_sql
+from squadlake.sources import datasets
+from tests.support.comparing import assert_matches_sql, tuples
 
 QUERIES = named_queries()
 # For these, SQL can state everything but one column.
@@ -52,3 +56,19 @@ def test_copes_with_empty_tables(spark, empty_dir, name):
         check(spark, name, empty_dir)
     else:
         assert QUERIES[name](spark, empty_dir).count() == (name == "approx_distinct_players")
+
+
+def test_archived_documents_hold_their_whole_payload(spark, data_dir):
+    bodies = dict(tuples(datasets.api_responses(spark, data_dir), "request_id", "body"))
+    archived = QUERIES["stamp_provenance"](spark, data_dir)
+    for request_id, was_stamped, text in tuples(archived, "request_id", "was_stamped", "document"):
+        document = json.loads(text)
+        if not was_stamped:
+            del document["_ingestion_metadata"]
+        assert document == json.loads(bodies[request_id])
+
+
+def test_the_preview_shows_five_unchanged_rows(spark, data_dir):
+    table = tuples(datasets.player_snapshots(spark, data_dir), *schemas.SILVER.names)
+    shown = tuples(QUERIES["silver_preview"](spark, data_dir))
+    assert len(shown) == 5 and Counter(shown) <= Counter(table)
