@@ -45,10 +45,10 @@ def shape_problem(document: Column) -> Column:
     """
     first_group = F.try_variant_get(document, f"$.{SQUAD_PATH}[0]", "struct<>")
     members = _first_members(document)
+    why_none = F.when(squad_as(document, "variant").isNull(), "missing_path").otherwise("no_groups")
     return (
         F.when(document.isNull(), "malformed_json")
-        .when(squad_as(document, "variant").isNull(), "missing_path")
-        .when(F.zeroifnull(group_count(document)) == 0, "no_groups")
+        .when(F.zeroifnull(group_count(document)) == 0, why_none)
         .when(first_group.isNull(), "bad_first_group")
         .when(members.isNotNull() & variants.array_length(members).isNull(), "bad_members")
     )
@@ -92,16 +92,19 @@ def stamped_text(text: Column, document: Column, stamp: Column) -> Column:
     """The JSON object ``text`` on one line, with ``stamp`` added unless it has one already.
 
     The text is written anew only to undo Unicode escapes; otherwise it keeps its own spelling.
-    Line breaks in valid JSON are always mere spacing, so they can go.
     """
-    line = F.when(text.contains("\\u"), F.to_json(document)).otherwise(
-        F.regexp_replace(text, r"[\r\n]", "")
-    )
+    line = F.when(text.contains("\\u"), F.to_json(document)).otherwise(on_one_line(text))
     after_brace = F.ltrim(line, F.lit("{ \t"))
-    separator = F.when(after_brace.startswith("}"), "").otherwise(",")
+    has_keys = text.contains('"')
+    separator = F.when(has_keys, ",").otherwise("")
     added = F.concat(F.lit(f'{{"{STAMP_KEY}":'), F.to_json(stamp), separator, after_brace)
     return F.when(has_stamp(document), line).otherwise(added)
 
 
+def on_one_line(text: Column) -> Column:
+    """Turns line breaks into tabs, which JSON allows and forbids in just the same places."""
+    return F.replace(F.replace(text, F.lit("\r"), F.lit("\t")), F.lit("\n"), F.lit("\t"))
+
+
 def _first_members(document: Column) -> Column:
     return variants.value_at(document, f"$.{SQUAD_PATH}[0].members")

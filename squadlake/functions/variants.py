@@ -32,15 +32,12 @@ def is_text(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """One of object, array, string, number, boolean and null."""
-    scalar = F.schema_of_variant(value)
+    others = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")
     return (
         F.when(value.isNull(), None)
         .when(is_object(value), "object")
         .when(array_length(value).isNotNull(), "array")
-        .when(scalar == "STRING", "string")
-        .when(scalar == "BOOLEAN", "boolean")
-        .when(scalar == "VOID", "null")
-        .otherwise("number")
+        .otherwise(F.coalesce(others[F.schema_of_variant(value)], F.lit("number")))
     )
 
 

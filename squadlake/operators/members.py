@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from squadlake import schemas
+from squadlake import schemas, session
 from squadlake.functions import documents
 from squadlake.functions.casts import lenient_cast
 from squadlake.operators.columns import with_columns_once
@@ -37,6 +37,7 @@ _UNTYPED_SQUAD = """array<struct<type: string, members: array<struct<
 def squad_of(docs: DataFrame) -> Column:
     """The array of groups. A group, member or stats that is no object is null."""
     if "document" in docs.columns:
+        session.require_utf8(docs.sparkSession)
         return documents.squad_as(F.col("document"), _UNTYPED_SQUAD)
     return F.col(documents.SQUAD_PATH)
 

@@ -82,13 +82,12 @@ def unknown_keys(log: DataFrame) -> DataFrame:
 def _open_containers(values: DataFrame) -> DataFrame:
     """Keeps every row, and adds one for each value in an object or array not opened so far."""
     is_object = F.col("json_type") == "object"
-    fields = F.col("container").try_cast("map<string, variant>")
-    children = F.when(is_object, F.map_values(fields)).otherwise(
-        F.col("container").try_cast("array<variant>")
-    )
+    parent = F.col("container")
+    keys, fields = F.map_keys(parent.try_cast(_KEYS)), parent.try_cast("map<string, variant>")
+    children = F.when(is_object, F.map_values(fields)).otherwise(parent.try_cast("array<variant>"))
     # Place 0 stands for the row itself, so a child's place is its key's place counted from 1.
     itself_and_children = F.array_prepend(children, F.lit(None).cast("variant"))
-    opened = values.withColumns({"keys": F.map_keys(fields), "rows": itself_and_children}).select(
+    opened = values.withColumns({"keys": keys, "rows": itself_and_children}).select(
         "*", F.posexplode_outer("rows").alias("place", "child")
     )
     child = F.col("child")

@@ -10,12 +10,15 @@ MIN_SLICE_ROWS = "spark.squadlake.minSliceRows"
 # Left alone, this makes a file stream start one task per new file merely to look at its size.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-# Results do not depend on any of these; they save time or storage.
 RECOMMENDED_SETTINGS = {
+    # See `require_utf8`. Results do not depend on the other settings; they save time or storage.
+    "spark.executorEnv.LC_ALL": "C.UTF-8",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Only times stored this way have the statistics by which a scan skips files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Loops and streams run the same plans again and again; this keeps their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Silver reads nearly all of a document, so splitting variants into columns only costs time.
@@ -52,6 +55,17 @@ def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def require_utf8(spark: SparkSession) -> None:
+    """Raises unless the executors' default charset is UTF-8, as it is from Java 18 on.
+
+    Spark reads the text in a variant with that charset, and any other silently garbles names.
+    """
+    question = "reflect('java.nio.charset.Charset', 'defaultCharset')"
+    charset = spark.range(1, numPartitions=1).selectExpr(question).first()[0]
+    if charset != "UTF-8":
+        raise RuntimeError(f"Java's charset is {charset}; start Spark with LC_ALL=C.UTF-8")
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a lookup table is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))

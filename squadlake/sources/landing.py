@@ -27,7 +27,8 @@ def land(ok_calls: DataFrame, folder: str, mode: str = "overwrite") -> None:
     Lines rather than a file per payload keep the files few and splittable. The envelope names the
     team that was asked for, which a payload that came with its own stamp may not do.
     """
-    document = F.col("document")
+    spark, document = ok_calls.sparkSession, F.col("document")
+    session.require_utf8(spark)
     stamp = documents.new_stamp(F.col("requested_at"), F.col("source"), F.col("team_id"))
     header = F.format_string(
         '{"request_id":%s,"team_id":%s,"was_stamped":%s,"document":',
@@ -37,7 +38,7 @@ def land(ok_calls: DataFrame, folder: str, mode: str = "overwrite") -> None:
     )
     line = F.concat(header, documents.stamped_text(F.col("body"), document, stamp), F.lit("}"))
     ok_calls.select(line).write.mode(mode).text(folder)
-    filesystem.create_marker(ok_calls.sparkSession, f"{folder}/{_ENVELOPES_MARKER}", overwrite=True)
+    filesystem.create_marker(spark, f"{folder}/{_ENVELOPES_MARKER}", overwrite=True)
 
 
 def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +77,7 @@ def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """
     # Packed into lines first, so that the many small files are listed and opened only once.
     lines = workspace.new_folder(spark, "lines")
-    read_files(spark, folder).select(F.regexp_replace("content", r"[\r\n]", "\t")).write.text(lines)
+    read_files(spark, folder).select(documents.on_one_line(F.col("content"))).write.text(lines)
     docs = spark.read.json(lines)
     return docs if docs.columns else spark.read.json(lines, schemas.DOCUMENT)
 

@@ -1,11 +1,19 @@
-"""A live feed of players who move between market tiers, corrected when late rows arrive."""
+"""A live feed of players who move between market tiers, corrected when late rows arrive.
 
-from pyspark.sql import DataFrame
+A late row can fall between any two earlier ones, so all values are kept. They go to a table rather
+than into stream state, where one player's history would have to fit one task. Adding a batch twice
+does no harm, because copies of a row are one observation.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from squadlake.analytics import careers
+from squadlake.functions import metrics
 from squadlake.incremental.merging import replace_keys
 from squadlake.operators.lookup import attach
+from squadlake.operators.snapshots import observations
+from squadlake.operators.timeline import previous
 from squadlake.sources.tables import append_to_table
 from squadlake.sources.versioned import VersionedTable
 from squadlake.streaming.runner import Schedule
@@ -14,22 +22,43 @@ from squadlake.workspace import measure, pin
 INPUTS = ("player_id", "processed_at", "row_id", "transfer_value_eur")
 
 
-def apply_batch(batch: DataFrame, valuations_path: str, changes: VersionedTable) -> DataFrame:
-    """Records the batch's values and works out the changes of its players again.
+def maintain_tier_changes(
+    snapshots: DataFrame, valuations_path: str, table: VersionedTable, schedule: Schedule
+) -> StreamingQuery:
+    """Brings ``table`` up to date after every batch; `read_changes` shows the feed."""
+    return schedule.for_each_batch(
+        snapshots, lambda batch: apply_batch(batch, valuations_path, table)
+    )
+
+
+def read_changes(spark: SparkSession, table: VersionedTable) -> DataFrame:
+    """The stored changes, without the rows that only record a player's first tier."""
+    changes = table.read(spark).where(F.isnotnull("old_tier"))
+    changed_at = F.col("processed_at").alias("changed_at")
+    return changes.select("player_id", changed_at, "old_tier", "new_tier", "transfer_value_eur")
 
-    A late row can fall between any two earlier ones, so all values are kept. They go to a table
-    rather than into stream state, where one player's history would have to fit one task. Adding a
-    batch twice does no harm, because copies of a row are one observation.
+
+def apply_batch(batch: DataFrame, valuations_path: str, table: VersionedTable) -> DataFrame:
+    """Records the batch's values, and redoes each of its players from their earliest new row on.
+
+    For the time before that row, the player's few stored changes stand in for their history.
     """
     valuations = append_to_table(batch.select(*INPUTS), valuations_path).rows
-    players = measure(batch.select("player_id").distinct())
-    affected = pin(attach(valuations, players, ["player_id"], "semi"))
-    return replace_keys(changes, players, careers.tier_changes(affected))
+    players = measure(batch.groupBy("player_id").agg(F.min("processed_at").alias("since")))
+    is_reopened = F.col("processed_at") >= F.col("since")
+    # As a literal, the batch's earliest time lets the scan skip the files that end before it.
+    earliest = players.rows.agg(F.min(F.unix_micros("since"))).first()[0] or 0
+    recent = valuations.where(F.col("processed_at") >= F.timestamp_micros(F.lit(earliest)))
+    needed = attach(recent, players, ["player_id"], "inner").where(is_reopened)
+    stored = table.read(batch.sparkSession, valuations.schema)
+    if stored is not None:
+        needed = needed.union(attach(stored, players, ["player_id"], "inner").where(~is_reopened))
+    return replace_keys(table, players.select("player_id"), tier_entries(pin(needed.drop("since"))))
 
 
-def maintain_tier_changes(
-    snapshots: DataFrame, valuations_path: str, changes: VersionedTable, schedule: Schedule
-) -> StreamingQuery:
-    return schedule.for_each_batch(
-        snapshots, lambda batch: apply_batch(batch, valuations_path, changes)
-    )
+def tier_entries(snapshots: DataFrame) -> DataFrame:
+    """Every observation with a known value that is a player's first, or in a new market tier."""
+    known = observations(snapshots, "transfer_value_eur").where(F.col("transfer_value_eur") > 0)
+    tiered = known.with_values(new_tier=metrics.market_tier())
+    compared = tiered.with_columns(old_tier=previous("new_tier")).rows
+    return compared.where(~F.col("old_tier").eqNullSafe(F.col("new_tier")))

@@ -1,7 +1,11 @@
-"""The command line, in the tests' session. The access key and address are made up."""
+"""The command line. The access key and address are made up."""
 
 import json
+import os
+import subprocess
+import sys
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -47,3 +51,16 @@ def test_queries_are_listed_run_and_stored(spark, command, sample_dir, tmp_path)
     assert "top_performers" in command("list")
     assert "market_tier" in command(f"query top_performers {sample_dir} --output {tmp_path}")
     assert spark.read.load(str(tmp_path)).count() == 10
+
+
+def test_an_ascii_locale_never_garbles_names(tmp_path):
+    (tmp_path / "squad.json").write_text(json.dumps(document(group(member(1, name="Zoë")))))
+    finished = subprocess.run(
+        [sys.executable, "-m", "squadlake", "run", "squad.json", "lake"],
+        cwd=tmp_path,
+        env={**os.environ, "LC_ALL": "C", "PYTHONPATH": str(Path(cli.__file__).parents[1])},
+        capture_output=True,
+        encoding="utf-8",
+        timeout=300,
+    )
+    assert "Zoë" in finished.stdout or "start Spark with LC_ALL=C.UTF-8" in finished.stderr

@@ -101,7 +101,7 @@ def test_late_rows_add_and_withdraw_tier_changes(spark, silver_feed, table, tmp_
     def changes_after(*valuations):
         rows = [snapshot_row(n, 1, on, transfer_value_eur=value) for n, on, value in valuations]
         silver_feed.deliver(rows, tier_changes.maintain_tier_changes, f"{tmp_path}/values", table)
-        return tuples(table.read(spark), "changed_at", "old_tier", "new_tier")
+        return tuples(tier_changes.read_changes(spark, table), "changed_at", "old_tier", "new_tier")
 
     assert changes_after((1, 0, 2e7), (2, 5, 0.0), (3, 9, 6e7)) == [
         (day(9), "Standard", "Haut Niveau")
@@ -109,6 +109,7 @@ def test_late_rows_add_and_withdraw_tier_changes(spark, silver_feed, table, tmp_
     silver_feed.forget_last_commit()
     assert changes_after((4, 3, 7e7)) == [(day(3), "Standard", "Haut Niveau")]
     assert changes_after((5, 0, 0.0)) == []
+    assert changes_after((6, 20, 1.0)) == [(day(20), "Haut Niveau", "Rotation")]
 
 
 def test_late_and_redelivered_calls_count_once_in_their_own_hour(spark, table, tmp_path):
