@@ -45,10 +45,10 @@ def moves(snapshots: DataFrame) -> DataFrame:
 def transfers(snapshots: DataFrame, teams: DataFrame) -> DataFrame:
     """The `moves` with the names of both teams, null for a team that is not listed."""
     names = measure(teams.select("team_id", "team_name"))
-    named = pin(moves(snapshots))
+    named = all_moves = pin(moves(snapshots))
     for side in ("from", "to"):
         team = names.renamed(team_id=f"{side}_team_id", team_name=f"{side}_team_name")
-        named = attach(named, team, [f"{side}_team_id"])
+        named = attach(named, team, [f"{side}_team_id"], skewed_like=all_moves)
     values = ("value_before_eur", "value_after_eur")
     return named.select(*named.drop(*values).columns, *values)
 

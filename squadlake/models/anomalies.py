@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.functions import dates
-from squadlake.models.features import clamp
+from squadlake.functions.numbers import clamp
 from squadlake.operators.lookup import attach
 from squadlake.operators.snapshots import observations
 from squadlake.operators.timeline import following, previous

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squadlake.functions.numbers import clamp
 from squadlake.operators.snapshots import current_players
 from squadlake.workspace import pin
 
@@ -59,7 +60,3 @@ def value_terms() -> list[Column]:
     """The logarithm of the market value in millions, and whether that value is unknown."""
     value = F.col("transfer_value_eur")
     return [F.when(value > 0, clamp(F.log(value / 1e6), -10, 10)).otherwise(0.0), value <= 0]
-
-
-def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

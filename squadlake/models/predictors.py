@@ -5,6 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from squadlake.functions.numbers import clamp
 from squadlake.models import features, training
 from squadlake.models.training import Fit
 from squadlake.operators.snapshots import current_players, season_closings
@@ -87,7 +88,7 @@ def forecast_rates(snapshots: DataFrame) -> Fit:
     seasons = pin(paired.withColumn("split", training.split(F.isnotnull("next_rate"), "open")))
 
     # A few absurd counts would otherwise outweigh all real players in the fit.
-    sane_rate, sane_next_rate = (features.clamp(r, 0, 5) for r in (rate, F.col("next_rate")))
+    sane_rate, sane_next_rate = (clamp(r, 0, 5) for r in (rate, F.col("next_rate")))
     inputs = [
         sane_rate,
         sane_rate * MIN_GAMES_FOR_RATE / games,

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadlake.models.features import clamp
+from squadlake.functions.numbers import clamp
 
 logger = logging.getLogger(__name__)
 

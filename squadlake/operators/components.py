@@ -61,9 +61,11 @@ def _best_leaders(led: DataFrame, seed: int) -> DataFrame:
 
 
 def _with_leaders(edges: DataFrame, leaders: Measured) -> DataFrame:
+    led = edges
     for end in ("a", "b"):
-        edges = attach(edges, leaders.renamed(node=end, leader=f"{end}_leader"), [end])
-    return edges
+        of_end = leaders.renamed(node=end, leader=f"{end}_leader")
+        led = attach(led, of_end, [end], skewed_like=edges)
+    return led
 
 
 def _composed(steps: list[Measured]) -> Measured:

@@ -10,12 +10,17 @@ from squadlake.workspace import Measured, measure
 
 
 def attach(
-    rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Joins ``rows`` to a ``table`` that has one row, or a few, per key. Null matches null.
 
     The table is broadcast if its measured size allows it. Otherwise the join shuffles, except for
     the hot keys of ``rows``: their few table rows are broadcast, so they never meet in one task.
+    If ``rows`` is costly to compute, ``skewed_like`` names a cheaper frame in which to find them.
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     if isinstance(table, DataFrame):
@@ -24,7 +29,7 @@ def attach(
         return join_on(rows, F.broadcast(table.rows), keys, how)
     # The measured size overrules Spark's own estimate, which may call the table small.
     shuffled = table.rows.hint("merge")
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
     if hot is None:
         return join_on(rows, shuffled, keys, how)
     # Hot keys are told by their hash, which is only equal for equal types.

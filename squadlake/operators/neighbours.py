@@ -16,129 +16,118 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from squadlake.functions.numbers import clamp
 from squadlake.operators.lookup import attach
 from squadlake.operators.ranking import top_rows_per_group
 from squadlake.workspace import Measured, measure, pin
 
-_PARTS_PER_CUT = 8
+_PARTS_PER_CUT = 10
 _POINTS_PER_TASK = 200_000
 _QUERIES_PER_BLOCK = 64
 # Distances are rounded, so that those which are mathematically equal tie and go by id.
 _DIGITS = 10
 _SLACK = 10.0**-_DIGITS
-_FOUND = [
-    T.StructField("distances", T.ArrayType(T.DoubleType())),
-    T.StructField("neighbour_ids", T.ArrayType(T.LongType())),
-]
+_MATCH = T.StructType().add("distance", "double").add("neighbour_id", "long")
+_FOUND = T.StructField("found", T.ArrayType(_MATCH))
 
 
 def nearest_neighbours(
-    items: DataFrame, item_id: str, group: str, axes: Sequence[str], k: int, cell_size: int = 1536
+    items: DataFrame, item_id: str, group: str, axes: Sequence[str], k: int, cell_size: int = 2048
 ) -> DataFrame:
     """Each item's ``k`` nearest others in its ``group``, by Euclidean distance and then by id.
 
     Returns ``item_id``, neighbour_rank, neighbour_id and distance. ``items`` is read twice.
     """
     # An item is among the nearest to its own point, so one more than k is searched for.
-    wanted, place = k + 1, [group, *axes]
+    wanted, place = k + 1, ["root", *axes]
+    items = items.select(item_id, F.to_json(F.array(group)).alias("root"), *axes)
     points = measure(
         top_rows_per_group(items, place, [item_id], wanted)
         .groupBy(*place)
         .agg(F.min(item_id).alias("point"), F.collect_list(item_id).alias("ids"))
     )
-    found = _candidates(points, group, axes, wanted, max(cell_size, wanted))
-    nearest = (
-        top_rows_per_group(found, ["point"], ["distance", "neighbour_id"], wanted)
-        .groupBy("point")
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))).alias("nearest"))
-    )
-    per_place = points.rows.join(nearest, "point").select(*place, "nearest")
-    others = F.filter("nearest", lambda other: other["neighbour_id"] != F.col(item_id))
-    ranked = attach(items, per_place, place).select(item_id, F.posexplode(F.slice(others, 1, k)))
+    matches = _matches(points, axes, wanted, max(cell_size, wanted)).select(*place, "found")
+    others = F.filter("found", lambda match: match["neighbour_id"] != F.col(item_id))
+    ranked = attach(items, matches, place).select(item_id, F.posexplode(F.slice(others, 1, k)))
     return ranked.select(
         item_id, (F.col("pos") + 1).alias("neighbour_rank"), "col.neighbour_id", "col.distance"
     )
 
 
-def _candidates(
-    points: Measured, group: str, axes: Sequence[str], wanted: int, cell_size: int
-) -> DataFrame:
-    """Rows of point, distance and neighbour_id that include each point's ``wanted`` nearest."""
+def _matches(points: Measured, axes: Sequence[str], wanted: int, cell_size: int) -> DataFrame:
+    """The points, each with its ``wanted`` nearest items in ``found``, nearest first."""
     n_tasks = points.n_tasks(_POINTS_PER_TASK)
-    root = F.to_json(F.array(group))
-    rooted = points.rows.select("point", "ids", *axes, root.alias("root"), root.alias("cell"))
-    placed, cells, depth = _cut_into_cells(rooted.repartition(n_tasks, "point"), axes, cell_size)
     search = partial(_search, axes=list(axes), wanted=wanted)
 
     def by_cell(rows: DataFrame) -> GroupedData:
         return rows.repartition(n_tasks, "cell").groupBy("cell")
 
+    placed, cells, depth = _cut_up(points.rows.repartition(n_tasks, "point"), axes, cell_size)
     at_home = pin(
         by_cell(placed).applyInArrow(
             lambda cell: search(cell.drop_columns("ids"), cell),
-            T.StructType([*placed.drop("ids").schema, *_FOUND]),
+            T.StructType([*placed.drop("ids").schema, _FOUND]),
         )
     )
     visits = _visits(at_home, cells, depth, axes)
     meetings = by_cell(visits).cogroup(by_cell(placed.select("cell", "ids", *axes)))
     away = meetings.applyInArrow(
-        lambda visitors, cell: search(visitors, cell), T.StructType([*visits.schema, *_FOUND])
+        lambda visitors, cell: search(visitors, cell), T.StructType([*visits.schema, _FOUND])
+    )
+    best_away = (
+        top_rows_per_group(away.select("point", F.inline("found")), ["point"], _MATCH.names, wanted)
+        .groupBy("point")
+        .agg(F.collect_list(F.struct(*_MATCH.names)).alias("found_away"))
     )
-    pairs = F.inline(F.arrays_zip("distances", "neighbour_ids")).alias("distance", "neighbour_id")
-    return at_home.select("point", pairs).union(away.select("point", pairs))
+    merged = F.sort_array(F.coalesce(F.concat("found", "found_away"), "found"))
+    return at_home.join(best_away, "point", "left").withColumn("found", F.slice(merged, 1, wanted))
 
 
-def _cut_into_cells(
+def _cut_up(
     points: DataFrame, axes: Sequence[str], cell_size: int
 ) -> tuple[DataFrame, Measured, int]:
     """The points in their final cells, the cells of all levels, and the number of levels.
 
     A point's first ``reach`` is the diagonal of its cell's parent, which holds enough neighbours.
     """
-    points = points.withColumn("reach", F.lit(float("inf")))
+    points = points.withColumns({"cell": F.col("root"), "reach": F.lit(float("inf"))})
     levels = []
     while True:
-        # A cell's name is its root's, followed by the part that it became in each cut.
+        # A cell's name is its root's, followed by a digit for the part that it became in each cut.
         newly_cut = points.where(F.length("cell") == F.length("root") + len(levels))
         cells = measure(_described_cells(newly_cut, axes, cell_size))
         levels.append(cells.rows)
-        if cells.rows.where(F.isnotnull("axis")).isEmpty():
+        if cells.rows.where(F.isnotnull("cut")).isEmpty():
             return points, measure(reduce(DataFrame.union, levels)), len(levels)
         moved = {
-            "cell": F.concat_ws("", "cell", _part_at(F.get(F.array(*axes), "axis"))),
+            "cell": F.concat_ws("", "cell", _part_at(F.get(F.array(*axes), "cut.axis"))),
             "reach": F.coalesce("diagonal", "reach"),
         }
         points = pin(attach(points, cells, ["cell"]).withColumns(moved).select(*points.columns))
 
 
 def _described_cells(points: DataFrame, axes: Sequence[str], cell_size: int) -> DataFrame:
-    """Each cell's bounding box and, if it is too full, its diagonal and where to cut it.
+    """Each cell's bounding box and, if it is too full, its diagonal and how to cut it.
 
-    The cuts lie below the top of the widest axis, so that at least two parts get points.
+    The parts lie around the mean of the axis with the greatest spread, and are a third of a
+    standard deviation wide. The clamps keep both ends of the axis apart despite rounding errors.
     """
-    shares = [part / _PARTS_PER_CUT for part in range(1, _PARTS_PER_CUT)]
     sides = [F.max(axis) - F.min(axis) for axis in axes]
-    extents = (
+    cuts = (
         F.struct(
-            F.var_pop(axis).alias("spread"),
-            side.alias("side"),
+            (clamp(F.stddev_pop(axis), side / 1e6, side / 2) / 3).alias("width"),
+            clamp(F.avg(axis), F.min(axis), F.max(axis)).alias("centre"),
             F.lit(index).alias("axis"),
-            F.percentile_approx(axis, shares, 100).alias("quantiles"),
         )
         for index, (axis, side) in enumerate(zip(axes, sides))
     )
     is_too_full = F.count("*") > cell_size
-    cells = points.groupBy("cell").agg(
+    return points.groupBy("cell").agg(
         F.array(*map(F.min, axes)).alias("low"),
         F.array(*map(F.max, axes)).alias("high"),
         F.when(is_too_full, _length(sides)).alias("diagonal"),
-        F.when(is_too_full, F.array_max(F.array(*extents))).alias("widest"),
+        F.when(is_too_full, F.array_max(F.array(*cuts))).alias("cut"),
     )
-    low, high = F.get("low", "widest.axis"), F.get("high", "widest.axis")
-    cuts = F.filter("widest.quantiles", lambda at: at < high)
-    middle = F.when(low / 2 + high / 2 < high, low / 2 + high / 2).otherwise(low)
-    cuts = F.when(F.array_size(cuts) == 0, F.array(middle)).otherwise(cuts)
-    return cells.select("cell", "low", "high", "diagonal", "widest.axis", cuts.alias("cuts"))
 
 
 def _visits(at_home: DataFrame, cells: Measured, depth: int, axes: Sequence[str]) -> DataFrame:
@@ -148,8 +137,8 @@ def _visits(at_home: DataFrame, cells: Measured, depth: int, axes: Sequence[str]
         F.greatest(F.get("low", i) - F.col(axis), F.col(axis) - F.get("high", i), F.lit(0.0))
         for i, axis in enumerate(axes)
     ]
-    reach, coordinate = F.col("reach") + _SLACK, F.get(F.array(*axes), "axis")
-    parts = F.sequence(_part_at(coordinate - reach), _part_at(coordinate + reach))
+    reach, coordinate = F.col("reach") + _SLACK, F.get(F.array(*axes), "cut.axis")
+    parts = F.sequence(_part_at(coordinate - reach), _part_at(coordinate + reach), F.lit(1))
     for _ in range(depth):
         near = attach(walkers, cells, ["cell"], "inner").where(_length(gaps) <= reach)
         walkers = (
@@ -157,12 +146,15 @@ def _visits(at_home: DataFrame, cells: Measured, depth: int, axes: Sequence[str]
             .withColumn("cell", F.concat_ws("", "cell", "part"))
             .select(*walkers.columns)
         )
+        if not cells.fits_broadcast:
+            walkers = pin(walkers)
     return walkers.where(F.col("cell") != F.col("home")).drop("home")
 
 
 def _part_at(coordinate: Column) -> Column:
     """The part of a cut cell that holds ``coordinate``; null if the cell is not cut."""
-    return F.array_size(F.filter("cuts", lambda at: at < coordinate))
+    part = (coordinate - F.col("cut.centre")) / F.col("cut.width") + _PARTS_PER_CUT / 2
+    return F.when(F.isnotnull("cut"), clamp(part, 0, _PARTS_PER_CUT - 1).cast("int"))
 
 
 def _length(sides: Sequence[Column]) -> Column:
@@ -187,9 +179,8 @@ def _search(queries: pa.Table, cell: pa.Table, axes: list[str], wanted: int) ->
         query, item = np.nonzero(squares <= (reach[block, None] + _SLACK) ** 2)
         found.append((start + query, np.sqrt(squares[query, item]).round(_DIGITS), ids[item]))
 
-    query, distances, neighbour_ids = map(np.concatenate, zip(*found))
+    query, *fields = map(np.concatenate, zip(*found))
     offsets = np.searchsorted(query, np.arange(queries.num_rows + 1)).astype(np.int32)
+    matches = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, _MATCH.names))
     result = queries.set_column(queries.schema.get_field_index("reach"), "reach", pa.array(reach))
-    for field, values in zip(_FOUND, (distances, neighbour_ids)):
-        result = result.append_column(field.name, pa.ListArray.from_arrays(offsets, values))
-    return result
+    return result.append_column(_FOUND.name, matches)

@@ -31,8 +31,9 @@ def partner_counts(memberships: DataFrame, narrow_size: int = 16) -> DataFrame:
         .groupBy("node")
         .agg(F.sort_array(F.collect_list("place")).alias("signature"))
     )
-    listed = attach(_listed_partners(shared.where(F.isnull("place"))), signatures, ["node"])
-    listed = attach(listed, signatures.renamed(node="partner", signature="theirs"), ["partner"])
+    pairs = pin(_listed_partners(shared.where(F.isnull("place"))))
+    theirs = signatures.renamed(node="partner", signature="theirs")
+    listed = attach(attach(pairs, signatures, ["node"]), theirs, ["partner"], skewed_like=pairs)
     only_narrow = listed.where(~F.coalesce(F.arrays_overlap("signature", "theirs"), F.lit(False)))
     counts = only_narrow.select("node", F.lit(1).alias("n")).unionByName(_wide_partners(signatures))
     return counts.groupBy("node").agg(F.sum("n").alias("n_partners"))

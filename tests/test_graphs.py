@@ -80,7 +80,7 @@ def test_transfer_pull_solves_the_rank_equations(spark, data_dir):
 
 
 @pytest.mark.parametrize("cell_size", [8, 1000])
-def test_neighbours_are_exact_with_copies_outliers_and_tiny_groups(spark, cell_size):
+def test_neighbours_are_exact_with_copies_outliers_and_tiny_groups(spark, at_any_size, cell_size):
     dice = Random(4)
     spots = [(dice.gauss(0, 1), float(dice.randrange(4))) for _ in range(250)]
     spots += [(0.5, 1.0)] * 120 + [(1e6, -1e6)]
@@ -93,3 +93,9 @@ def test_neighbours_are_exact_with_copies_outliers_and_tiny_groups(spark, cell_s
         expected += [(item, rank, other, far) for rank, (far, other) in enumerate(nearest, 1)]
     located = frame(spark, items, "id long, g string, x double, y double")
     assert_same_rows(nearest_neighbours(located, "id", "g", ["x", "y"], 3, cell_size), expected)
+
+
+def test_points_that_differ_in_the_last_bit_can_still_be_cut_apart(spark):
+    items = frame(spark, [(n, 0, 1 + n * 2**-52) for n in range(9)], "id long, g int, x double")
+    found = nearest_neighbours(items, "id", "g", ["x"], k=1, cell_size=2)
+    assert_same_rows(found, [(n, 1, 0 if n else 1, 0.0) for n in range(9)])
