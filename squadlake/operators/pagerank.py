@@ -4,6 +4,10 @@ Nodes without outgoing edges hand their rank to all nodes evenly, just as dampin
 scale the result. The ranks are thus the normalised solution of ``x = 1 + A x``, where ``A`` passes
 a damped share along each edge. The job keeps an estimate of ``x`` and the residual still to be
 passed on. No node's relative error exceeds the largest residual, which gives a firm rule to stop.
+
+Plain iteration adds each residual to the estimate once. Weighing those of a few passes so as to
+minimise what is left (reduced rank extrapolation) saves more than half of all passes. That is done
+only while the job keeps up with what plain iteration guarantees, so it always converges.
 """
 
 from collections.abc import Sequence
@@ -17,7 +21,7 @@ from squadlake.operators.lookup import attach
 from squadlake.operators.skew import HotKeys, hot_keys
 from squadlake.workspace import measure, pin, pin_as_table
 
-_PASSES_PER_CYCLE = 8
+_PASSES_PER_CYCLE = 6
 # The residual at the start of a cycle and after each of its passes, and what each pass took off it.
 _RESIDUALS = [f"r{done}" for done in range(_PASSES_PER_CYCLE + 1)]
 _DROPS = [f"(r{done} - r{done + 1})" for done in range(_PASSES_PER_CYCLE)]
@@ -36,11 +40,20 @@ def pagerank(
         links, hubs = stored.rows.hint("merge"), hot_keys(stored.rows, ["node"], stored.n_rows)
 
     state = nodes.selectExpr("node", "0D AS estimate", "1D AS r0")
-    largest_residual = 1.0
-    while largest_residual > tolerance:
-        for done in range(_PASSES_PER_CYCLE):
-            state = _pass_on(state, links, done, hubs)
-        state, largest_residual = _finish_cycle(state)
+    # Plain iteration is sure to bring the summed residual below this.
+    plain_bound = float(stored.n_rows)
+    is_converged = False
+    while not is_converged:
+        cycle, seen = _run_cycle(state, links, hubs)
+        plain_bound *= damping**_PASSES_PER_CYCLE
+        is_converged = seen["largest"] <= tolerance
+        extrapolates = not is_converged and seen["summed"] <= plain_bound
+        extra = _least_squares(seen["products"]) if extrapolates else np.zeros(_PASSES_PER_CYCLE)
+        state = cycle.selectExpr(
+            "node",
+            f"estimate + {_weighted_sum(1 + extra, _RESIDUALS[:-1])} AS estimate",
+            f"{_RESIDUALS[-1]} - {_weighted_sum(extra, _DROPS)} AS r0",
+        )
     total = state.agg(F.sum("estimate")).scalar()
     return state.select("node", (F.col("estimate") / total).alias("rank"))
 
@@ -54,6 +67,21 @@ def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return shares.union(own).toDF("node", "target", "share", "is_own")
 
 
+def _run_cycle(state: DataFrame, links: DataFrame, hubs: HotKeys | None) -> tuple[DataFrame, dict]:
+    """The residuals of a cycle, the size of the last, and what `_least_squares` needs."""
+    for done in range(_PASSES_PER_CYCLE):
+        state = _pass_on(state, links, done, hubs)
+    seen, last = Observation(), _RESIDUALS[-1]
+    pairs = combinations_with_replacement([*_DROPS, last], 2)
+    observed = state.observe(
+        seen,
+        F.zeroifnull(F.max(F.abs(last))).alias("largest"),
+        F.sum(F.abs(last)).alias("summed"),
+        F.array(*(F.expr(f"sum({left} * {right})") for left, right in pairs)).alias("products"),
+    )
+    return pin(observed), seen.get
+
+
 def _pass_on(state: DataFrame, links: DataFrame, done: int, hubs: HotKeys | None) -> DataFrame:
     """Passes the residual ``r{done}`` along the links; what arrives is the next one."""
     carried = ["estimate", *_RESIDUALS[: done + 1]]
@@ -69,27 +97,6 @@ def _pass_on(state: DataFrame, links: DataFrame, done: int, hubs: HotKeys | None
     return arrivals.agg(*kept, F.expr(f"sum(share * r{done}) AS r{done + 1}"))
 
 
-def _finish_cycle(cycle: DataFrame) -> tuple[DataFrame, float]:
-    """Computes a cycle, and returns the state after it with its largest residual.
-
-    Plain iteration adds each residual of the cycle to the estimate once. Weighing them so as to
-    minimise what is left (reduced rank extrapolation) saves more than half of all passes. It is
-    taken only if it really leaves less, so the plain method's guarantee of convergence holds.
-    """
-    products = Observation()
-    pairs = combinations_with_replacement([*_DROPS, _RESIDUALS[-1]], 2)
-    sums = ", ".join(f"coalesce(sum({left} * {right}), 0)" for left, right in pairs)
-    cycle = pin(cycle.observe(products, F.expr(f"array({sums}) AS sums")))
-
-    options = [np.ones(_PASSES_PER_CYCLE), 1 + _least_squares(products.get["sums"])]
-    left = [f"{_RESIDUALS[-1]} - {_weighted_sum(weights - 1, _DROPS)}" for weights in options]
-    norms = cycle.selectExpr(*(f"(sum(abs({rest})), max(abs({rest})))" for rest in left)).first()
-    best = min(range(len(options)), key=lambda option: norms[option][0] or 0.0)
-    added = _weighted_sum(options[best], _RESIDUALS[:-1])
-    state = cycle.selectExpr("node", f"estimate + {added} AS estimate", f"{left[best]} AS r0")
-    return state, norms[best][1] or 0.0
-
-
 def _least_squares(sums: Sequence[float]) -> np.ndarray:
     """The mix of the drops that comes closest to the last residual, from their sums of products."""
     products = np.zeros((len(_RESIDUALS), len(_RESIDUALS)))

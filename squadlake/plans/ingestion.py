@@ -54,7 +54,9 @@ def ingest(
     if teams is None or service is None:
         raise ValueError("Mode 'api' needs the teams and a service with an access key")
 
-    made, n_ok = _call_and_record(teams, service, call_log or workspace.new_folder(spark, "calls"))
+    call_log = call_log or workspace.new_folder(spark, "calls")
+    filesystem.require_apart(spark, landing, call_log)
+    made, n_ok = _call_and_record(teams, service, call_log)
     if strict:
         _require_success(made)
     if n_ok or not filesystem.exists(spark, landing):

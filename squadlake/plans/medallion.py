@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -52,28 +52,32 @@ def run(
     layout: str | None = None,
     carry: Sequence[str] = (),
     run_id: str | None = None,
+    before_layer: Callable[[str], None] = lambda layer: None,
 ) -> DataFrame:
     """Rebuilds each layer from the stored one before it, registers all three and returns Gold.
 
     ``carry`` names Bronze columns to keep through Silver and Gold, such as an envelope's team_id.
+    ``before_layer`` gets the name of each layer that is about to be replaced. It may check the ones
+    before and raise, for instance to keep the last Gold when Silver has shrunk suspiciously.
 
     A failure stops the run and leaves the earlier layers written. Calling again always repairs it.
     With the same ``run_id``, that call skips the layers which the failed attempt had finished.
     """
     steps = {
-        layers.bronze: lambda: bronze.load_bronze(spark, landing, layers.bronze, layout),
-        layers.silver: lambda: silver.build_silver(spark, layers.bronze, layers.silver, carry),
-        layers.gold: lambda: gold.build_gold(spark, layers.silver, layers.gold, carry),
+        "bronze": lambda: bronze.load_bronze(spark, landing, layers.bronze, layout),
+        "silver": lambda: silver.build_silver(spark, layers.bronze, layers.silver, carry),
+        "gold": lambda: gold.build_gold(spark, layers.silver, layers.gold, carry),
     }
-    _require_apart(spark, landing, *layers)
+    filesystem.require_apart(spark, landing, *layers)
     marker = run_id and f"_finished_{quote(run_id, safe='')}"
     may_skip = bool(marker)
-    for path, build in steps.items():
+    for layer, path in layers._asdict().items():
         may_skip = may_skip and filesystem.exists(spark, f"{path}/{marker}")
         if may_skip:
             logger.info("Run %s has built %s already", run_id, path)
             continue
-        build()
+        before_layer(layer)
+        steps[layer]()
         if marker:
             filesystem.create_marker(spark, f"{path}/{marker}", overwrite=True)
     bronze_schema = read_table(spark, layers.bronze).schema
@@ -137,11 +141,3 @@ def registered_counts(
         """,
         {layer: catalog.table_name(database, name) for layer, name in names._asdict().items()},
     )
-
-
-def _require_apart(spark: SparkSession, *paths: str) -> None:
-    """Replacing a layer empties its folder, so no folder may lie in another."""
-    folders = sorted(filesystem.qualified(spark, path) + "/" for path in paths)
-    for outer, inner in zip(folders, folders[1:]):
-        if inner.startswith(outer):
-            raise ValueError(f"The landing and the layers need separate folders: {outer}, {inner}")

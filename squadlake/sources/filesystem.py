@@ -1,5 +1,7 @@
 """Small questions about paths, on any file system that Spark itself can reach."""
 
+from itertools import pairwise
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +32,14 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"No such file or folder: {path}")
 
 
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Replacing a folder empties it, so none of a job's folders may lie in another."""
+    folders = sorted(qualified(spark, path) + "/" for path in paths)
+    for outer, inner in pairwise(folders):
+        if inner.startswith(outer):
+            raise ValueError(f"These must be separate folders: {outer}, {inner}")
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The base names of the paths that match a glob ``pattern``."""
     file_system, location = _resolve(spark, pattern)

@@ -1,6 +1,7 @@
 """Parsing, checking, stamping and flattening of documents. The damaged texts are made up."""
 
 import json
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +29,26 @@ def test_only_exactly_one_strict_json_value_parses(spark):
     assert {text for (text,) in tuples(valid, "content")} == set(accepted)
 
 
+def test_damaged_texts_parse_just_as_in_python(spark):
+    def is_json(text: str) -> bool:
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    dice = Random(7)
+    sound = r'{"first": [1, -2.5e3, true, null], "other": {"inner": "é\n\u00e9"}}'
+    splinters = [*'{}[],:"\\-+.e0 \t\n\f\x00\xa0/', ""]
+    texts = set()
+    for _ in range(3000):
+        start = dice.randrange(len(sound) + 1)
+        rest = sound[start + dice.choice([0, 1, 2, len(sound)]) :]
+        texts.add(sound[:start] + dice.choice(splinters) + rest)
+    valid = parsed(spark, *texts).where(F.isnotnull("document"))
+    assert {text for (text,) in tuples(valid, "content")} == set(filter(is_json, texts))
+
+
 def test_the_shape_check_looks_at_the_first_group_only(spark):
     cases = [
         (document(group(member(), None), group(5)), None, 2, 2, 3),

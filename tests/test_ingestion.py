@@ -75,6 +75,9 @@ def test_bad_arguments_are_errors(spark, tmp_path):
         ingestion.ingest(spark, "api", str(tmp_path))
     with pytest.raises(FileNotFoundError):
         ingestion.ingest(spark, "test", str(tmp_path / "absent"))
+    inputs = {"teams": teams_of(spark, [1]), "service": service_answering({})}
+    with pytest.raises(ValueError, match="separate folders"):
+        ingestion.ingest(spark, "api", str(tmp_path), call_log=f"{tmp_path}/log", **inputs)
 
 
 def test_every_team_is_asked_once_and_failures_stop_nobody(spark, tmp_path, caplog):

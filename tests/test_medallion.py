@@ -147,15 +147,16 @@ def test_a_rerun_replaces_everything_also_through_sql(spark, site):
     assert gold.read_group(spark, site.layers.gold, "Forwards").isEmpty()
 
 
-def test_a_failed_run_registers_nothing_and_a_restart_finishes_it(spark, site, monkeypatch):
-    def die_while_writing(spark, silver_path, path, carry):
-        read_table(spark, silver_path).write.save(f"{path}/position_group=Unfinished")
-        raise RuntimeError("Made-up failure")
+def test_a_failed_run_registers_nothing_and_a_restart_finishes_it(spark, site):
+    def die_while_writing_gold(layer: str) -> None:
+        if layer == "gold":
+            leftovers = read_table(spark, site.layers.silver)
+            leftovers.write.save(f"{site.layers.gold}/position_group=Unfinished")
+            raise RuntimeError("Made-up failure")
 
     site.land(squad_document())
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(gold, "build_gold", die_while_writing)
-        site.run(run_id="night/1")
+    with pytest.raises(RuntimeError, match="Made-up failure"):
+        site.run(run_id="night/1", before_layer=die_while_writing_gold)
     assert not spark.catalog.databaseExists(site.database)
     first_write = set(tuples(read_table(spark, site.layers.silver), "processed_at"))
 

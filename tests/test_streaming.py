@@ -11,8 +11,9 @@ from squadlake.sources.tables import read_table
 from squadlake.sources.versioned import VersionedTable
 from squadlake.streaming import fetch_windows, layers, tier_changes
 from squadlake.streaming.runner import Schedule, stream_table
-from tests.support.builders import day, document, frame, group, member, snapshot_row
+from tests.support.builders import day, document, frame, group, member, snapshot_row, snapshots
 from tests.support.comparing import tuples
+from tests.support.data_folders import odd_tables
 
 
 class Feed:
@@ -112,6 +113,13 @@ def test_late_rows_add_and_withdraw_tier_changes(spark, silver_feed, table, tmp_
     assert changes_after((6, 20, 1.0)) == [(day(20), "Haut Niveau", "Rotation")]
 
 
+def test_tier_changes_do_not_depend_on_how_rows_fall_into_batches(spark, table, tmp_path):
+    rows = odd_tables()["player_snapshots"]
+    for batch in (rows[:500], [], rows[500:503], rows[503:], rows[400:600]):
+        stored = tier_changes.apply_batch(snapshots(spark, batch), f"{tmp_path}/values", table)
+    assert tuples(stored) == tuples(tier_changes.tier_entries(snapshots(spark, rows)))
+
+
 def test_late_and_redelivered_calls_count_once_in_their_own_hour(spark, table, tmp_path):
     feed = Feed(spark, tmp_path, schemas.CALL_LOG)
 
