@@ -115,12 +115,13 @@ class Timeline:
         """
         rows, n_rows = (rows.rows, rows.n_rows) if isinstance(rows, Measured) else (rows, None)
         hot = hot_keys(rows, keys, n_rows)
-        if newest_by:
-            # When no key is hot, one shuffle by key serves both this step and the windows.
-            rows = rows if hot else rows.repartition(*keys)
-            rows = latest_per_key(rows, [*keys, *order], newest_by)
         if hot:
-            rows = _with_slices(rows, hot, [*keys, *order])
+            sliced = _hot_rows_in_slices(rows, hot, [*keys, *order], newest_by)
+            rows = rows.where(~hot.matches).unionByName(sliced, allowMissingColumns=True)
+        if newest_by:
+            # One shuffle serves both this step and the windows.
+            slice_keys = [*keys, _SLICE] if hot else keys
+            rows = latest_per_key(rows.repartition(*slice_keys), [*slice_keys, *order], newest_by)
         return cls(rows, tuple(keys), tuple(order))
 
     @property
@@ -182,9 +183,14 @@ class Timeline:
         return summaries.select(*self.keys, _SLICE, F.struct(*carried).alias("_carried"))
 
 
-def _with_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Numbers the slices of hot keys along ``order``; other rows get null."""
-    ranges = rows.where(hot.matches).repartitionByRange(hot.n_slices, *order)
+def _hot_rows_in_slices(
+    rows: DataFrame, hot: HotKeys, order: Sequence[str], newest_by: Sequence[str]
+) -> DataFrame:
+    """The rows of the hot keys, with the number of their slice along ``order``."""
+    rows = rows.where(hot.matches)
+    if newest_by:
+        # Ties cannot be split over ranges, so they have to go first.
+        rows = latest_per_key(rows, order, newest_by)
+    ranges = rows.repartitionByRange(hot.n_slices, *order)
     # Pinned, because Spark would draw other range bounds each time that the plan is read.
-    sliced = pin(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    return rows.where(~hot.matches).unionByName(sliced, allowMissingColumns=True)
+    return pin(ranges.withColumn(_SLICE, F.spark_partition_id()))

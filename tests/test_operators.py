@@ -3,7 +3,7 @@
 import math
 import statistics
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import groupby, pairwise
 from random import Random
 
 import pytest
@@ -74,6 +74,19 @@ def test_runs_continue_across_slices(events, at_any_size):
     assert_same_rows(runs.selectExpr(*columns), expected)
 
 
+def test_of_rows_at_one_position_scans_see_only_the_newest(events, at_any_size):
+    newest = {(key, time // 5): time for key, time, _ in EVENTS}
+    expected = [
+        (key, time, before)
+        for key, times in per_key((key, time) for (key, _), time in newest.items()).items()
+        for (before,), (time,) in pairwise([(None,), *times])
+    ]
+    doubled = events.union(events).withColumn("period", F.floor(F.col("time") / 5))
+    thinned = Timeline.of(doubled, ["key"], ["period"], newest_by=["time"])
+    scanned = thinned.with_columns(before=timeline.previous("time")).rows
+    assert_same_rows(scanned.select("key", "time", "before"), expected)
+
+
 def test_a_hot_key_is_shared_among_tasks(spark):
     rows = spark.range(30_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"), "id")
     settings = {
