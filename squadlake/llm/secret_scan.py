@@ -8,7 +8,6 @@ token is taken for a secret, unless it has the form of a known digest or identif
 import base64
 import os
 import re
-from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
