@@ -27,7 +27,12 @@ from squadlake.workspace import measure, pin_as_table
 SHARD_BYTES = 2 << 20
 _MIN_PART_BYTES = 1024
 _HITS = pa.struct(
-    {"n_words": pa.int64(), "hit_words": pa.list_(pa.int32()), "item_ids": pa.list_(pa.string())}
+    {
+        "n_words": pa.int64(),
+        "longest_match": pa.int64(),
+        "hit_words": pa.list_(pa.int32()),
+        "item_ids": pa.list_(pa.string()),
+    }
 )
 
 
@@ -43,17 +48,19 @@ def with_contamination(
     min_percent: int = 5,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """Adds n_words, hit_words (their places), n_hit, item_ids (sorted text) and contaminated.
+    """Adds n_words, longest_match, hit_words (places), n_hit, item_ids (text) and contaminated.
 
     A window is ``window_words`` consecutive words of an item of ``benchmark`` (item_id, text), or
     all words of a shorter one. A word inside any occurrence of a window is hit, and a document is
     contaminated if some, and at least ``min_percent``, of its words are. Items without words match
     nothing. Items that share an id are listed once; one with a null id hits but is not listed.
+    ``longest_match`` counts the words of the longest verbatim match that holds a window, or is 0.
     """
     searched, hits = _searched(docs, benchmark, window_words, shard_bytes)
     found = F.col(hits)
     summary = F.struct(
         found["n_words"].alias("n_words"),
+        found["longest_match"].alias("longest_match"),
         F.sort_array(found["hit_words"]).alias("hit_words"),
         F.size(found["hit_words"]).cast("long").alias("n_hit"),
         F.sort_array(F.array_distinct(F.array_compact(found["item_ids"]))).alias("item_ids"),
@@ -133,7 +140,8 @@ def _searched(
     parts = _parts(benchmark)
     searched = docs.withColumn(hits, hits_of(next(parts)))
     for part in parts:
-        merged = F.col(hits)
+        longest = F.greatest(F.col(hits)["longest_match"], F.col(more)["longest_match"])
+        merged = F.col(hits).withField("longest_match", longest)
         for field in ("hit_words", "item_ids"):
             merged = merged.withField(field, F.array_union(F.col(hits)[field], F.col(more)[field]))
         searched = pin_as_table(searched).withColumn(more, hits_of(part))
@@ -145,37 +153,43 @@ def _hits(shard: pa.Array, items: _Items, window_words: int) -> pa.Array:
     index = SuffixArray(split_words(shard))
     bounds, item_of = index.words.bounds, items.words.owners
     window_of = np.minimum(items.words.counts, window_words)[item_of]
-    open_windows = np.zeros(bounds[-1] + 1, np.int64)
+    # Per word of the shard, the longest match that begins there and holds a window.
+    longest = np.zeros(bounds[-1], np.int64)
     pairs = [np.empty((2, 0), np.int64)]
-    for length, suffixes, first_rows, stop_rows in index.search(items.words):
-        if length > window_words:
-            break
-        whole = window_of[suffixes] == length
-        if whole.any():
-            # Equal windows have equal rows, so the occurrences of each are listed only once.
-            firsts, one, windows = np.unique(
-                first_rows[whole], return_index=True, return_inverse=True
-            )
-            n_found = stop_rows[whole][one] - firsts
+    for length, suffixes, first_rows, stop_rows in index.search(items.words, window_words + 1):
+        counts = window_of[suffixes] <= length
+        if counts.any():
+            # Equal matches have equal rows, so the occurrences of each are listed only once.
+            firsts, one, matches, _ = np.unique_all(first_rows[counts])
+            n_found = stop_rows[counts][one] - firsts
             texts, places = index.locate(ranges(firsts, n_found))
-            open_windows[bounds[texts] + places] += 1
-            open_windows[bounds[texts] + places + length] -= 1
-            found = np.stack([np.repeat(np.arange(len(firsts)), n_found), texts])
-            pairs.append(_texts_and_items(found, np.stack([windows, item_of[suffixes[whole]]])))
-
-    hit = np.flatnonzero(np.cumsum(open_windows))
-    hit_bounds = np.searchsorted(hit, bounds)
-    places = hit - np.repeat(bounds[:-1], np.diff(hit_bounds))
+            longest[bounds[texts] + places] = length
+            if length <= window_words:
+                found = np.stack([np.repeat(np.arange(len(firsts)), n_found), texts])
+                pairs.append(
+                    _texts_and_items(found, np.stack([matches, item_of[suffixes[counts]]]))
+                )
+
+    words, owners = np.arange(len(longest)), index.words.owners
+    hit = np.flatnonzero(np.maximum.accumulate(words + longest) > words)
+    longest_in_text = np.zeros(len(shard), np.int64)
+    np.maximum.at(longest_in_text, owners[hit], longest[hit])
     texts, hit_items = np.unique(np.concatenate(pairs, axis=1), axis=1)
-    item_bounds = bounds_of(np.bincount(texts, minlength=len(shard)))
     columns = [
         pa.array(index.words.counts),
-        pa.ListArray.from_arrays(hit_bounds.astype(np.int32), places.astype(np.int32)),
-        pa.ListArray.from_arrays(item_bounds.astype(np.int32), items.ids.take(hit_items)),
+        pa.array(longest_in_text),
+        _lists(owners[hit], pa.array(hit - bounds[owners[hit]], pa.int32()), len(shard)),
+        _lists(texts, items.ids.take(hit_items), len(shard)),
     ]
     return pa.StructArray.from_arrays(columns, fields=list(_HITS))
 
 
+def _lists(texts: np.ndarray, values: pa.Array, n_texts: int) -> pa.Array:
+    """One list per text, from values that are sorted by their text."""
+    bounds = bounds_of(np.bincount(texts, minlength=n_texts))
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+
+
 def _texts_and_items(in_texts: np.ndarray, in_items: np.ndarray) -> np.ndarray:
     """Joins pairs (window, text) with pairs (window, item)."""
     text_windows, texts = np.unique(in_texts, axis=1)

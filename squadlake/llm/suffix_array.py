@@ -1,5 +1,6 @@
 """A suffix array over the words of one shard of documents, and binary search in it."""
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,22 +35,30 @@ class SuffixArray:
         texts = np.searchsorted(self._text_starts, places, side="right") - 1
         return texts, places - self._text_starts[texts]
 
-    def search(self, tests: Words) -> Iterator[Matches]:
-        """Narrows the rows of every suffix of ``tests`` word by word, until none matches."""
+    def search(self, tests: Words, maximal_from: float = math.inf) -> Iterator[Matches]:
+        """Narrows the rows of every suffix of ``tests`` word by word, until none matches.
+
+        From the length ``maximal_from`` on, a suffix is dropped once all its matches lie within
+        those of the suffix that begins a word earlier.
+        """
         ids = tests.ids_in(self.words.vocabulary)
         wanted = np.where(ids < 0, -1, ids + self._n_marks)
         ends = tests.bounds[1:][tests.owners]
         suffixes = np.flatnonzero(ids >= 0)
         first, stop = np.zeros_like(suffixes), np.full_like(suffixes, len(self._order))
-        length = 0
+        n_found, length = np.zeros(len(ids), np.int64), 0
         while len(suffixes):
-            symbols = wanted[suffixes + length]
+            symbols, n_shorter = wanted[suffixes + length], stop - first
             first = self._lower_bound(first, stop, length, symbols)
             stop = self._lower_bound(first, stop, length, symbols + 1)
             length += 1
             found = first < stop
             yield Matches(length, suffixes[found], first[found], stop[found])
             longer = found & (suffixes + length < ends[suffixes])
+            if length >= max(maximal_from, 2):
+                n_found[suffixes] = stop - first
+                longer &= n_found[suffixes - 1] != n_shorter
+                n_found[suffixes] = 0
             suffixes, first, stop = suffixes[longer], first[longer], stop[longer]
 
     def _lower_bound(

@@ -100,6 +100,28 @@ def test_longest_matches_and_their_places(spark):
     assert all(items[int(i)][start:][:n] == docs[doc][at:][:n] for i, start, n, doc, at in found)
 
 
+def test_each_document_learns_its_longest_match(spark):
+    chance = random.Random(6)
+    docs = [chance.choices("ab", k=chance.randint(0, 25)) for _ in range(60)]
+    items = [chance.choices("ab", k=30) for _ in range(3)]
+    suffixes = [item[start:] for item in items for start in range(30)]
+    longest = [
+        max(
+            len(os.path.commonprefix([doc[start:], one])) for start in range(26) for one in suffixes
+        )
+        for doc in docs
+    ]
+    book = prose(1, 8000)
+    found = with_contamination(
+        frame(spark, enumerate([*map(" ".join, docs), book])),
+        frame(spark, enumerate([*map(" ".join, items), book]), ITEMS),
+        window_words=5,
+        shard_bytes=500,
+    )
+    expected = [*(length * (length >= 5) for length in longest), 8000]
+    assert tuples(found, "doc_id", "longest_match") == list(enumerate(expected))
+
+
 def test_empty_tables(spark):
     assert decontaminate(frame(spark, [(1, "kept")]), frame(spark, [], ITEMS)).count() == 1
     assert with_contamination(frame(spark, []), frame(spark, [(1, "item")], ITEMS)).collect() == []
