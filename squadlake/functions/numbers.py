@@ -7,3 +7,11 @@ from pyspark.sql import functions as F
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """The number from ``low`` to ``high`` that is nearest to ``value``; ``low`` if that is null."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def signed_log(value: Column) -> Column:
+    """The inverse of ``sinh``: linear near 0, logarithmic far from it on either side.
+
+    Spark's own ``asinh`` gives minus infinity for large negative numbers.
+    """
+    return F.signum(value) * F.log(F.abs(value.cast("double")) + F.hypot(value, 1.0))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.functions import dates
-from squadlake.functions.numbers import clamp
+from squadlake.functions.numbers import clamp, signed_log
 from squadlake.operators.lookup import attach
 from squadlake.operators.snapshots import observations
 from squadlake.operators.timeline import following, previous
@@ -25,11 +25,11 @@ CHECKS = [(figure, basis) for basis in ("position", "history") for figure in FIG
 
 _IDENTITY = ("row_id", "player_id", "team_id", "processed_at")
 _PERCENTILES = [0.05, 0.5, 0.95]
-_LARGEST_NORMAL_SIGNAL = 100
+_BINS_PER_UNIT = 50
 
 
 def anomalies(snapshots: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """One row per observation and suspicious figure, with the check that found it.
+    """One row per distinct input row and suspicious figure, with the check that found it.
 
     ``score`` is the distance from the position's median in units of the distance from there to the
     5th or 95th percentile, on the same side.
@@ -53,18 +53,25 @@ def anomalies(snapshots: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 
 def _with_signals(snapshots: DataFrame) -> DataFrame:
-    """The observations with their ``signals``, one for each of the `CHECKS`."""
+    """Every distinct row with its ``signals``, one for each of the `CHECKS`.
+
+    Where a run has several rows for a player, each is held against the same neighbours in time.
+    """
     dated = snapshots.withColumn("season", dates.season("processed_at"))
     levels = F.struct("season", *(_level(figure).alias(figure) for figure in FIGURES))
     strays = F.struct(*(_stray(figure).alias(figure) for figure in FIGURES))
     in_context = (
-        observations(dated, "team_id", "position", "season", *FIGURES)
+        observations(dated, "season", *FIGURES)
         .with_columns(before=previous(levels), after=following(levels))
         .with_values(strays=strays)
         .with_columns(strays_before=previous("strays"), strays_after=following("strays"))
     )
     signals = F.array(*map(_position_signal, FIGURES), *map(_history_signal, FIGURES))
-    return in_context.rows.select(*_IDENTITY, "position", *FIGURES, signals.alias("signals"))
+    moment = ["player_id", "processed_at"]
+    neighbours = in_context.rows.select(*moment, "before", "after", "strays_before", "strays_after")
+    rows = dated.select(*_IDENTITY, "position", "season", *FIGURES).distinct()
+    compared = rows.join(neighbours.hint("merge"), moment).withColumn("strays", strays)
+    return compared.select(*_IDENTITY, "position", *FIGURES, signals.alias("signals"))
 
 
 def _level(figure: str) -> Column:
@@ -112,13 +119,13 @@ def _position_signal(figure: str) -> Column:
 def _norms(observed: DataFrame) -> DataFrame:
     """Per position, a map from each check to its signal's percentiles.
 
-    They come from a histogram with a fixed set of bins, however many players a position has.
+    They come from a histogram with logarithmic bins, which are few however many players there are.
     """
     signals = observed.select("position", F.posexplode("signals").alias("check", "signal"))
-    bounded = clamp(F.col("signal"), -_LARGEST_NORMAL_SIGNAL, _LARGEST_NORMAL_SIGNAL)
+    binned = F.sinh(F.rint(signed_log(F.col("signal")) * _BINS_PER_UNIT) / _BINS_PER_UNIT)
     return (
         signals.dropna(subset="signal")
-        .groupBy("position", "check", (F.rint(bounded * 20) / 20).alias("bin"))
+        .groupBy("position", "check", binned.alias("bin"))
         .count()
         .groupBy("position", "check")
         .agg(F.percentile("bin", _PERCENTILES, F.col("count")).alias("percentiles"))

@@ -1,17 +1,20 @@
 """Inputs that the models share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadlake.functions.numbers import clamp
+from squadlake.functions.numbers import signed_log
+from squadlake.operators.lookup import attach
 from squadlake.operators.snapshots import current_players
 from squadlake.workspace import pin
 
 YOUNGEST, OLDEST = 15, 50
 PROFILE = ("age", "goals", "assists", "appearances", "log_value")
 _TYPICAL_AGE = 26
-_MOST_PER_SEASON = 100
-_MAX_CATEGORIES = 32
+# A category's mean is taken as if it had this many more rows with the overall mean.
+_PRIOR_ROWS = 3
 
 
 def plausible_players(snapshots: DataFrame) -> DataFrame:
@@ -33,11 +36,25 @@ def standardised_players(snapshots: DataFrame) -> tuple[DataFrame, list[str]]:
     return players.withColumns(scores), list(scores)
 
 
-def indicators(train: DataFrame, name: str) -> list[Column]:
-    """A 0/1 input for each common value of a text column. Rare, unseen and null give all zeros."""
-    counts = train.where(F.isnotnull(name)).groupBy(name).count()
-    common = counts.orderBy(F.desc("count"), name).take(_MAX_CATEGORIES)
-    return [F.col(name).eqNullSafe(row[name]) for row in common]
+def with_category_effects(
+    rows: DataFrame, train: DataFrame, categories: Sequence[str], targets: Sequence[Column]
+) -> tuple[DataFrame, list[Column]]:
+    """Encodes text columns by how far each value moves the ``targets`` from their train means.
+
+    Every value has its own effect, null included, however many there are. One that no train row
+    has gets none. Returns the rows with the effects attached, and the inputs that read them.
+    """
+    means = [mean or 0.0 for mean in train.agg(*map(F.avg, targets)).first()]
+    effects = [
+        F.sum(one - mean) / (F.count("*") + _PRIOR_ROWS) for one, mean in zip(targets, means)
+    ]
+    inputs = []
+    for category in categories:
+        names = [f"{category}_effect_{number}" for number in range(len(targets))]
+        table = train.groupBy(category).agg(*effects).toDF(category, *names)
+        rows = attach(rows, table, [category])
+        inputs += map(F.zeroifnull, names)
+    return rows, inputs
 
 
 def age_terms() -> list[Column]:
@@ -47,16 +64,13 @@ def age_terms() -> list[Column]:
 
 
 def count_terms() -> list[Column]:
-    """Goals, assists and games, kept in a sane range: as they are, damped, and per game."""
-    goals, assists, games = (
-        clamp(F.zeroifnull(name), 0, _MOST_PER_SEASON)
-        for name in ("goals", "assists", "appearances")
-    )
-    rates = [F.log1p(count / (games + 2)) for count in (goals, assists)]
-    return [goals, assists, games, *map(F.log1p, (goals, assists, games)), *rates]
+    """Goals, assists and games, in all and per game, on a signed logarithmic scale."""
+    goals, assists, games = (F.zeroifnull(name) for name in ("goals", "assists", "appearances"))
+    rates = [count / (games + 2.0) for count in (goals, assists)]
+    return [signed_log(term) for term in (goals, assists, games, *rates)]
 
 
 def value_terms() -> list[Column]:
     """The logarithm of the market value in millions, and whether that value is unknown."""
     value = F.col("transfer_value_eur")
-    return [F.when(value > 0, clamp(F.log(value / 1e6), -10, 10)).otherwise(0.0), value <= 0]
+    return [F.zeroifnull(F.log(value) - F.log(F.lit(1e6))), value <= 0]

@@ -5,7 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from squadlake.functions.numbers import clamp
+from squadlake.functions.numbers import signed_log
 from squadlake.models import features, training
 from squadlake.models.training import Fit
 from squadlake.operators.snapshots import current_players, season_closings
@@ -13,6 +13,7 @@ from squadlake.workspace import pin
 
 POSITION_GROUPS = ("Keepers", "Defence", "Midfield", "Attack")
 MIN_GAMES_FOR_RATE = 10
+_ORDINARY_RATES = 3
 _FACTS = (
     "position",
     "position_group",
@@ -30,12 +31,10 @@ def estimate_values(snapshots: DataFrame) -> Fit:
     players = current_players(snapshots, *_FACTS)
     players = pin(players.withColumn("split", training.split(value > 0, "unknown")))
     train = training.in_split(players, "train")
-    inputs = [
-        *features.age_terms(),
-        *features.count_terms(),
-        *features.indicators(train, "position"),
-        *features.indicators(train, "position_group"),
-    ]
+    players, effects = features.with_category_effects(
+        players, train, ["position", "position_group"], [F.log(value)]
+    )
+    inputs = [*features.age_terms(), *features.count_terms(), *effects]
     fit = training.fit_regression(players, inputs, F.log(value), "Log market value")
     estimate = F.exp("prediction").alias("predicted_value_eur")
     return fit._replace(predictions=fit.predictions.select("player_id", "split", value, estimate))
@@ -56,14 +55,11 @@ def classify_groups(snapshots: DataFrame) -> Fit:
             {"prediction": F.lit(0.0), "confidence": F.lit(1 / len(POSITION_GROUPS))}
         )
     else:
-        inputs = [
-            *features.indicators(train, "position"),
-            *features.age_terms(),
-            *features.count_terms(),
-            *features.value_terms(),
-        ]
+        in_group = [(F.col("label") == n).cast("double") for n in range(len(POSITION_GROUPS))]
+        players, effects = features.with_category_effects(players, train, ["position"], in_group)
+        inputs = [*effects, *features.age_terms(), *features.count_terms(), *features.value_terms()]
         learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30, tol=1e-4)
-        model = learner.fit(training.with_features(train, inputs))
+        model = learner.fit(training.with_features(training.in_split(players, "train"), inputs))
         guessed = model.transform(training.with_features(players, inputs)).withColumn(
             "confidence", F.array_max(vector_to_array(F.col("probability")))
         )
@@ -87,17 +83,22 @@ def forecast_rates(snapshots: DataFrame) -> Fit:
     paired = rated.withColumn("next_rate", F.max(rate).over(next_season))
     seasons = pin(paired.withColumn("split", training.split(F.isnotnull("next_rate"), "open")))
 
-    # A few absurd counts would otherwise outweigh all real players in the fit.
-    sane_rate, sane_next_rate = (clamp(r, 0, 5) for r in (rate, F.col("next_rate")))
+    # So that a few absurd counts cannot outweigh all real players, the input grows only slowly
+    # beyond ordinary rates, and a pair of seasons weighs less the more they contradict each other.
+    damped = _ORDINARY_RATES * signed_log(rate / _ORDINARY_RATES)
+    next_rate = F.col("next_rate")
+    weight = 1 / (1 + F.pow(next_rate - damped, 4))
+    seasons, effects = features.with_category_effects(
+        seasons, training.in_split(seasons, "train"), ["position"], [signed_log(next_rate)]
+    )
     inputs = [
-        sane_rate,
-        sane_rate * MIN_GAMES_FOR_RATE / games,
+        damped,
+        damped * MIN_GAMES_FOR_RATE / games,
         *features.age_terms(),
         *features.value_terms(),
-        *features.indicators(training.in_split(seasons, "train"), "position"),
+        *effects,
     ]
-    label = F.when(F.col("split") == "train", sane_next_rate).otherwise(F.col("next_rate"))
-    fit = training.fit_regression(seasons, inputs, label, "Next season's rate")
+    fit = training.fit_regression(seasons, inputs, next_rate, "Next season's rate", weight)
     forecast = F.col("prediction").alias("predicted_rate")
     columns = ("player_id", "season", "split", "rate", "next_rate", forecast)
     return fit._replace(predictions=fit.predictions.select(*columns))

@@ -40,20 +40,26 @@ def with_features(rows: DataFrame, inputs: Sequence[Column]) -> DataFrame:
     )
 
 
-def fit_regression(rows: DataFrame, inputs: Sequence[Column], label: Column, name: str) -> Fit:
+def fit_regression(
+    rows: DataFrame,
+    inputs: Sequence[Column],
+    label: Column,
+    name: str,
+    weight: Column | float = 1.0,
+) -> Fit:
     """Adds a ridge regression's ``prediction``, kept within the range of the train labels.
 
     The normal equations take one pass over the data. The metrics are the root mean squared errors
-    of the model and of always predicting the train rows' mean.
+    of the model and of always predicting the train rows' mean, both on the labels as they are.
     """
-    labelled = rows.withColumn("label", label)
+    labelled = rows.withColumns({"label": label, "weight": F.lit(weight)})
     train = in_split(labelled, "train")
     low, high, mean = train.agg(F.min("label"), F.max("label"), F.avg("label")).first()
     mean = mean or 0.0
     if low == high:
         predictions = labelled.withColumn("prediction", F.lit(mean))
     else:
-        learner = LinearRegression(solver="normal", regParam=1e-4)
+        learner = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4)
         model = learner.fit(with_features(train, inputs))
         predictions = model.transform(with_features(labelled, inputs)).withColumn(
             "prediction", clamp(F.col("prediction"), low, high)

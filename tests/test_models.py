@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from squadlake.expected import with_definitions
+from squadlake.functions import dates
 from squadlake.models import likeness, predictors, queries
 from squadlake.models.anomalies import anomalies
 from squadlake.models.value_effects import RESULTS, value_effects
@@ -81,6 +82,50 @@ def test_position_groups_are_mostly_right(history):
     assert fit.metrics["test_accuracy"] == pytest.approx(accuracy)
 
 
+@pytest.mark.parametrize("n_positions", [64, 1001])
+def test_every_position_is_learnt_however_many_there_are(spark, n_positions):
+    groups = Random(1).choices(predictors.POSITION_GROUPS, k=n_positions)
+    rows = [
+        snapshot_row(n, n, position=f"P{n % n_positions}", position_group=groups[n % n_positions])
+        for n in range(5000)
+    ]
+    assert predictors.classify_groups(snapshots(spark, rows)).metrics["test_accuracy"] > 0.99
+
+
+def test_held_out_groups_do_not_influence_the_classifier(history):
+    group = F.when(F.col("player_id") % 5 == 0, "Keepers").otherwise(F.col("position_group"))
+    plain, other = (
+        predictors.classify_groups(rows).predictions.drop("split", "position_group")
+        for rows in (history, history.withColumn("position_group", group))
+    )
+    assert_same_rows(other, tuples(plain))
+
+
+def test_held_out_seasons_do_not_influence_the_forecast(history):
+    is_future = (F.col("player_id") % 5 == 0) & (dates.season("processed_at") == 2024)
+    goals = F.when(is_future, 77).otherwise(F.col("goals"))
+    plain, other = (
+        predictors.forecast_rates(rows).predictions.where("season = 2023").drop("next_rate")
+        for rows in (history, history.withColumn("goals", goals))
+    )
+    assert_same_rows(other, tuples(plain))
+
+
+def test_an_absurd_count_shows_in_the_baseline_and_does_not_spoil_the_forecast(spark):
+    rows = [
+        snapshot_row(2 * n + year, n, 365 * year, goals=n % 9)
+        for n in range(300)
+        for year in (0, 1)
+    ]
+    rows[3]["goals"] = 1_000_000
+    fit = predictors.forecast_rates(snapshots(spark, rows))
+    found = fit.predictions.toPandas()
+    assert fit.metrics == pytest.approx(
+        held_out_errors(found, found.next_rate, found.predicted_rate)
+    )
+    assert fit.metrics["test_error"] < 0.01 and fit.metrics["constant_error"] > 100
+
+
 def test_rates_are_forecast_better_than_by_a_constant(history):
     fit = predictors.forecast_rates(history)
     rows = fit.predictions.toPandas()
@@ -189,10 +234,36 @@ def test_planted_mistakes_are_flagged_and_sound_rows_are_not(spark):
     }
     for key, (figure, value) in mistakes.items():
         rows[key][figure] = value
+    # This one is hidden behind a sound row of the same run that was loaded later.
+    rows["hidden"], mistakes["hidden"] = rows[20, 4] | {"row_id": -1, "age": 36}, ("age", 36)
     flagged = tuples(anomalies(snapshots(spark, rows.values())), "row_id", "figure")
     assert set(flagged) == {(rows[key]["row_id"], figure) for key, (figure, _) in mistakes.items()}
 
 
+def test_mistakes_planted_in_the_sample_data_are_found(history):
+    # Made-up slips, each in one row of 150: digits added to a count, an age and a value.
+    slips = {
+        "goals": "goals + 200",
+        "age": "age + 30",
+        "transfer_value_eur": "transfer_value_eur * 1000",
+    }
+    is_ordinary = "goals < 100 AND age BETWEEN 15 AND 50 AND transfer_value_eur > 0"
+    spoiled, planted = history, set()
+    for number, (figure, slip) in enumerate(slips.items()):
+        is_chosen = F.expr(f"pmod(xxhash64(row_id), 150) = {number} AND {is_ordinary}")
+        spoiled = spoiled.withColumn(
+            figure, F.when(is_chosen, F.expr(slip)).otherwise(F.col(figure))
+        )
+        planted |= {(row_id, figure) for (row_id,) in tuples(history.where(is_chosen), "row_id")}
+    before, after = (
+        set(tuples(anomalies(rows), "row_id", "figure")) for rows in (history, spoiled)
+    )
+    recall = len(after & planted) / len(planted)
+    precision = len((after - before) & planted) / len(after - before)
+    assert len(planted) > 300 and recall > 0.9 and precision > 0.9
+    assert len({row_id for row_id, _ in before}) < 0.1 * history.count()
+
+
 def test_anomalies_depend_neither_on_copies_nor_on_how_keys_are_split(spark, odd_dir, request):
     rows = datasets.player_snapshots(spark, odd_dir)
     expected = tuples(anomalies(rows.distinct()))
