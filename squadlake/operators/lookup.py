@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from squadlake.operators.skew import hot_keys
 from squadlake.workspace import Measured, measure
 
+# Beyond this, hot keys are left to Spark's own splitting of skewed joins.
+_MAX_HOT_BYTES = 64 * 1024 * 1024
+
 
 def attach(
     rows: DataFrame,
@@ -34,8 +37,10 @@ def attach(
         return join_on(rows, shuffled, keys, how)
     # Hot keys are told by their hash, which is only equal for equal types.
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-    hot_table = table.rows.withColumns(same_types).where(hot.matches)
-    hot_rows = join_on(rows.where(hot.matches), F.broadcast(hot_table), keys, how)
+    hot_table = measure(table.rows.withColumns(same_types).where(hot.matches))
+    if hot_table.n_bytes > _MAX_HOT_BYTES:
+        return join_on(rows, shuffled, keys, how)
+    hot_rows = join_on(rows.where(hot.matches), F.broadcast(hot_table.rows), keys, how)
     return join_on(rows.where(~hot.matches), shuffled, keys, how).unionByName(hot_rows)
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squadlake import session
 from squadlake.operators.lookup import attach
-from squadlake.operators.ranking import top_rows
 from squadlake.workspace import Measured, measure, pin
 
-# Bounds the length of a signature. Any further groups are counted, exactly, like narrow ones.
-MAX_WIDE_GROUPS = 1000
+_CASES_PER_BLOCK = 512
+_TILES_PER_TASK = 16
 
 
 def partner_counts(memberships: DataFrame, narrow_size: int = 16) -> DataFrame:
@@ -24,14 +24,14 @@ def partner_counts(memberships: DataFrame, narrow_size: int = 16) -> DataFrame:
     if too_wide.isEmpty():
         return _listed_partners(shared).groupBy("node").agg(F.count("*").alias("n_partners"))
 
-    wide = top_rows(too_wide, [F.desc("count"), "group"], MAX_WIDE_GROUPS)
-    shared = pin(attach(shared, wide.select("group", "place"), ["group"]))
+    shared = pin(attach(shared, sizes.bounding(too_wide), ["group"]))
+    widest_first = F.sort_array(F.collect_list(F.struct("count", "group")), asc=False)
     signatures = measure(
-        shared.where(F.isnotnull("place"))
+        shared.where(F.isnotnull("count"))
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list("place")).alias("signature"))
+        .agg(widest_first["group"].alias("signature"))
     )
-    pairs = pin(_listed_partners(shared.where(F.isnull("place"))))
+    pairs = pin(_listed_partners(shared.where(F.isnull("count"))))
     theirs = signatures.renamed(node="partner", signature="theirs")
     listed = attach(attach(pairs, signatures, ["node"]), theirs, ["partner"], skewed_like=pairs)
     only_narrow = listed.where(~F.coalesce(F.arrays_overlap("signature", "theirs"), F.lit(False)))
@@ -51,17 +51,37 @@ def _wide_partners(signatures: Measured) -> DataFrame:
     Each group of a signature contributes its nodes that are in none of the signature's wider
     groups. That depends only on those wider groups, so the wider a group, the fewer its cases.
     """
-    steps = signatures.rows.select("*", F.posexplode("signature").alias("index", "place")).select(
-        "node", "place", F.slice("signature", 1, F.col("index")).alias("wider")
+    steps = signatures.rows.select("*", F.posexplode("signature").alias("index", "group")).select(
+        "node", "group", F.slice("signature", 1, F.col("index")).alias("wider")
     )
-    cases = pin(steps.groupBy("place", "wider").count())
-    others = cases.select("place", F.col("wider").alias("theirs"), "count")
+    cases = pin(steps.groupBy("group", "wider").count())
     not_met_yet = F.when(F.arrays_overlap("wider", "theirs"), 0).otherwise(F.col("count"))
     itself = (F.array_size("wider") == 0).cast("int")
-    gains = (
-        cases.drop("count")
-        .join(others, "place")
-        .groupBy("place", "wider")
-        .agg((F.sum(not_met_yet) - itself).alias("n"))
+    gains = _in_tiles(cases).groupBy("group", "wider").agg((F.sum(not_met_yet) - itself).alias("n"))
+    return attach(steps, gains, ["group", "wider"]).select("node", "n")
+
+
+def _in_tiles(cases: DataFrame) -> DataFrame:
+    """Sets each case beside the others of its group, as ``theirs`` and their ``count``.
+
+    A group's cases are cut into blocks, and each pair of blocks is a tile of bounded work. Tiles
+    are small in bytes, so the number of tasks is fixed here, where Spark will not reduce it.
+    """
+    n_blocks = F.col("n_blocks")
+    blocks = measure(
+        cases.groupBy("group").agg(F.ceil(F.count("*") / _CASES_PER_BLOCK).alias("n_blocks"))
+    )
+    n_tiles = blocks.rows.agg(F.sum(n_blocks * n_blocks)).first()[0]
+    n_tasks = max(session.cores(cases.sparkSession), n_tiles // _TILES_PER_TASK)
+    dealt = attach(cases, blocks, ["group"])
+    own, every = F.pmod(F.xxhash64("wider"), n_blocks), F.explode(
+        F.sequence(F.lit(0), n_blocks - 1)
+    )
+    ours = dealt.select("group", own.alias("x"), every.alias("y"), "wider")
+    others = dealt.select(
+        "group", every.alias("x"), own.alias("y"), F.col("wider").alias("theirs"), "count"
+    )
+    tile = ["group", "x", "y"]
+    return ours.repartition(n_tasks, *tile).join(
+        others.repartition(n_tasks, *tile).hint("merge"), tile
     )
-    return attach(steps, gains, ["place", "wider"]).select("node", "n")

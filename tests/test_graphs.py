@@ -43,11 +43,11 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     assert_same_rows(found, [(node, min(part), len(part)) for part in parts for node in part])
 
 
-@pytest.mark.parametrize(("narrow_size", "max_wide"), [(100, 1000), (3, 1000), (3, 2)])
+@pytest.mark.parametrize(("narrow_size", "block_size"), [(100, 512), (3, 512), (1, 2)])
 def test_partners_are_counted_once_however_wide_their_groups(
-    spark, monkeypatch, narrow_size, max_wide
+    spark, monkeypatch, narrow_size, block_size
 ):
-    monkeypatch.setattr(partners, "MAX_WIDE_GROUPS", max_wide)
+    monkeypatch.setattr(partners, "_CASES_PER_BLOCK", block_size)
     dice = Random(2)
     groups = [dice.sample(range(80), size) for size in [50, 30, 12, 8, 5, 3, 2, 2, 2, 2, 1, 1]]
     met = defaultdict(set)
@@ -59,6 +59,19 @@ def test_partners_are_counted_once_however_wide_their_groups(
     assert_same_rows(found, [(node, len(others)) for node, others in met.items() if others])
 
 
+def test_any_number_of_wide_groups_is_counted_without_listing_pairs(spark, monkeypatch):
+    listed, list_partners = [], partners._listed_partners
+    monkeypatch.setattr(
+        partners, "_listed_partners", lambda rows: listed.append(rows.count()) or list_partners(
+            rows
+        )
+    )
+    memberships = spark.range(1200 * 20).selectExpr("id AS node", "id div 20 AS group")
+    counts = partners.partner_counts(memberships).groupBy("n_partners").count()
+    assert_same_rows(counts, [(19, 1200 * 20)])
+    assert listed == [0]
+
+
 def test_pagerank_with_a_hub_a_closed_pair_and_dead_ends(spark, as_if_huge):
     moves = Counter({(0, leaf): leaf for leaf in range(1, 25)})
     moves.update([(1, 30), (30, 31), (31, 30), (2, 0), (3, 3)])
