@@ -36,16 +36,16 @@ def delays_by_month(snapshots: DataFrame, late_after_hours: int = 24) -> DataFra
 def repeated_loads(snapshots: DataFrame) -> DataFrame:
     """The snapshots that came in more than one load.
 
-    ``n_reloaded`` counts the players who were in several of those loads, and whom Gold therefore
-    ranks more than once. If it is 0, the snapshot merely came in pieces.
+    ``n_reloaded`` counts the players who have several rows in it, from whichever loads, and whom
+    Gold therefore ranks more than once. If it is 0, the snapshot merely came in pieces.
     """
     players = snapshots.groupBy(*SNAPSHOT, "player_id").agg(
-        F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")
+        F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"), F.count("*").alias("n")
     )
     loads = players.groupBy(*SNAPSHOT).agg(
         F.min("first").alias("first_loaded_at"),
         F.max("last").alias("last_loaded_at"),
         F.count("*").alias("n_players"),
-        F.count_if(F.col("first") < F.col("last")).alias("n_reloaded"),
+        F.count_if(F.col("n") > 1).alias("n_reloaded"),
     )
     return loads.where(F.col("first_loaded_at") < F.col("last_loaded_at"))
