@@ -28,5 +28,45 @@ def lenient_cast(value: Column, source: T.DataType, target: T.DataType) -> Colum
     return variants.lenient_integer(value.cast("variant"), target)
 
 
+def has_shape(found: T.DataType, wanted: T.DataType) -> bool:
+    """Whether ``found`` has a struct or an array wherever ``wanted`` has one."""
+    if isinstance(wanted, T.ArrayType):
+        return isinstance(found, T.ArrayType) and has_shape(found.elementType, wanted.elementType)
+    if isinstance(wanted, T.StructType):
+        return isinstance(found, T.StructType) and all(
+            has_shape(_field_type(found, field.name), field.dataType) for field in wanted
+        )
+    return True
+
+
+def reshaped(value: Column, found: T.DataType, wanted: T.DataType) -> Column:
+    """Converts a value of an inferred type; only the parts that have another shape become null.
+
+    Where documents disagree about a shape, inference keeps all their values there as JSON text.
+    """
+    if isinstance(found, T.NullType):
+        return F.lit(None).cast(wanted)
+    if not isinstance(wanted, (T.ArrayType, T.StructType)):
+        is_nested = isinstance(found, (T.ArrayType, T.StructType))
+        return (F.to_variant_object(value) if is_nested else value).try_cast(wanted)
+    if isinstance(found, T.StringType):
+        return F.try_parse_json(value).try_cast(wanted)
+    if type(found) is not type(wanted):
+        return F.lit(None).cast(wanted)
+    if isinstance(wanted, T.ArrayType):
+        return F.transform(value, lambda one: reshaped(one, found.elementType, wanted.elementType))
+    fields = (
+        reshaped(
+            value[field.name], _field_type(found, field.name), field.dataType
+        ).alias(field.name)
+        for field in wanted
+    )
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
+def _field_type(struct: T.StructType, name: str) -> T.DataType:
+    return struct[name].dataType if name in struct.names else T.NullType()
+
+
 def _finite(number: Column) -> Column:
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))

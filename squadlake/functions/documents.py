@@ -10,6 +10,10 @@ from squadlake.functions import dates, variants
 
 STAMP_KEY = "_ingestion_metadata"
 SQUAD_PATH = "response.list.squad"
+# The JSON escape of a whole character beyond ASCII: a surrogate pair, or one ordinary code unit.
+_WIDE_ESCAPE = (
+    r"\\u(?i:d[89ab]\p{XDigit}{2}\\ud[c-f]\p{XDigit}{2}|(?!00[0-7]|d[89a-f]|fff[ef])\p{XDigit}{4})"
+)
 
 
 def squad_as(document: Column, data_type: str) -> Column:
@@ -88,17 +92,17 @@ def new_stamp(fetched_at: Column, source: Column, team_id: Column) -> Column:
     )
 
 
-def stamped_text(text: Column, document: Column, stamp: Column) -> Column:
-    """The JSON object ``text`` on one line, with ``stamp`` added unless it has one already.
+def stamped_text(text: Column, was_stamped: Column, stamp: Column) -> Column:
+    """The JSON object ``text`` on one line, with ``stamp`` added unless it ``was_stamped``.
 
-    The text is written anew only to undo Unicode escapes; otherwise it keeps its own spelling.
+    Escaped characters beyond ASCII are written out. Everything else keeps its own spelling.
     """
-    line = F.when(text.contains("\\u"), F.to_json(document)).otherwise(on_one_line(text))
+    line = on_one_line(F.when(text.contains("\\u"), _unescaped(text)).otherwise(text))
     after_brace = F.ltrim(line, F.lit("{ \t"))
     has_keys = text.contains('"')
     separator = F.when(has_keys, ",").otherwise("")
     added = F.concat(F.lit(f'{{"{STAMP_KEY}":'), F.to_json(stamp), separator, after_brace)
-    return F.when(has_stamp(document), line).otherwise(added)
+    return F.when(was_stamped, line).otherwise(added)
 
 
 def on_one_line(text: Column) -> Column:
@@ -106,5 +110,14 @@ def on_one_line(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\r"), F.lit("\t")), F.lit("\n"), F.lit("\t"))
 
 
+def _unescaped(text: Column) -> Column:
+    def spelled(piece: Column) -> Column:
+        character = F.decode(F.unhex(F.replace(piece, F.lit("\\u"))), "UTF-16BE")
+        return F.when(piece.rlike(rf"\A{_WIDE_ESCAPE}"), character).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(rf"[^\\]+|{_WIDE_ESCAPE}|\\."), 0)
+    return F.array_join(F.transform(pieces, spelled), "")
+
+
 def _first_members(document: Column) -> Column:
     return variants.value_at(document, f"$.{SQUAD_PATH}[0].members")

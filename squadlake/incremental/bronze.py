@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from squadlake.plans.bronze import bronze_rows
 from squadlake.sources import filesystem, inventory
 from squadlake.sources.tables import Stored, append_to_table, read_table
+from squadlake.workspace import pin
 
 
 def append_new_files(spark: SparkSession, landing: str, path: str, run_number: int) -> Stored:
@@ -15,7 +16,8 @@ def append_new_files(spark: SparkSession, landing: str, path: str, run_number: i
     """
     files = inventory.list_files(spark, landing)
     if filesystem.exists(spark, path):
-        files = files.join(read_table(spark, path, files.schema), "source_file", "anti")
+        known = read_table(spark, path, files.select("source_file").schema)
+        files = pin(files.join(known, "source_file", "anti"))
     rows = bronze_rows(inventory.read_listed(files, landing), keep_all_text=True)
     return append_to_table(rows.withColumn("run_number", F.lit(run_number)), path)
 

@@ -4,25 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadlake import schemas
-from squadlake.incremental.merging import merge_by_key
-from squadlake.operators.snapshots import newest_per_player
+from squadlake.incremental.merging import merged
+from squadlake.operators.snapshots import RECENCY, newest_per_player
 from squadlake.plans.gold import gold_rows
-from squadlake.sources.versioned import VersionedTable
-from squadlake.workspace import pin
+from squadlake.sources.keyed import KeyedTable
+from squadlake.workspace import measure, pin
 
 _CARRY = ("team_id", "row_id")
 _TRACKED = ("team_id", "goals", "assists", "appearances", "transfer_value_eur")
 
 
-def refresh(table: VersionedTable, batch: DataFrame) -> DataFrame:
-    """Merges new Silver rows in and ranks everyone anew, since one new score can shift all."""
-
-    def settle(rows: DataFrame) -> DataFrame:
-        # Pinned, because ranking reads its input twice.
-        return pin(newest_per_player(rows))
+def refresh(table: KeyedTable, batch: DataFrame) -> DataFrame:
+    """Merges new Silver rows in and ranks everyone anew, since one new score can shift all.
 
+    Only the buckets in which a player or a rank changes are written.
+    """
     arrivals = batch.select(*_CARRY, *schemas.SILVER.names)
-    return table.commit(gold_rows(merge_by_key(table, arrivals, ["player_id"], settle), _CARRY))
+    stored = table.read(batch.sparkSession, arrivals.schema)
+    if stored is None:
+        players = pin(newest_per_player(arrivals))
+    else:
+        touched = measure(arrivals.select("player_id").distinct())
+        players = merged(stored, arrivals, touched, newest_per_player)
+    compared = [*RECENCY, "performance_rank"]
+    return table.update(gold_rows(players, _CARRY), "player_id", compared=compared)
 
 
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,38 +1,48 @@
-"""Merges a batch into a stored table, key by key."""
+"""Merges a batch into a stored table, key by key, at a cost that follows the batch."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from squadlake.operators.lookup import attach
-from squadlake.sources.versioned import VersionedTable
-from squadlake.workspace import Measured, measure
+from squadlake.sources.keyed import KeyedTable
+from squadlake.workspace import Measured, measure, pin
+
+Settle = Callable[[DataFrame], DataFrame]
 
 
 def merge_by_key(
-    table: VersionedTable,
-    batch: DataFrame,
-    keys: Sequence[str],
-    settle: Callable[[DataFrame], DataFrame],
+    table: KeyedTable, batch: DataFrame, key: str, settle: Settle, compared: Sequence[str] = ()
 ) -> DataFrame:
-    """The table's rows after ``settle`` has decided, per key, between them and those of ``batch``.
+    """Lets ``settle`` decide, per key, between stored rows and the batch, and returns the table.
 
-    When the batch touches few keys, only their rows are settled and the rest of the table passes
-    by without a shuffle. Nothing is committed here.
+    Only the buckets of the batch's keys are read, and only those in which a row changes in the
+    ``compared`` columns are written.
     """
-    stored = table.read(batch.sparkSession, batch.schema)
-    if stored is None:
-        return settle(batch)
-    touched = measure(batch.select(*keys).distinct())
+    seen = Observation()
+    keys = batch.select(key).distinct()
+    touched = measure(keys.observe(seen, F.collect_set(table.bucket(key)).alias("buckets")))
+    buckets = seen.get["buckets"] if touched.n_rows else []
+    stored = table.read(batch.sparkSession, batch.schema, buckets)
+    rows = settle(batch) if stored is None else merged(stored, batch, touched, settle)
+    return table.update(rows, key, buckets, compared)
+
+
+def merged(stored: DataFrame, batch: DataFrame, touched: Measured, settle: Settle) -> DataFrame:
+    """All rows once the ``touched`` keys are settled. If those are few, no others are shuffled."""
     if not touched.fits_broadcast:
-        return settle(stored.unionByName(batch))
+        return pin(settle(stored.unionByName(batch)))
+    keys = touched.rows.columns
     contested = attach(stored, touched, keys, "semi").unionByName(batch)
-    return attach(stored, touched, keys, "anti").unionByName(settle(contested))
+    return attach(stored, touched, keys, "anti").unionByName(pin(settle(contested)))
 
 
-def replace_keys(table: VersionedTable, keys: Measured, rows: DataFrame) -> DataFrame:
-    """Commits the table with ``rows`` in place of all that it held for ``keys``."""
-    stored = table.read(rows.sparkSession, rows.schema)
+def replace_keys(table: KeyedTable, keys: Measured, rows: DataFrame) -> DataFrame:
+    """Puts ``rows`` in place of all that the table held for ``keys``, and returns the table."""
+    (key,) = keys.rows.columns
+    buckets = keys.rows.agg(F.collect_set(table.bucket(key))).first()[0]
+    stored = table.read(rows.sparkSession, rows.schema, buckets)
     if stored is not None:
-        rows = attach(stored, keys, keys.rows.columns, "anti").unionByName(rows)
-    return table.commit(rows)
+        rows = attach(stored, keys, [key], "anti").unionByName(pin(rows))
+    return table.update(rows, key, buckets)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from squadlake import schemas
 from squadlake.incremental import gold, silver
 from squadlake.sources import datasets
-from squadlake.sources.versioned import VersionedTable
+from squadlake.sources.keyed import KeyedTable
 from squadlake.workspace import new_folder, pin
 
 CUTOFF = datetime(2025, 1, 1, tzinfo=UTC)
@@ -17,7 +17,7 @@ LATE_AFTER = timedelta(hours=24)
 
 def silver_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Merges the deliveries into a table with one current row per player."""
-    table = VersionedTable(new_folder(spark, "players"))
+    table = KeyedTable(new_folder(spark, "players"))
     for batch in _deliveries(datasets.player_snapshots(spark, data_dir), cutoff):
         players = silver.upsert_players(table, batch)
     return players.select(
@@ -27,7 +27,7 @@ def silver_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF)
 
 def squad_replace_merge(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Merges the deliveries into a table with each team's newest squad."""
-    table = VersionedTable(new_folder(spark, "squads"))
+    table = KeyedTable(new_folder(spark, "squads"))
     for batch in _deliveries(datasets.player_snapshots(spark, data_dir), cutoff):
         squads = silver.replace_squads(table, batch)
     return squads
@@ -67,8 +67,8 @@ def gold_incremental_refresh(
 ) -> DataFrame:
     """Lists what the rows loaded since a cutoff change in Gold, shifts in rank included."""
     snapshots = datasets.player_snapshots(spark, data_dir)
-    table = VersionedTable(new_folder(spark, "gold"))
-    old = gold.refresh(table, snapshots.where(F.col("loaded_at") < cutoff))
+    table = KeyedTable(new_folder(spark, "gold"))
+    old = pin(gold.refresh(table, snapshots.where(F.col("loaded_at") < cutoff)))
     new = gold.refresh(table, snapshots.where(F.col("loaded_at") >= cutoff))
     return gold.changes(old, new)
 

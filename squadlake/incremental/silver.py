@@ -5,29 +5,29 @@ from pyspark.sql import functions as F
 
 from squadlake.functions import dates
 from squadlake.incremental.merging import merge_by_key
-from squadlake.operators.snapshots import newest_per_player, newest_snapshots
+from squadlake.operators.snapshots import RECENCY, newest_per_player, newest_snapshots
 from squadlake.sources import filesystem
+from squadlake.sources.keyed import KeyedTable
 from squadlake.sources.tables import Stored, append_to_table, read_table
-from squadlake.sources.versioned import VersionedTable
 
 
-def upsert_players(table: VersionedTable, batch: DataFrame) -> DataFrame:
+def upsert_players(table: KeyedTable, batch: DataFrame) -> DataFrame:
     """Keeps each player's newest row, and in ``first_processed_at`` when they were first seen."""
 
     def settle(rows: DataFrame) -> DataFrame:
         return newest_per_player(rows, first_processed_at=F.min("first_processed_at"))
 
     batch = batch.withColumn("first_processed_at", F.col("processed_at"))
-    return table.commit(merge_by_key(table, batch, ["player_id"], settle))
+    return merge_by_key(table, batch, "player_id", settle, [*RECENCY, "first_processed_at"])
 
 
-def replace_squads(table: VersionedTable, batch: DataFrame) -> DataFrame:
+def replace_squads(table: KeyedTable, batch: DataFrame) -> DataFrame:
     """Keeps each team's newest snapshot, which may arrive in pieces. Players who left drop out."""
 
     def settle(rows: DataFrame) -> DataFrame:
         return newest_snapshots(rows).distinct()
 
-    return table.commit(merge_by_key(table, batch, ["team_id"], settle))
+    return merge_by_key(table, batch, "team_id", settle, RECENCY)
 
 
 def add_to_history(delivery: DataFrame, path: str) -> Stored:

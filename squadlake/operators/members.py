@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from squadlake import schemas, session
 from squadlake.functions import documents
-from squadlake.functions.casts import lenient_cast
+from squadlake.functions.casts import has_shape, lenient_cast, reshaped
 from squadlake.operators.columns import with_columns_once
 
 # Where each player column comes from, once groups and members are rows.
@@ -39,7 +39,12 @@ def squad_of(docs: DataFrame) -> Column:
     if "document" in docs.columns:
         session.require_utf8(docs.sparkSession)
         return documents.squad_as(F.col("document"), _UNTYPED_SQUAD)
-    return F.col(documents.SQUAD_PATH)
+    wanted = T.StructType.fromDDL(f"list struct<squad: {_UNTYPED_SQUAD}>")
+    found = docs.schema["response"].dataType if "response" in docs.columns else T.NullType()
+    if has_shape(found, wanted):
+        return F.col(documents.SQUAD_PATH)
+    session.require_utf8(docs.sparkSession)
+    return reshaped(F.col("response"), found, wanted)["list"]["squad"]
 
 
 def explode_groups(docs: DataFrame, *carry: str, keep_empty: bool = False) -> DataFrame:

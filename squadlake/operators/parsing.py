@@ -7,6 +7,8 @@ from squadlake import session
 from squadlake.functions import variants
 from squadlake.operators.columns import with_columns_once
 
+# Spark's parser refuses a longer string, and does not tell that from a syntax error.
+MAX_STRING_LENGTH = 20_000_000
 _MIN_TEXTS_PER_TASK = 500
 
 
@@ -17,6 +19,7 @@ def with_document(rows: DataFrame, text: Column | str) -> DataFrame:
     parsed as the first element of an array that ends with the text's own hash: the hash comes out
     as the second and last element only if nothing stood in between.
     """
+    session.require_utf8(rows.sparkSession)
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(","), seal, F.lit("]"))
     elements = F.try_parse_json(sealed).try_cast("array<variant>")
@@ -25,6 +28,11 @@ def with_document(rows: DataFrame, text: Column | str) -> DataFrame:
     return parsed.withColumn("document", F.when(is_whole, F.get("_elements", 0))).drop("_elements")
 
 
+def may_be_too_long(text: Column | str) -> Column:
+    """Whether a text that did not parse might be sound and merely beyond the parser's limit."""
+    return F.octet_length(text) > MAX_STRING_LENGTH
+
+
 def json_objects(rows: DataFrame, text: Column | str) -> DataFrame:
     """The rows whose ``text`` is exactly one JSON object, with that object as ``document``."""
     return with_document(rows, text).where(variants.is_object(F.col("document")))

@@ -6,13 +6,13 @@ single value, needs no pass to infer a schema, and lets no odd document affect a
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from squadlake import schemas
+from squadlake import schemas, session
 from squadlake.functions import documents, variants
-from squadlake.operators.parsing import with_document
-from squadlake.sources.landing import read_landing
+from squadlake.operators.parsing import may_be_too_long, with_document
+from squadlake.sources.landing import CORRUPT_TEXT, SMALL_FILE_SETTINGS, TEXT_READERS, read_landing
 from squadlake.sources.tables import Stored, replace_table
 
 logger = logging.getLogger(__name__)
@@ -44,19 +44,37 @@ def bronze_rows(texts: DataFrame, keep_all_text: bool = False) -> DataFrame:
 
 
 def load_bronze(spark: SparkSession, landing: str, path: str, layout: str | None = None) -> Stored:
-    """Replaces the Bronze table with the documents of the landing, and logs their schema."""
-    raw = read_landing(spark, landing, layout)
-    if "content" in raw.columns:
+    """Replaces the Bronze table with the landing's documents, and logs their schema and flaws."""
+    with session.overridden(spark, SMALL_FILE_SETTINGS if layout != "table" else {}):
+        raw = read_landing(spark, landing, layout)
+        is_text = layout is None or layout in TEXT_READERS
+        rows = bronze_rows(without_blanks(raw)) if is_text else raw
         seen = Observation()
-        rows = bronze_rows(without_blanks(raw))
-        rows = rows.observe(seen, F.schema_of_variant_agg("document").alias("schema"))
-        stored, schema = replace_table(rows, path), seen.get["schema"]
-    else:
-        stored, schema = replace_table(raw, path), raw.schema.simpleString()
-    logger.info("Bronze holds %d documents of the schema %s", stored.n_written, schema)
+        stored = replace_table(rows.observe(seen, *_findings(rows, is_text)), path)
+    found = seen.get
+    logger.info("Bronze holds %d documents of the schema %s", stored.n_written, found.pop("schema"))
+    for flaw, count in found.items():
+        if count:
+            logger.warning("%d of %d documents %s", count, stored.n_written, flaw)
     return stored
 
 
+def _findings(rows: DataFrame, is_text: bool) -> list[Column]:
+    """Aggregates for the documents' schema and, each named by its message, for their flaws."""
+    if is_text:
+        is_invalid = ~F.col("is_corrupt") & ~F.col("is_valid")
+        schema, corrupt_text = F.schema_of_variant_agg("document"), F.col("raw_text")
+    else:
+        is_invalid, schema = F.lit(False), F.lit(rows.schema.simpleString())
+        corrupt_text = F.col(CORRUPT_TEXT) if CORRUPT_TEXT in rows.columns else F.lit(None)
+    return [
+        schema.alias("schema"),
+        F.count(corrupt_text).alias("are corrupt"),
+        F.count_if(may_be_too_long(corrupt_text)).alias("may only be too long for the parser"),
+        F.count_if(is_invalid).alias("lack the expected shape"),
+    ]
+
+
 def describe_documents(bronze: DataFrame) -> DataFrame:
     """One flat row per Bronze row: its origin, stamp, status and size."""
     document = F.col("document")

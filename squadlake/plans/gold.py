@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,9 @@ from squadlake.workspace import pin
 
 logger = logging.getLogger(__name__)
 
-PARTITION_BY = ("position_group",)
+GROUP_KEY = "position_group_key"
+_FIT_FOR_A_FOLDER = r"\A[A-Za-z0-9][\x20-\x7E]{0,63}\z"
+_SUMMARY = "_reports/groups"
 
 
 def with_metrics(silver: DataFrame) -> DataFrame:
@@ -47,34 +49,61 @@ def gold_rows(silver: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return with_rank(with_metrics(silver)).select(*carry, *schemas.GOLD.names)
 
 
-def store_gold(silver: DataFrame, path: str, carry: Sequence[str] = ()) -> Stored:
-    """Replaces the whole Gold table.
+def group_key(group: Column) -> Column:
+    """The name of a group's folder: the group itself, or its digest if that is long or unusual."""
+    return F.when(group.rlike(_FIT_FOR_A_FOLDER), group).otherwise(F.sha2(group, 256))
+
+
+def stored_schema(carried: Sequence[T.StructField] = ()) -> T.StructType:
+    return T.StructType([*carried, *schemas.GOLD, T.StructField(GROUP_KEY, T.StringType())])
+
+
+def store_by_group(rows: DataFrame, path: str) -> Stored:
+    """Replaces a table, with a folder per position group. An empty group counts as null.
 
     Each task writes its own file per group. Gathering the groups first would shuffle everything
     into a handful of tasks.
     """
-    return replace_table(gold_rows(silver, carry), path, PARTITION_BY)
+    group = F.nullif("position_group", F.lit(""))
+    keyed = rows.withColumns({"position_group": group, GROUP_KEY: group_key(group)})
+    stored = replace_table(keyed, path, [GROUP_KEY])
+    return stored._replace(rows=stored.rows.drop(GROUP_KEY))
+
+
+def store_gold(silver: DataFrame, path: str, carry: Sequence[str] = ()) -> Stored:
+    """Replaces the whole Gold table."""
+    return store_by_group(gold_rows(silver, carry), path)
 
 
 def build_gold(
     spark: SparkSession, silver_path: str, path: str, carry: Sequence[str] = ()
 ) -> Stored:
-    """Builds Gold from stored Silver, then logs the top ten and the summary per group."""
+    """Builds Gold from stored Silver, stores the summary per group and logs the top ten."""
     stored = store_gold(read_table(spark, silver_path), path, carry)
-    summary = reports.summarise(stored.rows, *PARTITION_BY).orderBy(*PARTITION_BY)
+    summary = replace_table(reports.summarise(stored.rows, "position_group"), f"{path}/{_SUMMARY}")
+    first_groups = reports.render(summary.rows.orderBy("position_group"))
     logger.info("Gold holds %d players", stored.n_written)
     logger.info("Top performers:\n%s", reports.render(reports.top_performers(stored.rows)))
-    logger.info("Position groups:\n%s", reports.render(summary))
+    logger.info(
+        "%d position groups, all in %s/%s:\n%s", summary.n_written, path, _SUMMARY, first_groups
+    )
     return stored
 
 
 def read_gold(spark: SparkSession, path: str, carried: Sequence[T.StructField] = ()) -> DataFrame:
-    return read_table(spark, path, T.StructType([*carried, *schemas.GOLD]))
+    return read_table(spark, path, stored_schema(carried)).drop(GROUP_KEY)
+
+
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The summary of every position group, as `build_gold` stored it with the table."""
+    return read_table(spark, f"{path}/{_SUMMARY}")
 
 
 def read_group(spark: SparkSession, path: str, position_group: str) -> DataFrame:
     """One group of stored Gold. Only that group's folder is read."""
-    return read_gold(spark, path).where(F.col("position_group") == position_group)
+    in_folder = F.col(GROUP_KEY) == group_key(F.lit(position_group))
+    rows = read_table(spark, path, stored_schema()).where(in_folder).drop(GROUP_KEY)
+    return rows.where(F.col("position_group") == position_group)
 
 
 def newest_squads(docs: DataFrame) -> DataFrame:

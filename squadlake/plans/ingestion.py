@@ -12,13 +12,21 @@ from squadlake.operators import calls
 from squadlake.operators.lookup import attach
 from squadlake.operators.parsing import with_document
 from squadlake.operators.timeline import Timeline
-from squadlake.sources import filesystem, inventory, tables
-from squadlake.sources.landing import land, layout_of, read_envelopes, read_landing
+from squadlake.sources import filesystem, tables
+from squadlake.sources.landing import land, read_envelopes, read_landing
 from squadlake.sources.service import Service, fetch
 
 logger = logging.getLogger(__name__)
 
 MODES = ("api", "test")
+_LIKELY_CAUSES = {
+    "forbidden": "the access key is wrong or its quota is used up",
+    "not_found": "the address or the team id is wrong",
+    "http_error": "the service is overloaded or out of order",
+    "timeout": "the service did not answer in time",
+    "connection_error": "the service could not be reached",
+    "bad_body": "the answer was not a JSON object, or too long to parse",
+}
 _SHAPE_COLUMNS = ("is_valid", "reason", "n_groups", "n_first_members", "n_members")
 
 
@@ -50,34 +58,47 @@ def ingest(
     if mode not in MODES:
         raise ValueError(f"Unknown mode {mode!r}; expected one of {', '.join(MODES)}")
     if mode == "test":
-        return _logged(shape_report(_parsed(_read_everything(spark, landing, layout))))
+        return _logged(shape_report(_parsed(read_landing(spark, landing, layout))))
     if teams is None or service is None:
         raise ValueError("Mode 'api' needs the teams and a service with an access key")
 
-    call_log = call_log or workspace.new_folder(spark, "calls")
-    filesystem.require_apart(spark, landing, call_log)
-    made, n_ok = _call_and_record(teams, service, call_log)
-    if strict:
-        _require_success(made)
-    if n_ok or not filesystem.exists(spark, landing):
-        land(calls.ok_rows(made), landing)
-        landed = read_envelopes(spark, landing)
-    else:
-        logger.warning("No request succeeded; %s is left as it was", landing)
-        landed = made.limit(0).select("request_id", F.col("body").alias("content"))
+    made, is_landed = fetch_and_land(teams, service, landing, call_log, strict)
+    nothing = made.limit(0).withColumnRenamed("body", "content")
+    landed = read_envelopes(spark, landing) if is_landed else nothing
     shapes = shape_report(_parsed(landed.select("request_id", "content")))
     report = made.join(shapes, "request_id", "left")
     return _logged(report.select("team_id", "outcome", *_SHAPE_COLUMNS))
 
 
+def fetch_and_land(
+    teams: DataFrame,
+    service: Service,
+    landing: str,
+    call_log: str | None = None,
+    strict: bool = False,
+) -> tuple[DataFrame, bool]:
+    """`ingest` in mode ``api`` without its report: the calls, and whether they were landed."""
+    spark = teams.sparkSession
+    call_log = call_log or workspace.new_folder(spark, "calls")
+    filesystem.require_apart(spark, landing, call_log)
+    made, n_ok, failures = _call_and_record(teams, service, call_log)
+    if strict and failures:
+        raise FetchError(f"Requests failed: {failures}")
+    if not n_ok and filesystem.exists(spark, landing):
+        logger.warning("No request succeeded; %s is left as it was", landing)
+        return made, False
+    land(made.where(F.col("outcome") == calls.OK), landing)
+    return made, True
+
+
 def resume(teams: DataFrame, service: Service, landing: str, call_log: str) -> DataFrame:
     """Asks only for the teams that the landing lacks, adds their payloads, returns the calls."""
     spark = teams.sparkSession
     if filesystem.exists(spark, landing):
         teams = teams.join(read_envelopes(spark, landing), "team_id", "anti")
-    made, n_ok = _call_and_record(teams, service, call_log)
+    made, n_ok, _ = _call_and_record(teams, service, call_log)
     if n_ok:
-        land(calls.ok_rows(made), landing, mode="append")
+        land(made.where(F.col("outcome") == calls.OK), landing, append=True)
     return made
 
 
@@ -110,7 +131,7 @@ def archive_payloads(log: DataFrame, landing: str) -> DataFrame:
 
     Returns each landed document with the stamp that it carries.
     """
-    land(calls.ok_calls(log), landing)
+    land(_with_was_stamped(calls.ok_calls(log)), landing)
     landed = with_document(read_envelopes(log.sparkSession, landing), "content")
     return landed.withColumn("stamp", documents.read_stamp(F.col("document"))).select(
         "request_id", "was_stamped", "stamp.*", F.col("content").alias("document")
@@ -129,32 +150,34 @@ def land_changes(log: DataFrame, landing: str) -> DataFrame:
     runs = Timeline.of(digests, ["team_id"], order).runs("digest")
     n_unchanged = (F.col("run_length") - 1).alias("n_unchanged")
     changes = workspace.measure(runs.select("request_id", "team_id", "requested_at", n_unchanged))
-    land(calls.ok_calls(attach(log, changes, ["request_id"], "semi")), landing)
+    changed = calls.ok_calls(attach(log, changes, ["request_id"], "semi"))
+    land(_with_was_stamped(changed), landing)
     return changes.rows
 
 
-def _call_and_record(teams: DataFrame, service: Service, call_log: str) -> tuple[DataFrame, int]:
-    """Stores this run's calls before anything reads them, so that each is made only once."""
-    successes = Observation()
-    made = calls.with_outcome(fetch(teams, service)).drop("document")
-    made = made.observe(successes, F.count_if(F.col("outcome") == calls.OK).alias("n"))
-    stored = tables.append_to_table(made, f"{call_log}/run={uuid.uuid4()}")
-    logger.info("%d of %d requests succeeded", successes.get["n"], stored.n_written)
-    return stored.rows, successes.get["n"]
-
+def _call_and_record(
+    teams: DataFrame, service: Service, call_log: str
+) -> tuple[DataFrame, int, dict[str, int]]:
+    """Stores this run's calls before anything reads them, so that each is made only once.
 
-def _require_success(made: DataFrame) -> None:
-    failures = dict(made.where(F.col("outcome") != calls.OK).groupBy("outcome").count().collect())
-    if failures:
-        raise FetchError(f"Requests failed: {failures}")
+    Returns them with the number of successes, and that of each kind of failure that occurred.
+    """
+    outcomes = Observation()
+    made = _with_was_stamped(calls.with_outcome(fetch(teams, service))).observe(
+        outcomes,
+        *(F.count_if(F.col("outcome") == name).alias(name) for name in (calls.OK, *_LIKELY_CAUSES)),
+    )
+    stored = tables.append_to_table(made, f"{call_log}/run={uuid.uuid4()}")
+    failures = {outcome: count for outcome, count in outcomes.get.items() if count}
+    n_ok = failures.pop(calls.OK, 0)
+    logger.info("%d of %d requests succeeded", n_ok, stored.n_written)
+    for outcome, count in failures.items():
+        logger.warning("%d requests ended in %s: %s", count, outcome, _LIKELY_CAUSES[outcome])
+    return stored.rows, n_ok, failures
 
 
-def _read_everything(spark: SparkSession, landing: str, layout: str | None) -> DataFrame:
-    """Unlike Bronze, the check also has to see the files that are empty."""
-    layout = layout or layout_of(spark, landing)
-    if layout == "files" and not filesystem.is_file(spark, landing):
-        return inventory.read_listed(inventory.list_files(spark, landing), landing)
-    return read_landing(spark, landing, layout)
+def _with_was_stamped(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("was_stamped", documents.has_stamp(F.col("document"))).drop("document")
 
 
 def _parsed(texts: DataFrame) -> DataFrame:

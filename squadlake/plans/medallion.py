@@ -60,8 +60,8 @@ def run(
     ``before_layer`` gets the name of each layer that is about to be replaced. It may check the ones
     before and raise, for instance to keep the last Gold when Silver has shrunk suspiciously.
 
-    A failure stops the run and leaves the earlier layers written. Calling again always repairs it.
-    With the same ``run_id``, that call skips the layers which the failed attempt had finished.
+    A failure stops the run. Earlier layers stay written, and the others as they were before. With
+    the same ``run_id``, a second call skips the layers which the failed attempt had finished.
     """
     steps = {
         "bronze": lambda: bronze.load_bronze(spark, landing, layers.bronze, layout),
@@ -90,7 +90,7 @@ def fetch_and_rank(
 ) -> DataFrame:
     """Fetches every team, runs all layers on what has landed, and returns the leaderboard."""
     spark = teams.sparkSession
-    ingestion.ingest(spark, "api", landing, teams=teams, service=service)
+    ingestion.fetch_and_land(teams, service, landing)
     run(spark, landing, layers, database, layout="envelopes", carry=["team_id"])
     table = catalog.table_name(database, TABLE_NAMES.gold)
     board = reports.sql_leaderboard(spark, table, identity=["player_id", "team_id"])
@@ -106,7 +106,7 @@ def register(
     names: TableNames = TABLE_NAMES,
     carry: Sequence[str] = (),
 ) -> TableNames:
-    """Publishes the three folders and returns their full names. Existing names stay as they are."""
+    """Publishes the three folders and returns their full names. No existing name is moved."""
     carried = [bronze_schema[name] for name in carry]
     silver_schema = T.StructType([*carried, *schemas.SILVER])
     return TableNames(
@@ -124,8 +124,8 @@ def register_gold(
     carried: Sequence[T.StructField] = (),
 ) -> str:
     """Publishes Gold, or shows a rebuilt Gold under its existing name. Returns the full name."""
-    schema = T.StructType([*carried, *schemas.GOLD])
-    return catalog.register_table(spark, database, name, path, schema, gold.PARTITION_BY)
+    schema = gold.stored_schema(carried)
+    return catalog.register_table(spark, database, name, path, schema, [gold.GROUP_KEY])
 
 
 def registered_counts(

@@ -141,7 +141,7 @@ def gold_full_refresh(
 def latest_squads_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores Gold for every team's newest document, with squad ranks and global ranks."""
     squads = gold.newest_squads(datasets.squad_documents(spark, data_dir))
-    stored = replace_table(squads, new_folder(spark, "gold"), gold.PARTITION_BY).rows
+    stored = gold.store_by_group(squads, new_folder(spark, "gold")).rows
     ranks = ("performance_score", "performance_rank", "squad_rank")
     return stored.select("team_id", "doc_id", "player_id", "name", *ranks)
 

@@ -23,11 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Silver reads nearly all of a document, so splitting variants into columns only costs time.
     "spark.sql.variant.inferShreddingSchema": "false",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_CHECKED_FOR_UTF8: set[str] = set()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -60,10 +57,14 @@ def require_utf8(spark: SparkSession) -> None:
 
     Spark reads the text in a variant with that charset, and any other silently garbles names.
     """
+    application = spark.sparkContext.applicationId
+    if application in _CHECKED_FOR_UTF8:
+        return
     question = "reflect('java.nio.charset.Charset', 'defaultCharset')"
     charset = spark.range(1, numPartitions=1).selectExpr(question).first()[0]
     if charset != "UTF-8":
         raise RuntimeError(f"Java's charset is {charset}; start Spark with LC_ALL=C.UTF-8")
+    _CHECKED_FOR_UTF8.add(application)
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -80,5 +81,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """How many bytes of files one task should read."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
@@ -33,15 +34,19 @@ def register_table(
 ) -> str:
     """Makes the folder ``path`` an external table and returns its full name.
 
-    No data moves. A database or table that exists already is left as it is, and keeps its location.
+    No data moves, and a name that exists already keeps its location. If that is ``path``, the name
+    takes on the given columns and layout; otherwise it is left as it is.
     """
-    name = table_name(database, table)
+    name, location = table_name(database, table), filesystem.qualified(spark, path)
     layout = f"PARTITIONED BY ({', '.join(map(_quoted, partition_by))})" if partition_by else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    if spark.catalog.tableExists(name) and _is_outdated(spark, name, location, schema):
+        # For an external table this forgets the name only.
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) "
         f"USING {tables.table_format(spark)} {layout} LOCATION :location",
-        {"location": filesystem.qualified(spark, path)},
+        {"location": location},
     )
     refresh_table(spark, name)
     return name
@@ -49,11 +54,27 @@ def register_table(
 
 def refresh_table(spark: SparkSession, name: str) -> None:
     """Makes a name show what its folder holds now, including new and vanished partitions."""
-    details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    details = _details(spark, name)
     if details.get("partition_columns") and details.get("provider") in tables.FILE_FORMATS:
         spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)
 
 
+def _is_outdated(spark: SparkSession, name: str, location: str, schema: T.StructType) -> bool:
+    """Whether the name is an external table at ``location`` with other columns than ``schema``."""
+    wanted = {field.name: field.dataType.simpleString() for field in schema}
+    if dict(spark.table(name).dtypes) == wanted:
+        return False
+    details = _details(spark, name)
+    if details.get("type") != "EXTERNAL":
+        return False
+    spellings = {details["location"], unquote(details["location"])}
+    return location in {filesystem.qualified(spark, spelling) for spelling in spellings}
+
+
+def _details(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

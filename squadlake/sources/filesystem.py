@@ -1,5 +1,9 @@
-"""Small questions about paths, on any file system that Spark itself can reach."""
+"""Small operations on paths, on any file system that Spark itself can reach."""
 
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import SparkSession
@@ -33,7 +37,7 @@ def require(spark: SparkSession, path: str) -> None:
 
 
 def require_apart(spark: SparkSession, *paths: str) -> None:
-    """Replacing a folder empties it, so none of a job's folders may lie in another."""
+    """A folder is replaced as a whole, so none of a job's folders may lie in another."""
     folders = sorted(qualified(spark, path) + "/" for path in paths)
     for outer, inner in pairwise(folders):
         if inner.startswith(outer):
@@ -52,6 +56,59 @@ def create_marker(spark: SparkSession, path: str, overwrite: bool = False) -> No
     file_system.create(location, overwrite).close()
 
 
+def first_bytes(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The start of some file at or below ``path`` that is neither hidden nor empty."""
+    file_system, location = _resolve(spark, path)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.getPath().getName().startswith(("_", ".")):
+            continue
+        if entry.isDirectory():
+            if start := first_bytes(spark, entry.getPath().toString(), n_bytes):
+                return start
+        elif entry.getLen():
+            stream = file_system.open(entry.getPath())
+            try:
+                return bytes(stream.readNBytes(n_bytes))
+            finally:
+                stream.close()
+    return b""
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yields a new folder to write to, which takes the place of ``path`` if the block succeeds.
+
+    What was at ``path`` is never removed. It stays beside it as ``_NAME.replaced_TIME_ID``.
+    """
+    file_system, target = _resolve(spark, qualified(spark, path))
+    if not file_system.exists(target):
+        yield path
+        return
+    mark = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}_{uuid.uuid4().hex}"
+    incoming, replaced = (
+        _resolve(spark, f"{target.getParent()}/_{target.getName()}.{role}_{mark}")[1]
+        for role in ("incoming", "replaced")
+    )
+    try:
+        yield incoming.toString()
+        _rename(file_system, target, replaced)
+        try:
+            _rename(file_system, incoming, target)
+        except Exception:
+            _rename(file_system, replaced, target)
+            raise
+    finally:
+        file_system.delete(incoming, True)
+    spark.catalog.refreshByPath(path)
+
+
+def _rename(file_system, old, new) -> None:
+    if not file_system.rename(old, new):
+        raise OSError(f"Could not rename {old} to {new}")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,90 +1,107 @@
 """Lists and reads the files of a folder in two separate steps, both on the executors.
 
-Spark's file readers skip empty files, and cannot be told to read only the files missing from
-another table. Jobs that need either use this module. It reaches storage through Arrow, which knows
-``file``, ``hdfs``, ``s3``, ``gs`` and ``abfs`` addresses. Subfolders are listed in parallel.
+Spark's file readers keep the whole listing in one process, skip empty files, and cannot be told to
+read only the files missing from a table. This module reaches storage through Arrow, which knows
+``file``, ``hdfs``, ``s3``, ``gs`` and ``abfs`` addresses. Folders are listed level by level, and
+no process holds the names of more than one folder.
 """
 
+import math
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake import session
 from squadlake.sources import filesystem
-from squadlake.workspace import measure
+from squadlake.workspace import pin
 
-_ENTRY = "source_file string, is_folder boolean"
+# What opening a file counts for when files are dealt to tasks.
+OPEN_COST_BYTES = 32 * 1024
+_SCHEMES = ("file:", "hdfs:", "s3:", "gs:", "abfs:", "abfss:")
+# A folder has no size.
+_ENTRY = "source_file string, n_bytes long"
 # Like Spark, ignore whatever has a name that starts with an underscore or a dot.
 _HIDDEN = r"(^|/)[_.]"
-_FILES_PER_BATCH = 256
-_FILES_PER_TASK = 20_000
+_NAMES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 8 * 1024 * 1024
 
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
     return re.sub("^s3[an]:", "s3:", filesystem.uri(spark, path))
 
 
+def can_list(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder that Arrow can reach."""
+    return arrow_uri(spark, path).startswith(_SCHEMES) and not filesystem.is_file(spark, path)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below ``folder``, with its relative path as ``source_file``."""
+    """One row per file below ``folder``: its relative path as ``source_file``, and ``n_bytes``.
+
+    The listing is stored, so a task that is run again sees the same files even if more have landed.
+    """
     filesystem.require(spark, folder)
-    uri = arrow_uri(spark, folder)
-    top = spark.range(1, numPartitions=1).select(
-        F.lit("").alias("source_file"), F.lit(True).alias("is_folder")
-    )
-    children = _open_folders(top, uri, recursive=False)
-    children = children.repartition(session.cores(spark), "source_file")
-    entries = _open_folders(children, uri, recursive=True)
-    return entries.where(~F.col("is_folder")).select("source_file")
+    uri, is_folder = arrow_uri(spark, folder), F.isnull("n_bytes")
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("source_file")), []
+    while True:
+        seen = Observation()
+        entries = pin(_entries_of(folders, uri).observe(seen, F.count_if(is_folder).alias("n")))
+        levels.append(entries.where(~is_folder))
+        if not seen.get["n"]:
+            return reduce(DataFrame.union, levels)
+        n_tasks = min(seen.get["n"], max(session.cores(spark), session.shuffle_partitions(spark)))
+        folders = entries.where(is_folder).repartition(n_tasks, "source_file")
 
 
 def read_listed(files: DataFrame, folder: str) -> DataFrame:
-    """source_file and content, byte for byte, of the given rows of `list_files`."""
-    uri = arrow_uri(files.sparkSession, folder)
+    """source_file and content, byte for byte, of rows of `list_files`, in tasks sized by bytes."""
+    spark = files.sparkSession
+    uri = arrow_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
-
-        def content_of(name: str) -> bytes:
+        rows, n_held = [], 0
+        for name in _names(batches):
             with storage.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                return stream.read()
-
-        for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                names = batch.column("source_file").slice(start, _FILES_PER_BATCH)
-                contents = pa.array(map(content_of, names.to_pylist()), pa.binary())
-                yield pa.record_batch({"source_file": names, "content": contents})
-
-    # Pinned, so that a task that is run again reads the same files even if more have landed.
-    listed = measure(files)
-    dealt = listed.rows.repartition(listed.n_tasks(_FILES_PER_TASK), "source_file")
+                rows.append({"source_file": name, "content": stream.read()})
+            n_held += OPEN_COST_BYTES + len(rows[-1]["content"])
+            if n_held >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, n_held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    n_files, n_bytes = files.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
+    by_size = math.ceil((n_bytes + n_files * OPEN_COST_BYTES) / session.task_bytes(spark))
+    n_tasks = max(1, min(n_files, max(session.cores(spark), by_size)))
+    dealt = files.select("source_file").repartition(n_tasks, "source_file")
     contents = dealt.mapInArrow(read, "source_file string, content binary")
     return contents.withColumn("content", F.col("content").cast("string"))
 
 
-def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
-    """Adds the entries of every folder among ``entries``, in place of that folder."""
+def _entries_of(folders: DataFrame, uri: str) -> DataFrame:
+    """The files and folders that lie directly in ``folders``."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            is_folder = batch.column("is_folder").to_numpy(zero_copy_only=False)
-            names = batch.column("source_file")
-            yield _entries(names.filter(~is_folder), is_folder[~is_folder])
-            for name in names.filter(is_folder).to_pylist():
-                selector = FileSelector(f"{root}/{name}".rstrip("/"), recursive=recursive)
-                found = storage.get_file_info(selector)
-                yield _entries(
-                    [info.path.removeprefix(f"{root}/") for info in found],
-                    [info.type == FileType.Directory for info in found],
+        for name in _names(batches):
+            found = storage.get_file_info(FileSelector(f"{root}/{name}".rstrip("/")))
+            for start in range(0, len(found), _NAMES_PER_BATCH):
+                some = found[start : start + _NAMES_PER_BATCH]
+                names = [entry.path.removeprefix(f"{root}/") for entry in some]
+                sizes = [None if entry.type == FileType.Directory else entry.size for entry in some]
+                yield pa.record_batch(
+                    {"source_file": names, "n_bytes": pa.array(sizes, pa.int64())}
                 )
 
-    return entries.mapInArrow(expand, _ENTRY).where(~F.col("source_file").rlike(_HIDDEN))
+    return folders.mapInArrow(expand, _ENTRY).where(~F.col("source_file").rlike(_HIDDEN))
 
 
-def _entries(names, is_folder) -> pa.RecordBatch:
-    columns = [pa.array(names, pa.string()), pa.array(is_folder, pa.bool_())]
-    return pa.record_batch(columns, names=["source_file", "is_folder"])
+def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    for batch in batches:
+        yield from batch["source_file"].to_pylist()

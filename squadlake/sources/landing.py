@@ -9,35 +9,49 @@
 The first three are read into a text column ``content``, beside columns that tell its origin.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlake import schemas, session, workspace
-from squadlake.functions import documents
-from squadlake.sources import filesystem, tables
+from squadlake import schemas, workspace
+from squadlake.functions import documents, variants
+from squadlake.operators.parsing import with_document
+from squadlake.sources import filesystem, inventory, tables
 
+# For Spark's own file readers, which by default would start a task for every 32 small files.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": inventory.OPEN_COST_BYTES}
+# In the inferred layout, the column with the text of a file that is not one JSON object.
+CORRUPT_TEXT = "_corrupt_text"
 _ENVELOPE = "request_id long, team_id long, was_stamped boolean, document string"
+_ENVELOPE_START = r'\A\{"request_id":-?\w+,"team_id":-?\w+,"was_stamped":\w+,"document":'
 _ENVELOPES_MARKER = "_envelopes"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
-def land(ok_calls: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Stamps the payloads of successful calls and writes them as envelopes in UTF-8.
+def land(ok_calls: DataFrame, folder: str, append: bool = False) -> None:
+    """Stamps the payloads of successful calls, unless ``was_stamped``, and writes envelopes.
 
     Lines rather than a file per payload keep the files few and splittable. The envelope names the
-    team that was asked for, which a payload that came with its own stamp may not do.
+    team that was asked for, which a payload that came with its own stamp may not do. If the write
+    fails, the landing stays as it was.
     """
-    spark, document = ok_calls.sparkSession, F.col("document")
-    session.require_utf8(spark)
+    spark = ok_calls.sparkSession
     stamp = documents.new_stamp(F.col("requested_at"), F.col("source"), F.col("team_id"))
     header = F.format_string(
         '{"request_id":%s,"team_id":%s,"was_stamped":%s,"document":',
         "request_id",
         "team_id",
-        documents.has_stamp(document),
+        "was_stamped",
     )
-    line = F.concat(header, documents.stamped_text(F.col("body"), document, stamp), F.lit("}"))
-    ok_calls.select(line).write.mode(mode).text(folder)
+    payload = documents.stamped_text(F.col("body"), F.col("was_stamped"), stamp)
+    lines = ok_calls.select(F.concat(header, payload, F.lit("}")))
+    if append:
+        lines.write.mode("append").text(folder)
+    else:
+        with filesystem.replacing(spark, folder) as new_folder:
+            lines.write.text(new_folder)
+    # Tells the layout even if no line was written.
     filesystem.create_marker(spark, f"{folder}/{_ENVELOPES_MARKER}", overwrite=True)
 
 
@@ -49,9 +63,15 @@ def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """source_file and content of every file below ``folder`` that has at least one byte."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return _file_texts(_in_few_tasks(files), folder)
+    """source_file and content of every file below ``folder``.
+
+    The executors list the folder, unless only Hadoop can reach it; then empty files are left out.
+    """
+    if inventory.can_list(spark, folder):
+        return _without_envelopes(
+            inventory.read_listed(inventory.list_files(spark, folder), folder)
+        )
+    return _file_texts(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
 
 
 def stream_files(spark: SparkSession, folder: str, **options: int | str) -> DataFrame:
@@ -59,7 +79,7 @@ def stream_files(spark: SparkSession, folder: str, **options: int | str) -> Data
     files = spark.readStream.load(
         folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, **options
     )
-    return _file_texts(_in_few_tasks(files), folder)
+    return _file_texts(files, folder)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,11 +93,16 @@ def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """The documents as nested columns, with a schema inferred from all of them.
 
     This suits clean data. It costs an extra pass, and a single value of the wrong shape turns its
-    whole column into text, which is why the other layouts lead to variants instead.
+    whole column into text, which Silver has to parse again. The other layouts lead to variants.
     """
     # Packed into lines first, so that the many small files are listed and opened only once.
     lines = workspace.new_folder(spark, "lines")
-    read_files(spark, folder).select(documents.on_one_line(F.col("content"))).write.text(lines)
+    content = F.col("content")
+    parsed = with_document(read_files(spark, folder).where(content.rlike(r"\S")), content)
+    line = F.when(variants.is_object(F.col("document")), documents.on_one_line(content))
+    parsed.select(
+        line.otherwise(F.to_json(F.struct(content.alias(CORRUPT_TEXT))))
+    ).write.text(lines)
     docs = spark.read.json(lines)
     return docs if docs.columns else spark.read.json(lines, schemas.DOCUMENT)
 
@@ -87,27 +112,31 @@ READERS = {**TEXT_READERS, "inferred": read_inferred, "table": tables.read_table
 
 
 def layout_of(spark: SparkSession, folder: str) -> str:
-    """``envelopes`` if ingestion has written the folder, else ``files``."""
-    return "envelopes" if filesystem.exists(spark, f"{folder}/{_ENVELOPES_MARKER}") else "files"
+    """``envelopes`` if ingestion wrote the folder's files, here or elsewhere; else ``files``."""
+    if filesystem.exists(spark, f"{folder}/{_ENVELOPES_MARKER}"):
+        return "envelopes"
+    start = filesystem.first_bytes(spark, folder, 200)
+    return "envelopes" if re.match(_ENVELOPE_START.encode(), start) else "files"
 
 
 def read_landing(spark: SparkSession, folder: str, layout: str | None = None) -> DataFrame:
     """Reads a landing folder; one that does not exist is an error."""
+    filesystem.require(spark, folder)
     layout = layout or layout_of(spark, folder)
     if layout not in READERS:
         raise ValueError(f"Unknown layout {layout!r}; expected one of {', '.join(READERS)}")
-    filesystem.require(spark, folder)
     return READERS[layout](spark, folder)
 
 
-def _in_few_tasks(files: DataFrame) -> DataFrame:
-    """Spark counts 4 MB for opening a file, so it would start a task and write a file per 32."""
-    spark = files.sparkSession
-    return files.coalesce(max(session.cores(spark), session.shuffle_partitions(spark)))
-
-
 def _file_texts(files: DataFrame, folder: str) -> DataFrame:
     prefix = filesystem.qualified(files.sparkSession, folder) + "/"
-    return files.select(
-        F.replace("path", F.lit(prefix)).alias("source_file"), F.col("content").cast("string")
-    )
+    name = F.replace("path", F.lit(prefix)).alias("source_file")
+    return _without_envelopes(files.select(name, F.col("content").cast("string")))
+
+
+def _without_envelopes(texts: DataFrame) -> DataFrame:
+    """Fails at an envelope, which read as a document would silently hold no players."""
+    content = F.col("content")
+    advice = F.format_string("%s holds envelopes; read it with that layout", "source_file")
+    checked = F.when(F.left(content, F.lit(200)).rlike(_ENVELOPE_START), F.raise_error(advice))
+    return texts.withColumn("content", checked.otherwise(content))

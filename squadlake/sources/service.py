@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from squadlake import schemas, session
+from squadlake import schemas
+from squadlake.workspace import measure
 
 # What the service expects of a request.
 TEAM_PARAMETER = "equipe"
@@ -26,6 +27,8 @@ KEY_HEADER = "x-rapidapi-key"
 TIMEOUT_SECONDS = 15
 
 _CALLS_PER_BATCH = 500
+# About as many requests are repeated when a task is lost.
+_CALLS_PER_TASK = 2000
 
 
 @dataclass(frozen=True)
@@ -43,11 +46,21 @@ class Reply(NamedTuple):
     body: str | None
 
 
+class _StayPut(urllib.request.HTTPRedirectHandler):
+    """Follows no redirect, since that would hand the access key to whatever host it names."""
+
+    def http_error_302(self, *_) -> None:
+        return None
+
+    http_error_301 = http_error_303 = http_error_307 = http_error_308 = http_error_302
+
+
 def http_get(request: Request) -> Reply:
     """The standard transport. Any status is a reply; only a failed transfer raises."""
     prepared = urllib.request.Request(request.url, headers=dict(request.headers))
+    opener = urllib.request.build_opener(_StayPut)
     try:
-        response = urllib.request.urlopen(prepared, timeout=request.timeout_seconds)
+        response = opener.open(prepared, timeout=request.timeout_seconds)
     except urllib.error.HTTPError as refusal:
         response = refusal
     with response:
@@ -58,8 +71,9 @@ def http_get(request: Request) -> Reply:
 class Service:
     """How to reach the service.
 
-    At most ``tasks * requests_per_task`` requests are in flight; ``tasks`` defaults to the
-    cluster's cores. The key travels only inside the tasks' code, never in a column or plan.
+    At most ``tasks * requests_per_task`` requests are in flight. Without ``tasks``, the teams are
+    cut into tasks of bounded size, of which the cluster runs one per core. The key travels only
+    inside the tasks' code, never in a column or plan.
     """
 
     url: str
@@ -89,7 +103,7 @@ class Service:
         status_code = body = error = None
         try:
             status_code, body = self.transport(self.request_for(team))
-        except (OSError, HTTPException) as failure:
+        except (OSError, HTTPException, ValueError) as failure:
             cause = getattr(failure, "reason", failure)
             error = "timeout" if isinstance(cause, TimeoutError) else "connection_error"
         return {
@@ -118,8 +132,9 @@ def fetch(teams: DataFrame, service: Service) -> DataFrame:
             while some := list(itertools.islice(pending, _CALLS_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(list(pool.map(service.call, some)), log_schema)
 
-    tasks = service.tasks or session.cores(teams.sparkSession)
-    calls = teams.repartition(tasks, "team_id").mapInArrow(call_all, schemas.CALL_LOG)
+    listed = measure(teams)
+    tasks = service.tasks or listed.n_tasks(_CALLS_PER_TASK)
+    calls = listed.rows.repartition(tasks, "team_id").mapInArrow(call_all, schemas.CALL_LOG)
     return calls.withColumn(
         "request_id", F.coalesce("request_id", F.xxhash64("team_id", "requested_at"))
     )

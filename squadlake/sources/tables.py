@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from squadlake.sources import filesystem
+
 # Formats that are only files. Others keep their own log of schema and partitions.
 FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
 
@@ -35,18 +37,20 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Stored:
-    """Replaces the whole table, including partitions for which ``rows`` has nothing."""
-    return _write(rows, path, "overwrite", partition_by)
+    """Replaces the whole table, once all of ``rows`` are written. A failure leaves it as it was."""
+    with filesystem.replacing(rows.sparkSession, path) as folder:
+        n_written = _write(rows, folder, "error", partition_by)
+    return Stored(read_table(rows.sparkSession, path, rows.schema), n_written)
 
 
 def append_to_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Stored:
     """Adds new files to the table and leaves the existing ones alone."""
-    return _write(rows, path, "append", partition_by)
+    n_written = _write(rows, path, "append", partition_by)
+    return Stored(read_table(rows.sparkSession, path, rows.schema), n_written)
 
 
-def _write(rows: DataFrame, path: str, mode: str, partition_by: Sequence[str]) -> Stored:
+def _write(rows: DataFrame, path: str, mode: str, partition_by: Sequence[str]) -> int:
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.save(
-        path, mode=mode, partitionBy=list(partition_by), partitionOverwriteMode="static"
-    )
-    return Stored(read_table(rows.sparkSession, path, rows.schema), written.get["rows"])
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    counted.write.save(path, mode=mode, partitionBy=list(partition_by))
+    return written.get["rows"]

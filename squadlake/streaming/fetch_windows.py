@@ -1,52 +1,67 @@
-"""Live hourly figures of the call log."""
+"""Live hourly figures of the call log.
 
-from collections.abc import Iterator
+Calls and their copies count however late they come, so no watermark could ever clear a stream's
+state. The calls go to a table instead, laid out by date, and a batch recounts only its own hours.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from squadlake.functions import dates
 from squadlake.incremental.merging import replace_keys
 from squadlake.operators import calls
-from squadlake.sources.versioned import VersionedTable
+from squadlake.operators.lookup import attach
+from squadlake.sources.keyed import KeyedTable
+from squadlake.sources.tables import append_to_table
 from squadlake.streaming.runner import Schedule
-from squadlake.workspace import measure
+from squadlake.workspace import measure, pin
 
 
-def hourly_figures(log: DataFrame) -> DataFrame:
-    """Calls, failures and the longest wait per hour; works on a table or a stream.
+def maintain_windows(
+    log: DataFrame, calls_path: str, table: KeyedTable, schedule: Schedule, daily: bool = False
+) -> StreamingQuery:
+    """Replaces, after every batch, the stored hours in which it has calls.
 
-    There is no watermark, because calls and their copies count however late they come. The state
-    therefore holds one id per call and belongs in RocksDB, as `build_session` sets it.
+    The calls are kept under ``calls_path`` in a folder per month, or per day if ``daily``.
     """
-    narrow = log.select(
-        "request_id", "requested_at", "elapsed_ms", calls.transfer_failure().alias("failure")
+    period = (dates.utc_date if daily else dates.utc_month)("window_start")
+
+    def store(batch: DataFrame) -> None:
+        arrivals = pin(_narrowed(batch).distinct().withColumn("period", period))
+        known = append_to_table(arrivals.hint("rebalance", "period"), calls_path, ["period"]).rows
+        hours = measure(arrivals.select("window_start").distinct())
+        periods = hours.rows.agg(F.collect_set(period)).first()[0]
+        reopened = attach(
+            known.where(F.col("period").isin(periods)), hours, ["window_start"], "semi"
+        )
+        replace_keys(table, hours, _counted(reopened))
+
+    return schedule.for_each_batch(log, store)
+
+
+def hourly_figures(log: DataFrame) -> DataFrame:
+    """Calls, failures and the longest wait per hour of a stored call log."""
+    return _counted(_narrowed(log))
+
+
+def _narrowed(log: DataFrame) -> DataFrame:
+    return log.select(
+        "request_id",
+        F.window("requested_at", "1 hour")["start"].alias("window_start"),
+        "elapsed_ms",
+        calls.transfer_failure().alias("failure"),
     )
-    unique = narrow.mapInArrow(_thin_out_copies, narrow.schema).dropDuplicates(["request_id"])
+
+
+def _counted(narrowed: DataFrame) -> DataFrame:
     failure = F.col("failure")
     is_transport_error = failure.isin("timeout", "connection_error")
-    hours = unique.groupBy(F.window("requested_at", "1 hour")).agg(
+    by_hour = narrowed.distinct().groupBy("window_start")
+    return by_hour.agg(
         F.count("*").alias("n_calls"),
         F.count_if(is_transport_error).alias("n_transport_errors"),
         F.count_if(~is_transport_error).alias("n_http_errors"),
         F.count_if(failure == "forbidden").alias("n_forbidden"),
         F.max("elapsed_ms").alias("max_elapsed_ms"),
     )
-    return hours.select(F.col("window.start").alias("window_start"), *hours.columns[1:])
-
-
-def maintain_windows(log: DataFrame, table: VersionedTable, schedule: Schedule) -> StreamingQuery:
-    """Replaces, after every batch, the stored hours whose figures have changed."""
-
-    def store(changed: DataFrame) -> None:
-        hours = measure(changed)
-        replace_keys(table, hours.select("window_start"), hours.rows)
-
-    return schedule.for_each_batch(hourly_figures(log), store, mode="update")
-
-
-def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream removes copies only after its shuffle; this keeps a flood of them off one task."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()

@@ -5,19 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from squadlake import session
 from squadlake.incremental import gold
 from squadlake.incremental.merging import merge_by_key
 from squadlake.operators.snapshots import RECENCY, newest_per_player
 from squadlake.plans import bronze, reports, silver
-from squadlake.sources.versioned import VersionedTable
+from squadlake.sources.keyed import KeyedTable
+from squadlake.sources.landing import SMALL_FILE_SETTINGS
 from squadlake.streaming.runner import Schedule
+from squadlake.workspace import pin
 
 SUMMARY_INPUTS = ("player_id", *RECENCY, "position_group", "goals", "assists", "transfer_value_eur")
 
 
 def append_bronze(files: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
     """Appends each new file of `landing.stream_files` to Bronze, corrupt and invalid ones too."""
-    return schedule.append_to(bronze.bronze_rows(bronze.without_blanks(files)), path)
+    with session.overridden(files.sparkSession, SMALL_FILE_SETTINGS):
+        return schedule.append_to(bronze.bronze_rows(bronze.without_blanks(files)), path)
 
 
 def append_silver(
@@ -28,14 +32,14 @@ def append_silver(
 
 
 def maintain_gold(
-    snapshots: DataFrame, table: VersionedTable, schedule: Schedule
+    snapshots: DataFrame, table: KeyedTable, schedule: Schedule
 ) -> StreamingQuery:
     """Keeps one ranked row per player. An older row never replaces a newer one."""
     return schedule.for_each_batch(snapshots, lambda batch: gold.refresh(table, batch))
 
 
 def maintain_group_summary(
-    snapshots: DataFrame, players: VersionedTable, summary: VersionedTable, schedule: Schedule
+    snapshots: DataFrame, players: KeyedTable, summary: KeyedTable, schedule: Schedule
 ) -> StreamingQuery:
     """Publishes the group summary of the current ``players`` after every batch.
 
@@ -45,7 +49,7 @@ def maintain_group_summary(
 
     def publish(batch: DataFrame) -> None:
         needed = batch.select(*SUMMARY_INPUTS)
-        current = players.commit(merge_by_key(players, needed, ["player_id"], newest_per_player))
-        summary.commit(reports.summarise(current, "position_group"))
+        current = merge_by_key(players, needed, "player_id", newest_per_player, RECENCY)
+        summary.update(pin(reports.summarise(current, "position_group")), "position_group")
 
     return schedule.for_each_batch(snapshots, publish)

@@ -27,11 +27,10 @@ class Schedule:
         return self._start(writer.option("path", path))
 
     def for_each_batch(
-        self, stream: DataFrame, apply: Callable[[DataFrame], object], mode: str = "append"
+        self, stream: DataFrame, apply: Callable[[DataFrame], object]
     ) -> StreamingQuery:
         """Hands each batch to ``apply``, which after a failure sees the last one again."""
-        writer = stream.writeStream.outputMode(mode)
-        return self._start(writer.foreachBatch(lambda batch, batch_id: apply(batch)))
+        return self._start(stream.writeStream.foreachBatch(lambda batch, batch_id: apply(batch)))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

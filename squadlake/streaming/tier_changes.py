@@ -5,6 +5,8 @@ than into stream state, where one player's history would have to fit one task. A
 does no harm, because copies of a row are one observation.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,16 +16,17 @@ from squadlake.incremental.merging import replace_keys
 from squadlake.operators.lookup import attach
 from squadlake.operators.snapshots import observations
 from squadlake.operators.timeline import previous
+from squadlake.sources.keyed import KeyedTable
 from squadlake.sources.tables import append_to_table
-from squadlake.sources.versioned import VersionedTable
 from squadlake.streaming.runner import Schedule
 from squadlake.workspace import measure, pin
 
 INPUTS = ("player_id", "processed_at", "row_id", "transfer_value_eur")
+_MICROSECONDS_PER_WEEK = 7 * 24 * 3_600_000_000
 
 
 def maintain_tier_changes(
-    snapshots: DataFrame, valuations_path: str, table: VersionedTable, schedule: Schedule
+    snapshots: DataFrame, valuations_path: str, table: KeyedTable, schedule: Schedule
 ) -> StreamingQuery:
     """Brings ``table`` up to date after every batch; `read_changes` shows the feed."""
     return schedule.for_each_batch(
@@ -31,31 +34,50 @@ def maintain_tier_changes(
     )
 
 
-def read_changes(spark: SparkSession, table: VersionedTable) -> DataFrame:
+def read_changes(spark: SparkSession, table: KeyedTable) -> DataFrame:
     """The stored changes, without the rows that only record a player's first tier."""
     changes = table.read(spark).where(F.isnotnull("old_tier"))
     changed_at = F.col("processed_at").alias("changed_at")
     return changes.select("player_id", changed_at, "old_tier", "new_tier", "transfer_value_eur")
 
 
-def apply_batch(batch: DataFrame, valuations_path: str, table: VersionedTable) -> DataFrame:
+def apply_batch(batch: DataFrame, valuations_path: str, table: KeyedTable) -> DataFrame:
     """Records the batch's values, and redoes each of its players from their earliest new row on.
 
     For the time before that row, the player's few stored changes stand in for their history.
     """
-    valuations = append_to_table(batch.select(*INPUTS), valuations_path).rows
+    arrivals = batch.select(*INPUTS, table.bucket("player_id").alias(table.bucket_column))
+    gathered = arrivals.hint("rebalance", table.bucket_column)
+    valuations = append_to_table(gathered, valuations_path, [table.bucket_column]).rows
     players = measure(batch.groupBy("player_id").agg(F.min("processed_at").alias("since")))
     is_reopened = F.col("processed_at") >= F.col("since")
-    # As a literal, the batch's earliest time lets the scan skip the files that end before it.
-    earliest = players.rows.agg(F.min(F.unix_micros("since"))).first()[0] or 0
-    recent = valuations.where(F.col("processed_at") >= F.timestamp_micros(F.lit(earliest)))
+    recent = _reaching_back(valuations, players.rows, table).select(*INPUTS)
     needed = attach(recent, players, ["player_id"], "inner").where(is_reopened)
-    stored = table.read(batch.sparkSession, valuations.schema)
+    stored = table.read(batch.sparkSession, recent.schema)
     if stored is not None:
         needed = needed.union(attach(stored, players, ["player_id"], "inner").where(~is_reopened))
     return replace_keys(table, players.select("player_id"), tier_entries(pin(needed.drop("since"))))
 
 
+def _reaching_back(valuations: DataFrame, players: DataFrame, table: KeyedTable) -> DataFrame:
+    """The valuations in the players' buckets, each from about its own earliest ``since`` on.
+
+    A scan skips the files that end before a literal time. Buckets that reach back about equally far
+    share a scan, so one late row makes only its own bucket read the older files.
+    """
+    by_bucket = players.groupBy(table.bucket("player_id")).agg(F.min(F.unix_micros("since")))
+    earliest = dict(by_bucket.collect())
+    latest, alike = max(earliest.values(), default=0), defaultdict(list)
+    for bucket, since in earliest.items():
+        alike[((latest - since) // _MICROSECONDS_PER_WEEK).bit_length()].append(bucket)
+    recent = valuations.limit(0)
+    for buckets in alike.values():
+        since = F.timestamp_micros(F.lit(min(map(earliest.get, buckets))))
+        own = valuations.where(F.col(table.bucket_column).isin(buckets))
+        recent = recent.union(own.where(F.col("processed_at") >= since))
+    return recent
+
+
 def tier_entries(snapshots: DataFrame) -> DataFrame:
     """Every observation with a known value that is a player's first, or in a new market tier."""
     known = observations(snapshots, "transfer_value_eur").where(F.col("transfer_value_eur") > 0)

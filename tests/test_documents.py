@@ -77,7 +77,7 @@ def test_stamping_keeps_the_payload_and_an_existing_stamp(spark):
     ]
     texts = [json.dumps(payload, indent=indent) for payload in payloads for indent in (None, 2)]
     stamp = documents.new_stamp(F.lit(day(0)), F.lit("here"), F.lit(9))
-    text = documents.stamped_text(F.col("content"), F.col("document"), stamp)
+    text = documents.stamped_text(F.col("content"), documents.has_stamp(F.col("document")), stamp)
     ours = {"ingested_at": "2024-08-01T00:00:00Z", "source": "here", "team_id": 9}
     for row in records(parsed(spark, *texts).select("content", text.alias("text"))):
         payload = json.loads(row["content"])

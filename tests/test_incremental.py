@@ -10,7 +10,8 @@ from squadlake import schemas
 from squadlake.incremental import bronze, gold, silver
 from squadlake.operators.snapshots import newest_per_player
 from squadlake.plans.gold import gold_rows
-from squadlake.sources.versioned import VersionedTable
+from squadlake.sources.keyed import KeyedTable
+from squadlake.workspace import pin
 from tests.support.builders import day, snapshot_row, snapshots
 from tests.support.comparing import assert_same_rows, tuples
 
@@ -23,8 +24,8 @@ ORDERS = [(0, 1, 2, 2), (2, 1, 0, 1)]
 
 
 @pytest.fixture
-def table(tmp_path) -> VersionedTable:
-    return VersionedTable(str(tmp_path))
+def table(tmp_path) -> KeyedTable:
+    return KeyedTable(str(tmp_path))
 
 
 def data_files(folder: Path) -> dict[Path, int]:
@@ -72,7 +73,7 @@ def test_refreshed_gold_equals_a_rebuild_and_tells_what_changed(spark, table):
         snapshot_row(12, 1, 1, goals=5, name="Renamed"),
         snapshot_row(13, 0, -1, goals=0),
     ]
-    old = gold.refresh(table, snapshots(spark, first))
+    old = pin(gold.refresh(table, snapshots(spark, first)))
     new = gold.refresh(table, snapshots(spark, second))
     rebuilt = gold_rows(newest_per_player(snapshots(spark, first + second)))
     assert_same_rows(new.select(*schemas.GOLD.names), tuples(rebuilt))
@@ -102,12 +103,25 @@ def test_bronze_history_adds_each_file_once_and_rewrites_nothing(spark, tmp_path
     ]
 
 
-def test_a_commit_that_fails_leaves_the_last_version(spark, table):
+@pytest.mark.parametrize("merge", [silver.upsert_players, silver.replace_squads, gold.refresh])
+def test_a_small_batch_rewrites_one_bucket_and_a_replay_none(spark, table, tmp_path, merge):
+    merge(table, snapshots(spark, [snapshot_row(n, n, team_id=n, goals=n % 5) for n in range(99)]))
+    before = data_files(tmp_path)
+    batch = snapshots(spark, [snapshot_row(100, 7, 1, team_id=7, goals=4)])
+    assert tuples(merge(table, batch).where("player_id = 7"), "goals") == [(4,)]
+    after = data_files(tmp_path)
+    assert len({file.parent for file in before}) == table.n_buckets
+    assert len({file.parent for file, _ in before.items() ^ after.items()}) == 1
+    assert merge(table, batch).count() == 99 and data_files(tmp_path) == after
+
+
+def test_an_update_that_fails_leaves_the_table(spark, table):
     assert table.read(spark) is None
-    for size in range(1, 5):
-        table.commit(spark.range(size))
-    doomed = spark.range(9).where(F.assert_true(F.col("id") < 8, "Made-up failure").isNull())
+    table.update(spark.range(4).withColumn("note", F.lit("sound")), "id")
+    note = F.when(F.col("id") < 8, "new").otherwise(F.raise_error("Made-up failure"))
     with pytest.raises(PySparkException):
-        table.commit(doomed)
-    assert (table.version(spark), table.read(spark).count()) == (4, 4)
-    assert table.commit(table.read(spark).where("id > 0")).count() == 3
+        table.update(spark.range(9).withColumn("note", note), "id", compared=["id"])
+    assert tuples(table.read(spark)) == [(n, "sound") for n in range(4)]
+    assert tuples(table.update(table.read(spark).where("id > 2"), "id"), "id") == [(3,)]
+    with pytest.raises(ValueError, match="buckets"):
+        KeyedTable(table.path, n_buckets=3).read(spark)

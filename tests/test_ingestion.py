@@ -1,10 +1,12 @@
 """Fetching and landing, with a function in place of the network. Keys and hosts are made up."""
 
+import email
 import io
 import json
 import logging
 import urllib.error
 import urllib.request
+import urllib.response
 import uuid
 from pathlib import Path
 
@@ -47,14 +49,29 @@ def landed_teams(spark, folder: Path) -> list[int]:
     return [team for (team,) in tuples(landing.read_landing(spark, f"{folder}/landing"), "team_id")]
 
 
-def test_a_request_names_the_team_host_and_key(monkeypatch):
+def answer_every_request(monkeypatch, status: int, headers: str = "") -> list[tuple]:
+    """Stands in for the connection below the HTTP client; returns the list of what is sent."""
     sent = []
 
-    def refuse(request, timeout):
-        sent.append((request.full_url, dict(request.header_items()), timeout))
-        raise urllib.error.HTTPError(request.full_url, 403, "", None, io.BytesIO("né".encode()))
+    def answer(_, request):
+        sent.append((request.full_url, request.headers, request.timeout))
+        body, fields = io.BytesIO("né".encode()), email.message_from_string(headers)
+        response = urllib.response.addinfourl(body, fields, request.full_url, status)
+        response.msg = ""
+        return response
+
+    monkeypatch.setattr(urllib.request.HTTPSHandler, "https_open", answer)
+    return sent
+
+
+@pytest.mark.parametrize("target", ["https://elsewhere.example/", "https://[malformed"])
+def test_a_redirect_is_not_followed(monkeypatch, target):
+    sent = answer_every_request(monkeypatch, 302, f"Location: {target}")
+    assert Service(URL, KEY).call({"team_id": 12})["status_code"] == 302 and len(sent) == 1
 
-    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+
+def test_a_request_names_the_team_host_and_key(monkeypatch):
+    sent = answer_every_request(monkeypatch, 403)
     call = Service(URL, KEY).call({"team_id": 12})
     headers = {"X-rapidapi-host": "squads.example", "X-rapidapi-key": KEY}
     assert sent == [(f"{URL}&equipe=12", headers, 15)]
@@ -90,6 +107,7 @@ def test_every_team_is_asked_once_and_failures_stop_nobody(spark, tmp_path, capl
         6: ((429, ""), "http_error", None, None),
         7: (urllib.error.URLError(TimeoutError()), "timeout", None, None),
         8: (ConnectionResetError(), "connection_error", None, None),
+        9: (ValueError("Made-up malformed answer"), "connection_error", None, None),
     }
     tally = tmp_path / "tally"
     tally.mkdir()
@@ -99,6 +117,8 @@ def test_every_team_is_asked_once_and_failures_stop_nobody(spark, tmp_path, capl
     assert landed_teams(spark, tmp_path) == [1, 2]
     assert len(list(tally.iterdir())) == len(cases)
     assert "1 of 2 documents lack the expected shape" in caplog.text
+    assert "1 requests ended in forbidden: the access key" in caplog.text
+    assert "2 requests ended in connection_error" in caplog.text
 
 
 def test_the_landing_is_stamped_unescaped_and_readable_offline(spark, tmp_path):
@@ -112,6 +132,13 @@ def test_the_landing_is_stamped_unescaped_and_readable_offline(spark, tmp_path):
     assert tuples(offline, "team_id", "is_valid", "n_members") == [(7, True, 2)]
 
 
+def test_landing_undoes_wide_escapes_and_changes_nothing_else(spark, tmp_path):
+    kept = f'"n": {"1234567890" * 4}12345, ' + r'"x": 1e400, "s": "\ud83d \\u00e9 \u0022\u000a"}'
+    ingest(spark, tmp_path, {7: (200, r'{"name": "\u00E9\ud83d\ude00", ' + kept)})
+    ((content,),) = tuples(landing.read_landing(spark, f"{tmp_path}/landing"), "content")
+    assert content.endswith('"name": "é😀", ' + kept)
+
+
 def test_a_run_replaces_the_landing_unless_every_request_fails(spark, tmp_path):
     ingest(spark, tmp_path, {1: (200, SQUAD)})
     ingest(spark, tmp_path, {2: (200, SQUAD)})

@@ -2,15 +2,18 @@
 
 import json
 import logging
+import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from squadlake import schemas, session, workspace
-from squadlake.plans import bronze, gold, medallion, reports
+from squadlake.plans import bronze, gold, ingestion, medallion, reports
 from squadlake.plans.medallion import Layers
-from squadlake.sources import catalog
+from squadlake.sources import catalog, datasets, landing
+from squadlake.sources.service import Reply, Service
 from squadlake.sources.tables import read_table
 from tests.support.builders import document, frame, group, member, snapshot_row, snapshots
 from tests.support.comparing import records, tuples
@@ -119,7 +122,7 @@ def test_the_table_format_is_the_sessions(spark, site):
         docs = frame(spark, [squad_document()], schemas.DOCUMENT)
         docs.write.save(str(site.landing), mode="append")
         assert site.run(layout="table").count() == len(SQUAD)
-    assert list(Path(site.layers.gold).glob("position_group=Forwards/*.orc"))
+    assert list(Path(site.layers.gold).glob("position_group_key=Forwards/*.orc"))
 
 
 def test_bronze_keeps_unknown_fields_and_the_text_of_corrupt_files(spark, site):
@@ -151,7 +154,7 @@ def test_a_failed_run_registers_nothing_and_a_restart_finishes_it(spark, site):
     def die_while_writing_gold(layer: str) -> None:
         if layer == "gold":
             leftovers = read_table(spark, site.layers.silver)
-            leftovers.write.save(f"{site.layers.gold}/position_group=Unfinished")
+            leftovers.write.save(f"{site.layers.gold}/position_group_key=Unfinished")
             raise RuntimeError("Made-up failure")
 
     site.land(squad_document())
@@ -193,3 +196,85 @@ def test_the_files_of_a_listing_follow_its_line_numbers(spark, as_if_huge, tmp_p
     ranks = [line["performance_rank"] for line in lines]
     assert len(parts) > 1 and ranks == sorted(ranks)
     assert [line["place"] for line in lines] == list(range(1, 501))
+
+
+def test_any_group_text_reaches_gold_unchanged(spark, site):
+    labels = ["é" * 1000, "/" * 64, "a\x00b", "__HIVE_DEFAULT_PARTITION__", [member(1), member(2)]]
+    site.land(document(*(group(member(n), type=label) for n, label in enumerate(labels))))
+    *texts, nested = (text for _, text in tuples(site.run(), "player_id", "position_group"))
+    assert [*texts, json.loads(nested)] == labels
+    assert tuples(gold.read_group(spark, site.layers.gold, labels[0]), "player_id") == [(0,)]
+
+
+def test_the_summary_holds_every_group(spark, site):
+    site.land(document(*(group(member(n), type=f"Group {n}") for n in range(30))))
+    site.run()
+    assert tuples(gold.read_summary(spark, site.layers.gold), "nb_joueurs") == [(1,)] * 30
+
+
+def test_a_failed_write_leaves_the_last_gold(spark, tmp_path):
+    silver = snapshots(spark, [snapshot_row(n, n) for n in range(9)]).repartition(3)
+    gold.store_gold(silver, f"{tmp_path}/gold")
+    name = F.when(F.col("player_id") < 8, "Renamed").otherwise(F.raise_error("Made-up failure"))
+    with pytest.raises(PySparkException):
+        gold.store_gold(silver.withColumn("name", name), f"{tmp_path}/gold")
+    assert tuples(gold.read_gold(spark, f"{tmp_path}/gold"), "name") == tuples(silver, "name")
+    assert [folder.name for folder in tmp_path.iterdir()] == ["gold"]
+
+
+def test_copied_envelopes_are_recognised_and_refused_under_another_layout(spark, site, tmp_path):
+    body = json.dumps(squad_document())
+    service = Service("https://squads.example/", "made-up-key", lambda _: Reply(200, body))
+    ingestion.fetch_and_land(frame(spark, [(1,)], "team_id long"), service, f"{tmp_path}/first")
+    for part in tmp_path.glob("first/part-*"):
+        shutil.copy(part, site.landing)
+    assert site.run().count() == len(SQUAD)
+    with pytest.raises(PySparkException, match="holds envelopes"):
+        site.run(layout="lines")
+    assert spark.table(site.gold_table).count() == len(SQUAD)
+
+
+def test_corrupt_and_overlong_documents_are_reported(spark, site, caplog):
+    site.land({"notice": "x" * 21_000_000})
+    # Made-up damage: a transfer that broke off.
+    (site.landing / "cut.json").write_text('{"status": "succ')
+    bronze.load_bronze(spark, str(site.landing), site.layers.bronze)
+    assert "2 of 2 documents are corrupt" in caplog.text
+    assert "1 of 2 documents may only be too long" in caplog.text
+
+
+def test_one_odd_value_costs_an_inferred_schema_only_that_value(site):
+    site.land(document(group(member(1), member(2), member(3, stats="n/a"))))
+    assert tuples(site.run(layout="inferred"), "player_id", "goals") == [(1, 4), (2, 4)]
+
+
+def test_dirty_files_give_the_same_gold_with_an_inferred_schema(spark, site, sample_dir):
+    for file_id, content in tuples(datasets.landed_files(spark, sample_dir), "file_id", "content"):
+        (site.landing / f"{file_id}.json").write_bytes(content.encode())
+    expected = tuples(site.run().drop("processed_at"))
+    assert expected and tuples(site.run(layout="inferred").drop("processed_at")) == expected
+
+
+def test_registered_names_follow_the_stored_columns(spark, site):
+    site.land(squad_document())
+    site.run()
+    assert set(tuples(site.run(carry=["source_file"]), "source_file")) == {("squad.json",)}
+    site.land({**squad_document(), "notice": "new"})
+    site.run(layout="inferred")
+    assert tuples(spark.table(f"{site.database}.bronze_squads"), "notice") == [("new",)]
+
+
+def test_the_tasks_that_read_a_landing_grow_with_its_bytes(spark, tmp_path):
+    for number in range(200):
+        (tmp_path / f"{number}.json").write_text(" " * 100_000)
+    with session.overridden(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
+        assert landing.read_files(spark, str(tmp_path)).rdd.getNumPartitions() >= 100
+
+
+def test_bronze_checks_the_charset(spark, site, monkeypatch):
+    def refuse(_) -> None:
+        raise RuntimeError("Made-up wrong charset")
+
+    monkeypatch.setattr(session, "require_utf8", refuse)
+    with pytest.raises(RuntimeError, match="charset"):
+        bronze.load_bronze(spark, str(site.landing), site.layers.bronze)

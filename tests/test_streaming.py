@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from squadlake import schemas
+from squadlake.sources.keyed import KeyedTable
 from squadlake.sources.landing import stream_files
 from squadlake.sources.tables import read_table
-from squadlake.sources.versioned import VersionedTable
 from squadlake.streaming import fetch_windows, layers, tier_changes
 from squadlake.streaming.runner import Schedule, stream_table
 from tests.support.builders import day, document, frame, group, member, snapshot_row, snapshots
@@ -43,8 +43,8 @@ def silver_feed(spark, tmp_path) -> Feed:
 
 
 @pytest.fixture
-def table(tmp_path) -> VersionedTable:
-    return VersionedTable(str(tmp_path / "table"))
+def table(tmp_path) -> KeyedTable:
+    return KeyedTable(str(tmp_path / "table"))
 
 
 def test_landed_files_flow_through_bronze_into_silver_once(spark, tmp_path):
@@ -88,7 +88,7 @@ def test_live_gold_reranks_everyone_and_ignores_older_rows(spark, silver_feed, t
 
 def test_a_newer_row_withdraws_the_older_one_from_its_group(spark, silver_feed, table, tmp_path):
     def summary_after(*rows):
-        players = VersionedTable(str(tmp_path / "players"))
+        players = KeyedTable(str(tmp_path / "players"))
         silver_feed.deliver(rows, layers.maintain_group_summary, players, table)
         return tuples(table.read(spark), "position_group", "nb_joueurs", "total_buts")
 
@@ -125,7 +125,7 @@ def test_late_and_redelivered_calls_count_once_in_their_own_hour(spark, table, t
 
     def hours_after(*calls):
         rows = [dict(request_id=n, requested_at=day(on), status_code=code) for n, on, code in calls]
-        feed.deliver(rows, fetch_windows.maintain_windows, table)
+        feed.deliver(rows, fetch_windows.maintain_windows, f"{tmp_path}/calls", table)
         return tuples(table.read(spark).drop("max_elapsed_ms"))
 
     assert hours_after((1, 0, 200), (1, 0, 200), (2, 400, None)) == [
@@ -137,3 +137,4 @@ def test_late_and_redelivered_calls_count_once_in_their_own_hour(spark, table, t
         (day(0), 2, 0, 1, 1),
         (day(400), 1, 1, 0, 0),
     ]
+    assert not (tmp_path / "progress" / "state").exists()
