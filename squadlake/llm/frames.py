@@ -61,10 +61,10 @@ def map_texts(
 
 
 class Numbered(NamedTuple):
-    """Stored rows with a unique number each, in the column ``key``.
+    """Stored rows with a unique mark each, in the column ``key``.
 
-    Ids may be null or repeated. With these numbers an operator can work on a few narrow columns
-    and still hand each result back to exactly one row.
+    Ids may be null or repeated. With these marks an operator can work on a few narrow columns and
+    still hand each result back to exactly one row.
     """
 
     rows: DataFrame
@@ -72,11 +72,16 @@ class Numbered(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Numbered":
+        """Rows straight from Parquet files are known by their place there; others are stored."""
         key = free_name(rows, "row")
+        if _is_parquet_scan(rows):
+            origin = rows.metadataColumn("_metadata")
+            place = F.concat_ws(":", F.hex(F.xxhash64(origin["file_path"])), origin["row_index"])
+            return cls(rows.withColumn(key, place), key)
         return cls(pin_as_table(rows.withColumn(key, F.monotonically_increasing_id())), key)
 
     def narrow(self, **columns: Column) -> DataFrame:
-        """The named ``columns`` beside the number, which is called ``row``."""
+        """The named ``columns`` beside the mark, which is called ``row``."""
         named = (column.alias(name) for name, column in columns.items())
         return self.rows.select(F.col(self.key).alias("row"), *named)
 
@@ -87,6 +92,11 @@ class Numbered(NamedTuple):
         return attach(kept, keyed, [self.key], how).drop(self.key)
 
 
+def _is_parquet_scan(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().analyzed()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+
+
 def with_offset(
     rows: DataFrame, group: str, place: str, ties: Sequence[str], size: Column
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from squadlake import session
 from squadlake.llm.arrays import changes, whole_groups
-from squadlake.llm.frames import free_name, map_texts
+from squadlake.llm.frames import Numbered, map_texts
 from squadlake.llm.hamming_trie import linked_groups
 from squadlake.operators.components import connected_components
 from squadlake.operators.lookup import attach
@@ -64,19 +64,15 @@ def drop_near_duplicates(
     That is the row with the least doc_id, nulls last. Of several such rows the one with the least
     fingerprint stays, and of repeated rows any one.
     """
-    mark, number = free_name(docs, "fingerprint"), free_name(docs, "row")
-    printed = docs.withColumn(mark, fingerprint("text", shingle_words))
-    printed = pin_as_table(printed.withColumn(number, F.monotonically_increasing_id()))
-    seniority = F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), "doc_id", mark, F.col(number).alias("number")
+    numbered = Numbered.of(docs)
+    prints = pin_as_table(
+        numbered.narrow(doc_id=F.col("doc_id"), fingerprint=fingerprint("text", shingle_words))
     )
-    prints = printed.select(seniority.alias("doc_id"), F.col(mark).alias("fingerprint"))
-    keeper = free_name(printed, "keeper")
-    keepers = _groups(prints, max_distance, cell_rows).select(
-        F.col("fingerprint").alias(mark), F.col("first_id.number").alias(keeper)
-    )
-    stays = F.col(keeper).isNull() | (F.col(keeper) == F.col(number))
-    return attach(printed, keepers, [mark]).where(stays).drop(mark, number, keeper)
+    seniority = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "fingerprint", "row")
+    groups = _groups(prints.withColumn("doc_id", seniority), max_distance, cell_rows)
+    keepers = groups.select("fingerprint", F.col("first_id.row").alias("keeper"))
+    others = attach(prints, keepers, ["fingerprint"], "inner").where("row != keeper")
+    return numbered.joined(others.select("row"), "anti")
 
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:
