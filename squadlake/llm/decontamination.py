@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake import session
@@ -40,6 +40,15 @@ class _Items(NamedTuple):
     ids: pa.Array
     words: Words
 
+    def broadcast(self, spark: SparkSession) -> Broadcast:
+        """Sends plain arrays, which an executor can load without having this package."""
+        return spark.sparkContext.broadcast((self.ids, *self.words))
+
+    @classmethod
+    def received(cls, part: Broadcast) -> "_Items":
+        ids, *words = part.value
+        return cls(ids, Words(*words))
+
 
 def with_contamination(
     docs: DataFrame,
@@ -94,11 +103,12 @@ def longest_matches(
 
     def best_of(part: Broadcast) -> DataFrame:
         def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            longest = np.zeros(len(part.value.words.ids), np.int64)
+            items = _Items.received(part)
+            longest = np.zeros(len(items.words.ids), np.int64)
             for batch in batches:
                 doc_ids = batch["doc_id"]
                 for shard in slices_by_size(batch["text"], shard_bytes):
-                    yield _longer_matches(shard, doc_ids, part.value, longest)
+                    yield _longer_matches(shard, doc_ids, items, longest)
                     doc_ids = doc_ids[len(shard) :]
 
         best = F.max(F.struct("n_words", "doc_id", "doc_word")).alias("best")
@@ -123,7 +133,7 @@ def _parts(benchmark: DataFrame) -> Iterator[Broadcast]:
     for number in range(n_parts):
         part = items.rows.where(F.pmod(F.xxhash64("item_id", "text"), n_parts) == number).toArrow()
         ids, texts = (column.combine_chunks() for column in part.columns)
-        yield spark.sparkContext.broadcast(_Items(ids.cast(pa.string()), split_words(texts)))
+        yield _Items(ids.cast(pa.string()), split_words(texts)).broadcast(spark)
 
 
 def _searched(
@@ -132,9 +142,10 @@ def _searched(
     """``docs`` with one more column, of the type `_HITS`, and the name of that column."""
 
     def hits_of(part: Broadcast) -> Column:
-        return map_texts(
-            lambda shard: _hits(shard, part.value, window_words), "text", _HITS, shard_bytes
-        )
+        def search_shard(shard: pa.Array) -> pa.Array:
+            return _hits(shard, _Items.received(part), window_words)
+
+        return map_texts(search_shard, "text", _HITS, shard_bytes)
 
     hits, more = free_name(docs, "hits"), free_name(docs, "more_hits")
     parts = _parts(benchmark)

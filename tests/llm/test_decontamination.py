@@ -1,5 +1,6 @@
 import hashlib
 import os
+import pickle
 import random
 from collections import defaultdict
 
@@ -122,6 +123,15 @@ def test_each_document_learns_its_longest_match(spark):
     assert tuples(found, "doc_id", "longest_match") == list(enumerate(expected))
 
 
+def test_executors_can_load_the_benchmark_without_the_package(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(
+        spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value)
+    )
+    with_contamination(frame(spark, []), frame(spark, [(1, "item")], ITEMS))
+    assert sent and b"squadlake" not in pickle.dumps(sent)
+
+
 def test_empty_tables(spark):
     assert decontaminate(frame(spark, [(1, "kept")]), frame(spark, [], ITEMS)).count() == 1
     assert with_contamination(frame(spark, []), frame(spark, [(1, "item")], ITEMS)).collect() == []
