@@ -1,14 +1,16 @@
 """Counts the other nodes with which each node shares at least one group."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from squadlake import session
 from squadlake.operators.lookup import attach
 from squadlake.workspace import Measured, measure, pin
 
-_CASES_PER_BLOCK = 512
-_TILES_PER_TASK = 16
+_CASES_PER_BLOCK = 2048
+_TILES_PER_TASK = 256
 
 
 def partner_counts(memberships: DataFrame, narrow_size: int = 16) -> DataFrame:
@@ -55,14 +57,13 @@ def _wide_partners(signatures: Measured) -> DataFrame:
         "node", "group", F.slice("signature", 1, F.col("index")).alias("wider")
     )
     cases = pin(steps.groupBy("group", "wider").count())
-    not_met_yet = F.when(F.arrays_overlap("wider", "theirs"), 0).otherwise(F.col("count"))
     itself = (F.array_size("wider") == 0).cast("int")
-    gains = _in_tiles(cases).groupBy("group", "wider").agg((F.sum(not_met_yet) - itself).alias("n"))
+    gains = _not_met_yet(cases).groupBy("group", "wider").agg((F.sum("n") - itself).alias("n"))
     return attach(steps, gains, ["group", "wider"]).select("node", "n")
 
 
-def _in_tiles(cases: DataFrame) -> DataFrame:
-    """Sets each case beside the others of its group, as ``theirs`` and their ``count``.
+def _not_met_yet(cases: DataFrame) -> DataFrame:
+    """Rows (group, wider, n) that add up to the group's nodes which are in none of ``wider``.
 
     A group's cases are cut into blocks, and each pair of blocks is a tile of bounded work. Tiles
     are small in bytes, so the number of tasks is fixed here, where Spark will not reduce it.
@@ -74,14 +75,29 @@ def _in_tiles(cases: DataFrame) -> DataFrame:
     n_tiles = blocks.rows.agg(F.sum(n_blocks * n_blocks)).first()[0]
     n_tasks = max(session.cores(cases.sparkSession), n_tiles // _TILES_PER_TASK)
     dealt = attach(cases, blocks, ["group"])
-    own, every = F.pmod(F.xxhash64("wider"), n_blocks), F.explode(
-        F.sequence(F.lit(0), n_blocks - 1)
-    )
-    ours = dealt.select("group", own.alias("x"), every.alias("y"), "wider")
-    others = dealt.select(
-        "group", every.alias("x"), own.alias("y"), F.col("wider").alias("theirs"), "count"
-    )
-    tile = ["group", "x", "y"]
-    return ours.repartition(n_tasks, *tile).join(
-        others.repartition(n_tasks, *tile).hint("merge"), tile
+    own = F.pmod(F.xxhash64("wider"), n_blocks)
+    every = F.explode(F.sequence(F.lit(0), n_blocks - 1))
+
+    def by_tile(x: Column, y: Column) -> GroupedData:
+        tile = ["group", "x", "y"]
+        placed = dealt.select("group", x.alias("x"), y.alias("y"), "wider", "count")
+        return placed.toDF(*placed.columns).repartition(n_tasks, *tile).groupBy(tile)
+
+    result = cases.select("group", "wider", F.col("count").alias("n")).schema.toNullable()
+    return by_tile(own, every).cogroup(by_tile(every, own)).applyInArrow(_count_tile, result)
+
+
+def _count_tile(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+    """For each of ``ours``, the summed count of those of ``theirs`` that share no group with it."""
+    wider = pa.chunked_array(ours["wider"].chunks + theirs["wider"].chunks).combine_chunks()
+    rows = wider.value_parent_indices().to_numpy()
+    columns = wider.flatten().dictionary_encode().indices.to_numpy()
+    apart = np.ones((len(ours), len(theirs)), bool)
+    for word in np.unique(columns // 64):
+        masks, own = np.zeros(len(wider), np.uint64), columns // 64 == word
+        np.bitwise_or.at(masks, rows[own], np.uint64(1) << (columns[own] % 64).astype(np.uint64))
+        apart &= (masks[: len(ours), None] & masks[len(ours) :]) == 0
+    lists = ours["wider"].cast(pa.list_(ours["group"].type))
+    return pa.table(
+        {"group": ours["group"], "wider": lists, "n": apart @ theirs["count"].to_numpy()}
     )
