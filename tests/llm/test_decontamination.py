@@ -52,7 +52,9 @@ def test_the_query_matches_brute_force(spark, sample_dir):
         digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
         tainted = bool(hit) and 20 * len(hit) >= n_words
         expected.append((doc["doc_id"], n_words, len(hit), len(ids), digest, tainted))
-    assert tuples(queries.benchmark_contamination(spark, sample_dir)) == sorted(expected)
+    found = tuples(queries.benchmark_contamination(spark, sample_dir))
+    assert [row[:-1] for row in found] == sorted(expected)
+    assert all(bool(n_hit) <= longest <= n_hit for _, _, n_hit, *_, longest in found)
     assert any(row[-1] for row in expected)
 
 
