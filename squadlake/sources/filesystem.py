@@ -83,24 +83,25 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     What was at ``path`` is never removed. It stays beside it as ``_NAME.replaced_TIME_ID``.
     """
     file_system, target = _resolve(spark, qualified(spark, path))
-    if not file_system.exists(target):
-        yield path
-        return
+    # Spark would take a name with an equals sign for a partition, despite its underscore.
+    hidden = f"{target.getParent()}/_{target.getName().replace('=', '-')}"
     mark = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}_{uuid.uuid4().hex}"
-    incoming, replaced = (
-        _resolve(spark, f"{target.getParent()}/_{target.getName()}.{role}_{mark}")[1]
-        for role in ("incoming", "replaced")
+    aside, incoming, replaced = (
+        _resolve(spark, f"{hidden}.{ending}")[1]
+        for ending in (f"incoming_{mark}", f"incoming_{mark}/content", f"replaced_{mark}")
     )
     try:
         yield incoming.toString()
-        _rename(file_system, target, replaced)
+        if was_there := file_system.exists(target):
+            _rename(file_system, target, replaced)
         try:
             _rename(file_system, incoming, target)
         except Exception:
-            _rename(file_system, replaced, target)
+            if was_there:
+                _rename(file_system, replaced, target)
             raise
     finally:
-        file_system.delete(incoming, True)
+        file_system.delete(aside, True)
     spark.catalog.refreshByPath(path)
 
 
