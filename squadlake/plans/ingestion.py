@@ -12,6 +12,7 @@ from squadlake.operators import calls
 from squadlake.operators.lookup import attach
 from squadlake.operators.parsing import with_document
 from squadlake.operators.timeline import Timeline
+from squadlake.plans import failures
 from squadlake.sources import filesystem, tables
 from squadlake.sources.landing import land, read_envelopes, read_landing
 from squadlake.sources.service import Service, fetch
@@ -19,14 +20,7 @@ from squadlake.sources.service import Service, fetch
 logger = logging.getLogger(__name__)
 
 MODES = ("api", "test")
-_LIKELY_CAUSES = {
-    "forbidden": "the access key is wrong or its quota is used up",
-    "not_found": "the address or the team id is wrong",
-    "http_error": "the service is overloaded or out of order",
-    "timeout": "the service did not answer in time",
-    "connection_error": "the service could not be reached",
-    "bad_body": "the answer was not a JSON object, or too long to parse",
-}
+_OUTCOMES = (calls.OK, *failures.LIKELY_CAUSES)
 _SHAPE_COLUMNS = ("is_valid", "reason", "n_groups", "n_first_members", "n_members")
 
 
@@ -81,9 +75,9 @@ def fetch_and_land(
     spark = teams.sparkSession
     call_log = call_log or workspace.new_folder(spark, "calls")
     filesystem.require_apart(spark, landing, call_log)
-    made, n_ok, failures = _call_and_record(teams, service, call_log)
-    if strict and failures:
-        raise FetchError(f"Requests failed: {failures}")
+    made, n_ok, failed = _call_and_record(teams, service, call_log)
+    if strict and failed:
+        raise FetchError(f"Requests failed: {failed}")
     if not n_ok and filesystem.exists(spark, landing):
         logger.warning("No request succeeded; %s is left as it was", landing)
         return made, False
@@ -164,16 +158,14 @@ def _call_and_record(
     """
     outcomes = Observation()
     made = _with_was_stamped(calls.with_outcome(fetch(teams, service))).observe(
-        outcomes,
-        *(F.count_if(F.col("outcome") == name).alias(name) for name in (calls.OK, *_LIKELY_CAUSES)),
+        outcomes, *(F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES)
     )
     stored = tables.append_to_table(made, f"{call_log}/run={uuid.uuid4()}")
-    failures = {outcome: count for outcome, count in outcomes.get.items() if count}
-    n_ok = failures.pop(calls.OK, 0)
+    failed = {outcome: count for outcome, count in outcomes.get.items() if count}
+    n_ok = failed.pop(calls.OK, 0)
     logger.info("%d of %d requests succeeded", n_ok, stored.n_written)
-    for outcome, count in failures.items():
-        logger.warning("%d requests ended in %s: %s", count, outcome, _LIKELY_CAUSES[outcome])
-    return stored.rows, n_ok, failures
+    failures.warn(failed, service)
+    return stored.rows, n_ok, failed
 
 
 def _with_was_stamped(parsed: DataFrame) -> DataFrame:
