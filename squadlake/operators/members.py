@@ -3,6 +3,9 @@
 Documents come either as nested columns or as a variant column named ``document``.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,14 +35,50 @@ _UNTYPED_SQUAD = """array<struct<type: string, members: array<struct<
     id: variant, name: string, age: variant, nationality: string, position: string,
     stats: struct<goals: variant, assists: variant, appearances: variant, transfer_value: variant>
 >>>>"""
+FIELD_TYPES = {
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "string": T.StringType(),
+}
+_TAKEN_NAMES = (*schemas.GOLD.names, "position_group_key", "group_index", "member_index", "member")
+
+
+@dataclass(frozen=True)
+class MemberField:
+    """A further column for Silver and Gold, such as ``("minutes", "stats.minutes", "int")``.
+
+    ``path`` leads from the member to the value, by case-sensitive keys. The value is read as
+    leniently as the usual ones, and never decides whether a member is kept.
+    """
+
+    name: str
+    path: str
+    type: str
+
+    def __post_init__(self) -> None:
+        if not all(map(str.isidentifier, [self.name, *self.path.split(".")])):
+            raise ValueError(f"Names and keys may hold only letters, digits and _: {self}")
+        if self.name.lower() in _TAKEN_NAMES:
+            raise ValueError(f"The layers have a column {self.name} already")
+        if self.type not in FIELD_TYPES:
+            raise ValueError(f"Unknown type {self.type!r}; use one of {', '.join(FIELD_TYPES)}")
+
+    @property
+    def column(self) -> T.StructField:
+        return T.StructField(self.name, FIELD_TYPES[self.type])
+
+
+Fields = Sequence[MemberField]
 
 
-def squad_of(docs: DataFrame) -> Column:
+def squad_of(docs: DataFrame, fields: Fields = ()) -> Column:
     """The array of groups. A group, member or stats that is no object is null."""
+    squad_type = _squad_type(fields) if fields else _UNTYPED_SQUAD
     if "document" in docs.columns:
         session.require_utf8(docs.sparkSession)
-        return documents.squad_as(F.col("document"), _UNTYPED_SQUAD)
-    wanted = T.StructType.fromDDL(f"list struct<squad: {_UNTYPED_SQUAD}>")
+        return documents.squad_as(F.col("document"), squad_type)
+    wanted = T.StructType.fromDDL(f"list struct<squad: {squad_type}>")
     found = docs.schema["response"].dataType if "response" in docs.columns else T.NullType()
     if has_shape(found, wanted):
         return F.col(documents.SQUAD_PATH)
@@ -47,22 +86,26 @@ def squad_of(docs: DataFrame) -> Column:
     return reshaped(F.col("response"), found, wanted)["list"]["squad"]
 
 
-def explode_groups(docs: DataFrame, *carry: str, keep_empty: bool = False) -> DataFrame:
+def explode_groups(
+    docs: DataFrame, *carry: str, keep_empty: bool = False, fields: Fields = ()
+) -> DataFrame:
     """One row per group: ``carry``, group_index, position_group and members.
 
     With ``keep_empty``, a null or empty array gives one row with a null index instead of none.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    groups = docs.select(*carry, explode(squad_of(docs)).alias("group_index", "group"))
+    groups = docs.select(*carry, explode(squad_of(docs, fields)).alias("group_index", "group"))
     return groups.select(
         *carry, "group_index", F.col("group.type").alias("position_group"), "group.members"
     )
 
 
-def explode_members(docs: DataFrame, *carry: str, keep_empty: bool = False) -> DataFrame:
+def explode_members(
+    docs: DataFrame, *carry: str, keep_empty: bool = False, fields: Fields = ()
+) -> DataFrame:
     """One row per element of a members array, null ones too, unchanged in ``member``."""
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    return explode_groups(docs, *carry, keep_empty=keep_empty).select(
+    return explode_groups(docs, *carry, keep_empty=keep_empty, fields=fields).select(
         *carry,
         "group_index",
         "position_group",
@@ -70,14 +113,19 @@ def explode_members(docs: DataFrame, *carry: str, keep_empty: bool = False) -> D
     )
 
 
-def typed_members(docs: DataFrame, *carry: str, keep_empty: bool = False) -> DataFrame:
+def typed_members(
+    docs: DataFrame, *carry: str, keep_empty: bool = False, fields: Fields = ()
+) -> DataFrame:
     """`explode_members` plus the player columns, null wherever a value cannot be read."""
-    members = explode_members(docs, *carry, keep_empty=keep_empty)
+    members = explode_members(docs, *carry, keep_empty=keep_empty, fields=fields)
     typed = {
         name: _read_field(members.schema, path, schemas.PLAYER[name].dataType)
         for name, path in PLAYER_SOURCES.items()
     }
     typed["transfer_value_eur"] = F.coalesce(typed["transfer_value_eur"], F.lit(UNKNOWN_VALUE))
+    for field in fields:
+        path = f"member.{field.path}"
+        typed[field.name] = _read_field(members.schema, path, field.column.dataType)
     return with_columns_once(members, typed)
 
 
@@ -100,10 +148,26 @@ def rejection() -> Column:
     )
 
 
-def kept_members(docs: DataFrame, *carry: str) -> DataFrame:
-    """The members that pass Silver's filter: ``carry``, their places and the player columns."""
-    kept = typed_members(docs, *carry).where(rejection().isNull())
-    return kept.select(*carry, "group_index", "member_index", *PLAYER_SOURCES)
+def kept_members(docs: DataFrame, *carry: str, fields: Fields = ()) -> DataFrame:
+    """The members that pass Silver's filter: ``carry``, places, player columns and ``fields``."""
+    kept = typed_members(docs, *carry, fields=fields).where(rejection().isNull())
+    further = (field.name for field in fields)
+    return kept.select(*carry, "group_index", "member_index", *PLAYER_SOURCES, *further)
+
+
+def _squad_type(fields: Fields) -> str:
+    """The squad's type, widened by a variant at the path of each field."""
+    squad = T.DataType.fromDDL(_UNTYPED_SQUAD)
+    for field in fields:
+        level = squad.elementType["members"].dataType.elementType
+        keys = field.path.split(".")
+        for depth, key in enumerate(keys, start=1):
+            if not isinstance(level, T.StructType):
+                raise ValueError(f"{field.path} leads through a value that is read as a whole")
+            if key not in level.names:
+                level.add(key, T.StructType() if depth < len(keys) else T.VariantType())
+            level = level[key].dataType
+    return squad.simpleString()
 
 
 def _read_field(schema: T.StructType, path: str, target: T.DataType) -> Column:

@@ -13,7 +13,7 @@ from squadlake import schemas, session
 from squadlake.functions import documents, variants
 from squadlake.operators.parsing import may_be_too_long, with_document
 from squadlake.sources.landing import CORRUPT_TEXT, SMALL_FILE_SETTINGS, TEXT_READERS, read_landing
-from squadlake.sources.tables import Stored, replace_table
+from squadlake.sources.tables import Stored, constrained, replace_table
 
 logger = logging.getLogger(__name__)
 
@@ -43,12 +43,18 @@ def bronze_rows(texts: DataFrame, keep_all_text: bool = False) -> DataFrame:
     )
 
 
-def load_bronze(spark: SparkSession, landing: str, path: str, layout: str | None = None) -> Stored:
+def load_bronze(
+    spark: SparkSession,
+    landing: str,
+    path: str,
+    layout: str | None = None,
+    constraint: Column | None = None,
+) -> Stored:
     """Replaces the Bronze table with the landing's documents, and logs their schema and flaws."""
     with session.overridden(spark, SMALL_FILE_SETTINGS if layout != "table" else {}):
         raw = read_landing(spark, landing, layout)
         is_text = layout is None or layout in TEXT_READERS
-        rows = bronze_rows(without_blanks(raw)) if is_text else raw
+        rows = constrained(bronze_rows(without_blanks(raw)) if is_text else raw, constraint)
         seen = Observation()
         stored = replace_table(rows.observe(seen, *_findings(rows, is_text)), path)
     found = seen.get

@@ -13,7 +13,7 @@ from squadlake.operators import members
 from squadlake.operators.lookup import attach
 from squadlake.operators.ranking import with_dense_rank, with_group_rank
 from squadlake.plans import reports
-from squadlake.sources.tables import Stored, read_table, replace_table
+from squadlake.sources.tables import Stored, constrained, read_table, replace_table
 from squadlake.workspace import pin
 
 logger = logging.getLogger(__name__)
@@ -70,16 +70,22 @@ def store_by_group(rows: DataFrame, path: str) -> Stored:
     return stored._replace(rows=stored.rows.drop(GROUP_KEY))
 
 
-def store_gold(silver: DataFrame, path: str, carry: Sequence[str] = ()) -> Stored:
+def store_gold(
+    silver: DataFrame, path: str, carry: Sequence[str] = (), constraint: Column | None = None
+) -> Stored:
     """Replaces the whole Gold table."""
-    return store_by_group(gold_rows(silver, carry), path)
+    return store_by_group(constrained(gold_rows(silver, carry), constraint), path)
 
 
 def build_gold(
-    spark: SparkSession, silver_path: str, path: str, carry: Sequence[str] = ()
+    spark: SparkSession,
+    silver_path: str,
+    path: str,
+    carry: Sequence[str] = (),
+    constraint: Column | None = None,
 ) -> Stored:
     """Builds Gold from stored Silver, stores the summary per group and logs the top ten."""
-    stored = store_gold(read_table(spark, silver_path), path, carry)
+    stored = store_gold(read_table(spark, silver_path), path, carry, constraint)
     summary = replace_table(reports.summarise(stored.rows, "position_group"), f"{path}/{_SUMMARY}")
     first_groups = reports.render(summary.rows.orderBy("position_group"))
     logger.info("Gold holds %d players", stored.n_written)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from squadlake import schemas
+from squadlake.operators.members import Fields
 from squadlake.plans import bronze, gold, ingestion, reports, silver
 from squadlake.sources import catalog, filesystem
 from squadlake.sources.service import Service
@@ -38,6 +40,10 @@ class TableNames(NamedTuple):
     silver: str
     gold: str
 
+    def within(self, database: str) -> TableNames:
+        """The full names, quoted for SQL."""
+        return TableNames._make(catalog.table_name(database, name) for name in self)
+
 
 TABLE_NAMES = TableNames("bronze_squads", "silver_players", "gold_performance")
 
@@ -51,38 +57,59 @@ def run(
     names: TableNames = TABLE_NAMES,
     layout: str | None = None,
     carry: Sequence[str] = (),
+    fields: Fields = (),
+    constraints: Mapping[str, Column] | None = None,
     run_id: str | None = None,
     before_layer: Callable[[str], None] = lambda layer: None,
 ) -> DataFrame:
     """Rebuilds each layer from the stored one before it, registers all three and returns Gold.
 
-    ``carry`` names Bronze columns to keep through Silver and Gold, such as an envelope's team_id.
+    ``carry`` names Bronze columns to keep through Silver and Gold, such as an envelope's team_id,
+    and ``fields`` further values of each member. ``constraints`` gives, by layer, a condition that
+    each row must meet while it is written.
     ``before_layer`` gets the name of each layer that is about to be replaced. It may check the ones
     before and raise, for instance to keep the last Gold when Silver has shrunk suspiciously.
 
-    A failure stops the run. Earlier layers stay written, and the others as they were before. With
-    the same ``run_id``, a second call skips the layers which the failed attempt had finished.
+    A failure stops the run. Earlier layers stay written, and the others as they were before, both
+    at their paths and under names that are registered already. With the same ``run_id``, a second
+    call skips the layers which the failed attempt had finished.
     """
+    constraints = constraints or {}
+    if unknown := constraints.keys() - Layers._fields:
+        raise ValueError(f"Constraints for unknown layers: {sorted(unknown)}")
+    further = [*carry, *(field.name for field in fields)]
     steps = {
-        "bronze": lambda: bronze.load_bronze(spark, landing, layers.bronze, layout),
-        "silver": lambda: silver.build_silver(spark, layers.bronze, layers.silver, carry),
-        "gold": lambda: gold.build_gold(spark, layers.silver, layers.gold, carry),
+        "bronze": partial(bronze.load_bronze, spark, landing, layers.bronze, layout),
+        "silver": partial(silver.build_silver, spark, layers.bronze, layers.silver, carry, fields),
+        "gold": partial(gold.build_gold, spark, layers.silver, layers.gold, further),
     }
+
+    def publish(*some: str) -> None:
+        bronze_schema = read_table(spark, layers.bronze).schema
+        register(spark, layers, database, bronze_schema, names, carry, fields, only=some)
+
     filesystem.require_apart(spark, landing, *layers)
+    tables = names.within(database)
     marker = run_id and f"_finished_{quote(run_id, safe='')}"
-    may_skip = bool(marker)
-    for layer, path in layers._asdict().items():
+    may_skip, unpublished = bool(marker), list(Layers._fields)
+    for layer, path, table in zip(Layers._fields, layers, tables):
         may_skip = may_skip and filesystem.exists(spark, f"{path}/{marker}")
         if may_skip:
             logger.info("Run %s has built %s already", run_id, path)
             continue
         before_layer(layer)
-        steps[layer]()
+        try:
+            steps[layer](constraint=constraints.get(layer))
+        except Exception:
+            logger.error("The run stops: building the %s table at %s failed", layer, path)
+            raise
+        if spark.catalog.tableExists(table):
+            publish(layer)
+            unpublished.remove(layer)
         if marker:
             filesystem.create_marker(spark, f"{path}/{marker}", overwrite=True)
-    bronze_schema = read_table(spark, layers.bronze).schema
-    registered = register(spark, layers, database, bronze_schema, names=names, carry=carry)
-    return spark.table(registered.gold).select(*carry, *schemas.GOLD.names)
+    publish(*unpublished)
+    return spark.table(tables.gold).select(*further, *schemas.GOLD.names)
 
 
 def fetch_and_rank(
@@ -102,18 +129,21 @@ def register(
     layers: Layers,
     database: str,
     bronze_schema: T.StructType,
-    *,
     names: TableNames = TABLE_NAMES,
     carry: Sequence[str] = (),
+    fields: Fields = (),
+    only: Sequence[str] = Layers._fields,
 ) -> TableNames:
-    """Publishes the three folders and returns their full names. No existing name is moved."""
-    carried = [bronze_schema[name] for name in carry]
-    silver_schema = T.StructType([*carried, *schemas.SILVER])
-    return TableNames(
-        catalog.register_table(spark, database, names.bronze, layers.bronze, bronze_schema),
-        catalog.register_table(spark, database, names.silver, layers.silver, silver_schema),
-        register_gold(spark, layers.gold, database, names.gold, carried),
-    )
+    """Publishes the three folders, or ``only`` some, and returns the full names. None is moved."""
+    further = [*(bronze_schema[name] for name in carry), *(field.column for field in fields)]
+    if "bronze" in only:
+        catalog.register_table(spark, database, names.bronze, layers.bronze, bronze_schema)
+    if "silver" in only:
+        silver_schema = T.StructType([*further, *schemas.SILVER])
+        catalog.register_table(spark, database, names.silver, layers.silver, silver_schema)
+    if "gold" in only:
+        register_gold(spark, layers.gold, database, names.gold, further)
+    return names.within(database)
 
 
 def register_gold(

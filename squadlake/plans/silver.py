@@ -3,26 +3,29 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake import schemas
 from squadlake.operators import members
-from squadlake.sources.tables import Stored, read_table, replace_table
+from squadlake.sources.tables import Stored, constrained, read_table, replace_table
 
 logger = logging.getLogger(__name__)
 
 PLACES = ("group_index", "member_index")
 
 
-def silver_rows(bronze: DataFrame, carry: Sequence[str] = (), places: bool = False) -> DataFrame:
+def silver_rows(
+    bronze: DataFrame, carry: Sequence[str] = (), places: bool = False, fields: members.Fields = ()
+) -> DataFrame:
     """The kept members, all with the same processing time.
 
     ``carry`` names Bronze columns to repeat on each member, such as the team. ``places`` adds
-    where in the document the member stood.
+    where in the document the member stood, and ``fields`` further values of the member.
     """
-    return members.kept_members(bronze, *carry).select(
+    return members.kept_members(bronze, *carry, fields=fields).select(
         *carry,
+        *(field.name for field in fields),
         *(PLACES if places else ()),
         *schemas.PLAYER.names,
         F.current_timestamp().alias("processed_at"),
@@ -38,10 +41,16 @@ def quarantined_rows(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def build_silver(
-    spark: SparkSession, bronze_path: str, path: str, carry: Sequence[str] = ()
+    spark: SparkSession,
+    bronze_path: str,
+    path: str,
+    carry: Sequence[str] = (),
+    fields: members.Fields = (),
+    constraint: Column | None = None,
 ) -> Stored:
     """Replaces the Silver table with the members of stored Bronze."""
-    stored = replace_table(silver_rows(read_table(spark, bronze_path), carry), path)
+    rows = silver_rows(read_table(spark, bronze_path), carry, fields=fields)
+    stored = replace_table(constrained(rows, constraint), path)
     logger.info("Silver holds %d players", stored.n_written)
     return stored
 

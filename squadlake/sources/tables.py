@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return spark.read.load(path, schema=declared).select(*schema.names)
 
 
+def constrained(rows: DataFrame, constraint: Column | None) -> DataFrame:
+    """``rows``, whose write fails at a row for which ``constraint`` is false. Null passes."""
+    if constraint is None:
+        return rows
+    broken = F.raise_error(F.lit(f"A row breaks the constraint {constraint}"))
+    return rows.where(F.when(~constraint, broken).isNull())
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Stored:
     """Replaces the whole table, once all of ``rows`` are written. A failure leaves it as it was."""
     with filesystem.replacing(rows.sparkSession, path) as folder:
