@@ -9,15 +9,21 @@ from squadlake.sources.tables import Stored, append_to_table, read_table
 from squadlake.workspace import pin
 
 
+def new_files(spark: SparkSession, landing: str, path: str) -> DataFrame:
+    """The rows of `inventory.list_files` for the landed files that Bronze lacks."""
+    files = inventory.list_files(spark, landing)
+    if not filesystem.exists(spark, path):
+        return files
+    known = read_table(spark, path, files.select("source_file").schema)
+    return pin(files.join(known, "source_file", "anti"))
+
+
 def append_new_files(spark: SparkSession, landing: str, path: str, run_number: int) -> Stored:
     """Adds the landed files that Bronze lacks, empty and corrupt ones too, with their exact text.
 
     Only names are compared, so a file that is stored already is never opened again.
     """
-    files = inventory.list_files(spark, landing)
-    if filesystem.exists(spark, path):
-        known = read_table(spark, path, files.select("source_file").schema)
-        files = pin(files.join(known, "source_file", "anti"))
+    files = new_files(spark, landing, path)
     rows = bronze_rows(inventory.read_listed(files, landing), keep_all_text=True)
     return append_to_table(rows.withColumn("run_number", F.lit(run_number)), path)
 

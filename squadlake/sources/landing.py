@@ -68,7 +68,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     The executors list the folder, unless only Hadoop can reach it; then empty files are left out.
     """
     if inventory.can_list(spark, folder):
-        return _without_envelopes(
+        return without_envelopes(
             inventory.read_listed(inventory.list_files(spark, folder), folder)
         )
     return _file_texts(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
@@ -131,10 +131,10 @@ def read_landing(spark: SparkSession, folder: str, layout: str | None = None) ->
 def _file_texts(files: DataFrame, folder: str) -> DataFrame:
     prefix = filesystem.qualified(files.sparkSession, folder) + "/"
     name = F.replace("path", F.lit(prefix)).alias("source_file")
-    return _without_envelopes(files.select(name, F.col("content").cast("string")))
+    return without_envelopes(files.select(name, F.col("content").cast("string")))
 
 
-def _without_envelopes(texts: DataFrame) -> DataFrame:
+def without_envelopes(texts: DataFrame) -> DataFrame:
     """Fails at an envelope, which read as a document would silently hold no players."""
     content = F.col("content")
     advice = F.format_string("%s holds envelopes; read it with that layout", "source_file")

@@ -1,7 +1,5 @@
 """Merges give the same table whatever the order of their batches, and however often they run."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -14,6 +12,7 @@ from squadlake.sources.keyed import KeyedTable
 from squadlake.workspace import pin
 from tests.support.builders import day, snapshot_row, snapshots
 from tests.support.comparing import assert_same_rows, tuples
+from tests.support.files import data_files
 
 BATCHES = [
     [snapshot_row(1, 10, 5), snapshot_row(2, 11, 5), snapshot_row(3, 20, 5, team_id=2)],
@@ -28,10 +27,6 @@ def table(tmp_path) -> KeyedTable:
     return KeyedTable(str(tmp_path))
 
 
-def data_files(folder: Path) -> dict[Path, int]:
-    return {file: file.stat().st_mtime_ns for file in folder.rglob("part-*")}
-
-
 @pytest.mark.parametrize("order", ORDERS)
 def test_upserts_keep_the_newest_row_and_the_first_time(spark, table, order):
     for number in order:
