@@ -17,9 +17,18 @@ def utc_month(instant: Column | str) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
+def utc_week(instant: Column | str) -> Column:
+    """The Monday of the instant's week."""
+    return F.trunc(utc_date(instant), "week")
+
+
 def season(instant: Column | str) -> Column:
     """The year in which the instant's season began."""
-    return F.year(F.add_months(utc_date(instant), 1 - SEASON_START_MONTH))
+    return season_of_date(utc_date(instant))
+
+
+def season_of_date(day: Column | str) -> Column:
+    return F.year(F.add_months(day, 1 - SEASON_START_MONTH))
 
 
 def iso_text(instant: Column | str) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake import schemas
-from squadlake.incremental import gold, silver
-from squadlake.sources import datasets
+from squadlake.incremental import gold, silver, star
+from squadlake.sources import catalog, datasets
 from squadlake.sources.keyed import KeyedTable
 from squadlake.workspace import new_folder, pin
 
@@ -73,6 +73,14 @@ def gold_incremental_refresh(
     return gold.changes(old, new)
 
 
+def bi_star_schema(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Publishes the history as a star, up to a cutoff and then in full, and reads it in SQL."""
+    snapshots, teams = datasets.player_snapshots(spark, data_dir), datasets.teams(spark, data_dir)
+    root, database = new_folder(spark, "star"), catalog.scratch_database(spark, "star")
+    star.publish(snapshots.where(F.col("loaded_at") < cutoff), teams, root, database)
+    return star.labelled_facts(spark, star.publish(snapshots, teams, root, database))
+
+
 def _deliveries(snapshots: DataFrame, cutoff: datetime) -> list[DataFrame]:
     """The punctual rows from before ``cutoff``, those from then on, and all late rows.
 

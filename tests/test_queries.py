@@ -14,8 +14,9 @@ from squadlake.sources import datasets
 from tests.support.comparing import assert_matches_sql, tuples
 
 QUERIES = named_queries()
-# For these, SQL can state everything but one column.
+# Statements with a name of their own, and the column that they cannot state, if there is one.
 PARTLY_STATED = {
+    "bi_star_schema": ("labelled_facts",),
     "silver_build": ("silver_players", "processed_at"),
     "stamp_provenance": ("payload_stamps", "document"),
 }
