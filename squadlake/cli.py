@@ -5,14 +5,18 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
 from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from squadlake.analytics import queries as analytics
+from squadlake.incremental import compaction, scheduled, star
 from squadlake.incremental import queries as incremental
 from squadlake.models import queries as models
 from squadlake.monitoring import queries as monitoring
+from squadlake.operators.members import MemberField
 from squadlake.plans import ingestion, medallion, reports
 from squadlake.plans import queries as plans
 from squadlake.quality import queries as quality
@@ -22,6 +26,7 @@ from squadlake.sources.service import Service
 
 # Read from the environment, because other users of a machine can see a command line.
 ACCESS_KEY_VARIABLE = "SQUADLAKE_ACCESS_KEY"
+DATABASE = "football_db"
 QUERY_MODULES = (plans, incremental, quality, monitoring, analytics, models)
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -87,12 +92,43 @@ def _run(options: argparse.Namespace) -> None:
         names=names,
         layout=options.layout,
         carry=options.carry,
+        fields=[MemberField(*field) for field in options.field],
+        constraints=_constraints(options.require),
         run_id=options.run_id,
     )
     gold_table = catalog.table_name(options.database, names.gold)
     print(reports.render(reports.sql_leaderboard(spark, gold_table)))
 
 
+def _constraints(requirements: Sequence[Sequence[str]]) -> dict[str, Column]:
+    by_layer: dict[str, Column] = {}
+    for layer, condition in requirements:
+        met = F.expr(condition)
+        by_layer[layer] = by_layer[layer] & met if layer in by_layer else met
+    return by_layer
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    """Take newly landed files into the layers, and publish each team's newest squad as Gold."""
+    spark, layers = build_session(), medallion.Layers.under(options.root)
+    done = scheduled.refresh(spark, options.landing, layers, options.database)
+    print(reports.render(reports.sql_leaderboard(spark, done.gold_table)))
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files in past months of a Silver history."""
+    target_bytes = options.target_mib * 1024 * 1024
+    months = compaction.compact(build_session(), options.history, options.before, target_bytes)
+    print(f"Compacted {len(months)} months")
+
+
+def _star(options: argparse.Namespace) -> None:
+    """Publish a Silver history as facts with player, team and date dimensions."""
+    spark = build_session()
+    history, teams = (tables.read_table(spark, path) for path in (options.history, options.teams))
+    print(*star.publish(history, teams, options.root, options.database), sep="\n")
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run one of the listed queries on the tables of a data folder."""
     result = named_queries()[options.name](build_session(), options.data)
@@ -132,12 +168,44 @@ def _parser() -> argparse.ArgumentParser:
     run = add_command("run", _run)
     run.add_argument("landing", help="the landing folder, or a single file")
     run.add_argument("root", help="the folder for the tables bronze, silver and gold")
-    run.add_argument("--database", default="football_db", help="where to register the tables")
+    run.add_argument("--database", default=DATABASE, help="where to register the tables")
     run.add_argument("--names", nargs=3, default=medallion.TABLE_NAMES, help="their three names")
     run.add_argument("--layout", choices=landing.READERS, help="how the documents lie")
     run.add_argument("--carry", nargs="+", default=(), help="Bronze columns to keep up to Gold")
+    run.add_argument(
+        "--field",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("NAME", "PATH", "TYPE"),
+        help="a further value of each member for Silver and Gold",
+    )
+    run.add_argument(
+        "--require",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("LAYER", "CONDITION"),
+        help="SQL that every row of a layer must meet, or its last table stays",
+    )
     run.add_argument("--run-id", help="repeat it after a failure to skip the finished layers")
 
+    refresh = add_command("refresh", _refresh)
+    refresh.add_argument("landing", help="the landing folder, with one stamped document per file")
+    refresh.add_argument("root", help="the folder for the tables bronze, silver and gold")
+    refresh.add_argument("--database", default=DATABASE, help="where to register the tables")
+
+    compact = add_command("compact", _compact)
+    compact.add_argument("history", help="a table with a folder per month_start")
+    compact.add_argument("before", type=date.fromisoformat, help="take months over by this day")
+    compact.add_argument("--target-mib", type=int, default=128, help="the wanted size of a file")
+
+    dashboard = add_command("star", _star)
+    dashboard.add_argument("history", help="a table like player_snapshots")
+    dashboard.add_argument("teams", help="a table with team_id and each team's labels")
+    dashboard.add_argument("root", help="the folder for the four tables")
+    dashboard.add_argument("--database", default=DATABASE, help="where to register the tables")
+
     query = add_command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data", help="the data folder")

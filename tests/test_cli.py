@@ -9,9 +9,10 @@ from pathlib import Path
 
 import pytest
 
-from squadlake import cli
+from squadlake import cli, schemas
+from squadlake.incremental.silver import add_to_history
 from squadlake.sources.service import Reply, Service
-from tests.support.builders import document, group, member
+from tests.support.builders import document, frame, group, member, snapshot_row, snapshots
 
 
 @pytest.fixture
@@ -39,6 +40,33 @@ def test_from_the_service_to_the_leaderboard(command, monkeypatch, tmp_path):
     assert board.count("Zoë") == 3
 
 
+def test_a_run_takes_further_fields_and_constraints(spark, command, tmp_path):
+    (tmp_path / "squad.json").write_text(json.dumps(document(group(member(1, shirt=7)))))
+    run = f"run {tmp_path}/squad.json {tmp_path}/lake --database wider --field shirt shirt int"
+    command(f"{run} --require gold shirt>0")
+    with pytest.raises(Exception, match="breaks the constraint"):
+        command(f"{run} --require silver shirt>7 --require silver goals>0")
+    assert spark.table("wider.gold_performance").first().shirt == 7
+
+
+def test_a_refresh_shows_the_leaderboard(command, tmp_path):
+    stamp = {"team_id": 1, "ingested_at": "2024-02-01T00:00:00Z"}
+    stamped = {"_ingestion_metadata": stamp, **document(group(member(1, name="Zoë")))}
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/squad.json").write_text(json.dumps(stamped))
+    assert "Zoë" in command(f"refresh {tmp_path}/landing {tmp_path}/lake --database refreshed")
+
+
+def test_a_history_is_compacted_and_published_as_a_star(spark, command, tmp_path):
+    history, teams = f"{tmp_path}/history", f"{tmp_path}/teams"
+    for number in range(2):
+        add_to_history(snapshots(spark, [snapshot_row(number, number)]), history)
+    frame(spark, [], schemas.TEAMS).write.save(teams)
+    assert "Compacted 1 " in command(f"compact {history} 2025-01-01")
+    facts, *_ = command(f"star {history} {teams} {tmp_path}/star --database dashboard").split()
+    assert spark.table(facts).count() == 2
+
+
 def test_fetching_needs_an_address_and_a_key(command, monkeypatch, tmp_path):
     monkeypatch.delenv(cli.ACCESS_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match="--url"):
