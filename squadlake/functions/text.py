@@ -9,7 +9,10 @@ from pyspark.sql import types as T
 
 def fold_name(name: Column | str) -> Column:
     """The name without accents, in lower case, with single spaces and none at its ends."""
-    decomposed = F.arrow_udf(_decompose, T.StringType())(name)
+    name = F.col(name) if isinstance(name, str) else name
+    # ASCII names have nothing to decompose, so they are not sent to Python.
+    beyond_ascii = F.when(F.octet_length(name) > F.length(name), name)
+    decomposed = F.coalesce(F.arrow_udf(_decompose, T.StringType())(beyond_ascii), name)
     plain = F.lower(F.regexp_replace(decomposed, r"\p{M}", ""))
     return F.trim(F.regexp_replace(plain, " +", " "))
 

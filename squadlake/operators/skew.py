@@ -8,16 +8,20 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake import session
+from squadlake.workspace import pin
 
-# Bounds the sample and the number of hot keys, however large the input is.
+# Bounds the number of hot keys, however large the input is.
 MAX_SLICES = 50_000
 _SLICES_PER_PARTITION = 4
 _PREFERRED_MAX_SLICE_ROWS = 2_000_000
 _SAMPLES_PER_SLICE = 20
+# Without a known size, a task samples this many rows in full and ever fewer of the later ones.
+_FULLY_SAMPLED_ROWS = 1024
+_ROW_NUMBER_BITS = 33
 
 
 class HotKeys(NamedTuple):
@@ -28,18 +32,23 @@ class HotKeys(NamedTuple):
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> HotKeys | None:
-    """The keys with more than a slice of rows, or None. A known ``n_rows`` saves counting."""
-    n_rows = rows.count() if n_rows is None else n_rows
+    """The keys with more than a slice of rows, or None. ``rows`` is read once at most."""
+    key_hash, sample = F.xxhash64(*keys), None
+    if n_rows is None and keys:
+        sample, n_rows = _sample_and_count(rows.select(key_hash.alias("hash")))
+    elif n_rows is None:
+        n_rows = rows.count()
     per_slice = slice_rows(rows.sparkSession, n_rows)
     if n_rows <= per_slice:
         return None
     if not keys:
         return HotKeys(F.lit(True), math.ceil(n_rows / per_slice))
 
-    key_hash = F.xxhash64(*keys)
-    samples_per_slice = min(_SAMPLES_PER_SLICE, per_slice)
-    sample = rows.select(*keys).sample(fraction=samples_per_slice / per_slice, seed=0)
-    slices = sample.groupBy(key_hash).agg((F.count("*") / samples_per_slice).alias("n_slices"))
+    if sample is None:
+        weight = max(1.0, per_slice / _SAMPLES_PER_SLICE)
+        drawn = rows.select(*keys).sample(fraction=1 / weight, seed=0)
+        sample = drawn.select(key_hash.alias("hash"), F.lit(weight).alias("weight"))
+    slices = sample.groupBy("hash").agg((F.sum("weight") / per_slice).alias("n_slices"))
     hot = dict(slices.where(F.col("n_slices") >= 1).collect())
     return HotKeys(key_hash.isin(*hot), math.ceil(sum(hot.values()))) if hot else None
 
@@ -51,3 +60,16 @@ def slice_rows(spark: SparkSession, n_rows: int) -> int:
         n_rows / _PREFERRED_MAX_SLICE_ROWS,
     )
     return max(session.min_slice_rows(spark), math.ceil(n_rows / min(wanted, MAX_SLICES)))
+
+
+def _sample_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A sample whose rows each stand for ``weight`` others, and the exact number of all rows.
+
+    The chance of being drawn falls with a row's number in its task, so no size need be known and
+    a task's sample grows only with the logarithm of its input.
+    """
+    seen = Observation()
+    number = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
+    weight = F.greatest(F.lit(1.0), number / _FULLY_SAMPLED_ROWS)
+    weighed = rows.observe(seen, F.count("*").alias("rows")).withColumn("weight", weight)
+    return pin(weighed.where(F.rand(0) * F.col("weight") < 1)), seen.get["rows"]

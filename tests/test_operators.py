@@ -102,6 +102,20 @@ def test_a_hot_key_is_shared_among_tasks(spark):
     assert max(per_task.values()) < 5_000
 
 
+def test_hot_keys_are_found_in_one_pass_even_at_the_end_of_a_task(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(300_000, numPartitions=1).select(F.least("id", F.lit(200_000)).alias("key"))
+    hot = hot_keys(rows.mapInArrow(counted, rows.schema), ["key"])
+    assert n_read.value == 300_000
+    assert rows.where(hot.matches).count() == 100_000 and 8 <= hot.n_slices <= 12
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_attach_matches_null_with_null(spark, events, at_any_size, how):
     labels = {"hot": 1, None: 2, "k3": 3, "unused": 4}
