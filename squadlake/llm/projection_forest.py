@@ -68,14 +68,14 @@ class Forest(NamedTuple):
         One priority queue holds the unexplored branches of all trees, by how far the query lies on
         the wrong side of the splits that lead to them.
         """
-        direction = _unit(query).astype(np.float32)
         n_trees, n_leaves = self.offsets.shape
+        # One product for all nodes costs less than a call for each node that is visited.
+        margins = memoryview(self.normals @ _unit(query).astype(np.float32) - self.offsets)
         queue = [(0.0, tree, 1) for tree in range(n_trees)]
         while queue:
             detour, tree, node = heapq.heappop(queue)
             while node < n_leaves:
-                height = float(direction.dot(self.normals[tree, node]))
-                margin = height - self.offsets.item(tree, node)
+                margin = margins[tree, node]
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (detour + abs(margin), tree, node ^ 1))
             yield self.members[tree, _span(node, len(self.points))]
