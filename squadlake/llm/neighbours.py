@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadlake.llm.projection_forest import Forest
@@ -24,6 +24,10 @@ from squadlake.workspace import Measured, measure, pin, pin_as_table
 
 # Given a forest and a block of queries, says how to list the points to rerank for one query.
 _Strategy = Callable[[Forest, np.ndarray], Callable[[np.ndarray], np.ndarray]]
+# Each forest travels once per block and each block once per shard, so equal sizes move the least.
+_PART_BYTES = 16 << 20
+# A small search is cut finer, to have this many tasks, as long as a block repays its probes.
+_MIN_TASKS, _MIN_BLOCK_ROWS = 16, 1024
 
 
 class Index(NamedTuple):
@@ -37,14 +41,14 @@ def build_index(
     vectors: DataFrame,
     n_trees: int = 32,
     leaf_size: int = 64,
-    shard_bytes: int = 16 << 20,
+    shard_bytes: int = _PART_BYTES,
     seed: int = 0,
 ) -> Index:
     """Indexes every usable row, about ``shard_bytes`` of double-precision vectors to a shard."""
     if n_trees < 1 or leaf_size < 2:
         raise ValueError("A forest needs a tree, and leaves of at least two points")
     rows = pin_as_table(_usable(vectors))
-    shards = _n_parts(rows, F.lit(shard_bytes) / (8 * F.col("dimensions")))
+    shards = measure(_n_parts(rows, shard_bytes).drop("count"))
 
     def grow(key: tuple, shard: pa.Table) -> pa.Table:
         dimensions, number = (part.as_py() for part in key)
@@ -67,7 +71,7 @@ def search(
     k: int,
     recall: float = 0.96,
     n_probes: int = 64,
-    block_rows: int = 1024,
+    block_bytes: int = _PART_BYTES,
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found, itself excepted: query_id, rank, vec_id and score.
 
@@ -82,16 +86,18 @@ def search(
         n_leaves = forest.leaves_for_recall(probes, k + 1, recall)
         return lambda query: forest.candidates(query, n_leaves, k + 1)
 
-    return _nearest(index, queries, k, block_rows, through_forest)
+    return _nearest(index, queries, k, block_bytes, through_forest)
 
 
-def search_exactly(index: Index, queries: DataFrame, k: int, block_rows: int = 1024) -> DataFrame:
+def search_exactly(
+    index: Index, queries: DataFrame, k: int, block_bytes: int = _PART_BYTES
+) -> DataFrame:
     """What `search` would return if it missed nothing, by brute force."""
 
     def every_point(forest: Forest, _: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
         return lambda _: np.arange(len(forest.points))
 
-    return _nearest(index, queries, k, block_rows, every_point)
+    return _nearest(index, queries, k, block_bytes, every_point)
 
 
 def measured_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -102,7 +108,7 @@ def measured_recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _nearest(
-    index: Index, queries: DataFrame, k: int, block_rows: int, strategy: _Strategy
+    index: Index, queries: DataFrame, k: int, block_bytes: int, strategy: _Strategy
 ) -> DataFrame:
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
         forest = Forest(**np.load(io.BytesIO(shard["forest"][0].as_py())))
@@ -119,7 +125,7 @@ def _nearest(
         )
 
     rows = pin_as_table(_usable(queries))
-    in_blocks = _dealt(rows, _n_parts(rows, F.lit(block_rows)), "block")
+    in_blocks = _dealt(rows, _n_blocks(rows, index.shards, block_bytes), "block")
     blocks = measure(in_blocks.select("dimensions", "block").distinct())
     every_shard = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("shard")
     asked = attach(in_blocks, index.shards, ["dimensions"], "inner").select("*", every_shard)
@@ -145,9 +151,17 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return unique.withColumn("dimensions", F.size("vector").cast("long"))
 
 
-def _n_parts(rows: DataFrame, part_rows: Column) -> Measured:
-    n_parts = F.least(F.ceil(F.count("*") / part_rows), F.count("*"))
-    return measure(rows.groupBy("dimensions").agg(n_parts.alias("n_parts")))
+def _n_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """Per ``dimensions``, the ``count`` of vectors and the ``n_parts`` that they fill."""
+    by_size = F.ceil(8 * F.col("dimensions") * F.col("count") / part_bytes)
+    return rows.groupBy("dimensions").count().withColumn("n_parts", F.least(by_size, "count"))
+
+
+def _n_blocks(queries: DataFrame, shards: Measured, block_bytes: int) -> Measured:
+    n_shards = shards.renamed(n_parts="n_shards")
+    sized = attach(_n_parts(queries, block_bytes), n_shards, ["dimensions"], "inner")
+    finer = F.ceil(F.least(_MIN_TASKS / F.col("n_shards"), F.col("count") / _MIN_BLOCK_ROWS))
+    return measure(sized.select("dimensions", F.greatest("n_parts", finer).alias("n_parts")))
 
 
 def _dealt(rows: DataFrame, n_parts: Measured, part: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from squadlake.llm import neighbours, queries
 from squadlake.llm.projection_forest import Forest
+from squadlake.workspace import measure
 from tests.llm.support import awkward, frame, stored
 from tests.support.comparing import tuples
 
@@ -36,13 +37,22 @@ def test_recall_holds_over_many_shards_and_uneven_lengths(spark):
     vectors = frame(spark, enumerate(matrix.tolist()), VECTORS)
     index = neighbours.build_index(vectors, n_trees=8, leaf_size=16, shard_bytes=1000 * 24 * 8)
     asked = vectors.where("vec_id % 10 = 0")
-    exact = neighbours.search_exactly(index, asked, 10, block_rows=200)
+    exact = neighbours.search_exactly(index, asked, 10, block_bytes=200 * 24 * 8)
     assert index.forests.count() == 3
     assert neighbours.measured_recall(
-        neighbours.search(index, asked, 10, block_rows=200), exact
+        neighbours.search(index, asked, 10, block_bytes=200 * 24 * 8), exact
     ) > 0.9
 
 
+@pytest.mark.parametrize(
+    ("n_queries", "n_shards", "n_blocks"), [(100, 1, 1), (3000, 2, 3), (150_000, 94, 5)]
+)
+def test_large_searches_copy_each_forest_to_few_blocks(spark, n_queries, n_shards, n_blocks):
+    asked = spark.range(n_queries).selectExpr("64L AS dimensions")
+    shards = measure(spark.range(1).selectExpr("64L AS dimensions", f"{n_shards}L AS n_parts"))
+    assert tuples(neighbours._n_blocks(asked, shards, 16 << 20).rows) == [(64, n_blocks)]
+
+
 def test_clustered_vectors_need_few_candidates():
     chance = np.random.default_rng(2)
     centres = chance.standard_normal((100, 32))
