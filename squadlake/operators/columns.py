@@ -1,4 +1,4 @@
-"""Adds columns that are costly to compute."""
+"""Names working columns, and adds columns that are costly to compute."""
 
 from collections.abc import Mapping
 
@@ -6,6 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def free_name(name: str, *frames: DataFrame) -> str:
+    """A name like ``name`` for a working column, which no column of the ``frames`` has."""
+    taken = {column.lower() for rows in frames for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, but each value is computed once per row however it is used later.
 

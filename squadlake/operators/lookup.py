@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squadlake.operators.columns import free_name
 from squadlake.operators.skew import hot_keys
 from squadlake.workspace import Measured, measure
 
@@ -46,6 +47,6 @@ def attach(
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null and the key columns appear once."""
-    aliases = {key: f"_right_{key}" for key in keys}
+    aliases = {key: free_name(f"_right_{key}", left, right) for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

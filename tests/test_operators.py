@@ -186,3 +186,9 @@ def test_unbeaten_rows_equal_a_comparison_of_all_pairs(spark, at_any_size):
     found = unbeaten(frame(spark, rows, "g string, x int, y int, z long"), ["g"], "x", "y", "z")
     assert 20 < len(expected) < len(rows)
     assert_same_rows(found, expected)
+
+
+def test_a_lookup_keeps_columns_that_are_named_like_its_own(spark):
+    rows = spark.range(2).withColumn("_right_id", F.lit("left"))
+    table = spark.range(1).withColumn("__RIGHT_id", F.lit("right"))
+    assert tuples(attach(rows, table, ["id"])) == [(0, "left", "right"), (1, "left", None)]
