@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from squadlake.sources import filesystem, tables
 
-_BUCKET_PREFIX = "bucket_of_"
+_BUCKET_PREFIX = "hash_bucket_of_"
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,8 @@ class KeyedTable:
     """The table under ``path``, for one writer at a time.
 
     A bucket is the least that an update rewrites, so choose ``n_buckets`` for the table's final
-    size. Frames that were read before an update cannot be used after it unless they are pinned.
+    size, at best as a divisor of the number of shuffle partitions. Frames that were read before an
+    update cannot be used after it unless they are pinned.
     """
 
     path: str
@@ -32,7 +33,8 @@ class KeyedTable:
         return f"{_BUCKET_PREFIX}{self.n_buckets}"
 
     def bucket(self, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.n_buckets)).cast("int")
+        """Uses the hash by which Spark shuffles, so a task grouped by ``key`` fills few buckets."""
+        return F.pmod(F.hash(key), F.lit(self.n_buckets))
 
     def read(
         self,
@@ -41,11 +43,11 @@ class KeyedTable:
         buckets: Collection[int] | None = None,
     ) -> DataFrame | None:
         """The rows, or those of some ``buckets``; None before the first update."""
-        folders = filesystem.matching_names(spark, f"{self.path}/{_BUCKET_PREFIX}*")
+        folders = filesystem.matching_names(spark, f"{self.path}/[^_.]*=*")
         if not folders:
             return None
         if not folders[0].startswith(f"{self.bucket_column}="):
-            raise ValueError(f"{self.path} does not have {self.n_buckets} buckets")
+            raise ValueError(f"{self.path} is not laid out in {self.n_buckets} hash buckets")
         layout = schema and T.StructType([*schema]).add(self.bucket_column, "integer")
         rows = tables.read_table(spark, self.path, layout)
         if buckets is not None:

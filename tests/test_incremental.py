@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from squadlake import schemas
+from squadlake import schemas, session
 from squadlake.incremental import bronze, gold, silver
 from squadlake.operators.snapshots import newest_per_player
 from squadlake.plans.gold import gold_rows
@@ -120,3 +120,10 @@ def test_an_update_that_fails_leaves_the_table(spark, table):
     assert tuples(table.update(table.read(spark).where("id > 2"), "id"), "id") == [(3,)]
     with pytest.raises(ValueError, match="buckets"):
         KeyedTable(table.path, n_buckets=3).read(spark)
+
+
+def test_a_merge_does_not_write_a_file_per_task_and_bucket(spark, table, tmp_path):
+    batch = snapshots(spark, [snapshot_row(n, n) for n in range(400)]).repartition(2)
+    with session.overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        silver.upsert_players(table, batch)
+    assert len(data_files(tmp_path)) == table.n_buckets
