@@ -23,6 +23,7 @@ from squadlake.quality import queries as quality
 from squadlake.session import build_session
 from squadlake.sources import catalog, landing, tables
 from squadlake.sources.service import Service
+from squadlake.workspace import scratch_scope
 
 # Read from the environment, because other users of a machine can see a command line.
 ACCESS_KEY_VARIABLE = "SQUADLAKE_ACCESS_KEY"
@@ -131,10 +132,12 @@ def _star(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run one of the listed queries on the tables of a data folder."""
-    result = named_queries()[options.name](build_session(), options.data)
-    if options.output:
-        result = tables.replace_table(result, options.output).rows
-    print(reports.render(result))
+    spark = build_session()
+    with scratch_scope(spark):
+        result = named_queries()[options.name](spark, options.data)
+        if options.output:
+            result = tables.replace_table(result, options.output).rows
+        print(reports.render(result))
 
 
 def _list(options: argparse.Namespace) -> None:

@@ -76,6 +76,18 @@ def first_bytes(spark: SparkSession, path: str, n_bytes: int) -> bytes:
     return b""
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Makes a new folder below ``parent``, yields it, and removes it when the block ends."""
+    folder = qualified(spark, f"{parent}/scratch_{uuid.uuid4().hex}")
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yields a new folder to write to, which takes the place of ``path`` if the block succeeds.

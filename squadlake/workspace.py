@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +18,7 @@ from squadlake.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _ROW_OVERHEAD_BYTES = 48
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 @dataclass(frozen=True)
@@ -68,6 +71,20 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that `pin_as_table` writes within the block, however the block ends.
+
+    Frames that read them cannot be used afterwards, so store the block's result inside it.
+    """
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Computes ``rows`` once, into a reliable checkpoint, for plans that read it several times."""
     shared_folder(rows.sparkSession)
@@ -80,8 +97,8 @@ def pin_as_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, and every self-join squares that number
     until planning stalls on it. A written table starts again from its real size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    spark, scope = rows.sparkSession, _scope_folder.get()
+    path = f"{scope}/{unique_name('step')}" if scope else new_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
