@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from squadlake import session
 from squadlake.llm.arrays import Words, bounds_of, ranges, slices_by_size, split_words
-from squadlake.llm.frames import free_name, map_texts, utf8, with_fields
+from squadlake.llm.frames import map_texts, utf8, with_fields
 from squadlake.llm.suffix_array import SuffixArray
+from squadlake.operators.columns import free_name
 from squadlake.workspace import measure, pin_as_table
 
 SHARD_BYTES = 2 << 20
@@ -147,7 +148,7 @@ def _searched(
 
         return map_texts(search_shard, "text", _HITS, shard_bytes)
 
-    hits, more = free_name(docs, "hits"), free_name(docs, "more_hits")
+    hits, more = free_name("hits", docs), free_name("more_hits", docs)
     parts = _parts(benchmark)
     searched = docs.withColumn(hits, hits_of(next(parts)))
     for part in parts:

@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,23 +11,16 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from squadlake import session
 from squadlake.llm.arrays import slices_by_size
+from squadlake.operators.columns import free_name
 from squadlake.operators.lookup import attach
 from squadlake.workspace import pin_as_table
 
 _BUCKETS_PER_PARTITION = 4
 
 
-def free_name(rows: DataFrame, name: str) -> str:
-    """A name like ``name`` for a working column, which no column of ``rows`` has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Adds each field of ``struct`` as a column."""
-    name = free_name(rows, "fields")
+    name = free_name("fields", rows)
     packed = rows.withColumn(name, struct)
     fields = packed.schema[name].dataType.names
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
@@ -73,8 +67,8 @@ class Numbered(NamedTuple):
     @classmethod
     def of(cls, rows: DataFrame) -> "Numbered":
         """Rows straight from Parquet files are known by their place there; others are stored."""
-        key = free_name(rows, "row")
-        if _is_parquet_scan(rows):
+        key = free_name("row", rows)
+        if _scans_each_file_once(rows):
             origin = rows.metadataColumn("_metadata")
             place = F.concat_ws(":", F.hex(F.xxhash64(origin["file_path"])), origin["row_index"])
             return cls(rows.withColumn(key, place), key)
@@ -92,9 +86,14 @@ class Numbered(NamedTuple):
         return attach(kept, keyed, [self.key], how).drop(self.key)
 
 
-def _is_parquet_scan(rows: DataFrame) -> bool:
+def _scans_each_file_once(rows: DataFrame) -> bool:
+    """True for a plain scan of Parquet paths of which none repeats or lies in another."""
     plan = rows._jdf.queryExecution().analyzed()
-    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return False
+    paths = plan.relation().location().rootPaths().mkString("\n").split("\n")
+    folders = sorted(f"{path}/" for path in paths)
+    return not any(inner.startswith(outer) for outer, inner in pairwise(folders))
 
 
 def with_offset(

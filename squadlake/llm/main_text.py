@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from squadlake.llm.frames import free_name, map_texts, utf8
+from squadlake.llm.frames import map_texts, utf8
 from squadlake.llm.page_outline import Outline
+from squadlake.operators.columns import free_name
 from squadlake.operators.lookup import attach
 from squadlake.workspace import pin_as_table
 
@@ -27,7 +28,7 @@ def with_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1)
     its host's `winning_paths`, or no host, uses its own best container. The text is empty if the
     html is null or holds no prose.
     """
-    host, paths = free_name(pages, "host"), free_name(pages, "paths")
+    host, paths = free_name("host", pages), free_name("paths", pages)
     winners = winning_paths(pages, min_votes, min_share).toDF(host, paths)
 
     @F.arrow_udf(T.StringType())

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake import session
-from squadlake.llm.frames import Numbered, free_name, uniform, with_offset
+from squadlake.llm.frames import Numbered, uniform, with_offset
 from squadlake.llm.mix_schedule import SLOTS, Schedule, capped_targets
+from squadlake.operators.columns import free_name
 from squadlake.operators.lookup import join_on
 from squadlake.workspace import pin_as_table
 
@@ -67,7 +68,7 @@ class Mix:
         A document that is drawn whole is unchanged. One that straddles blocks which are not all
         drawn keeps the drawn words, in order and with their spacing, and any ``n_chars`` follows.
         """
-        cuts = free_name(self.docs.rows, "cuts")
+        cuts = free_name("cuts", self.docs.rows)
         drawn = F.sort_array(F.collect_list(F.struct("first", "n_tokens")))
         uses = self.pieces.groupBy("row", "epoch").agg(
             F.when(F.sum("n_tokens") < F.max("size"), drawn).alias(cuts)

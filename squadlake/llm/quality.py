@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadlake.llm.frames import free_name, map_texts
+from squadlake.llm.frames import map_texts
 from squadlake.llm.quality_features import N_FEATURES, text_features
+from squadlake.operators.columns import free_name
 from squadlake.workspace import pin_as_table
 
 PASS_SCORE = 0.3
@@ -124,7 +125,7 @@ def with_verdict(rated: DataFrame, ranker: Ranker, reject_share: float | None =
 
 def keep_good(docs: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
     """The rows of ``docs`` that `with_verdict` would keep, with their columns as they are."""
-    strength = free_name(docs, "strength")
+    strength = free_name("strength", docs)
     rated = pin_as_table(docs.withColumn(strength, ranker.strength()))
     return rated.where(F.col(strength) > _cut(rated, strength, ranker, reject_share)).drop(strength)
 

@@ -32,7 +32,8 @@ from squadlake import session
 from squadlake.llm import collection_bwt
 from squadlake.llm.anchors import Cutter
 from squadlake.llm.arrays import flat_bytes, runs, slices_by_size, whole_groups
-from squadlake.llm.frames import digest, free_name, utf8
+from squadlake.llm.frames import digest, utf8
+from squadlake.operators.columns import free_name
 from squadlake.operators.lookup import attach
 from squadlake.sources import filesystem
 from squadlake.workspace import new_folder, pin_as_table
@@ -62,7 +63,7 @@ def with_repeats_removed(docs: DataFrame, window: int = 400, anchor_pieces: int
         raise ValueError("window must be at least 1")
     texts = docs.select(utf8("text").alias("data")).where(F.length("data") >= window)
     covered = _covered(_suspects(texts, window), window, anchor_pieces)
-    key = free_name(docs, "key")
+    key = free_name("key", docs)
     keyed = docs.drop("removed").withColumn(key, digest(utf8("text")))
     found = attach(keyed, _longest_runs(covered).withColumnRenamed("key", key), [key]).drop(key)
     found = found.withColumn("removed", F.coalesce("removed", F.array().cast(_SPANS)))

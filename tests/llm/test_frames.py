@@ -17,6 +17,15 @@ def test_every_row_gets_a_mark_of_its_own_and_stored_rows_are_not_copied(spark,
     assert tuples(numbered.joined(marks, "inner")) == [(1, 2, True)] * 90 * n_copies
 
 
+@pytest.mark.parametrize("again", ["", "/*.parquet"])
+def test_rows_of_a_file_that_is_listed_twice_get_different_marks(spark, tmp_path, again):
+    path = str(tmp_path / "rows")
+    spark.range(3, numPartitions=1).write.parquet(path)
+    numbered = Numbered.of(spark.read.parquet(path, path + again))
+    marks = numbered.narrow(found=F.lit(True))
+    assert tuples(numbered.joined(marks)) == sorted([(0, True), (1, True), (2, True)] * 2)
+
+
 def test_offsets_are_gapless_and_a_hot_group_is_spread_over_the_tasks(spark):
     rows = spark.range(9000).select(
         "id", F.least(F.col("id") % 30, F.lit(10)).alias("group"), uniform(0, "id").alias("place")
