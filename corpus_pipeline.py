@@ -4,16 +4,21 @@ Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns
 given, whatever further ones there are; the last adds ``shard`` and ``slot``. A null text counts as
 empty, a null source is a source of its own, and no documents give no documents.
 
-Run it as ``spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_OUTPUT_FOLDER``.
+Run it as ``spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_OUTPUT_FOLDER [--work FOLDER]``.
 """
 
 import argparse
+import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from squadlake.llm import decontamination, quality, queries, sharding, simhash, tables
 from squadlake.session import build_session
-from squadlake.workspace import pin_as_table
+from squadlake.sources import filesystem
+from squadlake.workspace import new_folder, scratch_scope
+
+logger = logging.getLogger("corpus_pipeline")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,11 +55,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to a folder's documents; each reads its predecessor's Parquet output."""
-    docs = tables.documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = pin_as_table(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Applies the stages to a folder's documents; each reads its predecessor's Parquet output.
+
+    An output appears only once it is complete, and the stage's scratch tables then go. So a run
+    that is given the ``work_dir`` of a failed one goes on after the last finished stage. Corpora
+    are told apart by their path alone: take a new ``work_dir`` once their content has changed.
+    """
+    corpus = hashlib.sha256(filesystem.qualified(spark, sf_dir).encode()).hexdigest()[:16]
+    folder = f"{work_dir}/corpus_{corpus}" if work_dir else new_folder(spark, "corpus")
+    docs, is_finished = tables.documents(spark, sf_dir), True
+    for number, (name, stage) in enumerate(STAGES, 1):
+        path = f"{folder}/{number}_{name}"
+        is_finished = is_finished and filesystem.exists(spark, path)
+        if not is_finished:
+            with scratch_scope(spark), filesystem.replacing(spark, path) as incoming:
+                stage(spark, docs, sf_dir).write.parquet(incoming)
+        docs = spark.read.parquet(path)
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("%s %s: %d rows", "Reused" if is_finished else "Ran", name, docs.count())
     return docs
 
 
@@ -62,8 +81,14 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turns a raw corpus into training shards.")
     parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="folder for the shards; it must not exist yet")
+    parser.add_argument("--work", help="folder for the stages' results; repeat it to resume")
     arguments = parser.parse_args()
-    sharding.write_shards(run(build_session(), arguments.corpus), arguments.output)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logger.setLevel(logging.INFO)
+    spark = build_session()
+    if filesystem.exists(spark, arguments.output):
+        parser.error(f"{arguments.output} exists already")
+    sharding.write_shards(run(spark, arguments.corpus, arguments.work), arguments.output)
 
 
 if __name__ == "__main__":

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -51,3 +52,26 @@ def test_no_documents_give_no_shards(spark, small_dir):
 def test_a_run_fills_eight_even_shards(spark, small_dir):
     sizes = Counter(row["shard"] for row in records(corpus_pipeline.run(spark, small_dir)))
     assert sorted(sizes) == list(range(8)) and max(sizes.values()) - min(sizes.values()) <= 1
+
+
+def test_a_failed_run_resumes_after_its_last_finished_stage(
+    spark, small_dir, sample_dir, tmp_path, monkeypatch
+):
+    started = []
+
+    def run_with(data_dir: str, **conditions: str) -> int:
+        def keeping(name: str):
+            def stage(spark, docs, data_dir):
+                started.append(name)
+                return docs.where(conditions[name])
+
+            return name, stage
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(keeping, conditions)))
+        return corpus_pipeline.run(spark, data_dir, str(tmp_path)).count()
+
+    with pytest.raises(Exception, match="Made-up failure"):
+        run_with(small_dir, first="true", second="isnull(raise_error('Made-up failure'))")
+    assert run_with(small_dir, first="true", second="true") == len(stored(small_dir, "documents"))
+    assert started == ["first", "second", "second"]
+    assert run_with(sample_dir, first="false", second="true") == 0
