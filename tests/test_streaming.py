@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from squadlake import schemas
 from squadlake.sources.keyed import KeyedTable
@@ -37,6 +38,25 @@ class Feed:
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+class Landing(Feed):
+    """A folder in which files land, and the job that appends them to Bronze."""
+
+    def land(self, files: dict[str, str]) -> list[str]:
+        """Adds the files, lets the job catch up, and returns the name of every row in Bronze."""
+        folder, bronze = self.root / "landing", str(self.root / "bronze")
+        for name, content in files.items():
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / name).write_text(content)
+        stream = stream_files(self.spark, str(folder))
+        layers.append_bronze(stream, bronze, self.schedule).awaitTermination()
+        return [name for (name,) in tuples(read_table(self.spark, bronze), "source_file")]
+
+
+@pytest.fixture
+def watched(spark, tmp_path) -> Landing:
+    return Landing(spark, tmp_path, schema=None)
+
+
 @pytest.fixture
 def silver_feed(spark, tmp_path) -> Feed:
     return Feed(spark, tmp_path, schemas.PLAYER_SNAPSHOTS)
@@ -67,6 +87,30 @@ def test_landed_files_flow_through_bronze_into_silver_once(spark, tmp_path):
     assert len(set(tuples(players, "processed_at"))) == 2
 
 
+def test_only_executors_keep_the_names_of_watched_files_at_any_depth(watched):
+    names = ["1/2/3/4/5/squad", "1/2/3/squad", "1/squad", "a b+%20/squad", "squad"]
+    ignored = ["_squad", ".hidden/squad", "1/2/3/4/_temporary/squad", "squad._COPYING_"]
+    assert watched.land(dict.fromkeys(names + ignored, "{}")) == names
+    progress = Path(watched.schedule.checkpoint)
+    logs = set(filter(Path.is_file, progress.rglob("*"))) - set(progress.glob("state/**/*"))
+    assert logs and not [log for log in logs if b"1/squad" in log.read_bytes()]
+
+
+def test_watched_files_are_stored_once_despite_a_replay_and_a_failure(watched):
+    assert watched.land({"a": "{}", "b": ""}) == ["a"]
+    watched.forget_last_commit()
+    assert watched.land({"b": "{}", "c": "{}"}) == ["a", "b", "c"]
+    later = [f"d/{number:02}" for number in range(20)]
+    # A made-up envelope, at which the batch fails.
+    envelope = '{"request_id":1,"team_id":1,"was_stamped":true,"document":{}}'
+    with pytest.raises(StreamingQueryException, match="holds envelopes"):
+        watched.land({**dict.fromkeys(later, "{}"), "e": envelope})
+    everything = ["a", "b", "c", *later, "e", "f"]
+    assert watched.land({"e": "{}", "f": "{}"}) == everything
+    watched.forget_last_commit()
+    assert watched.land({}) == everything
+
+
 def test_a_replayed_batch_adds_nothing_to_silver(spark, tmp_path):
     feed, silver = Feed(spark, tmp_path, schemas.DOCUMENT), str(tmp_path / "silver")
     feed.deliver([document(group(member(1)))], layers.append_silver, silver)
