@@ -34,10 +34,8 @@ def pagerank(
     if not 0 <= damping < 1:
         raise ValueError("Damping must be at least 0 and below 1")
     stored = measure(_links(nodes, edges, damping), keep=pin_as_table)
-    if stored.fits_broadcast:
-        links, hubs = F.broadcast(stored.rows), None
-    else:
-        links, hubs = stored.rows.hint("merge"), hot_keys(stored.rows, ["node"], stored.n_rows)
+    # Even links that would fit a broadcast are shuffled: each cycle would collect them anew.
+    links, hubs = stored.rows.hint("merge"), hot_keys(stored.rows, ["node"], stored.n_rows)
 
     state = nodes.selectExpr("node", "0D AS estimate", "1D AS r0")
     # Plain iteration is sure to bring the summed residual below this.

@@ -10,7 +10,7 @@ import pytest
 
 from squadlake import workspace
 from squadlake.analytics import careers
-from squadlake.operators import members
+from squadlake.operators import members, pagerank
 from squadlake.operators.lookup import attach
 from squadlake.operators.parsing import json_objects
 from squadlake.operators.ranking import top_rows_per_group
@@ -76,6 +76,15 @@ def test_a_lookup_that_measures_too_large_is_not_broadcast(history, as_if_huge):
     assert "Broadcast" not in plan_of(attach(history.select("row_id"), lookup, ["row_id"]))
 
 
+def test_no_cycle_of_pagerank_broadcasts_links_or_ranks(spark, monkeypatch):
+    cycles = []
+    monkeypatch.setattr(pagerank, "pin", lambda rows: cycles.append(rows) or workspace.pin(rows))
+    chain = spark.range(9).selectExpr("id AS source", "id + 1 AS target", "1L AS weight")
+    assert pagerank.pagerank(spark.range(10).toDF("node"), chain).count() == 10
+    assert len(cycles) > 1
+    assert not any("Broadcast" in plan_of(cycle) for cycle in cycles)
+
+
 def test_pinned_results_lie_in_the_shared_folder(spark):
     workspace.pin(spark.range(3))
     checkpoints = Path(urlsplit(spark.sparkContext.getCheckpointDir()).path)
