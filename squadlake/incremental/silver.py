silver_late_backfill: shuffle whole rows only once

Symptom: Backfilling 46 MB of snapshots wrote and read 513 MB of shuffle.
Evidence: add_to_history moved whole rows to drop copies (297 MB, of which 66 MB for a retry that adds nothing) and again to lay them out by month (186 MB).
Fix: Decide on ids alone what is already stored, then drop copies and stored rows inside the one shuffle that lays out the files, for the months that gain a row. Tasks follow each month's row count, and crowds of copies are merged first.
Effect: at 1 GB of input CPU 783 -> 579 s, shuffle 5.48 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.20 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 3022 -> 2537 s, shuffle 33.51 -> 13.75 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 7.25 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 1 GB of input CPU 626 -> 769 s, shuffle 5.43 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.21 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -1,14 +1,27 @@
 """Three ways to keep Silver current: per player, per squad, and as a history by month."""
 
-from pyspark.sql import DataFrame
+import math
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from squadlake import session
 from squadlake.functions import dates
 from squadlake.incremental.merging import merge_by_key
+from squadlake.operators.columns import free_name
+from squadlake.operators.skew import thin_hot_keys
 from squadlake.operators.snapshots import RECENCY, newest_per_player, newest_snapshots
 from squadlake.sources import filesystem
 from squadlake.sources.keyed import KeyedTable
 from squadlake.sources.tables import Stored, append_to_table, read_table
+from squadlake.workspace import pin
+
+_ENTRY = ["month_start", "row_id"]
+# Roughly what a Silver row takes in memory: eight bytes a column, and its four short texts.
+_ROW_BYTES = 200
+# Rows that were loaded together compress well together, so ids are dealt out in blocks.
+_ID_BLOCK_BITS = 10
 
 
 def upsert_players(table: KeyedTable, batch: DataFrame) -> DataFrame:
@@ -35,13 +48,58 @@ def add_to_history(delivery: DataFrame, path: str) -> Stored:
 
     Only the delivery's months are searched, and only those that gain a row get a new file. If the
     job dies midway, the same delivery completes it.
+
+    What is new is decided on the ids alone. Whole rows are shuffled once, and only for the months
+    that gain a row, so a repeated delivery moves none.
     """
-    spark = delivery.sparkSession
     dated = delivery.withColumn("month_start", dates.utc_month("processed_at"))
-    new_rows = dated.dropDuplicates(["row_id"])
+    rows = thin_hot_keys(dated, ["row_id"], lambda copies: copies.dropDuplicates(_ENTRY))
+    taken = pin(_taken_ids(rows, path))
+    return append_to_table(_new_rows(rows, taken), path, ["month_start"])
+
+
+def _taken_ids(rows: DataFrame, path: str) -> DataFrame:
+    """month_start and row_id of each row whose id is stored, or comes in an earlier month too."""
+    spark, ids = rows.sparkSession, rows.select(*_ENTRY, F.lit(True).alias("is_delivered"))
     if filesystem.exists(spark, path):
-        months = dated.agg(F.collect_set("month_start")).first()[0]
-        known = read_table(spark, path, dated.schema).where(F.col("month_start").isin(months))
-        new_rows = new_rows.join(known, "row_id", "anti")
-    # Rebalancing gathers small months into few files and splits large ones over many tasks.
-    return append_to_table(new_rows.hint("rebalance", "month_start"), path, ["month_start"])
+        extent = rows.agg(F.collect_set("month_start"), F.min("row_id"), F.max("row_id"))
+        months, least, greatest = extent.first()
+        in_reach = F.col("month_start").isin(months) & F.col("row_id").between(least, greatest)
+        known = read_table(spark, path, rows.schema).where(in_reach)
+        ids = ids.unionByName(known.select("row_id"), allowMissingColumns=True)
+    stored_first = [F.asc_nulls_first("is_delivered"), "month_start"]
+    rank = F.rank().over(Window.partitionBy("row_id").orderBy(*stored_first))
+    return ids.withColumn("rank", rank).where(F.col("rank") > 1).select(*_ENTRY)
+
+
+def _new_rows(rows: DataFrame, taken: DataFrame) -> DataFrame:
+    """One copy of each row that is not ``taken``, found in the shuffle that lays out the files.
+
+    An anti join would shuffle the rows again, so taken ids go along and outrank their rows.
+    """
+    is_row, file, place = (free_name(name, rows) for name in ("_is_row", "_file", "_place"))
+    both = rows.withColumn(is_row, F.lit(True)).unionByName(taken, allowMissingColumns=True)
+    in_files = _task_per_file(both, file, _n_files(rows, taken))
+    taken_first = Window.partitionBy(*_ENTRY, file).orderBy(F.asc_nulls_first(is_row))
+    placed = in_files.withColumn(place, F.row_number().over(taken_first))
+    return placed.where((F.col(place) == 1) & F.col(is_row)).drop(is_row, file, place)
+
+
+def _n_files(rows: DataFrame, taken: DataFrame) -> dict[date | None, int]:
+    """For each month that gains a row, the number of files that its delivered rows fill."""
+    n_rows = dict(rows.groupBy("month_start").count().collect())
+    n_taken = dict(taken.groupBy("month_start").count().collect())
+    per_file = session.task_bytes(rows.sparkSession) / _ROW_BYTES
+    gaining = (month for month, n in n_rows.items() if n > n_taken.get(month, 0))
+    return {month: math.ceil(n_rows[month] / per_file) for month in gaining}
+
+
+def _task_per_file(rows: DataFrame, name: str, n_files: dict[date | None, int]) -> DataFrame:
+    """The rows of these months, each in the partition of its file, whose number is in ``name``."""
+    month, block = F.col("month_start"), F.hash(F.shiftright("row_id", _ID_BLOCK_BITS))
+    numbers, n_all = [], 0
+    for start, n in n_files.items():
+        numbers.append(F.when(month.eqNullSafe(start), n_all + F.pmod(block, n)))
+        n_all += n
+    due = rows.where(month.isin(*n_files) | (month.isNull() & F.lit(None in n_files)))
+    return due.withColumn(name, F.coalesce(*numbers, F.lit(0))).repartitionById(max(n_all, 1), name)

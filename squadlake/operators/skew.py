@@ -5,7 +5,7 @@ keys exceed it. The sample only steers rows to tasks: results are the same whate
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -53,6 +53,23 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) ->
     return HotKeys(key_hash.isin(*hot), math.ceil(sum(hot.values()))) if hot else None
 
 
+def thin_hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    thin: Callable[[DataFrame], DataFrame],
+    n_rows: int | None = None,
+) -> DataFrame:
+    """Applies ``thin`` to the rows of the hot keys alone, ahead of a shuffle that cannot combine.
+
+    Which keys count as hot depends on the sample, so ``thin`` may drop only rows that would be
+    dropped after that shuffle anyway.
+    """
+    hot = hot_keys(rows, keys, n_rows)
+    if hot is None:
+        return rows
+    return rows.where(~hot.matches).unionByName(thin(rows.where(hot.matches)))
+
+
 def slice_rows(spark: SparkSession, n_rows: int) -> int:
     """The size of a slice in a table of ``n_rows``."""
     wanted = max(

@@ -1,5 +1,7 @@
 """Merges give the same table whatever the order of their batches, and however often they run."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -60,6 +62,38 @@ def test_a_backfill_leaves_other_months_alone(spark, tmp_path):
     assert (again.n_written, again.rows.count(), data_files(tmp_path)) == (0, 3, after)
 
 
+def test_a_backfill_stores_one_row_per_id_however_odd_the_rows(spark, tmp_path, at_any_size):
+    def add(*rows):
+        delivery = snapshots(spark, rows).withColumn("_file", F.lit("own"))
+        return silver.add_to_history(delivery, str(tmp_path / "history"))
+
+    # Made up for the test: ids that come in two months, null ids, and a row without a time.
+    in_two_months = [snapshot_row(row_id, 1, on) for row_id in (1, None) for on in (0, 40)]
+    timeless = snapshot_row(2, 2, processed_at=None, name=None)
+    assert add().n_written == 0
+    assert add(*in_two_months, timeless, timeless, *[snapshot_row(-3, 3, 40)] * 30).n_written == 4
+    assert add().n_written == 0
+
+    stored = add(snapshot_row(1, 1, 40), snapshot_row(4, 4, 1), snapshot_row(None, 5, 2))
+    assert tuples(stored.rows, "row_id", "name", "processed_at", "_file") == [
+        (None, "Player 1", day(0), "own"),
+        (None, "Player 5", day(2), "own"),
+        (-3, "Player 3", day(40), "own"),
+        (1, "Player 1", day(0), "own"),
+        (2, None, None, "own"),
+        (4, "Player 4", day(1), "own"),
+    ]
+
+
+def test_a_backfill_splits_large_months_and_not_small_ones(spark, tmp_path):
+    on_day = F.when(F.col("id") % 100 == 0, day(0)).otherwise(day(40))
+    delivery = spark.range(40_000).select(F.col("id").alias("row_id"), on_day.alias("processed_at"))
+    with session.overridden(spark, {"spark.sql.files.maxPartitionBytes": "2m"}):
+        assert silver.add_to_history(delivery, str(tmp_path)).n_written == 40_000
+    n_files = Counter(file.parent.name for file in data_files(tmp_path))
+    assert n_files == {"month_start=2024-08-01": 1, "month_start=2024-09-01": 4}
+
+
 def test_refreshed_gold_equals_a_rebuild_and_tells_what_changed(spark, table):
     first = [snapshot_row(n, n, goals=goals) for n, goals in enumerate([9, 5, 3, 1])]
     second = [

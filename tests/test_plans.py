@@ -10,12 +10,15 @@ import pytest
 
 from squadlake import workspace
 from squadlake.analytics import careers
+from squadlake.incremental import silver as merges
 from squadlake.operators import members, pagerank
 from squadlake.operators.lookup import attach
 from squadlake.operators.parsing import json_objects
 from squadlake.operators.ranking import top_rows_per_group
 from squadlake.plans import gold, queries, silver
 from squadlake.sources import datasets
+from squadlake.sources.tables import append_to_table
+from tests.support.builders import snapshot_row, snapshots
 
 
 def plan_of(rows, mode: str = "simple") -> str:
@@ -29,6 +32,19 @@ def history(spark, data_root):
     return datasets.player_snapshots(spark, f"{data_root}/sf0.001")
 
 
+@pytest.fixture
+def appended_plans(monkeypatch) -> list[str]:
+    """Collects the plan of every append to a Silver history."""
+    plans = []
+
+    def append(rows, *arguments):
+        plans.append(plan_of(rows))
+        return append_to_table(rows, *arguments)
+
+    monkeypatch.setattr(merges, "append_to_table", append)
+    return plans
+
+
 def test_silver_needs_no_shuffle_and_no_python(spark, sample_dir):
     plan = plan_of(silver.silver_rows(datasets.squad_documents(spark, sample_dir)))
     assert "Exchange" not in plan and "Python" not in plan
@@ -66,6 +82,18 @@ def test_a_player_history_takes_one_shuffle(history):
     assert plan_of(careers.versions(history)).count("Exchange") == 1
 
 
+def test_a_backfill_shuffles_whole_rows_once_and_a_retry_none(history, tmp_path, appended_plans):
+    for delivery in (history.where("row_id % 2 = 0"), history, history):
+        merges.add_to_history(delivery, str(tmp_path / "history"))
+    assert [plan.count("Exchange") for plan in appended_plans] == [1, 1, 0]
+
+
+def test_a_backfill_merges_a_crowd_of_copies_early(spark, tmp_path, appended_plans, as_if_huge):
+    merges.add_to_history(snapshots(spark, [snapshot_row(1, 1)] * 50), str(tmp_path))
+    (plan,) = appended_plans
+    assert "partial_first" in plan[plan.index("Exchange") :]
+
+
 def test_a_limit_per_group_applies_before_the_shuffle(history):
     plan = plan_of(top_rows_per_group(history, ["team_id"], ["row_id"], 3))
     assert "WindowGroupLimit" in plan.split("Exchange")[1]
