@@ -114,8 +114,7 @@ def _nearest(
         forest = Forest(**np.load(io.BytesIO(shard["forest"][0].as_py())))
         query_ids, vectors = block["vec_id"].to_numpy(), _matrix(block)
         candidates = strategy(forest, vectors)
-        asked = zip(query_ids, vectors)
-        ids, scores = zip(*(forest.rerank(one, own, candidates(one), k) for own, one in asked))
+        ids, scores = zip(*forest.rerank_all(vectors, query_ids, candidates, k))
         return pa.table(
             {
                 "query_id": np.repeat(query_ids, list(map(len, ids))),

@@ -6,9 +6,9 @@ projects its points on the line through two random ones and splits them at the m
 therefore complete, and node i has the children 2i and 2i + 1.
 """
 
-import heapq
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator
+from heapq import heappop, heappush
+from itertools import islice, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,8 @@ from squadlake.llm.arrays import bounds_of, ranges
 
 # Far more than two orders of summing a product's terms can differ by, relative to their size.
 _ROUNDING = 1e-9
+# So many queries share a matrix product, if they ask for the average point at least so often.
+_QUERIES_PER_PRODUCT, _MIN_USES_PER_POINT = 32, 3
 
 
 class Forest(NamedTuple):
@@ -51,13 +53,13 @@ class Forest(NamedTuple):
             for node in range(1, n_leaves):
                 own = members[tree, _span(node, len(points))]
                 normal = _direction(lifted[random.choice(own, 2, replace=False)], random)
-                heights = lifted[own] @ normal
+                heights = lifted.take(own, axis=0) @ normal
                 order = np.argsort(heights, kind="stable")
                 own[:] = own[order]
                 lower = _span(2 * node, len(points))
                 n_lower = lower.stop - lower.start
                 normals[tree, node] = normal[:-1]
-                offsets[tree, node] = heights[order[n_lower - 1 : n_lower + 1]].mean()
+                offsets[tree, node] = (heights[order[n_lower - 1]] + heights[order[n_lower]]) / 2
         sorted_ids = ids[np.lexsort([ids, point_of])]
         extent = np.abs(points).max(axis=0)
         return cls(points, extent, sorted_ids, bounds_of(counts), normals, offsets, members)
@@ -68,17 +70,24 @@ class Forest(NamedTuple):
         One priority queue holds the unexplored branches of all trees, by how far the query lies on
         the wrong side of the splits that lead to them.
         """
-        n_trees, n_leaves = self.offsets.shape
+        (n_trees, n_leaves), n_points = self.offsets.shape, len(self.points)
         # One product for all nodes costs less than a call for each node that is visited.
-        margins = memoryview(self.normals @ _unit(query).astype(np.float32) - self.offsets)
+        all_margins = self.normals @ _unit(query).astype(np.float32) - self.offsets
+        trees = list(zip(map(memoryview, all_margins), self.members))
         queue = [(0.0, tree, 1) for tree in range(n_trees)]
         while queue:
-            detour, tree, node = heapq.heappop(queue)
+            detour, tree, node = heappop(queue)
+            margins, members = trees[tree]
             while node < n_leaves:
-                margin = margins[tree, node]
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (detour + abs(margin), tree, node ^ 1))
-            yield self.members[tree, _span(node, len(self.points))]
+                margin = margins[node]
+                node *= 2
+                if margin > 0.0:
+                    heappush(queue, (detour + margin, tree, node))
+                    node += 1
+                else:
+                    heappush(queue, (detour - margin, tree, node + 1))
+            leaf = node - n_leaves
+            yield members[leaf * n_points // n_leaves : (leaf + 1) * n_points // n_leaves]
 
     def candidates(self, query: np.ndarray, n_leaves: int, n_points: int) -> np.ndarray:
         """The points of the best ``n_leaves`` leaves, or of enough for ``n_points``."""
@@ -93,7 +102,7 @@ class Forest(NamedTuple):
         """How many leaves it takes to find that share of the probes' true ``k`` best points."""
         needed = []
         for probe in probes:
-            missing = set(np.argsort(-(self.points @ probe), kind="stable")[:k].tolist())
+            missing = set(_least(-(self.points @ probe), k).tolist())
             for n_leaves, leaf in enumerate(self.leaves(probe), 1):
                 found = missing.intersection(leaf.tolist())
                 needed += [n_leaves] * len(found)
@@ -102,12 +111,45 @@ class Forest(NamedTuple):
                     break
         return int(np.quantile(needed, recall, method="higher"))
 
+    def rerank_all(
+        self,
+        queries: np.ndarray,
+        own_ids: np.ndarray,
+        candidates_of: Callable[[np.ndarray], np.ndarray],
+        k: int,
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What `rerank` makes of each query's own candidates.
+
+        Copying a point out costs far more than multiplying it, so queries whose candidates overlap
+        share one product. It takes at most half the memory of the points.
+        """
+        n_points, dimensions = self.points.shape
+        step = min(_QUERIES_PER_PRODUCT, max(dimensions // 2, 1))
+        for start in range(0, len(queries), step):
+            group, ids = queries[start : start + step], own_ids[start : start + step]
+            candidates = [candidates_of(query) for query in group]
+            overlap = sum(map(len, candidates)) >= _MIN_USES_PER_POINT * n_points
+            products = group @ self.points.T if overlap else repeat(None)
+            for query, own_id, own_candidates, product in zip(group, ids, candidates, products):
+                yield self.rerank(query, own_id, own_candidates, k, product)
+
     def rerank(
-        self, query: np.ndarray, own_id: int, candidates: np.ndarray, k: int
+        self,
+        query: np.ndarray,
+        own_id: int,
+        candidates: np.ndarray,
+        k: int,
+        product: np.ndarray | None = None,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact scores of the best ``k`` rows among the points, except ``own_id``."""
+        """The ids and exact scores of the best ``k`` rows among the points, except ``own_id``.
+
+        ``product`` is ``points @ query``, summed in any order, if that is at hand.
+        """
         if len(candidates) > k + 1:
-            rough = self.points.take(candidates, axis=0) @ query
+            if product is None:
+                rough = self.points.take(candidates, axis=0) @ query
+            else:
+                rough = product.take(candidates)
             bar = np.partition(rough, -k - 1)[-k - 1] - _ROUNDING * (self.extent @ np.abs(query))
             candidates = candidates[~(rough < bar)]
         # Summed from left to right, equal vectors get the very same score in every shard.
@@ -127,6 +169,13 @@ def _span(node: int, n_points: int) -> slice:
     return slice(place * n_points >> depth, (place + 1) * n_points >> depth)
 
 
+def _least(values: np.ndarray, k: int) -> np.ndarray:
+    """Where the ``k`` least values are, without sorting the others. Ties go to the first."""
+    last = min(k, len(values)) - 1
+    near = np.flatnonzero(~(values > np.partition(values, last)[last]))
+    return near[np.argsort(values[near], kind="stable")[:k]]
+
+
 def _on_sphere(points: np.ndarray) -> np.ndarray:
     scaled = points / np.abs(points).max()
     squares = np.square(scaled).sum(axis=1)
