nearest_vectors: score groups of queries in one product

Symptom: Searching 20 MB of vectors took 1,298 CPU seconds per GB, 1,018 of them in Python.
Evidence: The search stage took 18 task seconds. A profile put most of that in copying each query's candidate vectors out of the shard and in calls made per tree node.
Fix: Complete the forest change begun in the previous commit, in which queries with overlapping candidates share one matrix product and the tree code makes fewer calls. Each product is now freed before the next is built.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 197 -> 209 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3613 -> 2328 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 206 -> 95 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 0.6 GB of input CPU 200 -> 212 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -121,17 +121,22 @@ class Forest(NamedTuple):
         """What `rerank` makes of each query's own candidates.
 
         Copying a point out costs far more than multiplying it, so queries whose candidates overlap
-        share one product. It takes at most half the memory of the points.
+        share one product. It and their candidates take no more memory than the points.
         """
         n_points, dimensions = self.points.shape
-        step = min(_QUERIES_PER_PRODUCT, max(dimensions // 2, 1))
-        for start in range(0, len(queries), step):
-            group, ids = queries[start : start + step], own_ids[start : start + step]
+
+        def rerank_group(group: np.ndarray, ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
             candidates = [candidates_of(query) for query in group]
             overlap = sum(map(len, candidates)) >= _MIN_USES_PER_POINT * n_points
             products = group @ self.points.T if overlap else repeat(None)
-            for query, own_id, own_candidates, product in zip(group, ids, candidates, products):
-                yield self.rerank(query, own_id, own_candidates, k, product)
+            return [
+                self.rerank(query, own_id, own_candidates, k, product)
+                for query, own_id, own_candidates, product in zip(group, ids, candidates, products)
+            ]
+
+        step = min(_QUERIES_PER_PRODUCT, max(dimensions // 2, 1))
+        for start in range(0, len(queries), step):
+            yield from rerank_group(queries[start : start + step], own_ids[start : start + step])
 
     def rerank(
         self,

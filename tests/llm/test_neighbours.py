@@ -1,8 +1,11 @@
+import tracemalloc
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from squadlake.llm import neighbours, queries
+from squadlake.llm import neighbours, projection_forest, queries
 from squadlake.llm.projection_forest import Forest
 from squadlake.workspace import measure
 from tests.llm.support import awkward, frame, stored
@@ -70,6 +73,56 @@ def test_clustered_vectors_need_few_candidates():
     assert n_found >= 900
 
 
+def test_leaves_come_in_the_order_of_their_detours():
+    chance = np.random.default_rng(3)
+    forest = Forest.grow(np.arange(64), chance.standard_normal((64, 8)), 3, 4, chance)
+    query = np.eye(8)[0]
+    margins = forest.normals @ query - forest.offsets
+
+    def detour(tree: int, node: int) -> float:
+        if node == 1:
+            return 0.0
+        margin = margins[tree, node // 2]
+        return detour(tree, node // 2) + max(-margin if node % 2 else margin, 0.0)
+
+    expected = sorted((detour(tree, 16 + leaf), tree, leaf) for tree, leaf in np.ndindex(3, 16))
+    assert [leaf.tolist() for leaf in forest.leaves(query)] == [
+        forest.members[tree, 4 * leaf : 4 * leaf + 4].tolist() for _, tree, leaf in expected
+    ]
+
+
+@pytest.mark.parametrize("k", [1, 3, 7, 20])
+def test_the_least_values_are_those_of_a_stable_sort(k):
+    values = np.array([2.0, np.nan, 0.0, 2.0, -np.inf, -0.0, np.nan, 0.0])
+    assert list(projection_forest._least(values, k)) == list(np.argsort(values, kind="stable")[:k])
+
+
+@pytest.mark.parametrize(("dimensions", "n_leaves"), [(1, 40), (24, 1), (24, 40), (100, 40)])
+def test_queries_get_the_same_neighbours_together_as_alone(dimensions, n_leaves):
+    chance = np.random.default_rng(4)
+    # Tenths make many scores tie, or differ by rounding alone. Every vector comes twice.
+    vectors = np.repeat(chance.integers(1, 4, (300, dimensions)) / 10, 2, axis=0)
+    ids = np.arange(len(vectors))
+    forest = Forest.grow(ids, vectors, 4, 16, chance)
+    candidates = partial(forest.candidates, n_leaves=n_leaves, n_points=6)
+    alone = [forest.rerank(vectors[own], own, candidates(vectors[own]), 5) for own in ids[::7]]
+    assert np.array_equal(list(forest.rerank_all(vectors[::7], ids[::7], candidates, 5)), alone)
+
+
+def test_overlapping_candidates_are_reranked_without_copying_their_points():
+    chance = np.random.default_rng(5)
+    vectors, ids = chance.standard_normal((4000, 64)), np.arange(4000)
+    forest = Forest.grow(ids, vectors, 1, 1000, chance)
+    tracemalloc.start()
+    try:
+        found = list(forest.rerank_all(vectors[:100], ids[:100], lambda _: ids, 5))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 100
+    assert peak_bytes < 0.75 * forest.points.nbytes
+
+
 def test_odd_vectors_ties_and_a_large_group_of_copies(spark, at_any_size):
     sound = {i: [2.0, 1.0] for i in range(10, 70)} | {1: [1.0, 0.0], 2: [-1.0, 0.0], 3: [0.0, 9.0]}
     sound |= {4: [1.0, 2.0, 3.0], 5: [1.0, 0.0, 0.0], 6: [4.0]}
