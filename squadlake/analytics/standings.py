month_end_ranks: shuffle each player's rows once

Symptom: Ranking 46 MB of snapshots wrote and read 62 MB of shuffle.
Evidence: Rows moved by player and month to pick each month's last (37 MB), then by player to order the months (24 MB). Combining before the first shuffle only cut 2.4 million rows to 1.7 million.
Fix: Let one shuffle by player serve both steps, with tasks counted from the rows and hot players first cut to a row a month. Histories with two or more rows per player and month still combine first; the scan that finds the last month tells which case applies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 452 -> 447 s, shuffle 0.64 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.53 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 1569 -> 1393 s, shuffle 3.84 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 3.18 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 369 -> 168 MB; with hot keys, at 1 GB of input CPU 416 -> 408 s, shuffle 0.55 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.50 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -1,19 +1,25 @@
 """Where players stand among their peers, now and at each month's end."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from squadlake import session
 from squadlake.functions import dates, metrics
 from squadlake.operators import quantiles
 from squadlake.operators.latest import latest_per_key
 from squadlake.operators.lookup import attach
 from squadlake.operators.ranking import dense_ranks, with_dense_rank
+from squadlake.operators.skew import thin_hot_keys
 from squadlake.operators.skyline import unbeaten
 from squadlake.operators.snapshots import RECENCY, current_players
 from squadlake.operators.timeline import total
 from squadlake.workspace import pin
 
 SCORE = "performance_score"
+# Roughly what a scored row takes in a sort: five columns of eight bytes, a header and a pointer.
+_SORTED_ROW_BYTES = 80
 
 
 def month_end_ranks(snapshots: DataFrame) -> DataFrame:
@@ -23,14 +29,20 @@ def month_end_ranks(snapshots: DataFrame) -> DataFrame:
     the last shuffle: both ranks come from a small table of each month's distinct scores.
     """
     month = dates.utc_month("processed_at")
-    scored = snapshots.select(
-        "player_id", month.alias("seen_in"), *RECENCY, metrics.performance_score().alias(SCORE)
-    )
-    closings = latest_per_key(scored, ["player_id", "seen_in"], RECENCY)
+    scored = snapshots.select("player_id", *RECENCY, metrics.performance_score().alias(SCORE))
+    seen = scored.select(month.alias("month"), F.xxhash64("player_id", month).alias("closing"))
+    n_rows, n_closings, last_month = seen.agg(
+        F.count("*"), F.approx_count_distinct("closing"), F.unix_date(F.max("month"))
+    ).first()
+    # Either every row is shuffled once, by player, or the rows of a player's month are combined
+    # first and the result is shuffled twice. The estimate only picks the way that moves less.
+    if n_rows < 2 * n_closings:
+        scored = _by_player(scored, n_rows)
+    closings = _month_closings(scored)
     # A player has at most one row per month here, so this window cannot be skewed.
     in_time = Window.partitionBy("player_id").orderBy("seen_in")
     until = F.coalesce(
-        F.add_months(F.lead("seen_in").over(in_time), -1), snapshots.agg(F.max(month)).scalar()
+        F.add_months(F.lead("seen_in").over(in_time), -1), F.date_from_unix_date(F.lit(last_month))
     )
     spans = pin(
         closings.select(
@@ -143,6 +155,22 @@ def summary_cube(snapshots: DataFrame) -> DataFrame:
     return cube.select("rolled_up", *cube.drop("rolled_up").columns)
 
 
+def _month_closings(scored: DataFrame) -> DataFrame:
+    """Each player's last row in each month."""
+    dated = scored.withColumn("seen_in", dates.utc_month("processed_at"))
+    return latest_per_key(dated, ["player_id", "seen_in"], RECENCY)
+
+
+def _by_player(scored: DataFrame, n_rows: int) -> DataFrame:
+    """Deals players out to tasks of bounded size. Of a hot player, only month closings remain."""
+    spark = scored.sparkSession
+    n_tasks = math.ceil(n_rows * _SORTED_ROW_BYTES / session.task_bytes(spark))
+    thinned = thin_hot_keys(
+        scored, ["player_id"], lambda hot: _month_closings(hot).drop("seen_in"), n_rows
+    )
+    return thinned.repartition(max(n_tasks, session.cores(spark)), "player_id")
+
+
 def _by_month(spans: DataFrame) -> DataFrame:
     """One row for each month of each span."""
     months = spans.withColumn("offset", F.explode(F.sequence(F.lit(0), "further_months")))

@@ -8,8 +8,8 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from squadlake import workspace
-from squadlake.analytics import careers
+from squadlake import session, workspace
+from squadlake.analytics import careers, standings
 from squadlake.incremental import silver as merges
 from squadlake.operators import members, pagerank
 from squadlake.operators.lookup import attach
@@ -45,6 +45,19 @@ def appended_plans(monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def ranking_plans(monkeypatch) -> list[str]:
+    """Collects the plan by which every month-end ranking gathers each player's months."""
+    plans = []
+
+    def pin(rows):
+        plans.append(plan_of(rows))
+        return workspace.pin(rows)
+
+    monkeypatch.setattr(standings, "pin", pin)
+    return plans
+
+
 def test_silver_needs_no_shuffle_and_no_python(spark, sample_dir):
     plan = plan_of(silver.silver_rows(datasets.squad_documents(spark, sample_dir)))
     assert "Exchange" not in plan and "Python" not in plan
@@ -94,6 +107,32 @@ def test_a_backfill_merges_a_crowd_of_copies_early(spark, tmp_path, appended_pla
     assert "partial_first" in plan[plan.index("Exchange") :]
 
 
+def test_month_end_ranks_shuffle_a_sparse_history_once(spark, ranking_plans):
+    monthly = [snapshot_row(n, n % 20, 31 * (n // 20)) for n in range(60)]
+    standings.month_end_ranks(snapshots(spark, monthly))
+    (plan,) = ranking_plans
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+
+
+def test_month_end_ranks_combine_a_dense_history_before_any_shuffle(spark, ranking_plans):
+    daily = [snapshot_row(n, n % 2, n // 2) for n in range(60)]
+    standings.month_end_ranks(snapshots(spark, daily))
+    (plan,) = ranking_plans
+    assert "partial_max" in plan.split("Exchange")[-1]
+
+
+def test_month_end_ranks_give_no_task_a_hot_players_rows(spark, as_if_huge):
+    rows = snapshots(spark, [snapshot_row(n, n if n % 3 else -1, n % 40) for n in range(300)])
+    dealt = standings._by_player(rows, 300)
+    assert (dealt.where("player_id = -1").count(), dealt.count()) == (2, 202)
+
+
+def test_month_end_ranks_take_more_tasks_for_more_rows(spark, history):
+    with session.overridden(spark, {"spark.sql.files.maxPartitionBytes": 80_000}):
+        for n_rows, n_tasks in [(10**6, 1000), (10**7, 10_000)]:
+            assert f", {n_tasks})" in plan_of(standings._by_player(history, n_rows))
+
+
 def test_a_limit_per_group_applies_before_the_shuffle(history):
     plan = plan_of(top_rows_per_group(history, ["team_id"], ["row_id"], 3))
     assert "WindowGroupLimit" in plan.split("Exchange")[1]

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from squadlake import schemas
 from squadlake.analytics import careers, squads, standings
 from squadlake.monitoring import arrivals, health
@@ -35,6 +37,34 @@ def test_ranks_carry_through_months_without_rows(spark):
     ]
 
 
+@pytest.mark.parametrize("n_copies", [1, 5])
+def test_ranks_of_odd_rows_do_not_depend_on_copies(spark, at_any_size, n_copies):
+    # Made up for the test: ties in time and id, null keys, and a score that overflows.
+    rows = [
+        snapshot_row(1, 1, 0, goals=9),
+        snapshot_row(2, 1, 0, goals=3),
+        snapshot_row(2, 1, 0, goals=4),
+        snapshot_row(None, 1, 0, goals=8),
+        snapshot_row(3, None, 1, goals=2),
+        snapshot_row(4, None, 40, goals=6),
+        snapshot_row(5, 2, processed_at=None, goals=7),
+        snapshot_row(6, 3, 40, goals=2**31 - 1, assists=1),
+    ]
+    august, september = date(2024, 8, 1), date(2024, 9, 1)
+    assert tuples(standings.month_end_ranks(snapshots(spark, rows * n_copies))) == [
+        (august, None, 2, 2, None),
+        (august, 1, 4, 1, None),
+        (september, None, 6, 1, 1),
+        (september, 1, 4, 2, -1),
+        (september, 3, None, 3, None),
+    ]
+
+
+@pytest.mark.parametrize("rows", [[], [snapshot_row(1, 1, processed_at=None)]])
+def test_a_history_without_times_has_no_ranks(spark, rows):
+    assert tuples(standings.month_end_ranks(snapshots(spark, rows))) == []
+
+
 def test_a_player_missing_from_one_snapshot_leaves_and_joins(spark):
     seen = [(1, 0), (2, 0), (1, 7), (1, 7), (1, 14), (2, 14)]
     rows = [snapshot_row(n, player, on) for n, (player, on) in enumerate(seen)]
